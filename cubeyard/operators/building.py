@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cubeyard.functions.periods import monthly_code, yearly_code
 from cubeyard.model import ADDRESS, CATEGORIES, CONTAINER, UNIT
 from cubeyard.operators.territory import with_themselves
 from cubeyard.plans.joins import lookup
@@ -19,6 +20,7 @@ UNKNOWN_CODE = "unknown"
 
 # For each kind of measure, the aggregate that combines its partial results.
 _COMBINE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+_PERIOD_CODES = {"month": monthly_code, "year": yearly_code}
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ class CubeDesign:
     """How detail rows become a cube.
 
     Each row belongs to the unit of ``unit_level`` whose code is in ``unit_column``, and counts
-    for the units of ``levels`` that this unit lies within. ``period`` gives its period code.
+    for the units of ``levels`` that this unit lies within. Its period is the 'month' or the
+    'year' of its ``date_column``, as ``period`` says.
     """
 
     table_id: int
@@ -63,13 +66,21 @@ class CubeDesign:
     unit_level: str
     unit_column: str
     levels: Sequence[str]
-    period: Column
+    date_column: str
+    period: str
     classifications: Sequence[Classification]
     measures: Sequence[Measure]
 
     def __post_init__(self) -> None:
         if len(self.classifications) > len(CATEGORIES) or not self.measures:
             raise ValueError("A cube takes up to three classifications and at least one measure.")
+        if self.period not in _PERIOD_CODES:
+            raise ValueError(f"period must be one of {list(_PERIOD_CODES)}, not {self.period!r}.")
+
+    @property
+    def period_code(self) -> Column:
+        """The period code of a detail row."""
+        return _PERIOD_CODES[self.period](self.date_column)
 
 
 def reporting_units(store: Store, unit_level: str, levels: Sequence[str]) -> DataFrame:
@@ -91,7 +102,7 @@ def rejected_details(details: DataFrame, units: DataFrame, design: CubeDesign) -
         "geo_code AS unit_code", "true AS is_known"
     )
     placed = details.withColumn("unit_code", F.col(design.unit_column).cast("string"))
-    reason = F.when(design.period.isNull(), "no_period").when(F.isnull("is_known"), "unknown_unit")
+    reason = F.when(design.period_code.isNull(), "no_period").when(F.isnull("is_known"), "unknown_unit")
     screened = lookup(placed, known, ["unit_code"]).withColumn("reason", reason)
     return screened.where("reason IS NOT NULL").drop("unit_code", "is_known")
 
@@ -109,7 +120,7 @@ def aggregate_cells(details: DataFrame, store: Store, design: CubeDesign) -> Dat
     combined = [_COMBINE[measure.aggregate](value).alias(value) for measure, value in measures]
     finest = details.groupBy(
         F.col(design.unit_column).cast("string").alias("geo_code"),
-        design.period.alias("period_code"),
+        design.period_code.alias("period_code"),
         *(_category(c).alias(name) for c, name in zip(design.classifications, categories)),
     ).agg(*(getattr(F, m.aggregate)(m.column).alias(value) for m, value in measures))
     place = [*UNIT, "period_code"]

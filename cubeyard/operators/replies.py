@@ -89,13 +89,15 @@ def flat_fields(replies: DataFrame) -> DataFrame:
 
     The column name is the header's label, or the key itself where there is none.
     """
-    fields = labelled_records(replies).selectExpr(
+    keys = labelled_records(replies).withColumn(
+        "field_key", F.expr("explode(array_distinct(map_keys(record)))")
+    )
+    fields = keys.selectExpr(
         "reply_id",
         "row_no",
-        """inline(transform(map_entries(record), field -> struct(
-               field.key AS field_key,
-               coalesce(header[field.key], field.key) AS column_name,
-               field.value AS field_text)))""",
+        "field_key",
+        "coalesce(header[field_key], field_key) AS column_name",
+        "record[field_key] AS field_text",
     )
     is_value = F.col("column_name").isin(VALUE_KEY, VALUE_LABEL)
     return fields.withColumn("field_number", F.when(is_value, to_number(F.col("field_text"))))

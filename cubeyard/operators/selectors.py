@@ -101,8 +101,9 @@ def break_down(
         category = F.coalesce(
             *(F.when(F.col(f"classific{k}") == code, F.col(f"cat{k}")) for k in POSITIONS)
         )
-        keep = category.isNotNull() if wanted is None else category.isin(list(wanted))
-        shaped = shaped.where(keep).withColumn(code, category)
+        shaped = shaped.withColumn(code, category)
+        if wanted is not None:
+            shaped = shaped.where(category.isin(list(wanted)))
     return shaped.drop(*CATEGORIES, *shapes.drop("table_id").columns)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeyard.functions.numbers import is_finite
-from cubeyard.functions.periods import monthly_code
 from cubeyard.jobs.cubes import build_cube, publish_containment, refresh_periods, store_cells
 from cubeyard.model import CITY, NATION, REGION, STATE, UNIT
 from cubeyard.operators.building import Classification, CubeDesign, Measure
@@ -30,7 +29,8 @@ def cube_build(spark: SparkSession, data_dir: str, output_dir: str | None = None
         unit_level=CITY,
         unit_column="city_code",
         levels=(NATION, REGION, STATE, CITY),
-        period=monthly_code("observed_on"),
+        date_column="observed_on",
+        period="month",
         classifications=(
             Classification("c1", "First classification", "c1"),
             Classification("c2", "Second classification", "c2"),
@@ -79,7 +79,8 @@ def orders_cube_slice(spark: SparkSession, data_dir: str, output_dir: str | None
         unit_level=STATE,
         unit_column="c_nationkey",
         levels=(REGION, STATE),
-        period=monthly_code("o_orderdate"),
+        date_column="o_orderdate",
+        period="month",
         classifications=(
             Classification("c1", "Status", "o_orderstatus"),
             Classification("c2", "Priority", "o_orderpriority"),

@@ -165,7 +165,7 @@ def classific_named(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or fresh_folder(spark, "classific-named")
     publish(selectors.lacking_totals(store.catalog, ["c2"]), f"{output_dir}/unanswerable_cubes")
     cells = selectors.break_down(store.cells, store.catalog, categories_from("c2"))
-    return as_stored(cells, *_UNCLASSIFIED, "c2")
+    return as_stored(cells.where("c2 IS NOT NULL"), *_UNCLASSIFIED, "c2")
 
 
 def category_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Helpers for the tests: the shared tables, small hand-made tables, and comparing results."""
 
+import contextlib
+import io
+import json
 import os
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -46,6 +49,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     order = ", ".join(f'"{name}"' for name in exact + doubles)
     actual, expected = (duckdb.from_arrow(t).order(order).to_arrow_table() for t in (actual, expected))
     for name in exact:
+        if actual[name].equals(expected[name]):
+            continue
         pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
         for index, (found, wanted) in enumerate(pairs):
             assert found == wanted, [t.slice(index, 1).to_pylist() for t in (actual, expected)]
@@ -91,3 +96,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first."""
     rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def reply(reply_id: int, body, *, table=1, hours=0, header=False, path="/t/1") -> tuple:
+    """A row of ``saved_replies``; a list is written as JSON."""
+    text = json.dumps(body) if isinstance(body, list) else body
+    return (reply_id, table, path, moment(hours), header, text)
+
+
+def record(value, *categories, unit="1/1", period="2024", variable="1") -> dict:
+    """A reply's record with codes; the unit is written as 'level number/code'."""
+    level, code = unit.split("/")
+    named = dict(zip(("D4C", "D5C", "D6C"), categories, strict=False))
+    return {"NC": level, "D1C": code, "D2C": period, "D3C": variable, **named, "V": value}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
