@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeyard.model import ADDRESS, CATEGORIES, SERIES, STATE, UNIT
+from cubeyard.operators.recovery import solve_equations
 from cubeyard.operators.selectors import VARIABLE
 from cubeyard.operators.territory import containers_at
-from cubeyard.operators.totals import EQUATION, at_own_address, solve_equations
+from cubeyard.operators.totals import EQUATION, at_own_address
 from cubeyard.plans.joins import join_on, lookup
 from cubeyard.plans.staging import side_by_side, stage
 from cubeyard.store import Store
@@ -16,12 +17,15 @@ CROSS_SECTION = ("table_id", "geo_level", "period_code", "variable_code", *CATEG
 # The whole level counts as this many further peers, which steadies states with few units.
 LEVEL_WEIGHT = 5
 
+_MEASURED = ("value", "movement")
+_PEER_SUMS = {f"{how}_{x}": f"{how}({x})" for how in ("sum", "count") for x in _MEASURED}
+
 
 def estimate_cells(store: Store) -> DataFrame:
     """One ``estimate`` per null cell that arithmetic cannot recover, and its ``method``.
 
     - 'series_and_peers': the mean of its own series, moved as its peers moved in that period.
-    - 'series': with no peers, the mean of the nearest known values on either side.
+    - 'series': with no peers, the mean of its own series.
     - 'peers': with no known value in its series, the mean of its peers.
     - 'published_total': one of these, scaled so that the unknown details of a known total add
       up to what the known ones leave. This takes precedence.
@@ -30,7 +34,7 @@ def estimate_cells(store: Store) -> DataFrame:
     terms, guesses = side_by_side(
         store.spark,
         lambda: solve_equations(store),
-        lambda: stage(_first_guesses(store), "guesses"),
+        lambda: _first_guesses(store),
     )
     totals = F.struct(*CATEGORIES)
     equations = at_own_address(terms.withColumn("total_at", totals))
@@ -52,10 +56,36 @@ def estimate_cells(store: Store) -> DataFrame:
 
 
 def _first_guesses(store: Store) -> DataFrame:
-    """A ``guess`` for every null cell from its series and its peers.
+    """A ``guess`` for every null cell from its series and its peers, and the ``method`` used."""
+    summary = stage(_summarize_peers(store), "peers")
+    in_state = summary.where("geo_code IS NULL").select(*CROSS_SECTION, "state_code", *_PEER_SUMS)
+    on_level = in_state.groupBy(*CROSS_SECTION).agg(
+        *(F.expr(f"try_divide(sum(sum_{x}), sum(count_{x})) AS level_{x}") for x in _MEASURED)
+    )
+    unknown = summary.where("geo_code IS NOT NULL").drop(*_PEER_SUMS)
+    unknown = join_on(unknown, in_state, [*CROSS_SECTION, "state_code"], "left")
+    blended = join_on(unknown, on_level, CROSS_SECTION, "left").selectExpr(
+        "*",
+        *(
+            f"""(zeroifnull(sum_{x}) + {LEVEL_WEIGHT} * level_{x})
+                / (zeroifnull(count_{x}) + {LEVEL_WEIGHT}) AS peer_{x}"""
+            for x in _MEASURED
+        ),
+    )
+    return blended.selectExpr(
+        *ADDRESS,
+        "coalesce(usual + scale * peer_movement, usual, peer_value) AS guess",
+        """CASE WHEN usual + peer_movement IS NOT NULL THEN 'series_and_peers'
+                WHEN usual IS NOT NULL THEN 'series'
+                WHEN peer_value IS NOT NULL THEN 'peers' ELSE 'none' END AS method""",
+    )
+
 
-    A cell's ``movement`` is its distance from its series' mean: relative for additive
-    variables, whose units differ in size, and absolute for rates and indices.
+def _summarize_peers(store: Store) -> DataFrame:
+    """In one pass: a row per null cell, and a row without ``geo_code`` per group of known peers.
+
+    A cell's ``movement`` is its distance from the ``usual`` value of its series, in units of
+    ``scale``: the series' size for additive variables, and 1 for rates and indices.
     """
     states = containers_at(store.containment(), STATE, "state_code")
     home_states = states.groupBy(*UNIT).agg(F.min("state_code").alias("state_code"))
@@ -68,30 +98,10 @@ def _first_guesses(store: Store) -> DataFrame:
             "usual": F.avg("value").over(series),
             "n_known": F.count("value").over(series),
             "scale": F.when(F.col("additive"), F.avg(F.abs("value")).over(series)).otherwise(1),
-            "before": F.last("value", True).over(series.orderBy(F.asc("period_code"))),
-            "after": F.last("value", True).over(series.orderBy(F.desc("period_code"))),
         }
     ).withColumn("movement", F.expr("IF(n_known > 1, (value - usual) / nullif(scale, 0), NULL)"))
-    whole_level = Window.partitionBy(*CROSS_SECTION)
-    peers = profiled.groupBy(*CROSS_SECTION, "state_code").agg(
-        F.expr("bool_or(value IS NULL) AS is_needed"),
-        *(F.expr(f"{f}({x}) AS {f}_{x}") for f in ("sum", "count") for x in ("value", "movement")),
-    )
-    blended = {}
-    for x in ("value", "movement"):
-        level_mean = F.try_divide(
-            F.sum(f"sum_{x}").over(whole_level), F.sum(f"count_{x}").over(whole_level)
-        )
-        blended[f"peer_{x}"] = (F.zeroifnull(f"sum_{x}") + LEVEL_WEIGHT * level_mean) / (
-            F.col(f"count_{x}") + LEVEL_WEIGHT
-        )
-    peers = peers.withColumns(blended).where("is_needed").hint("merge")
-    unknown = join_on(profiled.where("value IS NULL"), peers, [*CROSS_SECTION, "state_code"])
-    return unknown.selectExpr(
-        *ADDRESS,
-        """coalesce(usual + scale * peer_movement, (before + after) / 2, before, after, peer_value)
-           AS guess""",
-        """CASE WHEN usual + peer_movement IS NOT NULL THEN 'series_and_peers'
-                WHEN usual IS NOT NULL THEN 'series'
-                WHEN peer_value IS NOT NULL THEN 'peers' ELSE 'none' END AS method""",
+    own_row = F.expr("IF(value IS NULL, geo_code, NULL) AS geo_code")
+    return profiled.groupBy(*CROSS_SECTION, "state_code", own_row).agg(
+        *(F.max(name).alias(name) for name in ("usual", "scale")),
+        *(F.expr(sql).alias(name) for name, sql in _PEER_SUMS.items()),
     )

@@ -24,7 +24,7 @@ def with_real_amount(records: DataFrame, price_changes: DataFrame, base_period:
     """Add ``real_amount``: the amount carried forward to the prices of ``base_period``.
 
     ``price_changes`` are the cells of one series of monthly percent changes, so the calendar
-    bounds them. The result is null if a month on the way has no change.
+    bounds them and they can be broadcast. The result is null if a month on the way has no change.
     """
     months_back = month_number(f"'{int(base_period):06d}'") - month_number() + 1
     changes = (
@@ -44,7 +44,7 @@ def with_real_amount(records: DataFrame, price_changes: DataFrame, base_period:
     aged = records.withColumn(
         "months_back", 12 * (base_year - F.year("observed_on")) + base_month - F.month("observed_on")
     )
-    return lookup(aged, factors, ["months_back"]).selectExpr(
+    return aged.join(F.broadcast(factors), "months_back", "left").selectExpr(
         "* EXCEPT (months_back, price_factor)",
         "CAST(amount AS double) * IF(months_back = 0, 1, price_factor) AS real_amount",
     )
@@ -69,13 +69,50 @@ def raked_weights(
             "city_code", margin, f"CAST(target AS double) AS {margin}_target"
         )
         strata = join_on(strata, positive, ["city_code", margin])
-    strata = strata.repartition("city_code").withColumn("fitted", F.col("initial"))
-    for margin in ("c1", "c2") * sweeps:
-        strata = strata.selectExpr(
-            "* EXCEPT (fitted)",
-            f"fitted / sum(fitted) OVER (PARTITION BY city_code, {margin}) * {margin}_target AS fitted",
+    factors = stage(_fitted_factors(strata, sweeps), "raking-factors")
+    return lookup(weighted, factors, stratum, "inner").selectExpr(
+        "record_id", "city_code", "weight * factor AS raked_weight"
+    )
+
+
+def _fitted_factors(strata: DataFrame, sweeps: int) -> DataFrame:
+    """The ``factor`` of each stratum: the product of one factor for its c1 and one for its c2.
+
+    A city has one stratum per pair of categories, so its whole table fits in one row, and all
+    sweeps run there without another shuffle.
+    """
+    cities = strata.groupBy("city_code").agg(
+        F.expr("sort_array(collect_list(struct(c1, c2, initial, c1_target, c2_target))) AS strata")
+    )
+    cities = cities.selectExpr(
+        "*", "array_distinct(strata.c1) AS c1_codes", "array_distinct(strata.c2) AS c2_codes"
+    )
+
+    def index(margin: str) -> str:
+        return f"CAST(array_position({margin}_codes, s.{margin}) AS int) - 1"
+
+    def lines(margin: str, other: str) -> str:
+        """For each category of ``margin``: its strata's shares of the target, by ``other``."""
+        return f"""transform({margin}_codes, code -> transform(
+            filter(strata, s -> s.{margin} = code),
+            s -> struct({index(other)} AS other, s.initial / s.{margin}_target AS share)))"""
+
+    def fit(margin: str, other_factors: str) -> str:
+        """The factors that meet the targets of ``margin``, given those of the other one."""
+        return f"""transform({margin}_lines, line ->
+            1 / reduce(line, 0D, (reached, s) -> reached + s.share * {other_factors}[s.other]))"""
+
+    start = "struct(transform(c1_codes, c -> 1D) AS c1, transform(c2_codes, c -> 1D) AS c2)"
+    fitted = f"""reduce(flatten(array_repeat(array('c1', 'c2'), {sweeps:d})), {start}, (f, margin) ->
+        IF(margin = 'c1', struct({fit("c1", "f.c2")} AS c1, f.c2 AS c2),
+                          struct(f.c1 AS c1, {fit("c2", "f.c1")} AS c2)))"""
+    return (
+        cities.selectExpr("*", f"{lines('c1', 'c2')} AS c1_lines", f"{lines('c2', 'c1')} AS c2_lines")
+        .selectExpr("*", f"{fitted} AS factors")
+        .selectExpr(
+            "city_code",
+            f"""inline(transform(strata, s -> struct(
+                s.c1 AS c1, s.c2 AS c2,
+                factors.c1[{index("c1")}] * factors.c2[{index("c2")}] AS factor)))""",
         )
-    fitted = stage(strata.select(*stratum, "initial", "fitted"), "strata")
-    return lookup(weighted, fitted, stratum, "inner").selectExpr(
-        "record_id", "city_code", "weight / initial * fitted AS raked_weight"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.model import CONTAINER, UNIT
+from cubeyard.plans.sizing import spread
 from cubeyard.plans.staging import stage
 
 # Chains that meet again are merged after this many links, before they can multiply further.
@@ -23,9 +24,10 @@ def containment(units: DataFrame, levels: Sequence[str] = ()) -> DataFrame:
     Returns ``geo_level, geo_code, outer_level, outer_code`` and ``n_links``, the length of the
     shortest chain. Chains of any depth are followed, and cycles end by themselves.
     """
-    links = units.selectExpr(*UNIT, "inline(parents) AS (outer_level, outer_code)").dropna()
-    starts = links.where(F.col("geo_level").isin(*levels)) if levels else links
-    pairs, depth = starts.selectExpr("*", "1 AS n_links"), 1
+    starts = spread(units, *UNIT)
+    starts = starts.where(F.col("geo_level").isin(*levels)) if levels else starts
+    links = direct_containment(units).drop("n_links")
+    pairs, depth = direct_containment(starts), 1
     while True:
         for _ in range(MERGES_PER_STAGE):
             pairs = _extend(pairs, links, depth)
@@ -35,6 +37,12 @@ def containment(units: DataFrame, levels: Sequence[str] = ()) -> DataFrame:
             return pairs
 
 
+def direct_containment(units: DataFrame) -> DataFrame:
+    """Each unit with the parents that it names in full, in the shape of ``containment``."""
+    parents = "inline(parents) AS (outer_level, outer_code)"
+    return units.selectExpr(*UNIT, parents, "1 AS n_links").dropna()
+
+
 def with_themselves(pairs: DataFrame, units: DataFrame) -> DataFrame:
     """Containment ``pairs``, plus each of ``units`` as its own container."""
     themselves = units.select(*UNIT, *UNIT).toDF(*UNIT, *CONTAINER)

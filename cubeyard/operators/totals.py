@@ -5,18 +5,16 @@ equals the sum of the cells that differ from it only in that classification. An
 one term per category of one classification, whatever the size of the cube.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.model import ADDRESS, CATEGORIES, POSITIONS
+from cubeyard.model import ADDRESS, POSITIONS
 from cubeyard.operators.classifications import positioned_categories, positioned_classifications
 from cubeyard.operators.selectors import VARIABLE
 from cubeyard.plans.joins import join_on, lookup
-from cubeyard.plans.staging import stage
 from cubeyard.store import Store
 
 EQUATION = (*ADDRESS, "classific_no")
-PASSES_PER_STAGE = 4
 
 
 def equation_terms(store: Store) -> DataFrame:
@@ -39,6 +37,12 @@ def equation_terms(store: Store) -> DataFrame:
     )
 
 
+def own_address() -> list[Column]:
+    """The address of a term's own cell."""
+    categories = _categories_with("category_code")
+    return [categories[name] if name in categories else F.col(name) for name in ADDRESS]
+
+
 def at_own_address(terms: DataFrame) -> DataFrame:
     """Move equation terms from the address of their total back to their own."""
     return terms.withColumns(_categories_with("category_code"))
@@ -85,79 +89,5 @@ def audit_category_totals(store: Store) -> DataFrame:
     )
 
 
-def solve_equations(store: Store) -> DataFrame:
-    """The null terms of fully stored equations, with the values that arithmetic gives them.
-
-    In each pass, a cell that is the only unknown of an equation takes the value that solves it,
-    which can leave another equation with one unknown. Passes repeat until one solves nothing.
-    Terms that stay unknown have a null ``solution``; ``remainder`` is what the unknown details
-    of their equation must add up to, if its total is known.
-    """
-    equation = Window.partitionBy(*EQUATION)
-    terms = (
-        listed_terms(store)
-        .withColumns(
-            {
-                "is_complete": F.count("*").over(equation) == F.max("n_listed").over(equation) + 1,
-                "balance": _signed_sum("cell_value", equation),
-            }
-        )
-        .where("is_complete AND cell_value IS NULL")
-        .selectExpr(
-            *EQUATION,
-            "category_code",
-            "is_total",
-            "balance",
-            "CAST(NULL AS struct<round_no: int, classific_no: int, value: decimal(38,9)>)"
-            " AS solution",
-        )
-    )
-    passes = 0
-    while True:
-        for _ in range(PASSES_PER_STAGE):
-            passes += 1
-            terms = _solve_once(terms, passes)
-        terms = stage(terms, "equations")
-        if terms.where(f"solution.round_no = {passes}").isEmpty():
-            return terms.withColumn("remainder", _remainder(equation)).drop("balance")
-
-
-def recover_cells(store: Store) -> DataFrame:
-    """The null cells that follow exactly from totals and details, and which pass found them."""
-    solved = solve_equations(store).where("solution.classific_no = classific_no")
-    return at_own_address(solved).selectExpr(
-        *ADDRESS, "solution.value AS recovered_value", "solution.round_no", "classific_no"
-    )
-
-
-def _solve_once(terms: DataFrame, pass_no: int) -> DataFrame:
-    """Solve the equations with one unknown; a cell in several takes the first classification's."""
-    equation = Window.partitionBy(*EQUATION)
-    own_categories = _categories_with("category_code").values()
-    cell = Window.partitionBy(*ADDRESS[: -len(CATEGORIES)], *own_categories)
-    proposal = f"""IF(solution IS NULL AND n_unknown = 1, struct(
-        {pass_no} AS round_no, classific_no, IF(is_total, -remainder, remainder) AS value), NULL)"""
-    return (
-        terms.withColumns(
-            {
-                "n_unknown": F.count_if(F.isnull("solution")).over(equation),
-                "remainder": _remainder(equation),
-            }
-        )
-        .withColumn("solution", F.coalesce("solution", F.min(F.expr(proposal)).over(cell)))
-        .drop("n_unknown", "remainder")
-    )
-
-
-def _remainder(equation: WindowSpec) -> Column:
-    return F.col("balance") + _signed_sum("solution.value", equation)
-
-
-def _signed_sum(value: str, equation: WindowSpec) -> Column:
-    """The total less the details. One digit is kept free, so that adding two loses no decimal."""
-    signed = F.sum(F.expr(f"IF(is_total, {value}, -{value})")).over(equation)
-    return F.zeroifnull(signed).cast("decimal(37,9)")
-
-
 def _categories_with(code: str) -> dict[str, Column]:
     return {f"cat{k}": F.expr(f"IF(classific_no = {k}, {code}, cat{k})") for k in POSITIONS}

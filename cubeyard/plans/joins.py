@@ -13,6 +13,15 @@ SALTS = 16
 IDENTIFYING_COLUMNS = 4
 
 
+def salt(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
+    """A number below ``count`` that splits the rows of each key evenly.
+
+    It is a hash of the row's identity, not a random number, so a retried task gives the same.
+    """
+    identity = [column for column in rows.columns if column not in keys][:IDENTIFYING_COLUMNS]
+    return F.pmod(F.xxhash64(*keys, *identity), count).cast("int")
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
@@ -50,7 +59,16 @@ def lookup(
     """
     if fits_broadcast(dimension if sized_by is None else sized_by):
         return join_on(rows, F.broadcast(dimension), keys, how, where)
-    identity = [column for column in rows.columns if column not in keys][:IDENTIFYING_COLUMNS]
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*keys, *identity), SALTS).cast("int"))
+    salted = rows.withColumn("salt", salt(rows, keys, SALTS))
     copies = dimension.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return join_on(salted, copies, [*keys, "salt"], how, where).drop("salt")
+
+
+def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Ahead of a shuffled join, drop the rows whose key is not wanted, if that is cheap.
+
+    It is when the keys can be broadcast. Otherwise all rows stay, for the join to sort out.
+    """
+    if not fits_broadcast(wanted_keys):
+        return rows
+    return join_on(rows, F.broadcast(wanted_keys), wanted_keys.columns, "semi")

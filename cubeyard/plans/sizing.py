@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Below this size, a shuffle takes longer than one core needs for all the work.
+WORTH_SPREADING_BYTES = 128 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, from file sizes; it assumes that filters drop nothing."""
@@ -19,10 +22,13 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     Use it before costly work per row. Larger inputs already have enough partitions and are
     returned as they are, so they are never shuffled for this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _settings(rows).filesOpenCostInBytes():
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores, *by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits_by_itself = cores * _settings(rows).filesOpenCostInBytes()
+    if WORTH_SPREADING_BYTES <= estimated_bytes(rows) < splits_by_itself:
+        return rows.repartition(cores, *by)
+    return rows
 
 
 def _settings(rows: DataFrame):

@@ -10,6 +10,7 @@ from cubeyard.operators import microdata, regional, series, totals
 from cubeyard.operators.clustering import cluster_profiles, unit_profiles
 from cubeyard.operators.forecasting import forecast_series
 from cubeyard.operators.imputation import estimate_cells
+from cubeyard.operators.recovery import recover_cells
 from cubeyard.operators.selectors import additive_variables
 from cubeyard.store import Store
 
@@ -106,7 +107,7 @@ def territory_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_cell_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null cells that follow by arithmetic from totals and details."""
-    return totals.recover_cells(Store.open(spark, data_dir))
+    return recover_cells(Store.open(spark, data_dir))
 
 
 def missing_cell_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from cubeyard.operators.catalog import manifest
 from cubeyard.operators.microdata import distinct_records, monthly_city_records
 from cubeyard.operators.sketches import amount_quantiles, distinct_respondents
 from cubeyard.operators.slicing import slice_cube
+from cubeyard.operators.territory import direct_containment
 from cubeyard.plans.joins import lookup
 from cubeyard.plans.staging import fresh_folder
 from cubeyard.sources.files import read_table
-from cubeyard.sources.published import PublishedTable, publish
+from cubeyard.sources.published import PublishedTable, publish_all
 from cubeyard.store import Store
 
 _IS_LATE = "received_at >= TIMESTAMP_NTZ '2025-01-01 00:00:00'"
@@ -89,8 +90,8 @@ def orders_cube_slice(spark: SparkSession, data_dir: str, output_dir: str | None
         measures=(Measure("1", "Total price", "sum", "price", digits=2),),
     )
     output_dir = output_dir or fresh_folder(spark, "cube")
-    units = publish(_nations_as_units(nations), f"{output_dir}/geo_units")
-    build_cube(details, Store.of(spark, geo_units=units), design, output_dir)
+    publish_all(output_dir, _territories(nations))
+    build_cube(details, Store.open(spark, output_dir), design, output_dir, by_period=False)
     return slice_cube(
         Store.open(spark, output_dir),
         design.table_id,
@@ -140,10 +141,13 @@ def _city_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def _nations_as_units(nations: DataFrame) -> DataFrame:
-    return nations.selectExpr(
+def _territories(nations: DataFrame) -> dict[str, DataFrame]:
+    """Nations as states. Regions lie in nothing, so the direct links are all the containment."""
+    region = f"struct('{REGION}' AS geo_level, CAST(n_regionkey AS string) AS geo_code)"
+    units = nations.selectExpr(
         f"'{STATE}' AS geo_level",
         "CAST(n_nationkey AS string) AS geo_code",
         "n_name AS geo_name",
-        f"array(struct('{REGION}' AS geo_level, CAST(n_regionkey AS string) AS geo_code)) AS parents",
+        f"array({region}) AS parents",
     )
+    return {"geo_units": units, "geo_containment": direct_containment(units)}

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cubeyard.plans.joins import salt
 from cubeyard.plans.staging import side_by_side
 
 MIN_BUCKETS = 8
+FILES_PER_FOLDER = 4
 _EDITION_NAME = re.compile(r"edition=(\d+)-(whole|patch)(?:-by-([\w.]+))?(?:-in-(\d+))?")
 
 
@@ -153,9 +155,13 @@ class PublishedTable:
     def _write(self, rows: DataFrame, kind: str, layout: Layout) -> DataFrame:
         arranged = layout.apply(rows)
         if layout.columns:
-            # Rebalancing gives each folder few files, but still splits a hot one over many tasks.
-            arranged = arranged.hint("rebalance", *layout.folders)
-            arranged = arranged.sortWithinPartitions(*layout.folders, layout.columns[0])
+            # Each folder gets a few files; adaptive execution splits a hot one into more.
+            arranged = (
+                arranged.withColumn("file_no", salt(arranged, layout.columns, FILES_PER_FOLDER))
+                .hint("rebalance", *layout.folders, "file_no")
+                .drop("file_no")
+                .sortWithinPartitions(*layout.folders, layout.columns[0])
+            )
         writer = edition_writer(arranged, self.path, kind + layout.suffix)
         writer.partitionBy(*layout.folders).format("parquet").save()
         return self._scan(rows.schema, [self._current().folder]).drop("bucket")

@@ -9,8 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cubeyard.plans.joins import join_on
 from cubeyard.sources.published import PublishedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The ids seen so far outgrow any heap, so state is kept on disk and checkpointed by its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -90,16 +96,17 @@ def _start(
 ) -> StreamingQuery:
     """Run every ``interval``, or once over what has arrived.
 
-    The ids seen so far outgrow any heap, so state goes to RocksDB unless the session has made
-    its own choice. A query copies the setting when it starts.
+    The state settings apply where the session has made no choice of its own. A query copies
+    them when it starts, so the session is left as it was.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{path}_checkpoint").trigger(**trigger)
     settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    settings.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
     try:
+        for key in unset:
+            settings.set(key, _STATE_SETTINGS[key])
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            settings.unset(key)

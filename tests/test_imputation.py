@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cubeyard import Store
 from cubeyard.model import ADDRESS
 from cubeyard.operators.imputation import estimate_cells
-from cubeyard.operators.totals import recover_cells
+from cubeyard.operators.recovery import recover_cells
 from tests.support import STORE_TABLES, cell, cube, rows_of, store_of
 
 ADDITIVE = [(1, "1", None, 0, 0, True, True)]

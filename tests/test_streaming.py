@@ -43,9 +43,9 @@ def test_restarts_late_rows_and_repeats_change_nothing(spark, tmp_path, name, so
         deliver(rows.take(part), data, source)
         result = getattr(streams, name)(spark, str(data), output)
     connection = duckdb_views(str(whole))
-    assert_same_rows(result.toArrow(), connection.execute(sql.statements()[name]).to_arrow_table())
+    assert_same_rows(result.toArrow(), connection.sql(sql.statements()[name]).to_arrow_table())
     if name == "stream_reply_ingest":
-        statuses = connection.execute(sql.statements()["reply_triage"]).fetchall()
+        statuses = connection.sql(sql.statements()["reply_triage"]).fetchall()
         failed = rows_of(spark.read.parquet(f"{output}/failed_replies"), "reply_id", "status")
         assert failed == sorted(row[:2] for row in statuses if row[1] != "ok")
 
@@ -66,7 +66,7 @@ def test_a_batch_that_was_written_but_not_committed_is_replayed_harmlessly(
         with pytest.raises(Exception, match="stopped for the test"):
             getattr(streams, name)(spark, str(tmp_path), f"{tmp_path}/output")
     resumed = getattr(streams, name)(spark, str(tmp_path), f"{tmp_path}/output")
-    expected = duckdb_views(str(tmp_path)).execute(sql.statements()[name]).to_arrow_table()
+    expected = duckdb_views(str(tmp_path)).sql(sql.statements()[name]).to_arrow_table()
     assert_same_rows(resumed.toArrow(), expected)
 
 
