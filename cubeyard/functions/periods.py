@@ -35,6 +35,19 @@ def month_number(code: str = "period_code") -> Column:
     )
 
 
+def month_number_at(moment: str) -> Column:
+    """The ``month_number`` of a date or a timestamp."""
+    return F.expr(f"12 * year({moment}) + month({moment}) - 1")
+
+
+def month_number_of(period: str) -> int:
+    """The ``month_number`` of one given monthly period, such as '202403'."""
+    year, month = divmod(int(period), 100)
+    if len(period) != 6 or not 1 <= month <= 12:
+        raise ValueError(f"{period!r} is not a monthly period code.")
+    return 12 * year + month - 1
+
+
 def monthly_code(moment: str) -> Column:
     """The monthly code of a date or a timestamp."""
     return F.expr(f"lpad(CAST(100 * year({moment}) + month({moment}) AS string), 6, '0')")

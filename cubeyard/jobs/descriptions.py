@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cubeyard.operators import catalog
+from cubeyard.operators import refreshing
 from cubeyard.operators.pages import five_parts, read_descriptions
 from cubeyard.plans.staging import stage
 from cubeyard.sources.published import publish_all
@@ -26,14 +26,14 @@ def refresh_catalog(pages: DataFrame, store: Store, output_dir: str) -> DataFram
     ``Store.open(spark, output_dir, data_dir)`` is the store with the refreshed catalog.
     """
     read = stage(read_descriptions(pages), "descriptions")
-    latest = stage(catalog.latest_descriptions(read), "latest-descriptions")
-    changes = catalog.refresh_variables(store.variables, latest)
+    latest = stage(refreshing.latest_descriptions(read), "latest-descriptions")
+    changes = refreshing.refresh_variables(store.variables, latest)
     tables = {
         "variable_changes": changes,
         "cube_variables": changes.where("merge_action != 'deleted'").drop("merge_action"),
-        "cube_catalog": catalog.refresh_cubes(store.catalog, latest),
-        "cube_periods": catalog.refresh_periods(store.periods, latest),
-        "cube_categories": catalog.refresh_categories(store.categories, latest),
+        "cube_catalog": refreshing.refresh_cubes(store.catalog, latest),
+        "cube_periods": refreshing.refresh_periods(store.periods, latest),
+        "cube_categories": refreshing.refresh_categories(store.categories, latest),
         "rejected_pages": _rejected(pages, read),
     }
     return publish_all(output_dir, tables)["variable_changes"]

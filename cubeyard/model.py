@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 UNIT = ("geo_level", "geo_code")
 CONTAINER = ("outer_level", "outer_code")
+PERIOD = ("table_id", "period_code")
+VARIABLE = ("table_id", "variable_code")
+CLASSIFICATION = ("table_id", "classific_code")
 CATEGORIES = ("cat1", "cat2", "cat3")
 POSITIONS = (1, 2, 3)
 ADDRESS = ("table_id", *UNIT, "period_code", "variable_code", *CATEGORIES)
@@ -27,6 +30,8 @@ NATION_CODE = "1"
 DEFAULT_VARIABLES = "allxp"
 # The label of the value column wherever columns are named by description.
 VALUE_LABEL = "Valor"
+# The heading of a description, from the cube's number and title.
+TABLE_HEADING = "Tabela %s: %s"
 # The most values that the publishing service returns for one request.
 SERVICE_LIMIT = 20_000
 

@@ -82,11 +82,21 @@ class CubeDesign:
         """The period code of a detail row."""
         return _PERIOD_CODES[self.period](self.date_column)
 
+    @property
+    def category_columns(self) -> dict[str, Classification]:
+        """The classifications by the cell column that holds their category."""
+        return dict(zip(CATEGORIES, self.classifications, strict=False))
+
+    @property
+    def measure_columns(self) -> dict[str, Measure]:
+        """The measures by the column that holds them while they are aggregated."""
+        return {f"measure_{number}": measure for number, measure in enumerate(self.measures)}
+
 
 def reporting_units(store: Store, unit_level: str, levels: Sequence[str]) -> DataFrame:
     """Each listed unit of ``unit_level`` with every unit of ``levels`` that it counts for."""
     own = store.units.where(F.col("geo_level") == unit_level)
-    pairs = with_themselves(store.containment(unit_level), own)
+    pairs = with_themselves(store.containment(unit_level).where("outer_level != geo_level"), own)
     return pairs.where(F.col("outer_level").isin(list(levels))).drop("geo_level")
 
 
@@ -102,7 +112,8 @@ def rejected_details(details: DataFrame, units: DataFrame, design: CubeDesign) -
         "geo_code AS unit_code", "true AS is_known"
     )
     placed = details.withColumn("unit_code", F.col(design.unit_column).cast("string"))
-    reason = F.when(design.period_code.isNull(), "no_period").when(F.isnull("is_known"), "unknown_unit")
+    reason = F.when(design.period_code.isNull(), "no_period")
+    reason = reason.when(F.isnull("is_known"), "unknown_unit")
     screened = lookup(placed, known, ["unit_code"]).withColumn("reason", reason)
     return screened.where("reason IS NOT NULL").drop("unit_code", "is_known")
 
@@ -114,19 +125,12 @@ def aggregate_cells(details: DataFrame, store: Store, design: CubeDesign) -> Dat
     up the territories, and the result over the classifications. A category that is null or
     looks like the total counts as ``UNKNOWN_CODE``.
     """
-    categories = CATEGORIES[: len(design.classifications)]
-    values = [f"measure_{number}" for number in range(len(design.measures))]
-    measures = list(zip(design.measures, values, strict=True))
-    combined = [_COMBINE[measure.aggregate](value).alias(value) for measure, value in measures]
-    finest = details.groupBy(
-        F.col(design.unit_column).cast("string").alias("geo_code"),
-        design.period_code.alias("period_code"),
-        *(_category(c).alias(name) for c, name in zip(design.classifications, categories)),
-    ).agg(*(getattr(F, m.aggregate)(m.column).alias(value) for m, value in measures))
-    place = [*UNIT, "period_code"]
+    place, categories = [*UNIT, "period_code"], design.category_columns
+    measures = design.measure_columns.items()
+    combined = [_COMBINE[measure.aggregate](name).alias(name) for name, measure in measures]
     reporting = reporting_units(store, design.unit_level, design.levels)
     by_unit = (
-        credit_containers(finest.where("period_code IS NOT NULL"), reporting)
+        credit_containers(_finest_cells(details, design), reporting)
         .groupBy(*place, *categories)
         .agg(*combined)
     )
@@ -134,22 +138,7 @@ def aggregate_cells(details: DataFrame, store: Store, design: CubeDesign) -> Dat
         [*place, *kept] for n in range(len(categories) + 1) for kept in combinations(categories, n)
     ]
     with_totals = by_unit.groupingSets(breakdowns, *place, *categories).agg(*combined)
-    variables = (
-        F.struct(F.lit(m.code).alias("variable_code"), F.col(v).cast("decimal(28,9)").alias("cell_value"))
-        for m, v in measures
-    )
-    return (
-        with_totals.fillna(TOTAL_CODE, list(categories))
-        .select("*", F.inline(F.array(*variables)))
-        .withColumns(
-            {
-                "table_id": F.lit(design.table_id).cast("bigint"),
-                "updated_at": F.expr("convert_timezone('UTC', localtimestamp())"),
-                **{name: F.lit(None).cast("string") for name in CATEGORIES[len(categories) :]},
-            }
-        )
-        .select(*ADDRESS, "cell_value", "updated_at")
-    )
+    return _one_row_per_variable(with_totals.fillna(TOTAL_CODE, list(categories)), design)
 
 
 def catalog_tables(cells: DataFrame, design: CubeDesign) -> dict[str, DataFrame]:
@@ -160,22 +149,51 @@ def catalog_tables(cells: DataFrame, design: CubeDesign) -> dict[str, DataFrame]
     variables = [
         (table_id, m.code, m.name, m.digits, m.digits, True, m.additive) for m in design.measures
     ]
-    codes = F.lit([c.code for c in design.classifications]).cast("array<string>")
-    members = F.arrays_zip(codes.alias("classific_code"), F.array(*CATEGORIES).alias("category_code"))
-    name = F.when(F.col("category_code") == TOTAL_CODE, TOTAL_NAME).otherwise(F.col("category_code"))
-    combos = cells.select("table_id", *CATEGORIES).distinct()
     periods = cells.select("table_id", "period_code").distinct()
     return {
         "cube_catalog": literal_table(spark, entry, SCHEMAS["cube_catalog"]),
         "cube_variables": literal_table(spark, variables, SCHEMAS["cube_variables"]),
         "cube_periods": periods.withColumn("period_name", F.col("period_code")),
-        "cube_categories": combos.select("table_id", F.inline(members))
-        .dropna()
-        .distinct()
-        .withColumn("category_name", name),
+        "cube_categories": _categories_in(cells, design),
+    }
+
+
+def _finest_cells(details: DataFrame, design: CubeDesign) -> DataFrame:
+    def category(classification: Classification) -> Column:
+        code = F.col(classification.column).cast("string")
+        return F.when(code != TOTAL_CODE, code).otherwise(UNKNOWN_CODE)
+
+    grouped = details.where(design.period_code.isNotNull()).groupBy(
+        F.col(design.unit_column).cast("string").alias("geo_code"),
+        design.period_code.alias("period_code"),
+        *(category(c).alias(name) for name, c in design.category_columns.items()),
+    )
+    measures = design.measure_columns.items()
+    return grouped.agg(*(getattr(F, m.aggregate)(m.column).alias(name) for name, m in measures))
+
+
+def _one_row_per_variable(measured: DataFrame, design: CubeDesign) -> DataFrame:
+    variables = [
+        F.struct(
+            F.lit(measure.code).alias("variable_code"),
+            F.col(name).cast("decimal(28,9)").alias("cell_value"),
+        )
+        for name, measure in design.measure_columns.items()
+    ]
+    constants = {
+        "table_id": F.lit(design.table_id).cast("bigint"),
+        "updated_at": F.expr("convert_timezone('UTC', localtimestamp())"),
+        **{name: F.lit(None).cast("string") for name in CATEGORIES[len(design.classifications) :]},
     }
+    cells = measured.select("*", F.inline(F.array(*variables))).withColumns(constants)
+    return cells.select(*ADDRESS, "cell_value", "updated_at")
 
 
-def _category(classification: Classification) -> Column:
-    code = F.col(classification.column).cast("string")
-    return F.when(code != TOTAL_CODE, code).otherwise(UNKNOWN_CODE)
+def _categories_in(cells: DataFrame, design: CubeDesign) -> DataFrame:
+    axes = F.lit([c.code for c in design.classifications]).cast("array<string>")
+    members = F.arrays_zip(
+        axes.alias("classific_code"), F.array(*CATEGORIES).alias("category_code")
+    )
+    name = f"IF(category_code = '{TOTAL_CODE}', '{TOTAL_NAME}', category_code) AS category_name"
+    triples = cells.select("table_id", *CATEGORIES).distinct()
+    return triples.select("table_id", F.inline(members)).dropna().distinct().selectExpr("*", name)

@@ -1,20 +1,16 @@
-"""The stored catalog: describing cubes, finding what it lacks, and refreshing it from pages."""
+"""Describing cubes from the stored catalog."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.functions.levels import level_map
-from cubeyard.model import CATEGORIES, POSITIONS, UNIT
-from cubeyard.operators import pages
-from cubeyard.operators.classifications import cube_shapes, grand_totals, positioned_categories
-from cubeyard.operators.selectors import PERIOD, VARIABLE
-from cubeyard.plans.joins import join_on, lookup
+from cubeyard.model import CLASSIFICATION, TABLE_HEADING, UNIT, VARIABLE
+from cubeyard.operators.classifications import grand_totals
+from cubeyard.plans.joins import lookup
 from cubeyard.store import Store
 
-CLASSIFICATION = ("table_id", "classific_code")
-
 
 def describe_cubes(store: Store, tables: int | Iterable[int] | None = None) -> DataFrame:
     """One row per cube: its heading, periods, variables, classifications and levels.
@@ -22,7 +18,7 @@ def describe_cubes(store: Store, tables: int | Iterable[int] | None = None) -> D
     ``tables`` is one id, several, or None for the whole catalog.
     """
     if tables is not None:
-        store = store.only(*([tables] if isinstance(tables, int) else tables))
+        store = store.only(*map(int, [tables] if isinstance(tables, (int, str)) else tables))
     periods = store.periods.groupBy("table_id").agg(
         F.expr("array_join(sort_array(collect_list(period_code)), ', ') AS period_text")
     )
@@ -36,14 +32,13 @@ def describe_cubes(store: Store, tables: int | Iterable[int] | None = None) -> D
     name_of = level_map(store.levels, "code", "name")
     by_rank = F.lit([level.code for level in sorted(store.levels, key=lambda level: level.rank)])
     published = F.filter(by_rank, lambda code: F.array_contains("level_codes", code))
+    heading = F.format_string(TABLE_HEADING, "table_id", F.expr("coalesce(title, '')"))
     described = store.catalog
     for part in (periods, variables, categories):
         described = described.join(part, "table_id", "left")
     return described.select(
         "table_id",
-        F.format_string(pages.TABLE_HEADING, "table_id", F.expr("coalesce(title, '')")).alias(
-            "table_text"
-        ),
+        heading.alias("table_text"),
         "period_text",
         F.expr("coalesce(variables, array()) AS variables"),
         F.expr(
@@ -74,137 +69,5 @@ def headline_figures(store: Store, cubes: DataFrame, levels: Iterable[str]) -> D
     )
 
 
-def manifest(cells: DataFrame) -> DataFrame:
-    """What is stored per cube and period. The checksum mixes totals and details on purpose."""
-    return cells.groupBy(*PERIOD).agg(
-        F.count("*").alias("n_cells"),
-        F.count_if(F.isnull("cell_value")).alias("n_null"),
-        F.count_distinct(*UNIT).alias("n_units"),
-        F.sum("cell_value").alias("value_checksum"),
-        F.max("updated_at").alias("last_updated"),
-    )
-
-
-def orphan_codes(store: Store) -> DataFrame:
-    """The codes in stored cells that the catalog lacks, by cube and ``problem``, with cell counts.
-
-    Cells are counted per combination of codes first, so the catalog meets few rows.
-    """
-    shapes = cube_shapes(store.catalog)
-    counts = store.cells.groupBy("table_id", "period_code", "variable_code", *CATEGORIES).count()
-    counts = lookup(counts, shapes, ["table_id"])
-    counts = lookup(counts, store.periods.selectExpr(*PERIOD, "true AS has_period"), PERIOD)
-    counts = lookup(counts, store.variables.selectExpr(*VARIABLE, "true AS has_variable"), VARIABLE)
-    checks = [
-        "'table', CAST(table_id AS string), has1 IS NULL",
-        "'period', period_code, has1 IS NOT NULL AND has_period IS NULL",
-        "'variable', variable_code, has1 IS NOT NULL AND has_variable IS NULL",
-    ]
-    categories = positioned_categories(store.catalog, store.categories)
-    for k in POSITIONS:
-        listed = categories.where(f"classific_no = {k}").selectExpr(
-            "table_id", f"category_code AS cat{k}", f"true AS has_cat{k}"
-        )
-        counts = lookup(counts, listed, ["table_id", f"cat{k}"], sized_by=store.categories)
-        checks.append(
-            f"'cat{k}', cat{k}, IF(cat{k} IS NULL, has{k}, has{k} IS NOT NULL AND has_cat{k} IS NULL)"
-        )
-    members = counts.selectExpr(
-        "table_id", f"stack({len(checks)}, {', '.join(checks)}) AS (problem, code, applies)", "count"
-    )
-    units = store.cells.groupBy("table_id", *UNIT).count()
-    units = lookup(units, store.units.select(*UNIT), UNIT, "anti")
-    units = lookup(units, shapes, ["table_id"], "semi").selectExpr(
-        "table_id", "'unit' AS problem", "geo_level || '/' || geo_code AS code", "count"
-    )
-    problems = members.where("applies").drop("applies").unionByName(units)
-    return problems.groupBy("table_id", "problem", "code").agg(F.sum("count").alias("n_cells"))
-
-
-def latest_descriptions(descriptions: DataFrame) -> DataFrame:
-    """The last page on each described table. Spark keeps one per table before it shuffles."""
-    newest_first = Window.partitionBy("table_id").orderBy(*map(F.desc, pages.PAGE_ORDER))
-    ranked = pages.describing(descriptions).withColumn("age", F.row_number().over(newest_first))
-    return ranked.where("age = 1").drop("age")
-
-
-def refresh_variables(variables: DataFrame, latest: DataFrame) -> DataFrame:
-    """Every variable before or after the ``latest`` pages, with its ``merge_action``.
-
-    The action is 'inserted', 'updated', 'kept' or 'deleted'. Pages do not tell ``in_default``
-    and ``additive``, so those keep their stored values.
-    """
-    shown = ("variable_name", "default_digits", "max_digits")
-    fields = f"struct({', '.join(shown)})"
-    listed = (
-        pages.page_variables(latest)
-        .groupBy(*VARIABLE)
-        .agg(F.expr(f"min_by({fields}, variable_no) AS listed"))
-    )
-    stored = lookup(
-        variables.selectExpr("*", f"{fields} AS stored"),
-        latest.selectExpr("table_id", "true AS has_page"),
-        ["table_id"],
-    )
-    return join_on(stored, listed, VARIABLE, "full").selectExpr(
-        *VARIABLE,
-        *(f"coalesce(listed, stored).{field} AS {field}" for field in shown),
-        "in_default",
-        "additive",
-        """CASE WHEN stored IS NULL THEN 'inserted'
-                WHEN listed IS NULL AND has_page THEN 'deleted'
-                WHEN listed != stored THEN 'updated' ELSE 'kept' END AS merge_action""",
-    )
-
-
-def refresh_cubes(catalog: DataFrame, latest: DataFrame) -> DataFrame:
-    """The catalog with the titles, levels and classifications of the ``latest`` pages.
-
-    Subjects and total codes, which pages lack, stay; so does the title if a page has none.
-    """
-    listed = latest.selectExpr(
-        "table_id",
-        "title AS listed_title",
-        "array_distinct(array_compact(levels.geo_level)) AS listed_levels",
-        "classifications.classific_code AS codes",
-        "classifications.classific_name AS names",
-    )
-    return join_on(catalog, listed, ["table_id"], "full").selectExpr(
-        "table_id",
-        "coalesce(listed_title, title) AS title",
-        "subject",
-        "coalesce(listed_levels, level_codes) AS level_codes",
-        """coalesce(
-               transform(array_distinct(codes), code -> struct(
-                   code AS classific_code,
-                   element_at(names, CAST(array_position(codes, code) AS int)) AS classific_name,
-                   get(filter(classifications, c -> c.classific_code = code), 0).total_code
-                       AS total_code)),
-               classifications) AS classifications""",
-    )
-
-
-def refresh_periods(periods: DataFrame, latest: DataFrame) -> DataFrame:
-    """The periods of the ``latest`` pages under their stored names; other cubes' stay."""
-    telling = latest.where("period_text IS NOT NULL")
-    listed = join_on(pages.page_periods(telling).select(*PERIOD), periods, PERIOD, "left")
-    return _of_other_cubes(periods, telling).unionByName(listed)
-
-
-def refresh_categories(categories: DataFrame, latest: DataFrame) -> DataFrame:
-    """The categories of the ``latest`` pages, a repeated code once; other cubes' stay."""
-    listed = (
-        pages.page_categories(latest)
-        .where("category_code IS NOT NULL")
-        .groupBy(*CLASSIFICATION, "category_code")
-        .agg(F.expr("min_by(category_name, struct(classific_no, category_no)) AS category_name"))
-    )
-    return _of_other_cubes(categories, latest).unionByName(listed)
-
-
-def _of_other_cubes(members: DataFrame, latest: DataFrame) -> DataFrame:
-    return lookup(members, latest.select("table_id"), ["table_id"], "anti")
-
-
 def _members(kind: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct({kind}_code AS code, {kind}_name AS name)))")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.functions.periods import is_monthly
-from cubeyard.model import ADDRESS, SERIES
-from cubeyard.operators.selectors import VARIABLE
+from cubeyard.functions.periods import is_monthly, month_number_of
+from cubeyard.model import ADDRESS, SERIES, VARIABLE
 from cubeyard.operators.series import dated_values
 from cubeyard.plans.joins import lookup
 from cubeyard.plans.staging import stage
@@ -23,8 +22,7 @@ def forecast_series(
     the trend are pooled over all series of a cube's variable, and each series adds only its own
     level. Stored values of the forecast months come back as ``actual_value``.
     """
-    year, month = divmod(int(last_period), 100)
-    origin = 12 * year + month - 1
+    origin = month_number_of(last_period)
     dated = (
         dated_values(cells, is_monthly() & F.isnotnull("cell_value"))
         .selectExpr(*SERIES, f"month_no - {origin} AS step", "value")
@@ -32,17 +30,14 @@ def forecast_series(
     )
     pattern = stage(_pooled_pattern(dated.where("step <= 0")), "pattern")
     weight = f"IF(step <= 0, pow(2, step / {HALF_LIFE}), NULL)"
+    best_fit = "try_divide(sum(weight * value * expected), sum(weight * expected * expected))"
     fitted = (
         _with_expected(dated, pattern)
         .withColumn("weight", F.expr(weight))
         .groupBy(*SERIES)
         .agg(
             F.expr("CAST(count(weight) AS int) AS n_history"),
-            F.expr(
-                """coalesce(
-                       try_divide(sum(weight * value * expected), sum(weight * expected * expected)),
-                       avg(IF(step <= 0, value, NULL))) AS level"""
-            ),
+            F.expr(f"coalesce({best_fit}, avg(IF(step <= 0, value, NULL))) AS level"),
             F.array(
                 *(F.expr(f"max(IF(step = {step}, value, NULL))") for step in range(1, horizon + 1))
             ).alias("actuals"),

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.model import ADDRESS, CATEGORIES, SERIES, STATE, UNIT
+from cubeyard.model import ADDRESS, CATEGORIES, SERIES, STATE, UNIT, VARIABLE
 from cubeyard.operators.recovery import solve_equations
-from cubeyard.operators.selectors import VARIABLE
 from cubeyard.operators.territory import containers_at
 from cubeyard.operators.totals import EQUATION, at_own_address
 from cubeyard.plans.joins import join_on, lookup

@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from cubeyard.functions.levels import level_map
 from cubeyard.functions.numbers import rounded
-from cubeyard.model import POSITIONS, UNIT
+from cubeyard.model import CATEGORIES, PERIOD, POSITIONS, UNIT, VARIABLE
 from cubeyard.operators.classifications import positioned_categories
-from cubeyard.operators.selectors import PERIOD, VARIABLE
-from cubeyard.plans.joins import lookup
+from cubeyard.plans.joins import join_on, lookup
+from cubeyard.plans.sizing import fits_broadcast
 from cubeyard.selection import Format, Precision
 from cubeyard.store import Store
 
+# The code and name columns of the dimensions that every cube has.
+DESCRIPTORS = (
+    ("geo_level", "level_name"),
+    ("geo_code", "geo_name"),
+    ("period_code", "period_name"),
+    ("variable_code", "variable_name"),
+)
+
 
 def with_rounded(
     cells: DataFrame, variables: DataFrame, precisions: Mapping[str, Precision]
@@ -45,32 +53,27 @@ def with_unit_names(rows: DataFrame, units: DataFrame) -> DataFrame:
 def with_names(cells: DataFrame, store: Store, positions: Sequence[int] = POSITIONS) -> DataFrame:
     """Add the names of the level, unit, period, variable and the categories at ``positions``.
 
-    A missing name is null and never costs a cell its row.
+    A missing name is null and never costs a cell its row. If the catalog is too large to
+    broadcast, the distinct combinations of members are named first, so that the cells are
+    shuffled once for all of them instead of once for each.
     """
-    level_names = level_map(store.levels, "code", "name")
-    named = with_unit_names(cells, store.units)
-    named = lookup(named, store.periods.select(*PERIOD, "period_name"), PERIOD)
-    named = lookup(named, store.variables.select(*VARIABLE, "variable_name"), VARIABLE)
-    categories = positioned_categories(store.catalog, store.categories)
-    for k in positions:
-        names = categories.where(f"classific_no = {k}").selectExpr(
-            "table_id", f"category_code AS cat{k}", f"category_name AS cat{k}_name"
-        )
-        named = lookup(named, names, ["table_id", f"cat{k}"], sized_by=store.categories)
-    return named.withColumn("level_name", level_names[F.col("geo_level")])
+    if all(map(fits_broadcast, (store.periods, store.variables, store.categories))):
+        named = _with_member_names(cells, store, positions)
+    else:
+        members = ["table_id", "period_code", "variable_code", *CATEGORIES]
+        combinations = _with_member_names(cells.select(*members).distinct(), store, positions)
+        named = join_on(cells, combinations, members, "left")
+    level_name = level_map(store.levels, "code", "name")[F.col("geo_level")]
+    return with_unit_names(named, store.units).withColumn("level_name", level_name)
 
 
 def format_columns(shown: Format, positions: Sequence[int] = POSITIONS) -> list[str]:
     """The code and name columns that a format shows, in order."""
-    territory = [("geo_level", "level_name"), ("geo_code", "geo_name")]
-    others = [("period_code", "period_name"), ("variable_code", "variable_name")]
-    others += [(f"cat{k}", f"cat{k}_name") for k in positions]
-    coded = {Format.NAMES: [], Format.TERRITORY_CODES_AND_NAMES: territory}.get(
-        shown, territory + others
-    )
+    descriptors = [*DESCRIPTORS, *((f"cat{k}", f"cat{k}_name") for k in positions)]
     columns = []
-    for code, name in territory + others:
-        if (code, name) in coded:
+    for code, name in descriptors:
+        is_territory_code = shown == Format.TERRITORY_CODES_AND_NAMES and code in UNIT
+        if shown in (Format.CODES, Format.CODES_AND_NAMES) or is_territory_code:
             columns.append(code)
         if shown != Format.CODES:
             columns.append(name)
@@ -85,6 +88,18 @@ def in_format(
     return as_stored(named, "table_id", *format_columns(shown, positions))
 
 
+def _with_member_names(rows: DataFrame, store: Store, positions: Sequence[int]) -> DataFrame:
+    named = lookup(rows, store.periods.select(*PERIOD, "period_name"), PERIOD)
+    named = lookup(named, store.variables.select(*VARIABLE, "variable_name"), VARIABLE)
+    categories = positioned_categories(store.catalog, store.categories)
+    for k in positions:
+        names = categories.where(f"classific_no = {k}").selectExpr(
+            "table_id", f"category_code AS cat{k}", f"category_name AS cat{k}_name"
+        )
+        named = lookup(named, names, ["table_id", f"cat{k}"], sized_by=store.categories)
+    return named
+
+
 def _digit_count(precision: Precision) -> Column:
     from_catalog = isinstance(precision.digits, str)
     count = F.col(f"{precision.digits}_digits") if from_catalog else F.lit(precision.digits)

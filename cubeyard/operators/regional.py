@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeyard.functions.periods import is_dated, is_yearly, year_of
-from cubeyard.model import ADDRESS, CATEGORIES, CITY, STATE, UNIT
+from cubeyard.model import ADDRESS, CATEGORIES, CITY, STATE, UNIT, VARIABLE
 from cubeyard.operators.classifications import grand_totals
 from cubeyard.operators.presentation import with_unit_names
-from cubeyard.operators.selectors import VARIABLE, additive_variables
+from cubeyard.operators.selectors import additive_variables
 from cubeyard.operators.territory import containers_at
 from cubeyard.plans.joins import join_on, lookup
 from cubeyard.plans.ordering import with_position
@@ -135,7 +135,8 @@ def audit_territory_totals(store: Store) -> DataFrame:
         "city_sum",
         "n_cities",
         """CASE WHEN city_sum = cell_value THEN 'equal'
-                WHEN city_sum < cell_value THEN 'cities_below' ELSE 'cities_above' END AS verdict""",
+                WHEN city_sum < cell_value THEN 'cities_below'
+                ELSE 'cities_above' END AS verdict""",
     )
 
 

@@ -12,15 +12,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.model import CATEGORIES, POSITIONS, UNIT
+from cubeyard.model import CATEGORIES, PERIOD, POSITIONS, UNIT, VARIABLE
 from cubeyard.operators.classifications import at_total, cube_shapes
 from cubeyard.plans.joins import lookup
 from cubeyard.selection import Periods, Territory
 from cubeyard.store import Store
 
-VARIABLE = ("table_id", "variable_code")
-PERIOD = ("table_id", "period_code")
-
 
 def listed_variables(cells: DataFrame, variables: DataFrame, codes: Sequence[str]) -> DataFrame:
     """The cells of those variables in ``codes`` that their cube lists, with ``variable_name``."""

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeyard.functions.periods import is_dated, is_monthly, month_number
-from cubeyard.model import ADDRESS, SERIES
-from cubeyard.operators.selectors import PERIOD
+from cubeyard.model import ADDRESS, PERIOD, SERIES
 from cubeyard.plans.joins import lookup
 
 MONTHS = range(1, 13)
@@ -74,8 +73,8 @@ def gaps(cells: DataFrame, periods: DataFrame) -> DataFrame:
     Runs are read off the positions of the known values, so absent cells are never generated.
     ``n_null`` counts the periods of a run that are stored as null.
     """
-    cube = Window.partitionBy("table_id")
-    timeline = periods.select(*PERIOD, F.row_number().over(cube.orderBy("period_code")).alias("step"))
+    in_order = Window.partitionBy("table_id").orderBy("period_code")
+    timeline = periods.select(*PERIOD, F.row_number().over(in_order).alias("step"))
     lengths = periods.groupBy("table_id").agg(F.expr("CAST(count(*) AS int) AS n_steps"))
     per_series = (
         lookup(cells, timeline, PERIOD)

@@ -10,20 +10,15 @@ from pyspark.sql import functions as F
 from cubeyard import selection as arguments
 from cubeyard.functions.text import distinct_labels
 from cubeyard.model import DEFAULT_VARIABLES, POSITIONS, VALUE_LABEL
-from cubeyard.operators.presentation import at_precision, in_format
+from cubeyard.operators.presentation import DESCRIPTORS, at_precision, in_format
 from cubeyard.operators.selectors import default_variables, select_periods, select_territories
 from cubeyard.selection import Selection
 from cubeyard.store import Store
 
 logger = logging.getLogger("cubeyard")
 
-# Descriptive headers, in the style of the service's replies: code column, name column, label.
-_DESCRIPTORS = (
-    ("geo_level", "level_name", "Nível"),
-    ("geo_code", "geo_name", "Território"),
-    ("period_code", "period_name", "Período"),
-    ("variable_code", "variable_name", "Variável"),
-)
+# The headers of level, unit, period and variable, in the style of the service's replies.
+_LABELS = ("Nível", "Território", "Período", "Variável")
 _CODE_LABEL = "{} (Código)"
 
 
@@ -83,9 +78,9 @@ def slice_cube(
 
 
 def answer_selection(store: Store, selection: Selection) -> DataFrame:
-    """Check a selection against the catalog and answer it with one scan of its cube."""
+    """Check a selection against the catalog and answer it from its cube alone."""
     cube = store.only(selection.table_id)
-    classifications = cube_classifications(store, selection.table_id)
+    classifications = _classifications(store, selection.table_id)
     cells, shown = _select_categories(cube.cells, classifications, selection)
     cells = _select_variables(cells, cube, selection)
     cells = select_periods(cells, cube.periods, selection.periods)
@@ -96,7 +91,7 @@ def answer_selection(store: Store, selection: Selection) -> DataFrame:
     return flat.toDF(*_distinct_names([names.get(column, column) for column in flat.columns]))
 
 
-def cube_classifications(store: Store, table_id: int) -> dict[int, Row]:
+def _classifications(store: Store, table_id: int) -> dict[int, Row]:
     """The catalog's classifications of one cube, by their position from 1."""
     entry = store.catalog.where(F.col("table_id") == table_id).select("classifications").first()
     if entry is None:
@@ -150,12 +145,12 @@ def _keys(shown: Mapping[int, Row]) -> dict[str, str]:
 
 
 def _descriptions(shown: Mapping[int, Row]) -> dict[str, str]:
-    descriptors = list(_DESCRIPTORS)
+    descriptors = dict(zip(DESCRIPTORS, _LABELS, strict=True))
     for k, classification in shown.items():
         label = classification.classific_name or classification.classific_code or f"cat{k}"
-        descriptors.append((f"cat{k}", f"cat{k}_name", label))
+        descriptors[f"cat{k}", f"cat{k}_name"] = label
     labels = {"cell_value": VALUE_LABEL}
-    for code, name, label in descriptors:
+    for (code, name), label in descriptors.items():
         labels |= {code: _CODE_LABEL.format(label), name: label}
     return labels
 

@@ -8,9 +8,8 @@ one term per category of one classification, whatever the size of the cube.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.model import ADDRESS, POSITIONS
+from cubeyard.model import ADDRESS, POSITIONS, VARIABLE
 from cubeyard.operators.classifications import positioned_categories, positioned_classifications
-from cubeyard.operators.selectors import VARIABLE
 from cubeyard.plans.joins import join_on, lookup
 from cubeyard.store import Store
 
@@ -33,7 +32,8 @@ def equation_terms(store: Store) -> DataFrame:
     return (
         terms.where("category_code IS NOT NULL")
         .withColumns(_categories_with("total_code"))
-        .selectExpr(*EQUATION, "category_code", "category_code = total_code AS is_total", "cell_value")
+        .withColumn("is_total", F.expr("category_code = total_code"))
+        .select(*EQUATION, "category_code", "is_total", "cell_value")
     )
 
 
@@ -49,12 +49,13 @@ def at_own_address(terms: DataFrame) -> DataFrame:
 
 
 def listed_terms(store: Store) -> DataFrame:
-    """The totals and the details of listed categories, the latter with their number ``n_listed``."""
+    """The totals, and the details of listed categories with the number of those, ``n_listed``."""
     axis = ["table_id", "classific_no"]
     details = (
         positioned_categories(store.catalog, store.categories)
         .where("category_code != total_code")
-        .select(*axis, "category_code", F.count("*").over(Window.partitionBy(*axis)).alias("n_listed"))
+        .select(*axis, "category_code")
+        .withColumn("n_listed", F.count("*").over(Window.partitionBy(*axis)))
     )
     terms = lookup(
         equation_terms(store), details, [*axis, "category_code"], sized_by=store.categories

@@ -8,12 +8,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeyard.functions.numbers import to_number
+from cubeyard.functions.text import distinct_labels
 from cubeyard.model import VALUE_LABEL
 from cubeyard.operators.replies import DESCRIPTOR_KEYS, VALUE_KEY, labelled_records
 
 _OWN_COLUMNS = ("reply_id", "row_no", VALUE_LABEL)
 
 
+def wide_table(replies: DataFrame) -> DataFrame:
+    """The replies on one cube as a DataFrame with one column per label and a numeric value."""
+    described = described_records(replies)
+    return as_columns(wide_lines(described), wide_columns(described))
+
+
+def as_columns(lines: DataFrame, columns: DataFrame) -> DataFrame:
+    """One cube's ``wide_lines`` spread over its ``wide_columns``, after reply and row number."""
+    if columns.select("table_id").distinct().count() > 1:
+        raise ValueError("A wide table holds one cube; each has columns of its own.")
+    listed = columns.orderBy("column_no").select("column_name", "column_type").collect()
+    typed = [("reply_id", "bigint"), ("row_no", "int"), *listed]
+    fields = lines.select(F.from_json("line", "map<string, string>").alias("fields"))
+    table = fields.select(*(F.col("fields")[name].cast(kind) for name, kind in typed))
+    return table.toDF(*distinct_labels([name for name, _ in typed]))
+
+
 def described_records(replies: DataFrame) -> DataFrame:
     """One row per record: its numeric ``value``, and its other ``fields`` with their labels.
 
@@ -53,13 +71,8 @@ def described_records(replies: DataFrame) -> DataFrame:
 
 def wide_lines(described: DataFrame) -> DataFrame:
     """``table_id`` and each described record as one JSON ``line``, with the value as a number."""
-    own = F.create_map(
-        *(
-            part
-            for label, column in zip(_OWN_COLUMNS, ("reply_id", "row_no", "value"), strict=True)
-            for part in (F.lit(label), F.col(column).cast("variant"))
-        )
-    )
+    numbers = [F.col(name).cast("variant") for name in ("reply_id", "row_no", "value")]
+    own = F.map_from_arrays(F.lit(list(_OWN_COLUMNS)), F.array(*numbers))
     fields = F.expr("map_from_arrays(fields.label, CAST(fields.text AS array<variant>))")
     return described.select("table_id", F.to_json(F.map_concat(own, fields)).alias("line"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cubeyard.model import CITY, METRO_REGION
 from cubeyard.operators import microdata, regional, series, totals
+from cubeyard.operators.calibration import raked_weights
 from cubeyard.operators.clustering import cluster_profiles, unit_profiles
 from cubeyard.operators.forecasting import forecast_series
 from cubeyard.operators.imputation import estimate_cells
@@ -22,7 +23,8 @@ _NATIONAL_PRICE_CHANGES = f"""table_id = 101 AND {_PRICE_CHANGES} AND geo_level
 _RESIDENTS_CUBE = 102
 _RESIDENTS = f"""table_id = {_RESIDENTS_CUBE} AND variable_code = '3'
     AND cat1 IS NULL AND cat2 IS NULL AND cat3 IS NULL"""
-_CITY_CENSUS = "table_id = 103 AND variable_code = '3' AND period_code = '2022' AND geo_level = 'n6'"
+_CITY_CENSUS = """table_id = 103 AND variable_code = '3'
+    AND period_code = '2022' AND geo_level = 'n6'"""
 
 
 def series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +122,14 @@ def records_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.open(spark, data_dir)
     records = microdata.distinct_records(
         store.table("survey_records"), "city_code", "observed_on", "amount"
-    ).selectExpr("*", f"'{CITY}' AS geo_level", "city_code AS geo_code", "year(observed_on) AS year")
-    records = regional.with_residents(records, store.cells.where(_RESIDENTS))
-    records = microdata.with_real_amount(records, store.cells.where(_NATIONAL_PRICE_CHANGES), "202412")
-    return records.select("record_id", "residents", "residents_year", "real_amount")
+    )
+    placed = records.selectExpr(
+        "*", f"'{CITY}' AS geo_level", "city_code AS geo_code", "year(observed_on) AS year"
+    )
+    residents, prices = store.cells.where(_RESIDENTS), store.cells.where(_NATIONAL_PRICE_CHANGES)
+    enriched = regional.with_residents(placed, residents)
+    enriched = microdata.with_real_amount(enriched, prices, "202412")
+    return enriched.select("record_id", "residents", "residents_year", "real_amount")
 
 
 def rake_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +138,7 @@ def rake_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     margins = store.cells.where(f"{_CITY_CENSUS} AND cat3 = '0'").selectExpr(
         "geo_code AS city_code", "cat1 AS c1", "cat2 AS c2", "cell_value AS target"
     )
-    return microdata.raked_weights(
+    return raked_weights(
         store.table("survey_records"),
         margins.where("c1 != '0' AND c2 = '0'"),
         margins.where("c1 = '0' AND c2 != '0'"),

@@ -7,7 +7,7 @@ from cubeyard.functions.numbers import is_finite
 from cubeyard.jobs.cubes import build_cube, publish_containment, refresh_periods, store_cells
 from cubeyard.model import CITY, NATION, REGION, STATE, UNIT
 from cubeyard.operators.building import Classification, CubeDesign, Measure
-from cubeyard.operators.catalog import manifest
+from cubeyard.operators.inventory import manifest
 from cubeyard.operators.microdata import distinct_records, monthly_city_records
 from cubeyard.operators.sketches import amount_quantiles, distinct_respondents
 from cubeyard.operators.slicing import slice_cube
@@ -51,7 +51,9 @@ def cube_build(spark: SparkSession, data_dir: str, output_dir: str | None = None
     )
 
 
-def cube_refresh_late(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cube_refresh_late(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish city totals from the records received before 2025, then apply the later ones."""
     records = monthly_city_records(read_table(spark, data_dir, "survey_records"))
     first_edition = _city_totals(records.where(f"NOT ({_IS_LATE})"))
@@ -63,13 +65,16 @@ def cube_refresh_late(spark: SparkSession, data_dir: str, output_dir: str | None
     return cube.read().withColumn("period_replaced", F.col("period_code").isin(replaced))
 
 
-def orders_cube_slice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def orders_cube_slice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build a cube of orders, and slice it: status F in Region 3 over the last twelve months.
 
     Nations play the part of states. Prices are summed as exact decimals.
     """
     orders, customers, nations = (
-        spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("orders", "customer", "nation")
+        spark.read.parquet(f"{data_dir}/{name}.parquet")
+        for name in ("orders", "customer", "nation")
     )
     buyers = customers.selectExpr("c_custkey AS o_custkey", "c_nationkey", "c_mktsegment")
     price = F.when(is_finite("o_totalprice"), F.col("o_totalprice").cast("decimal(21,2)"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cubeyard.jobs.descriptions import publish_descriptions, refresh_catalog
 from cubeyard.model import NATION, STATE
 from cubeyard.operators import pages
-from cubeyard.operators.catalog import describe_cubes, headline_figures, orphan_codes
+from cubeyard.operators.catalog import describe_cubes, headline_figures
+from cubeyard.operators.inventory import orphan_codes
 from cubeyard.operators.search import rank_cubes, search_cubes
 from cubeyard.operators.subjects import suggest_subjects
 from cubeyard.plans.staging import fresh_folder
@@ -93,7 +94,8 @@ def search_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest national and state figures of every cube on price indices."""
     store = Store.open(spark, data_dir)
-    return headline_figures(store, search_cubes(store.catalog, ["indice", "precos"]), [NATION, STATE])
+    on_topic = search_cubes(store.catalog, ["indice", "precos"])
+    return headline_figures(store, on_topic, [NATION, STATE])
 
 
 def subject_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +106,8 @@ def subject_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "cube_catalog")
         .where("title IS NOT NULL")
         .withColumn("data_split", F.expr(split))
-        .selectExpr(
-            "table_id", "title", "data_split", "IF(data_split = 'train', subject, NULL) AS known_subject"
-        )
+        .withColumn("known_subject", F.expr("IF(data_split = 'train', subject, NULL)"))
+        .select("table_id", "title", "data_split", "known_subject")
     )
     return suggest_subjects(cubes).select("table_id", "data_split", "suggested_subject")
 

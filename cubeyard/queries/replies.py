@@ -1,10 +1,12 @@
 """Ingesting the saved replies, merging them into the store, and planning further downloads."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeyard.jobs import downloads
-from cubeyard.jobs.cubes import store_cells
-from cubeyard.operators import harvest, replies
+from cubeyard.jobs.cubes import cell_table, store_cells
+from cubeyard.operators import harvest, replies, statements
 from cubeyard.plans.staging import fresh_folder
 from cubeyard.sources.files import read_table
 from cubeyard.store import Store
@@ -54,7 +56,9 @@ def reply_names_to_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.recover_codes(_each_once(spark, data_dir), store.periods, store.variables)
 
 
-def replies_to_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replies_to_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cubes assembled from overlapping downloads, with the latest value of each cell."""
     output_dir = output_dir or fresh_folder(spark, "downloads")
     return downloads.assemble_cells(_saved(spark, data_dir), output_dir)
@@ -66,11 +70,19 @@ def cell_revisions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return downloads.record_revisions(_saved(spark, data_dir), output_dir)
 
 
+def cells_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded cells as they stood on 1 March 2025, to reproduce an analysis of that day."""
+    history = statements.revisions(statements.read_statements(_saved(spark, data_dir)))
+    return statements.values_as_of(history, datetime(2025, 3, 1))
+
+
 def cells_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the downloads into a copy of the stored cells, never overwriting a newer value."""
     store = Store.open(spark, data_dir)
     output_dir = output_dir or fresh_folder(spark, "store")
-    copy = store_cells(store.cells, output_dir)
+    copy = cell_table(spark, output_dir)
+    if not copy.exists():
+        store_cells(store.cells, output_dir)
     return downloads.upsert_cells(copy, _saved(spark, data_dir), store.catalog, output_dir)
 
 
@@ -91,6 +103,14 @@ def download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.plan_downloads(read_table(spark, data_dir, "cube_cells"))
 
 
+def download_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned batches as saved paths, ready to be fetched."""
+    store = Store.open(spark, data_dir)
+    batches = harvest.plan_downloads(store.cells)
+    paths = harvest.with_batch_paths(batches, store.cells, store.catalog)
+    return paths.select("table_id", "geo_level", "batch_no", "api_path", "n_values")
+
+
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_replies")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeyard.jobs.cubes import export_slice
-from cubeyard.model import ADDRESS, CATEGORIES, POSITIONS
+from cubeyard.model import ADDRESS, CATEGORIES, PERIOD, POSITIONS
 from cubeyard.operators import selectors
 from cubeyard.operators.classifications import cube_shapes
 from cubeyard.operators.presentation import (
@@ -14,7 +14,6 @@ from cubeyard.operators.presentation import (
     with_rounded,
     with_unit_names,
 )
-from cubeyard.operators.selectors import PERIOD
 from cubeyard.operators.slicing import slice_cube
 from cubeyard.plans.joins import lookup
 from cubeyard.plans.staging import fresh_folder
@@ -153,7 +152,7 @@ def geo_multi_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classific_discover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalogued cube broken down by all its classifications, each named beside its column."""
+    """Every catalogued cube broken down by all its classifications, with their codes."""
     store = Store.open(spark, data_dir)
     cells = lookup(store.cells, cube_shapes(store.catalog), ["table_id"], "inner")
     return as_stored(cells, *ADDRESS, *(f"classific{k}" for k in POSITIONS))
@@ -236,16 +235,20 @@ def digits_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _under_keys(sliced: DataFrame, codes: tuple[str, ...], names: tuple[str, ...]) -> DataFrame:
     """A slice with codes and names under descriptive headers, renamed by position."""
-    return sliced.toDF(*(key for pair in zip(codes, names, strict=True) for key in pair), "cell_value")
+    keys = [key for pair in zip(codes, names, strict=True) for key in pair]
+    return sliced.toDF(*keys, "cell_value")
 
 
-def _in_territories(store: Store, geo: str | list | None, geo_filter: list | None = None) -> DataFrame:
+def _in_territories(
+    store: Store, geo: str | list | None, geo_filter: list | None = None
+) -> DataFrame:
     territories = territories_from(geo, geo_filter)
     return selectors.select_territories(store.cells, store, territories)
 
 
 def _in_periods(store: Store, periods: str) -> DataFrame:
-    return as_stored(store.cells.where(selectors.in_period_ranges(Periods.parse(periods).ranges)), *ADDRESS)
+    is_wanted = selectors.in_period_ranges(Periods.parse(periods).ranges)
+    return as_stored(store.cells.where(is_wanted), *ADDRESS)
 
 
 def _at_edge(store: Store, edge: str, count: int) -> DataFrame:

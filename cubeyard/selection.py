@@ -30,7 +30,8 @@ logger = logging.getLogger("cubeyard")
 # would otherwise overflow its stack on a list of thousands of codes.
 _CODES = r"[0-9]++(?:,[0-9]++)*+"
 _PERIOD_ITEM = r"(?:[0-9]{6}(?:-[0-9]{6})?|[0-9]{4}(?:-[0-9]{4})?)"
-_PERIODS = rf"(?:all|(?:first|last) (?=0*[1-9])[0-9]{{1,9}}|last|{_PERIOD_ITEM}(?:,{_PERIOD_ITEM})*+)"
+_PERIOD_COUNT = r"(?=0*[1-9])[0-9]{1,9}"
+_PERIODS = rf"(?:all|(?:first|last) {_PERIOD_COUNT}|last|{_PERIOD_ITEM}(?:,{_PERIOD_ITEM})*+)"
 _PAIR_FORMS = (
     r"t/[0-9]{1,18}",
     rf"n[0-9]+/(?:all|(?:in n[0-9]+ )?{_CODES})",
@@ -64,7 +65,7 @@ FORMAT_LETTERS = {
 
 @dataclass(frozen=True)
 class Territory:
-    """Units of a ``level``: all, those in ``codes``, or those within ``codes`` of level ``inside``."""
+    """Units of a ``level``: all, the ``codes``, or those within ``codes`` of level ``inside``."""
 
     level: str
     codes: tuple[str, ...] | None = None
@@ -73,7 +74,7 @@ class Territory:
 
 @dataclass(frozen=True)
 class Periods:
-    """A cube's ``count`` periods at its 'first' or 'last' ``edge``, inclusive ``ranges``, or all."""
+    """The ``count`` periods at the 'first' or 'last' ``edge``, inclusive ``ranges``, or all."""
 
     edge: str | None = None
     count: int = 1
@@ -185,7 +186,8 @@ def territories_from(
     """Pair level names with filters by position; levels left over keep all their units.
 
     ``geo_filter`` has one entry per level: None, codes of that level, or ``{level name: codes}``
-    for the units that lie within others. A mapping stands for its items in that order.
+    or ``(level name, codes)`` for the units that lie within others. A mapping stands for its
+    items in that order.
     """
     by_name = {level.name: level for level in levels}
     requested = _known_levels(_items(geo), by_name)
@@ -197,7 +199,10 @@ def territories_from(
             logger.warning("geo_filter is ignored, because the slice is national.")
         return (NATIONAL,)
     if len(filters) > len(requested):
-        raise ValueError(f"{len(filters)} filters are too many for {len(requested)} level(s).")
+        raise ValueError(
+            f"{len(filters)} filters are too many for {len(requested)} level(s);"
+            " several codes for one level go in one inner list."
+        )
     return tuple(
         _filtered_territory(level, entry, by_name)
         for level, entry in zip_longest(requested, filters)
@@ -263,7 +268,10 @@ def _items(argument: Any) -> list:
 
 
 def _codes(argument: Any) -> tuple[str, ...]:
-    return tuple(str(item) for item in _items(argument) if item is not None)
+    items = [item for item in _items(argument) if item is not None]
+    if any(isinstance(item, (list, tuple, Mapping)) for item in items):
+        raise TypeError(f"Expected a code or a flat list of codes, not {argument!r}.")
+    return tuple(map(str, items))
 
 
 def _members(argument: Any) -> tuple[str, ...] | None:
@@ -288,6 +296,8 @@ def _filtered_territory(level: Level, entry: Any, by_name: Mapping[str, Level])
         if entry is not None:
             logger.warning("The filter for %s is ignored, because it has one unit.", level.name)
         return NATIONAL
+    if isinstance(entry, tuple) and len(entry) == 2 and entry[0] in by_name:
+        entry = dict([entry])
     if not isinstance(entry, Mapping):
         return Territory(level.code, _members(entry))
     if len(entry) != 1:
@@ -296,7 +306,8 @@ def _filtered_territory(level: Level, entry: Any, by_name: Mapping[str, Level])
     (filter_level,) = _known_levels([name or level.name], by_name)
     _check_filter(level, filter_level)
     codes = _members(codes)
-    return Territory(level.code, codes, filter_level.code if codes and filter_level != level else None)
+    inside = filter_level.code if codes and filter_level != level else None
+    return Territory(level.code, codes, inside)
 
 
 def _path_territory(key: str, value: str, by_code: Mapping[str, Level]) -> Territory:

@@ -139,7 +139,7 @@ class PublishedTable:
         return self._write(rows, "whole", Layout([partition_by] if partition_by else ()))
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of the partitions that they fall in; return them as read back."""
+        """Replace the partitions that ``rows`` fall in by them, and return them as read back."""
         layout = self._current().layout
         return self._write(rows, "patch" if layout.columns else "whole", layout)
 
@@ -183,7 +183,8 @@ class PublishedTable:
         """The current rows, or those in ``folders``, with their ``bucket`` or null for it."""
         reader = self.spark.read.option("basePath", self.path)
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        rows = (reader.schema(schema) if schema else reader).parquet(*(folders or self._live_folders()))
+        reader = reader.schema(schema) if schema else reader
+        rows = reader.parquet(*(folders or self._live_folders()))
         names = schema.names if schema else rows.drop("edition", "bucket").columns
         bucket = "bucket" if "bucket" in rows.columns else "CAST(NULL AS int) AS bucket"
         return rows.selectExpr(*(f"`{name}`" for name in names), bucket)

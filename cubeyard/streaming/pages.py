@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cubeyard.model import PERIOD
 from cubeyard.operators.pages import describing, read_descriptions
-from cubeyard.operators.selectors import PERIOD
 from cubeyard.plans.joins import lookup
 from cubeyard.store import Store
 from cubeyard.streaming.sinks import LiveTable, upsert_into

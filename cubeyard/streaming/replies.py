@@ -10,7 +10,9 @@ from cubeyard.operators.statements import latest_figures, read_statements
 from cubeyard.streaming.sinks import LiveTable, append_to, upsert_into
 
 
-def ingest_statements(replies: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
+def ingest_statements(
+    replies: DataFrame, output_dir: str, interval: str | None = None
+) -> LiveTable:
     """Append each reply's statements to ``statements``, or the reply to ``failed_replies``, once.
 
     The two outputs are separate queries, so each has Spark's exactly-once guarantee by itself.
@@ -33,7 +35,9 @@ def track_latest_figures(
 
 def watch_health(replies: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
     """Keep ``reply_health``: the replies, failures and records per hour of fetching."""
-    hour = F.expr("CAST(to_date(fetched_at) AS timestamp_ntz) + make_dt_interval(0, hour(fetched_at))")
+    # date_trunc would pass through the session's time zone.
+    midnight = F.to_date("fetched_at").cast("timestamp_ntz")
+    hour = midnight + F.make_dt_interval(hours=F.hour("fetched_at"))
     counts = (
         reply_statuses(replies, "fetched_at", "status", "n_records")
         .groupBy(hour.alias("hour_start"))

@@ -77,15 +77,16 @@ def upsert_into(
         try:
             stored, _ = table.split_by(changes)
             if reduce:
-                table.replace_partitions(reduce(stored.unionByName(changes)))
+                merged = reduce(stored.unionByName(changes))
             else:
-                table.replace_partitions(join_on(stored, changes, keys, "anti").unionByName(changes))
+                merged = join_on(stored, changes, keys, "anti").unionByName(changes)
+            table.replace_partitions(merged)
         finally:
             changes.unpersist()
 
     def read() -> DataFrame:
         table = PublishedTable(rows.sparkSession, path, rows.schema)
-        return table.read() if table.exists() else rows.sparkSession.createDataFrame([], rows.schema)
+        return table.read() if table.exists() else table.spark.createDataFrame([], rows.schema)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(merge)
     return LiveTable(read, [_start(rows, writer, path, interval)])

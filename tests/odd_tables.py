@@ -26,7 +26,9 @@ _ORDER_SCHEMAS = {
     "customer": "c_custkey bigint, c_nationkey int, c_mktsegment string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
 }
-_NAMES = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "back\\slash", "Ação"]
+_NAMES = [
+    None, "", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "back\\slash", "Ação"
+]
 _MONTHS = [f"{year}{month:02d}" for year in (2022, 2023, 2024) for month in range(1, 13)][6:]
 _STRAY_PERIODS = ["2018", "2020", "2022", "2023", "201906", "202212", "202403", "202413", "20x4"]
 _LEVEL_NAMES = ["Brazil", "Region", "State", "State", "City", "City", "MetroRegion", "state", ""]
@@ -34,7 +36,17 @@ _VALUE_TEXTS = ["1.50", "1.5", " 12 ", "-0.5", "+.5", "1e3", "7.", "1e30", "0.00
 _PLACEHOLDERS = ["..", "-", "X", "1,5", "1d", "Inf", "NaN", "", "3\n", None]
 _FAILED_BODIES = [
     *("x P y", "x  P y", "Tabela 9: Tabela x", "Tabela  Tabela", "x V y", "<h1>Server Error</h1>"),
-    *("", None, "null", "[1,2]", "[null]", '{"V":"1"}', '[{"V":"1"},', '[{"V":"1"}] x', "[{'V':'1'}]"),
+    *(
+        "",
+        None,
+        "null",
+        "[1,2]",
+        "[null]",
+        '{"V":"1"}',
+        '[{"V":"1"},',
+        '[{"V":"1"}] x',
+        "[{'V':'1'}]",
+    ),
 ]
 _PATH_PAIRS = [
     ["n1/all", "n3/3,8,03", "n6/all", "n6/in%20n3%203,8", "n6/in n6 1", "n3/in n6 1", "n99/1"],
@@ -77,7 +89,9 @@ class _OddTables:
     def build(self) -> dict[str, list]:
         titles = ["Índice de PREÇOS", "precos e índice (100%)", "Preços  médios_2", "", None]
         levels = [None, [], ["n6", None, "n1", "n999", "n6"]]
-        terms = [None, "", " ", "ÍNDICE", "pre", "de preços", "%", "_", "(1", "e", "nowhere", "médios_2"]
+        terms = [
+            None, "", " ", "ÍNDICE", "pre", "de preços", "%", "_", "(1", "e", "nowhere", "médios_2"
+        ]
         return {
             "geo_levels": list(STANDARD_LEVELS),
             "geo_units": self.units,
@@ -101,7 +115,9 @@ class _OddTables:
             "saved_replies": self._delivered_twice([self._reply(n) for n in range(250)]),
             "saved_searches": [(n, moment(n), self._list(terms), None) for n in range(80)],
             "nation": [(n, f"Nation {n}", self.pick([3, 3, 1, None])) for n in range(6)],
-            "customer": [(n, self.pick([*range(7), None]), self.pick(["A", None])) for n in range(20)],
+            "customer": [
+                (n, self.pick([*range(7), None]), self.pick(["A", None])) for n in range(20)
+            ],
             "orders": [self._order(n) for n in range(300)],
         }
 
@@ -129,11 +145,13 @@ class _OddTables:
             "n6/3": ["n3/3", "n7/2", "n6/3"],
             "n6/7": ["n3/3", "n7/1"],
             "n6/007": ["n3/8"],
-            "n6/10": ["n3/3"],
+            "n6/10": ["n3/3", "n6/1"],
             "n102/1": ["n6/1", "n6/7"],
         }
         units = [unit(key, *parents, name=self.pick(_NAMES)) for key, parents in links.items()]
-        return [*units, ("n6", "2", None, None), ("n6", "4", "Four", [None, ("n3", None), ("n3", "8")])]
+        return [
+            *units, ("n6", "2", None, None), ("n6", "4", "Four", [None, ("n3", None), ("n3", "8")])
+        ]
 
     def _periods(self, table: int) -> list[str]:
         return {101: _MONTHS, 103: ["2012", "2022"]}.get(table, _STRAY_PERIODS)
@@ -166,7 +184,9 @@ class _OddTables:
 
     def _record(self, record_id: int) -> tuple:
         days = [None, date(2022, 3, 1), date(2024, 9, 30), date(2024, 12, 31), date(2025, 1, 1)]
-        amounts = [None, Decimal("0"), Decimal("-3.25"), Decimal("999999999999.99"), Decimal("8.10")]
+        amounts = [
+            None, Decimal("0"), Decimal("-3.25"), Decimal("999999999999.99"), Decimal("8.10")
+        ]
         return (
             record_id,
             self.pick([None, *range(30)]),
@@ -181,10 +201,14 @@ class _OddTables:
     def _request(self, request_id: int) -> dict:
         request = {"request_id": request_id, "requested_at": moment(request_id)}
         if request_id % 2:
-            pairs = [f"t/{self.pick(self.table_ids)}", *map(self.pick, self._some(_PATH_PAIRS, 0.45))]
+            pairs = [
+                f"t/{self.pick(self.table_ids)}", *map(self.pick, self._some(_PATH_PAIRS, 0.45))
+            ]
             self.chance.shuffle(pairs)
             return request | {"api_path": self.pick(["/"] * 30 + ["", "//"]) + "/".join(pairs)}
-        filters = [(self.pick([*_LEVEL_NAMES, None]), self._list(["1", "3", None])) for _ in range(3)]
+        filters = [
+            (self.pick([*_LEVEL_NAMES, None]), self._list(["1", "3", None])) for _ in range(3)
+        ]
         return request | {
             "table_id": self.pick([*self.table_ids, None]),
             "variable_codes": self._list(["1", "3", "1", "allxp", None]),
@@ -201,7 +225,9 @@ class _OddTables:
 
     def _reply(self, reply_id: int) -> tuple:
         records = [self._reply_record() for _ in range(self.chance.randrange(6))]
-        labels = {"V": self.pick(["Valor", "Valor", "Outro", None]), "D1N": self.pick(["Valor", "Nome"])}
+        labels = {
+            "V": self.pick(["Valor", "Valor", "Outro", None]), "D1N": self.pick(["Valor", "Nome"])
+        }
         body = json.dumps([labels, *records][self.pick([0, 1]) :], indent=self.pick([None, 1]))
         return (
             reply_id,

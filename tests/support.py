@@ -47,7 +47,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
     order = ", ".join(f'"{name}"' for name in exact + doubles)
-    actual, expected = (duckdb.from_arrow(t).order(order).to_arrow_table() for t in (actual, expected))
+    actual, expected = (
+        duckdb.from_arrow(t).order(order).to_arrow_table() for t in (actual, expected)
+    )
     for name in exact:
         if actual[name].equals(expected[name]):
             continue
@@ -89,7 +91,9 @@ def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
 
 def store_of(spark: SparkSession, **rows: list) -> Store:
     """A store with the given rows, in which the other tables are empty."""
-    return Store.of(spark, **{name: table(spark, name, rows.get(name, [])) for name in STORE_TABLES})
+    return Store.of(
+        spark, **{name: table(spark, name, rows.get(name, [])) for name in STORE_TABLES}
+    )
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -79,7 +79,9 @@ def test_forecasts_beat_repeating_the_year_before(spark, shared_store):
         assert math.isfinite(row.forecast)
         year_before = stored.get((*row[:3], str(int(row.period_code) - 100), *row[4:8]))
         if year_before is not None and (row.actual_value or 0) > 0:
-            errors.append([abs(x / row.actual_value - 1) for x in (row.forecast, float(year_before))])
+            errors.append(
+                [abs(x / row.actual_value - 1) for x in (row.forecast, float(year_before))]
+            )
     model_error, naive_error = np.mean(errors, axis=0)
     assert len(errors) >= 300
     assert model_error <= 0.8 * naive_error
@@ -123,7 +125,9 @@ def test_city_clusters_are_tight_and_settled(spark):
         parts.setdefault(code, []).append(float(value))
     complete = {code: values for code, values in parts.items() if len(values) == 12 and sum(values)}
     clustered = rows_of(analysis.city_clusters(spark, data_dir("sf0.1")))
-    assert [row[:2] for row in clustered] == [(code, sum(values)) for code, values in complete.items()]
+    assert [row[:2] for row in clustered] == [
+        (code, sum(values)) for code, values in complete.items()
+    ]
     profiles = np.array([np.array(values) / sum(values) for values in complete.values()])
     labels = np.array([row[2] for row in clustered])
     means = np.array([profiles[labels == number].mean(axis=0) for number in range(5)])

@@ -123,7 +123,10 @@ def test_a_refresh_rewrites_only_touched_periods_and_survives_stops_and_repeats(
 def records_by_cell(spark):
     """Each shared record under every unit and period that it counts for."""
     store = Store.open(spark, data_dir("sf0.1"))
-    containers = {code: [("n6", code)] for (code,) in rows_of(store.units.where("geo_level = 'n6'"), "geo_code")}
+    containers = {
+        code: [("n6", code)]
+        for (code,) in rows_of(store.units.where("geo_level = 'n6'"), "geo_code")
+    }
     for _, code, *outer, _ in rows_of(store.containment("n6")):
         if outer[0] in ("n1", "n2", "n3"):
             containers[code].append(tuple(outer))
@@ -140,7 +143,10 @@ def records_by_cell(spark):
 
 
 def known(records_by_cell: dict, index: int) -> dict:
-    values = {key: [r[index] for r in rows if r[index] is not None] for key, rows in records_by_cell.items()}
+    values = {
+        key: [r[index] for r in rows if r[index] is not None]
+        for key, rows in records_by_cell.items()
+    }
     return {key: sorted(found) for key, found in values.items() if found}
 
 

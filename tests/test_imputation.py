@@ -90,7 +90,9 @@ def test_unknown_details_share_what_their_total_leaves(spark):
         ],
     )
     first, second = rows_of(estimate_cells(store), "period_code", "cat1", "method", "estimate")
-    assert (first[:3], second[:3]) == (("2023", "1", "published_total"), ("2023", "2", "published_total"))
+    assert (first[:3], second[:3]) == (
+        ("2023", "1", "published_total"), ("2023", "2", "published_total")
+    )
     assert first[3] + second[3] == pytest.approx(100)
     assert first[3] < second[3]
 

@@ -1,4 +1,4 @@
-"""Description pages and search result pages. The hand-written ones are made up, and sloppy on purpose."""
+"""Description and search result pages. Those written here are made up, and sloppy on purpose."""
 
 import html
 import re
@@ -29,12 +29,13 @@ TIDY = """<html><body><!-- <table><span id="lblNumeroTabela">1</span></table> --
   <tr><td>1 Repetida</td></tr></tbody></table>
 <table><tr><td><span>/</span><span>C1</span><span>/</span><span>Situação</span>
   <span id="lstClassificacoes_lblQuantidadeCategorias_0">(2):</span>
-  <table id="tabPrincipal"><tr><td><span>00</span><span>[2001]</span><span>Total [a] b</span></td></tr>
+  <table id="tabPrincipal">
+  <tr><td><span>00</span><span>[2001]</span><span>Total [a] b</span></td></tr>
   <tr><td><span>1</span></td></tr></table></td></tr></table>
 <p>Níveis</p><table id="tabPrincipal">
   <tr><td><span>/</span><span>N3</span><span>/</span><span>Estado</span><span>(25)</span></td></tr>
   <tr><td><span>/</span><span>N999</span><span>/</span><span>Outro</span><span>(1)</span></td></tr>
-  <tr><td><span>/</span><span>N10</span><span>/</span><span>Distrito</span><span>(9)</span></td></tr>
+  <tr><td><span>/</span><span>N10</span><span>/</span><span>Dist.</span><span>(9)</span></td></tr>
 </table></body></html>"""
 
 SPELLINGS = [
@@ -51,14 +52,16 @@ def saved(spark, *texts):
 
 def test_every_spelling_of_a_page_gives_the_same_description(spark, tmp_path):
     others = [None, "<h1>Server Error</h1>", "<i id=lblNumeroTabela>9x", "<b id=lblNumeroTabela>7"]
-    described = publish_descriptions(saved(spark, *SPELLINGS, *others), store_of(spark), str(tmp_path))
+    described = publish_descriptions(
+        saved(spark, *SPELLINGS, *others), store_of(spark), str(tmp_path)
+    )
     full = (
         900,
         "Tabela  0900 : Pedidos & preços ",
         "2002,, 2001 ,2002",
         [("1", "Máscaras N95 tipo C12"), ("02", "Valor em 12 meses"), ("1", "Repetida")],
         [("c1 = Situação (2):", [("00", "Total [a] b"), ("1", None)])],
-        [("District", "Distrito (9)"), ("State", "Estado (25)")],
+        [("District", "Dist. (9)"), ("State", "Estado (25)")],
     )
     bare = (7, 7, "Tabela 7: ", None, [], None, [])
     assert rows_of(described) == [*((n, *full) for n in range(4)), bare]
@@ -73,7 +76,9 @@ def test_every_spelling_of_a_page_gives_the_same_description(spark, tmp_path):
 def test_a_refresh_keeps_what_pages_lack_and_a_second_one_changes_nothing(spark, tmp_path):
     store = store_of(
         spark,
-        cube_catalog=[(900, "Old", "Trade", ["n1"], [("c2", "Gone", "0"), ("c1", "Old", "00")]), cube(5)],
+        cube_catalog=[
+            (900, "Old", "Trade", ["n1"], [("c2", "Gone", "0"), ("c1", "Old", "00")]), cube(5)
+        ],
         cube_periods=[(900, "2000", "Gone"), (900, "2001", "Ano 2001"), (5, "2000", "Stays")],
         cube_variables=[(900, "1", "Old", 0, 0, True, False), (900, "3", "Gone", 0, 0, True, True)],
         cube_categories=[(900, "c2", "0", "Gone"), (5, "c1", "0", "Stays")],
@@ -108,8 +113,12 @@ def test_hits_are_found_by_their_exact_class(spark):
         <a class=busca-link-tabelas>no</a><a id=busca-link-tabela class>no</a>
         <ul><li><A CLASS='x busca-link-tabela'> Índice de <b>Gini</b>\r\n<li><span
         class=busca-link-tabela></span></ul><a class=busca-link-tabela>&lt;1<a>no"""
-    searches = table(spark, "saved_searches", [(1, moment(), None, page), (2, moment(), None, None)])
-    assert rows_of(pages.search_hits(searches)) == [(1, 1, " Índice de Gini\r\n"), (1, 2, ""), (1, 3, "<1")]
+    searches = table(
+        spark, "saved_searches", [(1, moment(), None, page), (2, moment(), None, None)]
+    )
+    assert rows_of(pages.search_hits(searches)) == [
+        (1, 1, " Índice de Gini\r\n"), (1, 2, ""), (1, 3, "<1")
+    ]
 
 
 def visible(page: str | None) -> str:
@@ -138,12 +147,18 @@ def scrape(row) -> dict | None:
     upper, *lower = re.split(r"(?i)<p>", page)
     variables = []
     for line in texts(pieces(upper, "table")[1], "tr"):
-        found = re.search(r"(?s)(\d+)(.*?)(?: - casas decimais:  padrão = (\d), máximo = (\d))?$", line)
+        found = re.search(
+            r"(?s)(\d+)(.*?)(?: - casas decimais:  padrão = (\d), máximo = (\d))?$", line
+        )
         if found:
-            variables.append((found[1], found[2].strip(), *(d and int(d) for d in found.groups()[2:])))
+            variables.append(
+                (found[1], found[2].strip(), *(d and int(d) for d in found.groups()[2:]))
+            )
     blocks = []
     for head, rows in re.findall(r"(?is)(<span>C\d+</span>.*?)<table(.*?)</table>", upper):
-        members = [[t for t in texts(r, "span") if not t.startswith("[")] for r in pieces(rows, "tr")]
+        members = [
+            [t for t in texts(r, "span") if not t.startswith("[")] for r in pieces(rows, "tr")
+        ]
         code, _, name, count = texts(head, "span")
         blocks.append((code.lower(), name, int(count.strip("():")), members))
     levels = [texts(level, "span") for level in pieces("".join(lower), "tr")]
@@ -152,6 +167,7 @@ def scrape(row) -> dict | None:
         "order": (int(by_id["lblNumeroTabela"]), row.fetched_at, row.page_id),
         "heading": f"Tabela {by_id['lblNumeroTabela']}: {by_id.get('lblNomeTabela', '')}",
         "title": by_id.get("lblNomeTabela", "").strip(),
+        "period_text": by_id.get("lblPeriodoDisponibilidade"),
         "periods": list(dict.fromkeys(periods)),
         "variables": variables,
         "blocks": blocks,
@@ -165,30 +181,78 @@ def scraped(shared_store) -> list[dict]:
     return sorted(found, key=lambda page: page["order"])
 
 
-EXPECTED_ROWS = {
-    "meta_title": lambda page, n, t: [(n, t, page["heading"])],
-    "meta_periods": lambda page, n, t: [(n, code, t, k) for k, code in enumerate(page["periods"], 1)],
-    "meta_variables": lambda page, n, t: [(n, k, t, *v) for k, v in enumerate(page["variables"], 1)],
-    "meta_classifications": lambda page, n, t: [
-        (n, k, t, *block[:3], len(block[3])) for k, block in enumerate(page["blocks"], 1)
-    ],
-    "meta_categories": lambda page, n, t: [
-        (n, k, j, t, block[0], *member)
-        for k, block in enumerate(page["blocks"], 1)
-        for j, member in enumerate(block[3], 1)
-    ],
-    "meta_geo_levels": lambda page, n, t: [
-        (n, k, t, code, LEVEL_NAMES[code], text)
-        for k, (code, text) in enumerate(page["levels"], 1)
-        if code in LEVEL_NAMES
+def rows_by_query(page: dict) -> dict[str, list[tuple]]:
+    t, _, n = page["order"]
+    periods, variables, blocks, levels = (
+        list(enumerate(page[part], 1)) for part in ("periods", "variables", "blocks", "levels")
+    )
+    known = [
+        (code, k, LEVEL_NAMES[code], text) for k, (code, text) in levels if code in LEVEL_NAMES
+    ]
+    description = (
+        page["heading"],
+        page["period_text"],
+        [variable[:2] for _, variable in variables],
+        [(f"{b[0]} = {b[1]} ({b[2]}):", list(map(tuple, b[3]))) for _, b in blocks] or None,
+        [level[2:] for level in sorted(known)],
+    )
+    return {
+        "describe_pages": [(n, t, *description)],
+        "meta_title": [(n, t, page["heading"])],
+        "meta_periods": [(n, code, t, k) for k, code in periods],
+        "meta_variables": [(n, k, t, *variable) for k, variable in variables],
+        "meta_classifications": [(n, k, t, *block[:3], len(block[3])) for k, block in blocks],
+        "meta_categories": [
+            (n, k, j, t, block[0], *member)
+            for k, block in blocks
+            for j, member in enumerate(block[3], 1)
+        ],
+        "meta_geo_levels": [(n, k, t, code, name, text) for code, k, name, text in known],
+    }
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        descriptions.describe_pages,
+        descriptions.meta_title,
+        descriptions.meta_periods,
+        descriptions.meta_variables,
+        descriptions.meta_classifications,
+        descriptions.meta_categories,
+        descriptions.meta_geo_levels,
     ],
-}
+)
+def test_extraction_agrees_with_cutting_the_shared_pages(spark, scraped, query):
+    expected = [row for page in scraped for row in rows_by_query(page)[query.__name__]]
+    assert rows_of(query(spark, SHARED)) == sorted(expected)
+
+
+def test_hits_agree_with_cutting_the_shared_result_pages(spark, shared_store):
+    hit = r"""(?is)<(a|span) [^>]*class=(?:["'](?:\w+ )?)?busca-link-tabela(?![\w-])[^>]*>"""
+    expected = [
+        (search.search_id, number, text_of(markup))
+        for search in shared_store.table("saved_searches").collect()
+        for number, (_, markup) in enumerate(
+            re.findall(rf"{hit}(.*?)</\1>", visible(search.html)), 1
+        )
+    ]
+    assert rows_of(descriptions.search_page_titles(spark, SHARED)) == sorted(expected)
 
 
-@pytest.mark.parametrize("name", EXPECTED_ROWS)
-def test_extraction_agrees_with_cutting_the_shared_pages(spark, scraped, name):
-    expected = [r for p in scraped for r in EXPECTED_ROWS[name](p, p["order"][2], p["order"][0])]
-    assert rows_of(getattr(descriptions, name)(spark, SHARED)) == sorted(expected)
+def test_the_refresh_agrees_with_applying_the_shared_pages(spark, shared_store, scraped):
+    stored = {row[:2]: row[2:] for row in shared_store.variables.collect()}
+    latest = {page["order"][0]: page["variables"] for page in scraped}
+    expected = {
+        key: (*old, "deleted" if key[0] in latest else "kept") for key, old in stored.items()
+    }
+    for table_id, variables in latest.items():
+        for code, *shown in reversed(variables):
+            old = stored.get((table_id, code))
+            action = "inserted" if not old else "kept" if list(old[:3]) == shown else "updated"
+            expected[table_id, code] = (*shown, *(old[3:] if old else (None, None)), action)
+    refreshed = rows_of(descriptions.catalog_refresh(spark, SHARED))
+    assert refreshed == sorted((*key, *values) for key, values in expected.items())
 
 
 def test_changes_agree_with_comparing_the_shared_pages_in_order(spark, scraped):

@@ -20,7 +20,9 @@ def facts(spark):
 
 @pytest.fixture(scope="module")
 def names(spark):
-    return literal_table(spark, [(None, "hot"), ("1", "one"), ("1", "uno")], "cat1 string, name string")
+    return literal_table(
+        spark, [(None, "hot"), ("1", "one"), ("1", "uno")], "cat1 string, name string"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -59,7 +59,9 @@ def test_a_table_of_searches_agrees_with_comparing_all_with_all(spark, as_if_lar
 
 
 def test_whole_words_and_short_titles_rank_first(spark):
-    titles = ["Preços médios", "Preço médio do arroz nas capitais", "Preço médio", "Área", "PREÇO MÉDIO"]
+    titles = [
+        "Preços médios", "Preço médio do arroz nas capitais", "Preço médio", "Área", "PREÇO MÉDIO"
+    ]
     ranked = rank_cubes(catalog_of(spark, *titles), searches_of(spark, ["preco"], ["nada"], None))
     assert rows_of(ranked, "hit_no", "table_id", "n_hits")[:2] == [(1, 2, 4), (2, 4, 4)]
     relevance = dict(rows_of(ranked, "table_id", "relevance"))

@@ -31,7 +31,14 @@ def test_periods(period, expected):
 
 @pytest.mark.parametrize(
     "period",
-    [{"last": 1, "first": 1}, {"latest": 1}, {"last": 0}, "jan2014", "2014-201412", ["all", "2014"]],
+    [
+        {"last": 1, "first": 1},
+        {"latest": 1},
+        {"last": 0},
+        "jan2014",
+        "2014-201412",
+        ["all", "2014"],
+    ],
 )
 def test_bad_periods_are_refused(period):
     with pytest.raises(ValueError, match="period"):
@@ -50,8 +57,13 @@ def test_a_period_code_must_be_text():
         ("City", 5002704, [Territory("n6", ("5002704",))]),
         ("City", [["007", 7]], [Territory("n6", ("007", "7"))]),
         ("City", {"State": 50}, [Territory("n6", ("50",), "n3")]),
+        ("State", [("Region", [3])], [Territory("n3", ("3",), "n2")]),
         ("City", {"State": "all"}, [Territory("n6")]),
-        (["State", "City"], {"State": 3, "City": 7}, [Territory("n3", ("3",)), Territory("n6", ("7",))]),
+        (
+            ["State", "City"],
+            {"State": 3, "City": 7},
+            [Territory("n3", ("3",)), Territory("n6", ("7",))],
+        ),
         (["State", "City"], [{"Region": 3}], [Territory("n3", ("3",), "n2"), Territory("n6")]),
         (["Brazil", "State"], None, [NATIONAL, Territory("n3")]),
     ],
@@ -115,7 +127,9 @@ def test_a_bad_format_warns_and_a_bad_header_is_refused():
         selection.header_from("yes")
 
 
-PAIRS = ["t/101", "n6/in%20n3%203,8", "p/last 12", "v/2,4", "c1/0", "c2/all", "f/u", "h/n", "d/v4 1"]
+PAIRS = [
+    "t/101", "n6/in%20n3%203,8", "p/last 12", "v/2,4", "c1/0", "c2/all", "f/u", "h/n", "d/v4 1"
+]
 
 
 @given(st.permutations(PAIRS))
@@ -138,7 +152,18 @@ def test_a_bare_path_holds_classifications_at_total():
 
 @pytest.mark.parametrize(
     "path",
-    ["", "t/1", "/t/1/", "/T/1", "/t/1\n", "/n1/1", "/t/1/t/1", "/t/1/x/1", "/t/1/n99/1", "/t/1/n3/in n6 1"],
+    [
+        "",
+        "t/1",
+        "/t/1/",
+        "/T/1",
+        "/t/1\n",
+        "/n1/1",
+        "/t/1/t/1",
+        "/t/1/x/1",
+        "/t/1/n99/1",
+        "/t/1/n3/in n6 1",
+    ],
 )
 def test_bad_paths_are_refused(path):
     with pytest.raises(ValueError):

@@ -6,6 +6,8 @@ import pytest
 
 from cubeyard import Store, slice_cube
 from cubeyard.jobs.requests import answer_calls, answer_saved_paths, read_answer
+from cubeyard.model import ADDRESS
+from cubeyard.operators.harvest import plan_downloads, with_batch_paths
 from cubeyard.operators.paths import check_paths
 from cubeyard.operators.selectors import lacking_totals
 from cubeyard.sources.published import PublishedTable
@@ -133,6 +135,13 @@ def test_a_table_of_paths_gives_what_each_path_gives_alone(spark, store, tmp_pat
     assert dict(rows_of(rejected, "api_path", "status")) == faulty
 
 
+def test_the_planned_download_paths_select_every_cell_exactly_once(store, tmp_path):
+    batches = with_batch_paths(plan_downloads(store.cells, limit=2), store.cells, store.catalog)
+    requests = batches.selectExpr("xxhash64(api_path) AS request_id", "api_path")
+    answers = answer_saved_paths(requests, store, str(tmp_path))
+    assert rows_of(answers, *ADDRESS) == rows_of(store.cells, *ADDRESS)
+
+
 def test_calls_that_all_fail_are_set_aside_without_failing_the_job(spark, store, tmp_path):
     calls = [
         {"request_id": 1, "requested_at": moment(), "table_id": 2, "geo": ["Town"]},

@@ -79,7 +79,9 @@ def test_a_late_page_becomes_the_first_sighting_and_no_page_counts_twice(spark,
     deliver(table(spark, "cube_periods", [(1, "2023", None)]).toArrow(), tmp_path, "cube_periods")
     repeated = page(1, 9000, 1, "2023, 2024, 2024")
     for arrivals in ([repeated, page(2, 0, 8, "2024")], [repeated, page(3, 1, 1, "2024")]):
-        deliver(table(spark, "description_pages", arrivals).toArrow(), tmp_path, "description_pages")
+        deliver(
+            table(spark, "description_pages", arrivals).toArrow(), tmp_path, "description_pages"
+        )
         releases = streams.stream_new_periods(spark, str(tmp_path), f"{tmp_path}/output")
     assert rows_of(releases) == [(1, "2024", moment(1), 3, 2)]
 
@@ -91,7 +93,9 @@ def test_a_running_stream_keeps_its_table_readable(spark, tmp_path):
     try:
         assert health.read().isEmpty()
         for n in (1, 2):
-            deliver(table(spark, "saved_replies", [reply(n, "")]).toArrow(), tmp_path, "saved_replies")
+            deliver(
+                table(spark, "saved_replies", [reply(n, "")]).toArrow(), tmp_path, "saved_replies"
+            )
             health.queries[0].processAllAvailable()
             assert rows_of(health.read(), "hour_start", "n_failed") == [(moment(), n)]
     finally:
