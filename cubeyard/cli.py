@@ -1,4 +1,4 @@
-"""The command line: slice, describe and search a store, or run any ready-made query on it."""
+"""The command line: slice, describe, search, ingest saved files, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeyard import Store, build_session, describe_cubes, queries, search_cubes, slice_cube
+from cubeyard.jobs.descriptions import publish_descriptions
+from cubeyard.jobs.downloads import ingest_replies
+from cubeyard.operators.pages import search_hits
+from cubeyard.plans.staging import fresh_folder
+from cubeyard.sources import files
 from cubeyard.sources.published import publish
 
 
@@ -37,15 +42,27 @@ def _result(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return describe_cubes(store, options.tables or None)
     if options.command == "search":
         return search_cubes(store.catalog, options.terms)
+    if options.command == "ingest":
+        return _ingested(store, options.kind, options.data_dir, options.output)
     query = queries.by_name()[options.query]
     if "output_dir" in inspect.signature(query).parameters:
         return query(spark, options.data_dir, options.output)
     return query(spark, options.data_dir)
 
 
+def _ingested(store: Store, kind: str, folder: str, output_dir: str | None) -> DataFrame:
+    spark = store.spark
+    output_dir = output_dir or fresh_folder(spark, kind)
+    if kind == "replies":
+        return ingest_replies(files.read_reply_files(spark, folder), output_dir)
+    if kind == "descriptions":
+        return publish_descriptions(files.read_page_files(spark, folder), store, output_dir)
+    return search_hits(files.read_search_files(spark, folder))
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("data_dir", help="the folder that holds the store's tables")
+    common.add_argument("data_dir", help="the folder with the store's tables or the saved files")
     common.add_argument("--output", help="publish the result, and a job's tables, in this folder")
     common.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 
@@ -58,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("tables", nargs="*", type=int, help="table ids; none for all cubes")
     command = commands.add_parser("search", parents=[common], help="find cubes by their titles")
     command.add_argument("terms", nargs="+")
+    command = commands.add_parser("ingest", parents=[common], help="read a folder of saved files")
+    command.add_argument("kind", choices=["replies", "descriptions", "searches"])
     command = commands.add_parser("run", parents=[common], help="run a ready-made query")
     command.add_argument("query", choices=queries.by_name(), metavar="query")
     return parser

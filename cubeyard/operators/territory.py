@@ -13,9 +13,9 @@ from cubeyard.model import CONTAINER, UNIT
 from cubeyard.plans.sizing import spread
 from cubeyard.plans.staging import stage
 
-# Chains that meet again are merged after this many links, before they can multiply further.
-LINKS_PER_MERGE = 4
-MERGES_PER_STAGE = 2
+# The links followed in one job. Chains that have met again are then merged, before they can
+# multiply further.
+LINKS_PER_STAGE = 5
 
 
 def containment(units: DataFrame, levels: Sequence[str] = ()) -> DataFrame:
@@ -29,10 +29,8 @@ def containment(units: DataFrame, levels: Sequence[str] = ()) -> DataFrame:
     links = direct_containment(units).drop("n_links")
     pairs, depth = direct_containment(starts), 1
     while True:
-        for _ in range(MERGES_PER_STAGE):
-            pairs = _extend(pairs, links, depth)
-            depth += LINKS_PER_MERGE
-        pairs = stage(pairs, "containment")
+        pairs = stage(_extend(pairs, links, depth), "containment")
+        depth += LINKS_PER_STAGE
         if pairs.where(f"n_links = {depth}").isEmpty():
             return pairs
 
@@ -55,9 +53,9 @@ def containers_at(pairs: DataFrame, level: str, name: str) -> DataFrame:
 
 
 def _extend(pairs: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """Add what lies up to ``LINKS_PER_MERGE`` links beyond the pairs found last, at ``depth``."""
+    """Add what lies up to ``LINKS_PER_STAGE`` links beyond the pairs found last, at ``depth``."""
     chains = pairs.toDF(*UNIT, "level_0", "code_0", "n_links")
-    for hop in range(LINKS_PER_MERGE):
+    for hop in range(LINKS_PER_STAGE):
         onward = links.toDF("from_level", "from_code", f"level_{hop + 1}", f"code_{hop + 1}")
         # Chains that have ended are keyed by their own unit, or they would share one task.
         continues = F.expr(
@@ -65,7 +63,7 @@ def _extend(pairs: DataFrame, links: DataFrame, depth: int) -> DataFrame:
             f" AND coalesce(code_{hop}, geo_code) = from_code"
         )
         chains = chains.join(onward, continues, "left").drop("from_level", "from_code")
-    stops = [f"level_{hop}, code_{hop}, n_links + {hop}" for hop in range(LINKS_PER_MERGE + 1)]
+    stops = [f"level_{hop}, code_{hop}, n_links + {hop}" for hop in range(LINKS_PER_STAGE + 1)]
     reached = chains.selectExpr(
         *UNIT, f"stack({len(stops)}, {', '.join(stops)}) AS (outer_level, outer_code, n_links)"
     )

@@ -61,6 +61,7 @@ def upsert_into(
 ) -> LiveTable:
     """Keep one row per key in a published table, rewriting only the buckets that a batch touches.
 
+    Buckets go by the first of ``keys`` alone, so that a batch about a few cubes touches a few.
     A batch's row replaces the stored one. With ``reduce``, stored and arriving rows are
     instead reduced to one per key, which must not depend on repeats. Either way a replayed
     batch changes nothing.
@@ -71,7 +72,7 @@ def upsert_into(
         table = PublishedTable(batch.sparkSession, path, rows.schema)
         changes = reduce(batch) if reduce else batch
         if not table.exists():
-            table.replace(changes, bucket_by=keys)
+            table.replace(changes, bucket_by=keys[:1])
             return
         changes.persist()
         try:
