@@ -76,21 +76,30 @@ def gaps(cells: DataFrame, periods: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("table_id").orderBy("period_code")
     timeline = periods.select(*PERIOD, F.row_number().over(in_order).alias("step"))
     lengths = periods.groupBy("table_id").agg(F.expr("CAST(count(*) AS int) AS n_steps"))
-    per_series = (
-        lookup(cells, timeline, PERIOD)
-        .groupBy(*SERIES)
-        .agg(
-            F.expr("sort_array(collect_list(IF(cell_value IS NULL, NULL, step))) AS known"),
-            F.expr("collect_list(IF(cell_value IS NULL, step, NULL)) AS blank"),
-        )
+    along = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("step"))
+    steps = lookup(cells, timeline, PERIOD).selectExpr(
+        *SERIES, "step", "IF(cell_value IS NULL, NULL, step) AS known_step"
     )
+    # A series is cut at each known value, and once more after its last stored cell.
+    cuts = steps.withColumns(
+        {
+            "nulls_so_far": F.count("step").over(along) - F.count("known_step").over(along),
+            "is_last": F.lead("table_id").over(along).isNull(),
+        }
+    ).where("known_step IS NOT NULL OR is_last")
+    since_previous = cuts.withColumns(
+        {
+            "previous_step": F.lag("known_step", default=0).over(along),
+            "new_nulls": F.col("nulls_so_far") - F.lag("nulls_so_far", default=0).over(along),
+        }
+    ).where("is_last OR known_step - previous_step > 1")
     runs = (
-        lookup(per_series, lengths, ["table_id"], "inner")
+        lookup(since_previous, lengths, ["table_id"], "inner")
         .selectExpr(
             *SERIES,
-            "blank",
-            "inline(arrays_zip(array_prepend(known, 0), array_append(known, n_steps + 1)))"
-            " AS (before, after)",
+            """stack(2,
+                   previous_step, coalesce(known_step, n_steps + 1), new_nulls,
+                   IF(is_last, known_step, NULL), n_steps + 1, 0L) AS (before, after, n_null)""",
         )
         .where("after - before > 1")
     )
@@ -102,7 +111,7 @@ def gaps(cells: DataFrame, periods: DataFrame) -> DataFrame:
         "first_period",
         "last_period",
         "after - before - 1 AS n_periods",
-        "array_size(filter(blank, b -> b > before AND b < after)) AS n_null",
+        "CAST(n_null AS int) AS n_null",
     )
 
 

@@ -16,34 +16,36 @@ VOTE_UNIT = 10**9
 def suggest_subjects(cubes: DataFrame) -> DataFrame:
     """Add ``suggested_subject`` to rows with a ``table_id``, a ``title`` and a ``known_subject``.
 
-    The rows whose subject is known teach, for each word, the share of its titles that each
-    subject holds. A title's words then vote with the squares of these shares, so words that
-    occur everywhere say little. A title without a known word gets the commonest subject.
+    The rows whose subject is known teach which words go with which subject, and each title's
+    words then vote. A title without a telling word gets the commonest subject.
     """
     words = F.array_distinct(F.regexp_extract_all(folded("title"), F.lit(r"[\p{L}\p{N}]+"), 0))
     worded = stage(cubes.withColumn("words", words), "title-words")
-    taught = worded.where("known_subject IS NOT NULL")
-    uses = taught.select("known_subject", F.explode("words").alias("word"))
-    by_subject = uses.groupBy("word", F.col("known_subject").alias("candidate")).count()
-    overall = uses.groupBy("word").agg(F.count("*").alias("n_titles"))
-    votes = lookup(by_subject, overall, ["word"]).selectExpr(
-        "word",
-        "candidate",
-        f"CAST({VOTE_UNIT} * pow(count / (n_titles + {SMOOTHING}), 2) AS bigint) AS vote",
-    )
+    taught = worded.selectExpr("known_subject AS candidate", "words").dropna()
+    sizes = taught.groupBy("candidate").agg(F.count("*").alias("n_in_subject"))
     ballots = worded.select("table_id", F.explode("words").alias("word"))
     elected = (
-        lookup(ballots, votes, ["word"], "inner", sized_by=worded)
+        lookup(ballots, _votes(taught, sizes), ["word"], "inner", sized_by=worded)
         .groupBy("table_id", "candidate")
         .agg(F.sum("vote").alias("score"))
         .groupBy("table_id")
         .agg(F.expr("max(struct(score, candidate)).candidate AS elected"))
     )
-    commonest = (
-        taught.groupBy("known_subject")
-        .count()
-        .agg(F.expr("max(struct(count, known_subject)).known_subject"))
+    commonest = sizes.selectExpr("max(struct(n_in_subject, candidate)).candidate").scalar()
+    return (
+        worded.join(elected, "table_id", "left")
+        .withColumn("suggested_subject", F.coalesce("elected", commonest))
+        .drop("words", "elected")
     )
-    suggestion = F.coalesce("elected", commonest.scalar())
-    suggested = worded.join(elected, "table_id", "left").withColumn("suggested_subject", suggestion)
-    return suggested.drop("words", "elected")
+
+
+def _votes(taught: DataFrame, sizes: DataFrame) -> DataFrame:
+    """A word's ``vote`` for a subject grows with how much more often they meet than by chance."""
+    uses = taught.select("candidate", F.explode("words").alias("word"))
+    together = uses.groupBy("word", "candidate").agg(F.count("*").alias("n_together"))
+    overall = uses.groupBy("word").agg(F.count("*").alias("n_with_word"))
+    by_chance = F.col("n_with_word") * F.try_divide("n_in_subject", F.lit(taught.count()))
+    excess = (F.col("n_together") - by_chance) / (F.col("n_with_word") + SMOOTHING)
+    counted = lookup(lookup(together, overall, ["word"]), sizes, ["candidate"])
+    vote = (VOTE_UNIT * excess**2).cast("bigint")
+    return counted.where(excess > 0).select("word", "candidate", vote.alias("vote"))

@@ -3,7 +3,7 @@
 import pytest
 
 from cubeyard import Store, build_session
-from tests.support import data_dir
+from tests.support import AS_IF_LARGE, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,6 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small tables like large ones: no broadcasts, and no merging of partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Plan small tables like large ones for one test."""
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)

@@ -24,6 +24,11 @@ STORE_TABLES = (
     "cube_categories",
     "geo_units",
 )
+# Settings that plan small tables like large ones: no broadcasts, and no merging of partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def data_dir(scale: str) -> str:
