@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cubeyard.operators import refreshing
-from cubeyard.operators.pages import five_parts, read_descriptions
+from cubeyard.operators.pages import describing_nothing, five_parts, read_descriptions
 from cubeyard.plans.staging import stage
 from cubeyard.sources.published import publish_all
 from cubeyard.store import Store
@@ -14,7 +14,7 @@ def publish_descriptions(pages: DataFrame, store: Store, output_dir: str) -> Dat
     read = stage(read_descriptions(pages), "descriptions")
     tables = {
         "descriptions": five_parts(read, store.levels),
-        "rejected_pages": _rejected(pages, read),
+        "rejected_pages": describing_nothing(read),
     }
     return publish_all(output_dir, tables)["descriptions"]
 
@@ -34,14 +34,6 @@ def refresh_catalog(pages: DataFrame, store: Store, output_dir: str) -> DataFram
         "cube_catalog": refreshing.refresh_cubes(store.catalog, latest),
         "cube_periods": refreshing.refresh_periods(store.periods, latest),
         "cube_categories": refreshing.refresh_categories(store.categories, latest),
-        "rejected_pages": _rejected(pages, read),
+        "rejected_pages": describing_nothing(read),
     }
     return publish_all(output_dir, tables)["variable_changes"]
-
-
-def _rejected(pages: DataFrame, read: DataFrame) -> DataFrame:
-    """The pages that describe no table, whole, with the reason."""
-    reasons = read.where("table_id IS NULL").selectExpr(
-        "page_id", "IF(number_text IS NULL, 'no_table_number', 'bad_table_number') AS reason"
-    )
-    return pages.join(reasons, "page_id")

@@ -7,7 +7,7 @@ from cubeyard.model import ADDRESS, CATEGORIES, SERIES, STATE, UNIT, VARIABLE
 from cubeyard.operators.recovery import solve_equations
 from cubeyard.operators.territory import containers_at
 from cubeyard.operators.totals import EQUATION, at_own_address
-from cubeyard.plans.joins import join_on, lookup
+from cubeyard.plans.joins import join_large, join_on, lookup
 from cubeyard.plans.staging import side_by_side, stage
 from cubeyard.store import Store
 
@@ -37,7 +37,7 @@ def estimate_cells(store: Store) -> DataFrame:
     )
     totals = F.struct(*CATEGORIES)
     equations = at_own_address(terms.withColumn("total_at", totals))
-    guessed = join_on(guesses, equations.hint("merge"), ADDRESS, "left").where("solution IS NULL")
+    guessed = join_large(guesses, equations, ADDRESS, "left").where("solution IS NULL")
     equation = Window.partitionBy(*(c for c in EQUATION if c not in CATEGORIES), "total_at")
     usable = F.expr("bool_and(coalesce(NOT is_total AND guess >= 0 AND remainder >= 0, false))")
     share = F.try_divide("guess", F.sum("guess").over(equation))
@@ -62,7 +62,7 @@ def _first_guesses(store: Store) -> DataFrame:
         *(F.expr(f"try_divide(sum(sum_{x}), sum(count_{x})) AS level_{x}") for x in _MEASURED)
     )
     unknown = summary.where("geo_code IS NOT NULL").drop(*_PEER_SUMS)
-    unknown = join_on(unknown, in_state, [*CROSS_SECTION, "state_code"], "left")
+    unknown = join_large(unknown, in_state, [*CROSS_SECTION, "state_code"], "left")
     blended = join_on(unknown, on_level, CROSS_SECTION, "left").selectExpr(
         "*",
         *(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cubeyard.model import ADDRESS
 from cubeyard.operators.totals import EQUATION, at_own_address, listed_terms, own_address
-from cubeyard.plans.joins import join_on
+from cubeyard.plans.joins import join_large
 from cubeyard.plans.staging import stage
 from cubeyard.store import Store
 
@@ -57,7 +57,7 @@ def _null_terms(store: Store) -> DataFrame:
         )
         .where("is_stored AND n_unknown > 0")
     )
-    unknown = join_on(terms.where("cell_value IS NULL"), open_equations.hint("merge"), EQUATION)
+    unknown = join_large(terms.where("cell_value IS NULL"), open_equations, EQUATION)
     return unknown.selectExpr(
         "* EXCEPT (cell_value, n_listed, is_stored)",
         "CAST(NULL AS struct<round_no: int, classific_no: int, value: decimal(38,9)>) AS solution",

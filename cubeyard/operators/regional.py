@@ -9,9 +9,8 @@ from cubeyard.operators.classifications import grand_totals
 from cubeyard.operators.presentation import with_unit_names
 from cubeyard.operators.selectors import additive_variables
 from cubeyard.operators.territory import containers_at
-from cubeyard.plans.joins import join_on, lookup
+from cubeyard.plans.joins import join_large, lookup
 from cubeyard.plans.ordering import with_position
-from cubeyard.plans.sizing import spread
 from cubeyard.plans.staging import stage
 from cubeyard.store import Store
 
@@ -121,7 +120,7 @@ def audit_territory_totals(store: Store) -> DataFrame:
     audited = stage(
         stored.groupBy(*VARIABLE).agg(F.collect_set("geo_level").alias("levels")), "audited"
     )
-    cities = lookup(spread(known.where(is_city), *FIGURE), audited, VARIABLE, "inner")
+    cities = lookup(known.where(is_city), audited, VARIABLE, "inner")
     is_audited = F.expr("array_contains(levels, outer_level)")
     sums = (
         lookup(cities, store.containment(CITY), UNIT, "inner", where=is_audited)
@@ -129,7 +128,7 @@ def audit_territory_totals(store: Store) -> DataFrame:
         .agg(F.sum("cell_value").alias("city_sum"), F.count("*").alias("n_cities"))
         .withColumnsRenamed({"outer_level": "geo_level", "outer_code": "geo_code"})
     )
-    return join_on(stored, sums.hint("merge"), ADDRESS).selectExpr(
+    return join_large(stored, sums, ADDRESS).selectExpr(
         *ADDRESS,
         "cell_value AS stored_value",
         "city_sum",

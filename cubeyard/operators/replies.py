@@ -31,7 +31,7 @@ _HEADER_ROWS = "IF(has_header IS FALSE, 0, 1)"
 
 def each_once(replies: DataFrame) -> DataFrame:
     """Drop the repeated deliveries of a reply, before its body is multiplied into rows."""
-    return spread(replies, "reply_id").dropDuplicates(["reply_id"])
+    return spread(replies.dropDuplicates(["reply_id"]))
 
 
 def decode(replies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -53,13 +53,12 @@ def decode(replies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def triage(replies: DataFrame) -> DataFrame:
     """Add ``status``, a good reply's ``n_records`` and an unknown table's ``missing_table``."""
-    table_word = "split_part(body, ' ', 2)"
-    return decode(replies).selectExpr(
-        "* EXCEPT (objects)",
-        f"IF(status = 'ok', greatest(array_size(objects) - {_HEADER_ROWS}, 0), NULL) AS n_records",
-        f"""IF(status = 'unknown_table', left({table_word}, length({table_word}) - 1), NULL)
-            AS missing_table""",
+    word = "split_part(body, ' ', 2)"
+    missing_table = F.expr(f"IF(status = 'unknown_table', left({word}, length({word}) - 1), NULL)")
+    triaged = decode(replies).withColumns(
+        {"n_records": record_count(), "missing_table": missing_table}
     )
+    return triaged.drop("objects")
 
 
 def failures(decoded: DataFrame) -> DataFrame:
@@ -69,19 +68,32 @@ def failures(decoded: DataFrame) -> DataFrame:
 
 def records(replies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per record of a good reply, with a text column for each of ``keys`` and for V."""
-    return _numbered(replies, _objects(_with_keys(keys))).selectExpr(*ORIGIN, "row_no", "record.*")
+    return decoded_records(decode(replies, keys))
 
 
 def decoded_records(decoded: DataFrame) -> DataFrame:
     """The same as ``records``, for replies that have been through ``decode``."""
-    return _numbered(decoded, F.col("objects")).selectExpr(*ORIGIN, "row_no", "record.*")
+    return numbered_records(decoded).selectExpr(*ORIGIN, "row_no", "record.*")
 
 
-def labelled_records(replies: DataFrame) -> DataFrame:
-    """One row per record: its fields as the map ``record``, and the reply's ``header`` or null."""
+def with_header(replies: DataFrame) -> DataFrame:
+    """Add ``objects`` as maps with whatever keys they have, and the ``header`` or null."""
     parsed = replies.withColumn("objects", _objects(_ANY_KEYS))
-    headed = parsed.selectExpr("*", "IF(has_header IS FALSE, NULL, get(objects, 0)) AS header")
-    return _numbered(headed, F.col("objects"), "header")
+    return parsed.selectExpr("*", "IF(has_header IS FALSE, NULL, get(objects, 0)) AS header")
+
+
+def numbered_records(parsed: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``record`` in the ``objects`` of replies, with its ``row_no``."""
+    # With an inner explode Spark would add a non-empty filter that parses every body again.
+    exploded = parsed.select(*ORIGIN, "has_header", *carried, F.posexplode_outer("objects"))
+    return exploded.selectExpr(
+        *ORIGIN, f"pos + 1 - {_HEADER_ROWS} AS row_no", *carried, "col AS record"
+    ).where("row_no > 0")
+
+
+def record_count() -> Column:
+    """The number of records in a reply's ``objects``; null for a failed reply."""
+    return F.expr(f"IF(objects IS NULL, NULL, greatest(array_size(objects) - {_HEADER_ROWS}, 0))")
 
 
 def flat_fields(replies: DataFrame) -> DataFrame:
@@ -89,7 +101,7 @@ def flat_fields(replies: DataFrame) -> DataFrame:
 
     The column name is the header's label, or the key itself where there is none.
     """
-    keys = labelled_records(replies).withColumn(
+    keys = numbered_records(with_header(replies), "header").withColumn(
         "field_key", F.expr("explode(array_distinct(map_keys(record)))")
     )
     fields = keys.selectExpr(
@@ -130,7 +142,7 @@ def value_kinds(replies: DataFrame) -> DataFrame:
 def layouts(replies: DataFrame) -> DataFrame:
     """Per cube, the sets of keys in which its records arrive, how often, and since when."""
     layout = F.expr("array_join(sort_array(array_distinct(map_keys(record))), ',') AS layout")
-    per_reply = _numbered(replies, _objects(_ANY_KEYS)).groupBy(*ORIGIN, layout).count()
+    per_reply = numbered_records(with_header(replies)).groupBy(*ORIGIN, layout).count()
     return per_reply.groupBy("table_id", "layout").agg(
         F.sum("count").alias("n_records"),
         F.count("*").alias("n_replies"),
@@ -179,11 +191,3 @@ def _objects(object_type: str) -> Column:
     # Binding the parsed items to a lambda argument keeps Spark from parsing them repeatedly.
     parsed = F.from_json(sealed, f"array<array<{object_type}>>", _STRICT_JSON)
     return F.transform(F.array(parsed), unseal)[0]
-
-
-def _numbered(replies: DataFrame, objects: Column, *carried: str) -> DataFrame:
-    # With an inner explode Spark would add a non-empty filter that parses every body again.
-    exploded = replies.select(*ORIGIN, "has_header", *carried, F.posexplode_outer(objects))
-    return exploded.selectExpr(
-        *ORIGIN, f"pos + 1 - {_HEADER_ROWS} AS row_no", *carried, "col AS record"
-    ).where("row_no > 0")

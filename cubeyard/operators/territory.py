@@ -24,7 +24,7 @@ def containment(units: DataFrame, levels: Sequence[str] = ()) -> DataFrame:
     Returns ``geo_level, geo_code, outer_level, outer_code`` and ``n_links``, the length of the
     shortest chain. Chains of any depth are followed, and cycles end by themselves.
     """
-    starts = spread(units, *UNIT)
+    starts = spread(units)
     starts = starts.where(F.col("geo_level").isin(*levels)) if levels else starts
     links = direct_containment(units).drop("n_links")
     pairs, depth = direct_containment(starts), 1

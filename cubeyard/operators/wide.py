@@ -1,7 +1,7 @@
 """Replies as wide tables whose columns are named by the header's descriptions.
 
 Every cube has its own columns, and one DataFrame has one schema. So each record is rendered as
-a JSON line that carries its own column names, and one job writes the tables of all cubes.
+a JSON line that carries its own column names, and one job can write the tables of all cubes.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,85 +10,49 @@ from pyspark.sql import functions as F
 from cubeyard.functions.numbers import to_number
 from cubeyard.functions.text import distinct_labels
 from cubeyard.model import VALUE_LABEL
-from cubeyard.operators.replies import DESCRIPTOR_KEYS, VALUE_KEY, labelled_records
-
-_OWN_COLUMNS = ("reply_id", "row_no", VALUE_LABEL)
+from cubeyard.operators.replies import (
+    DESCRIPTOR_KEYS,
+    VALUE_KEY,
+    numbered_records,
+    record_count,
+    with_header,
+)
 
 
 def wide_table(replies: DataFrame) -> DataFrame:
     """The replies on one cube as a DataFrame with one column per label and a numeric value."""
-    described = described_records(replies)
-    return as_columns(wide_lines(described), wide_columns(described))
-
-
-def as_columns(lines: DataFrame, columns: DataFrame) -> DataFrame:
-    """One cube's ``wide_lines`` spread over its ``wide_columns``, after reply and row number."""
-    if columns.select("table_id").distinct().count() > 1:
+    if replies.select("table_id").distinct().count() > 1:
         raise ValueError("A wide table holds one cube; each has columns of its own.")
-    listed = columns.orderBy("column_no").select("column_name", "column_type").collect()
-    typed = [("reply_id", "bigint"), ("row_no", "int"), *listed]
-    fields = lines.select(F.from_json("line", "map<string, string>").alias("fields"))
-    table = fields.select(*(F.col("fields")[name].cast(kind) for name, kind in typed))
-    return table.toDF(*distinct_labels([name for name, _ in typed]))
+    return as_columns(wide_lines(replies), wide_columns(replies))
 
 
-def described_records(replies: DataFrame) -> DataFrame:
-    """One row per record: its numeric ``value``, and its other ``fields`` with their labels.
-
-    A key without a label is its own label. Keys that share one get their key appended to it.
-    """
-    reserved = ", ".join(f"'{column}'" for column in _OWN_COLUMNS)
-    value_key = f"""IF(
-        map_contains_key(record, '{VALUE_KEY}'), '{VALUE_KEY}',
-        array_min(map_keys(map_filter(header, (key, label) -> label = '{VALUE_LABEL}'))))"""
-    labelled = (
-        labelled_records(replies)
-        .withColumn("value_key", F.expr(value_key))
-        .select(
-            "table_id",
-            "reply_id",
-            "row_no",
-            to_number(F.expr("record[value_key]")).alias("value"),
-            F.expr(
-                """transform(array_except(map_keys(record), array(value_key)), key -> struct(
-                       key, coalesce(nullif(header[key], ''), key) AS label, record[key] AS text))
-                   AS fields"""
-            ),
-        )
-    )
-    labels = f"concat(fields.label, array({reserved}))"
-    clashes = f"array_size(filter({labels}, label -> label = field.label)) > 1"
-    return labelled.selectExpr(
-        "* EXCEPT (fields)",
-        f"""IF(array_size(array_distinct({labels})) = array_size(fields) + {len(_OWN_COLUMNS)},
-               fields,
-               transform(fields, field -> struct(
-                   field.key AS key,
-                   IF({clashes}, field.label || ' [' || field.key || ']', field.label) AS label,
-                   field.text AS text))) AS fields""",
+def wide_lines(replies: DataFrame) -> DataFrame:
+    """``table_id`` and each record as a JSON ``line`` under its labels, the value as a number."""
+    records = numbered_records(_labelled(replies), "keys", "labels", "value_key")
+    value = to_number(F.expr("record[value_key]")).alias(VALUE_LABEL)
+    parts = records.select(
+        "table_id",
+        F.expr("to_json(map_from_arrays(labels, transform(keys, key -> record[key]))) AS texts"),
+        F.to_json(
+            F.struct(value, "reply_id", "row_no"), {"ignoreNullFields": "false"}
+        ).alias("own"),
     )
+    spliced = "left(texts, length(texts) - 1) || ',' || substring(own, 2)"
+    return parts.selectExpr("table_id", f"IF(texts = '{{}}', own, {spliced}) AS line")
 
 
-def wide_lines(described: DataFrame) -> DataFrame:
-    """``table_id`` and each described record as one JSON ``line``, with the value as a number."""
-    numbers = [F.col(name).cast("variant") for name in ("reply_id", "row_no", "value")]
-    own = F.map_from_arrays(F.lit(list(_OWN_COLUMNS)), F.array(*numbers))
-    fields = F.expr("map_from_arrays(fields.label, CAST(fields.text AS array<variant>))")
-    return described.select("table_id", F.to_json(F.map_concat(own, fields)).alias("line"))
-
-
-def wide_columns(described: DataFrame) -> DataFrame:
-    """The columns of each cube's wide table, in reading order, and how many rows fill them."""
-    fields = described.selectExpr(
-        "table_id",
-        f"""inline(array_append(fields, struct(
-                '{VALUE_KEY}' AS key, '{VALUE_LABEL}' AS label, CAST(value AS string) AS text)))""",
-    )
+def wide_columns(replies: DataFrame) -> DataFrame:
+    """The columns of each cube's wide table in reading order, and the rows that have them."""
+    entries = f"""arrays_zip(
+        array_append(keys, '{VALUE_KEY}'), array_append(labels, '{VALUE_LABEL}'))"""
     key_order = F.nullifzero(F.array_position(F.lit(list(DESCRIPTOR_KEYS)), F.col("key")))
-    columns = fields.groupBy("table_id", F.col("label").alias("column_name")).agg(
-        F.min(key_order).alias("key_order"),
-        F.count("*").alias("n_rows"),
-        F.count("text").alias("n_filled"),
+    columns = (
+        _labelled(replies)
+        .withColumn("n_rows", record_count())
+        .selectExpr("table_id", "n_rows", f"inline({entries}) AS (key, column_name)")
+        .groupBy("table_id", "column_name")
+        .agg(F.min(key_order).alias("key_order"), F.sum("n_rows").alias("n_rows"))
+        .where("n_rows > 0")
     )
     is_value = F.col("column_name") == VALUE_LABEL
     reading_order = Window.partitionBy("table_id").orderBy(
@@ -100,5 +64,33 @@ def wide_columns(described: DataFrame) -> DataFrame:
         "column_name",
         F.when(is_value, "double").otherwise("string").alias("column_type"),
         "n_rows",
-        "n_filled",
+    )
+
+
+def as_columns(lines: DataFrame, columns: DataFrame) -> DataFrame:
+    """One cube's ``wide_lines`` spread over its ``wide_columns``, after reply and row number."""
+    listed = columns.orderBy("column_no").select("column_name", "column_type").collect()
+    typed = [("reply_id", "bigint"), ("row_no", "int"), *listed]
+    fields = lines.select(F.from_json("line", "map<string, string>").alias("fields"))
+    table = fields.select(*(F.col("fields")[name].cast(kind) for name, kind in typed))
+    return table.toDF(*distinct_labels([name for name, _ in typed]))
+
+
+def _labelled(replies: DataFrame) -> DataFrame:
+    """Parsed replies with their ``value_key``, their other ``keys`` and distinct ``labels``.
+
+    A key without a label is its own label. A label that is taken twice gets its key appended.
+    """
+    value_key = f"""IF(array_contains(all_keys, '{VALUE_KEY}'), '{VALUE_KEY}',
+                       get(filter(all_keys, key -> header[key] = '{VALUE_LABEL}'), 0))"""
+    taken = f"concat(given, array('reply_id', 'row_no', '{VALUE_LABEL}'))"
+    clashes = f"array_size(filter({taken}, other -> other = label)) > 1"
+    return with_header(replies).selectExpr(
+        "*",
+        "array_distinct(flatten(transform(objects, o -> map_keys(o)))) AS all_keys",
+        f"{value_key} AS value_key",
+        "array_except(all_keys, array(value_key)) AS keys",
+        "transform(keys, key -> coalesce(nullif(header[key], ''), key)) AS given",
+        f"""zip_with(keys, given, (key, label) -> IF({clashes}, label || ' [' || key || ']', label))
+            AS labels""",
     )

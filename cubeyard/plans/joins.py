@@ -41,6 +41,20 @@ def join_on(
     return joined.drop(*twins.values())
 
 
+def join_large(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """Sort and merge two sides that both grow with the cells, on keys that few rows share.
+
+    Cells compress so well that Spark would otherwise broadcast millions of them.
+    """
+    return join_on(left, right.hint("merge"), keys, how, where)
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -59,9 +73,9 @@ def lookup(
     """
     if fits_broadcast(dimension if sized_by is None else sized_by):
         return join_on(rows, F.broadcast(dimension), keys, how, where)
-    salted = rows.withColumn("salt", salt(rows, keys, SALTS))
-    copies = dimension.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return join_on(salted, copies, [*keys, "salt"], how, where).drop("salt")
+    salted = rows.withColumn("join_salt", salt(rows, keys, SALTS))
+    copies = dimension.withColumn("join_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return join_on(salted, copies, [*keys, "join_salt"], how, where).drop("join_salt")
 
 
 def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is too small for Spark to split.
 
     Use it before costly work per row. Larger inputs already have enough partitions and are
@@ -27,7 +27,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits_by_itself = cores * _settings(rows).filesOpenCostInBytes()
     if WORTH_SPREADING_BYTES <= estimated_bytes(rows) < splits_by_itself:
-        return rows.repartition(cores, *by)
+        return rows.repartition(cores)
     return rows
 
 

@@ -21,6 +21,7 @@ from cubeyard.plans.staging import side_by_side
 
 MIN_BUCKETS = 8
 FILES_PER_FOLDER = 4
+_BUCKET = "hash_bucket"
 _EDITION_NAME = re.compile(r"edition=(\d+)-(whole|patch)(?:-by-([\w.]+))?(?:-in-(\d+))?")
 
 
@@ -36,12 +37,12 @@ class Layout(NamedTuple):
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``folders`` columns."""
-        return rows.withColumn("bucket", self.bucket()) if self.buckets else rows
+        return rows.withColumn(_BUCKET, self.bucket()) if self.buckets else rows
 
     @property
     def folders(self) -> Sequence[str]:
         """The columns that name the partition folders."""
-        return ["bucket"] if self.buckets else self.columns
+        return [_BUCKET] if self.buckets else self.columns
 
     @property
     def suffix(self) -> str:
@@ -98,7 +99,7 @@ class PublishedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame returned earlier."""
-        return self._scan(self.schema).drop("bucket")
+        return self._scan(self.schema).drop(_BUCKET)
 
     def read_key(self, **key: int | str | None) -> DataFrame:
         """The rows with one key. If the table is laid out by it, only its folder is read."""
@@ -108,8 +109,8 @@ class PublishedTable:
         for name, value in values.items():
             rows = rows.where(F.col(name).eqNullSafe(value))
         if layout.buckets and set(layout.columns) <= set(key):
-            rows = rows.where(F.col("bucket") == layout.bucket([values[c] for c in layout.columns]))
-        return rows.drop("bucket")
+            rows = rows.where(F.col(_BUCKET) == layout.bucket([values[c] for c in layout.columns]))
+        return rows.drop(_BUCKET)
 
     def split_by(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The current rows in the partitions that ``changes`` fall in, and those in the others."""
@@ -118,7 +119,7 @@ class PublishedTable:
         if layout.columns:
             partitions = layout.apply(changes).select(*layout.folders).distinct().collect()
             touched = F.col(*layout.folders).isin([value for (value,) in partitions])
-        return rows.where(touched).drop("bucket"), rows.where(~touched).drop("bucket")
+        return rows.where(touched).drop(_BUCKET), rows.where(~touched).drop(_BUCKET)
 
     def replace(
         self,
@@ -164,7 +165,7 @@ class PublishedTable:
             )
         writer = edition_writer(arranged, self.path, kind + layout.suffix)
         writer.partitionBy(*layout.folders).format("parquet").save()
-        return self._scan(rows.schema, [self._current().folder]).drop("bucket")
+        return self._scan(rows.schema, [self._current().folder]).drop(_BUCKET)
 
     def _live_folders(self) -> list[str]:
         current = self._current()
@@ -180,13 +181,13 @@ class PublishedTable:
         return list(partitions.values()) or [current.folder]
 
     def _scan(self, schema: StructType | str | None, folders: Sequence[str] = ()) -> DataFrame:
-        """The current rows, or those in ``folders``, with their ``bucket`` or null for it."""
+        """The current rows, or those in ``folders``, with their bucket or null for it."""
         reader = self.spark.read.option("basePath", self.path)
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         reader = reader.schema(schema) if schema else reader
         rows = reader.parquet(*(folders or self._live_folders()))
-        names = schema.names if schema else rows.drop("edition", "bucket").columns
-        bucket = "bucket" if "bucket" in rows.columns else "CAST(NULL AS int) AS bucket"
+        names = schema.names if schema else rows.drop("edition", _BUCKET).columns
+        bucket = _BUCKET if _BUCKET in rows.columns else f"CAST(NULL AS int) AS {_BUCKET}"
         return rows.selectExpr(*(f"`{name}`" for name in names), bucket)
 
 

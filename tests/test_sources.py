@@ -66,7 +66,7 @@ def test_one_cube_is_read_from_its_bucket_and_a_second_load_doubles_nothing(spar
     store = Store.open(spark, str(tmp_path))
     assert rows_of(store.cells) == cells
     assert rows_of(store.cube(17)) == [cells[17]]
-    assert "PartitionFilters: [isnotnull(bucket" in plan_of(store.cube(17))
+    assert "PartitionFilters: [isnotnull(hash_bucket" in plan_of(store.cube(17))
     with pytest.raises(LookupError, match="cube_catalog"):
         store.table("cube_catalog")
 
