@@ -1 +1,14 @@
-"""Transformations from DataFrames to DataFrames. They publish nothing; the jobs do."""
+"""Transformations from DataFrames to DataFrames. They publish nothing; the jobs do.
+
+- One slice: ``slicing``, built on ``selectors``, ``presentation``, ``classifications`` and
+  ``territory``.
+- Tables of requests: ``calls``, ``paths``, ``answers``.
+- Saved replies: ``replies``, ``wide``, ``statements``, ``harvest``.
+- The catalog: ``catalog``, ``inventory``, ``pages``, ``refreshing``, ``search``, ``subjects``.
+- Detail rows: ``microdata``, ``building``, ``sketches``, ``calibration``.
+- Analysis: ``series``, ``forecasting``, ``regional``, ``clustering``, ``totals``, ``recovery``,
+  ``imputation``.
+
+Most only build a plan. Those that iterate or reuse a result run Spark jobs when they are called,
+and keep what they need under ``spark.checkpoint.dir``.
+"""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from cubeyard.model import CATEGORIES
 from cubeyard.plans.sizing import fits_broadcast
@@ -18,7 +19,8 @@ def salt(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
 
     It is a hash of the row's identity, not a random number, so a retried task gives the same.
     """
-    identity = [column for column in rows.columns if column not in keys][:IDENTIFYING_COLUMNS]
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    identity = [f"`{name}`" for name in plain if name not in keys][:IDENTIFYING_COLUMNS]
     return F.pmod(F.xxhash64(*keys, *identity), count).cast("int")
 
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from cubeyard.sources.schemas import SCHEMAS
 
+# By default Spark ignores a file that arrives with a time a week older than the newest one.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``, with its declared schema."""
@@ -19,6 +22,7 @@ def read_arrivals(
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", _ANY_AGE)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
 

@@ -76,6 +76,7 @@ def test_a_built_cube_can_be_sliced_and_described(spark, sales, territories, tmp
         )
     ]
     assert "PartitionFilters" in plan_of(store.cells.where("period_code = '2023'"))
+    assert "dynamicpruningexpression(period_code" in plan_of(sliced)
     rejected = PublishedTable(spark, f"{tmp_path}/cube/rejected_details").read()
     assert rows_of(rejected, "city", "reason") == [(1, "no_period"), (9, "unknown_unit")]
 

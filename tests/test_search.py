@@ -47,6 +47,8 @@ def test_a_table_of_searches_agrees_with_comparing_all_with_all(spark, as_if_lar
         return ["".join(chance.choices("ab", k=length)) for length in lengths]
 
     titles, terms = [" ".join(words(5)) for _ in range(60)], [words(2) for _ in range(120)]
+    titles += ["b" + "a" * 20 + "b", "a" * 22]
+    terms += [["a" * 20 + "b"], ["a" * 20], ["a" * 23]]
     queries = [" ".join(sorted(set(search))) for search in terms]
     expected = []
     for query in set(queries):

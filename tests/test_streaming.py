@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order, the batches and the restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -16,11 +17,12 @@ from tests.support import assert_same_rows, cube, duckdb_views, moment, reply, r
 
 
 def deliver(rows: pa.Table, data: Path, name: str) -> None:
-    """Add a file to a table; it appears under its name only once it is complete."""
+    """Add a complete file to a table, dated weeks before the one that came before it."""
     folder = data / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     pq.write_table(rows, folder / "_arriving")
+    os.utime(folder / "_arriving", (0, moment(-1000 * number).timestamp()))
     (folder / "_arriving").rename(folder / f"part-{number}.parquet")
 
 
