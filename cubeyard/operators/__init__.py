@@ -2,7 +2,7 @@
 
 - One slice: ``slicing``, built on ``selectors``, ``presentation``, ``classifications`` and
   ``territory``.
-- Tables of requests: ``calls``, ``paths``, ``answers``.
+- Tables of requests: ``calls``, ``paths``, ``matching``, ``answers``, ``sizes``.
 - Saved replies: ``replies``, ``wide``, ``statements``, ``harvest``.
 - The catalog: ``catalog``, ``inventory``, ``pages``, ``refreshing``, ``search``, ``subjects``.
 - Detail rows: ``microdata``, ``building``, ``sketches``, ``calibration``.

@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared folder, and independent steps run side by side."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -14,12 +13,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach; only a local session may go without one."""
+    """The folder that every executor can reach; only one machine may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cubeyard-"))
     return context.getCheckpointDir()

@@ -72,7 +72,7 @@ def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

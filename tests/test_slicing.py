@@ -8,6 +8,7 @@ from cubeyard import Store, slice_cube
 from cubeyard.jobs.requests import answer_calls, answer_saved_paths, read_answer
 from cubeyard.model import ADDRESS
 from cubeyard.operators.harvest import plan_downloads, with_batch_paths
+from cubeyard.operators.matching import ranked_periods, with_periods
 from cubeyard.operators.paths import check_paths
 from cubeyard.operators.selectors import lacking_totals
 from cubeyard.sources.published import PublishedTable
@@ -135,6 +136,25 @@ def test_a_table_of_paths_gives_what_each_path_gives_alone(spark, store, tmp_pat
     assert dict(rows_of(rejected, "api_path", "status")) == faulty
 
 
+def test_runs_of_periods_are_matched_across_their_blocks(spark):
+    codes = sorted([*map(str, range(1895, 2025)), "0999", "19x5", "199912", "200001", "last"])
+    wanted = {
+        "all": codes,
+        "last 101": codes[-101:],
+        "first 010": codes[:10],
+        "first 999999999": codes,
+        "1989-2001,2000": [c for c in codes if len(c) == 4 and "1989" <= c <= "2001"],
+        "0000-1000,199901-200001": ["0999", "199912", "200001"],
+        "2020-1990": [],
+    }
+    store = store_of(spark, cube_catalog=[cube(1)], cube_periods=[(1, c, None) for c in codes])
+    paths = [{"request_id": n, "api_path": f"/t/1/p/{text}"} for n, text in enumerate(wanted)]
+    selections = check_paths(table(spark, "slice_requests", paths), store)
+    matched = with_periods(selections, ranked_periods(store.periods))
+    expected = [(n, code) for n, found in enumerate(wanted.values()) for code in found]
+    assert rows_of(matched, "request_id", "period_code") == expected
+
+
 def test_the_planned_download_paths_select_every_cell_exactly_once(store, tmp_path):
     batches = with_batch_paths(plan_downloads(store.cells, limit=2), store.cells, store.catalog)
     requests = batches.selectExpr("xxhash64(api_path) AS request_id", "api_path")
