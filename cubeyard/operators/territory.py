@@ -53,22 +53,24 @@ def containers_at(pairs: DataFrame, level: str, name: str) -> DataFrame:
 
 
 def _extend(pairs: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """Add what lies up to ``LINKS_PER_STAGE`` links beyond the pairs found last, at ``depth``."""
-    chains = pairs.toDF(*UNIT, "level_0", "code_0", "n_links")
+    """Add what lies up to ``LINKS_PER_STAGE`` links beyond the pairs found last, at ``depth``.
+
+    Many chains pass through a large state. The links are too many to copy for a salt, so these
+    are plain left joins, whose skewed side adaptive execution splits.
+    """
+    chains = pairs.where(f"n_links = {depth}").drop("n_links").toDF(*UNIT, "level_0", "code_0")
     for hop in range(LINKS_PER_STAGE):
         onward = links.toDF("from_level", "from_code", f"level_{hop + 1}", f"code_{hop + 1}")
         # Chains that have ended are keyed by their own unit, or they would share one task.
-        continues = F.expr(
-            f"n_links = {depth} AND level_{hop} = from_level"
-            f" AND coalesce(code_{hop}, geo_code) = from_code"
-        )
-        chains = chains.join(onward, continues, "left").drop("from_level", "from_code")
-    stops = [f"level_{hop}, code_{hop}, n_links + {hop}" for hop in range(LINKS_PER_STAGE + 1)]
+        continues = f"level_{hop} = from_level AND coalesce(code_{hop}, geo_code) = from_code"
+        chains = chains.join(onward, F.expr(continues), "left").drop("from_level", "from_code")
+    stops = [f"level_{hop}, code_{hop}, {depth + hop}" for hop in range(LINKS_PER_STAGE + 1)]
     reached = chains.selectExpr(
         *UNIT, f"stack({len(stops)}, {', '.join(stops)}) AS (outer_level, outer_code, n_links)"
     )
     return (
         reached.where("outer_level != geo_level OR outer_code != geo_code")
+        .unionByName(pairs.where(f"n_links < {depth}"))
         .groupBy(*UNIT, *CONTAINER)
         .agg(F.min("n_links").alias("n_links"))
     )

@@ -23,21 +23,22 @@ def newest(rows: DataFrame, group: Sequence[str], order: Sequence[str], *also: C
     return grouped.select("*", "winner.*").drop("winner")
 
 
-def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``.
+def in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``block``, which cuts the sorted rows into equal runs, and their ``serial`` within it.
 
     ``order`` must have no ties within a group. The blocks are range partitions, so they are
-    equally large whatever the distribution of the values.
+    balanced whatever the values. They are staged, so that every later use sees the same cuts.
     """
     ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    numbered = stage(
-        ranged.selectExpr(
-            "*", "spark_partition_id() AS block", "monotonically_increasing_id() AS serial"
-        ),
-        "positions",
-    )
+    cuts = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return stage(ranged.withColumns(cuts), "blocks")
+
+
+def with_position(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
+    numbered = in_blocks(rows, group, order)
     blocks = numbered.groupBy(*group, "block").agg(
         F.count("*").alias("block_size"), F.max("serial").alias("last_serial")
     )
@@ -60,19 +61,19 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the ``carried`` columns of the row before, null for a group's first.
 
-    ``order`` starts with a timestamp, whose days are the blocks. Only the first and last row
-    of each day meet the rest of their group.
+    ``rows`` have a ``block`` that never decreases along ``order``, such as ``in_blocks`` gives.
+    Only the first and last row of each block meet the rest of their group.
     """
-    in_day = Window.partitionBy(*group, F.to_date(order[0])).orderBy(*order)
-    across_days = Window.partitionBy(*group).orderBy(*order)
+    inside = Window.partitionBy(*group, "block").orderBy(*order)
+    across = Window.partitionBy(*group).orderBy(*order)
     previous = F.lag(F.struct(*carried))
     linked = rows.withColumns(
-        {"previous": previous.over(in_day), "ends_day": F.lead(order[0]).over(in_day).isNull()}
+        {"previous": previous.over(inside), "ends_block": F.lead("block").over(inside).isNull()}
     )
-    day_starts = (
-        linked.where("previous IS NULL OR ends_day")
-        .withColumns({"starts_day": F.isnull("previous"), "previous": previous.over(across_days)})
-        .where("starts_day")
-        .drop("starts_day")
+    starts = (
+        linked.where("previous IS NULL OR ends_block")
+        .withColumns({"starts_block": F.isnull("previous"), "previous": previous.over(across)})
+        .where("starts_block")
+        .drop("starts_block")
     )
-    return linked.where("previous IS NOT NULL").unionByName(day_starts).drop("ends_day")
+    return linked.where("previous IS NOT NULL").unionByName(starts).drop("ends_block")

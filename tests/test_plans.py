@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubeyard.plans.joins import lookup
-from cubeyard.plans.ordering import with_position, with_previous
+from cubeyard.plans.ordering import in_blocks, with_position, with_previous
 from cubeyard.plans.staging import shared_folder, side_by_side, stage
 from cubeyard.sources.schemas import literal_table
 from tests.support import moment, plan_of, rows_of
@@ -54,15 +54,17 @@ def test_positions_run_through_a_group_that_spans_many_tasks(spark, as_if_large)
     assert rows_of(ranked, "g", "x", "position", "group_size") == sorted(expected)
 
 
-def test_the_previous_row_is_found_across_days(spark, as_if_large):
+def test_the_previous_row_is_found_across_blocks_even_within_one_instant(spark, as_if_large):
     chance = random.Random(3)
-    rows = sorted((n % 3, moment(chance.randrange(900)), n) for n in range(200))
+    rows = sorted((n % 3, moment(n % 3 * chance.randrange(900)), n) for n in range(200))
     expected = [
         (n, before[2] if before[0] == group else None)
         for before, (group, _, n) in zip([(None,), *rows], rows, strict=False)
     ]
     frame = literal_table(spark, rows, "g int, at timestamp_ntz, n int")
-    linked = with_previous(frame, ["g"], ["at", "n"], ["n"])
+    blocks = in_blocks(frame, ["g"], ["at", "n"])
+    assert max(size for _, size in rows_of(blocks.groupBy("block").count())) < 40
+    linked = with_previous(blocks, ["g"], ["at", "n"], ["n"])
     assert rows_of(linked, "n", "previous.n") == sorted(expected)
 
 
