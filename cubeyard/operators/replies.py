@@ -25,7 +25,11 @@ VALUE_KEY = "V"
 ORIGIN = ("reply_id", "table_id", "fetched_at")
 
 _ANY_KEYS = "map<string, string>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 _HEADER_ROWS = "IF(has_header IS FALSE, 0, 1)"
 
 
@@ -178,16 +182,19 @@ def _with_keys(keys: Sequence[str]) -> str:
 def _objects(object_type: str) -> Column:
     """The body as an array of ``object_type``; null unless all of it is an array of objects.
 
-    ``from_json`` ignores whatever follows the first JSON value. So the body is parsed as the
-    first of two list items, and is whole only if the second, a seal, is found right after it.
+    ``from_json`` ignores whatever follows the first JSON value, so the body is parsed between
+    two seals and is whole only if both are found next to it. ``from_json`` also skips a field
+    that it cannot read, and admits that only in the ``damaged`` field of an outer object.
     """
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(f',[{{"{VALUE_KEY}":"'), seal, F.lit('"}]]'))
+    item = F.format_string('[{"V":"%s"}]', seal)
+    sealed = F.concat(F.lit('{"items":['), item, F.lit(","), "body", F.lit(","), item, F.lit("]}"))
+    schema = f"items array<array<{object_type}>>, damaged string"
 
-    def unseal(items: Column) -> Column:
-        body, found_seal = F.get(items, 0), F.get(F.get(items, 1), 0)[VALUE_KEY]
-        return F.when((found_seal == seal) & F.forall(body, F.isnotnull), body)
+    def unseal(parsed: Column) -> Column:
+        before, body, after = (F.get(parsed["items"], index) for index in range(3))
+        is_sealed = (F.get(before, 0)["V"] == seal) & (F.get(after, 0)["V"] == seal)
+        return F.when(parsed.damaged.isNull() & is_sealed & F.forall(body, F.isnotnull), body)
 
-    # Binding the parsed items to a lambda argument keeps Spark from parsing them repeatedly.
-    parsed = F.from_json(sealed, f"array<array<{object_type}>>", _STRICT_JSON)
-    return F.transform(F.array(parsed), unseal)[0]
+    # Binding the result to a lambda argument keeps Spark from parsing the body repeatedly.
+    return F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), unseal)[0]

@@ -1,6 +1,6 @@
 """Small made-up tables that are as irregular as the schemas allow.
 
-Any optional field can be null, references lead nowhere, territories form cycles, rows are
+Any optional field can be null, keys lead nowhere, territories form cycles, rows are
 delivered twice, and replies and paths are deliberately corrupted.
 """
 
