@@ -4,9 +4,13 @@ import html
 import re
 from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cubeyard import Store, describe_cubes
+from cubeyard.functions.markup import description_texts, hit_texts
 from cubeyard.jobs.descriptions import publish_descriptions, refresh_catalog
 from cubeyard.model import STANDARD_LEVELS
 from cubeyard.operators import pages
@@ -73,6 +77,21 @@ def test_every_spelling_of_a_page_gives_the_same_description(spark, tmp_path):
     ]
 
 
+FRAGMENTS = re.findall(r"<[^>]*>|[^<]+", TIDY) + [
+    *("<", "</", "<!", "<![x", "<![CDATA[", "]]>", "<?", "<page>", "</page>", "<td/>", "<a id>"),
+    *("&#", "&#xD800;", "&#0;", "&#" + "9" * 5000, "\0", '"', "<b>" * 1500),
+]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40), st.integers(0, len(TIDY)))
+def test_no_markup_can_fail_a_job(fragments, cut):
+    page = TIDY[:cut] + "".join(fragments) + TIDY[cut:]
+    for text in (page, page[: len(page) // 2]):
+        pa.array([description_texts(text)])
+        assert hit_texts(text) == []
+
+
 def test_a_refresh_keeps_what_pages_lack_and_a_second_one_changes_nothing(spark, tmp_path):
     store = store_of(
         spark,

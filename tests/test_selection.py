@@ -1,7 +1,7 @@
 """The rules for a slice's arguments and for saved paths."""
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cubeyard import selection
@@ -132,6 +132,7 @@ PAIRS = [
 ]
 
 
+@settings(deadline=None)
 @given(st.permutations(PAIRS))
 def test_the_order_of_a_paths_pairs_does_not_matter(pairs):
     assert selection.from_path("/" + "/".join(pairs)) == Selection(

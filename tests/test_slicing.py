@@ -1,6 +1,7 @@
 """The slice entry point, alone and for tables of requests."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -11,6 +12,7 @@ from cubeyard.operators.harvest import plan_downloads, with_batch_paths
 from cubeyard.operators.matching import ranked_periods, with_periods
 from cubeyard.operators.paths import check_paths
 from cubeyard.operators.selectors import lacking_totals
+from cubeyard.selection import from_path
 from cubeyard.sources.published import PublishedTable
 from tests.support import cell, cube, moment, plan_of, rows_of, store_of, table, unit
 
@@ -174,6 +176,26 @@ def test_calls_that_all_fail_are_set_aside_without_failing_the_job(spark, store,
         assert rows_of(rejected, "request_id", "status") == [expected]
 
 
+def test_damaged_paths_are_refused_alike_alone_and_in_a_table(spark, store):
+    whole = "/t/2/n6/in n3 1,2/p/2020-2024,202401/v/1/f/c/h/n/d/v1 2"
+    paths = {
+        whole[:cut] + added + whole[cut + removed :]
+        for cut, removed, added in product(range(len(whole) + 1), (0, 1, 2), ("", *"/ ,-0nv\n"))
+    }
+
+    def is_formed(path: str) -> bool:
+        try:
+            return bool(from_path(path))
+        except ValueError:
+            return False
+
+    rows = [{"request_id": n, "api_path": path} for n, path in enumerate(paths)]
+    formed = check_paths(table(spark, "slice_requests", rows), store).where(
+        "status NOT IN ('bad_syntax', 'unknown_level', 'filter_too_fine')"
+    )
+    assert rows_of(formed, "api_path") == sorted((path,) for path in paths if is_formed(path))
+
+
 def test_a_path_may_list_tens_of_thousands_of_codes(spark, store):
     path = f"/t/2/n6/{','.join(map(str, range(20000)))}/p/{','.join(['2024'] * 5000)}"
     requests = table(spark, "slice_requests", [{"request_id": 1, "api_path": path}])
