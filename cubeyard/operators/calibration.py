@@ -58,8 +58,8 @@ def _fitted_factors(strata: DataFrame, sweeps: int) -> DataFrame:
 
     def fit(margin: str, other_factors: str) -> str:
         """The factors that meet the targets of ``margin``, given those of the other one."""
-        return f"""transform({margin}_lines, line ->
-            1 / reduce(line, 0D, (reached, s) -> reached + s.share * {other_factors}[s.other]))"""
+        return f"""transform({margin}_lines, line -> try_divide(
+            1, reduce(line, 0D, (reached, s) -> reached + s.share * {other_factors}[s.other])))"""
 
     start = "struct(transform(c1_codes, c -> 1D) AS c1, transform(c2_codes, c -> 1D) AS c2)"
     turns = f"flatten(array_repeat(array('c1', 'c2'), {sweeps:d}))"
