@@ -1,12 +1,15 @@
 """Where streams write: append-only tables, and tables that are upserted by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cubeyard.plans.joins import join_on
+from cubeyard.plans.staging import on_one_machine
 from cubeyard.sources.published import PublishedTable
 
 # The ids seen so far outgrow any heap, so state is kept on disk and checkpointed by its changes.
@@ -17,6 +20,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -96,19 +100,25 @@ def upsert_into(
 def _start(
     rows: DataFrame, writer: DataStreamWriter, path: str, interval: str | None
 ) -> StreamingQuery:
-    """Run every ``interval``, or once over what has arrived.
-
-    The state settings apply where the session has made no choice of its own. A query copies
-    them when it starts, so the session is left as it was.
-    """
+    """Run every ``interval``, or once over what has arrived."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{path}_checkpoint").trigger(**trigger)
-    settings = rows.sparkSession.conf
-    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-    try:
-        for key in unset:
-            settings.set(key, _STATE_SETTINGS[key])
-        return writer.start()
-    finally:
-        for key in unset:
-            settings.unset(key)
+    with _streaming_defaults(rows.sparkSession):
+        return writer.option("checkpointLocation", f"{path}_checkpoint").trigger(**trigger).start()
+
+
+@contextmanager
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for a starting query to copy."""
+    defaults = dict(_STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Each partition opens a state store of its own, and Spark never merges them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in left_open:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)

@@ -93,6 +93,7 @@ def test_a_running_stream_keeps_its_table_readable(spark, tmp_path):
     arrivals = read_arrivals(spark, str(tmp_path), "saved_replies")
     health = watch_health(arrivals, f"{tmp_path}/output", interval="100 milliseconds")
     try:
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
         assert health.read().isEmpty()
         for n in (1, 2):
             deliver(
