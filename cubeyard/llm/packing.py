@@ -6,7 +6,6 @@ its place. The windows still open at the end are merged across partitions. Only
 are shuffled (Csirik and Johnson, "Bounded space on-line bin packing: best is better than first").
 """
 
-import json
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -19,13 +18,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cubeyard.llm import word_memo
-from cubeyard.llm.arrays import Texts, chunks
+from cubeyard.llm.arrays import chunks
+from cubeyard.llm.byte_bpe import ID_TYPE, Encoder
 from cubeyard.llm.frames import doc_id, settle, text_bytes
 
-ID_TYPE = np.dtype("<u4")
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, ids binary, "
     "sequence_id long, offset long, leftover boolean"
@@ -59,7 +57,7 @@ def pack_documents(
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_memo.once_per_worker(shared, _Encoder)
+        encoder = word_memo.once_per_worker(shared, Encoder)
         stream = 2 * TaskContext.get().partitionId()
         packer = Packer(stream, sequence_length, open_windows, max_padding)
         for batch in batches:
@@ -187,66 +185,3 @@ class Packer:
                 "leftover": pa.repeat(leftover, len(pieces)),
             }
         )
-
-
-class _Encoder:
-    """A tokenizer that looks words up if it is byte-level, and otherwise takes texts whole."""
-
-    def __init__(self, file: bytes):
-        word_memo.use_threads(1)
-        self._tokenizer = Tokenizer.from_buffer(file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_words = _splits_at_word_cuts(json.loads(file))
-        self._memo = word_memo.WordMemo(self._encode_words)
-
-    def encode(self, texts: Texts) -> list[np.ndarray]:
-        cuts = _word_cuts(texts.data) if self._by_words else np.zeros(len(texts.data), bool)
-        ids = word_memo.ids_by_text(*self._memo.look_up(texts, _within_texts(cuts, texts)))
-        return np.split(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()[1:-1])
-
-    def _encode_words(self, words: list[str]) -> pa.StructArray:
-        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = pa.array([word.ids for word in encoded], pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([ids], ["ids"])
-
-
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Bytes before which the byte-level pre-tokenizer splits, whatever else surrounds them.
-
-    These are a space before a visible character, and punctuation after an ASCII letter.
-    """
-    visible, letter, closing = np.zeros((3, 256), bool)
-    visible[0x21:] = True
-    # The first bytes of special tokens, and of the white space characters beyond ASCII.
-    visible[[ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]] = False
-    letter[ord("A") : ord("Z") + 1] = letter[ord("a") : ord("z") + 1] = True
-    closing[list(b'.,;:!?"#$%&*)\n')] = True
-    cuts = np.zeros(len(data), bool)
-    cuts[:-1] = (data[:-1] == 0x20) & visible.take(data[1:])
-    cuts[1:] |= letter.take(data[:-1]) & closing.take(data[1:])
-    return cuts
-
-
-def _within_texts(cuts: np.ndarray, texts: Texts) -> np.ndarray:
-    """Undo cuts at a text's last byte, which may be due to the first byte of the next text."""
-    cuts[texts.bounds[texts.bounds > 0] - 1] = False
-    return cuts
-
-
-def _splits_at_word_cuts(spec: dict) -> bool:
-    splitter = spec.get("pre_tokenizer") or {}
-    return (
-        spec.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or " " in token["content"]
-            or _word_cuts(np.frombuffer(b" " + token["content"].encode(), np.uint8)).any()
-            for token in spec.get("added_tokens", ())
-        )
-    )

@@ -7,9 +7,7 @@ has the same anchors, at the same distances, in every text that holds it. About
 (Edgar, "Syncmers are more sensitive than minimizers", 2021).
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +35,13 @@ def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = 32, s:
         f"""posexplode(transform(sequence(0, greatest(length(bytes) - {k}, 0), {BLOCK}),
                 at -> substring(bytes, at + 1, {BLOCK + k - 1}))) AS (block, piece)""",
     )
-    # Binding the piece to a lambda variable keeps Spark from copying it for every position.
+    # The repeats all refer to one piece. Named inside the lambda, it would be copied each time.
     ranked = blocks.selectExpr(
         *keys,
         "short",
         "block",
-        f"""if(short, array(xxhash64(piece)), transform(array(piece), held ->
-                transform(sequence(1, length(held) - {s - 1}),
-                    at -> xxhash64(substring(held, at, {s}))))[0]) AS ranks""",
+        f"""if(short, array(xxhash64(piece)), transform(array_repeat(piece, length(piece) - {s - 1}),
+                (held, at) -> crc32(substring(held, at + 1, {s})))) AS ranks""",
     )
     kmers = ranked.select("*", F.posexplode_outer("ranks").alias("at", "first_rank"))
 
@@ -52,13 +49,10 @@ def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = 32, s:
         return F.get("ranks", F.col("at") + offset)
 
     edge = F.least("first_rank", inner(reach))
-    closed = reduce(
-        operator.and_,
-        [
-            F.col("at") < F.size("ranks") - reach,
-            *(edge <= inner(offset) for offset in range(1, min(PROBES + 1, reach))),
-            edge == F.array_min(F.slice("ranks", F.col("at") + 1, reach + 1)),
-        ],
+    closed = (
+        (F.col("at") < F.size("ranks") - reach)
+        & (edge <= F.least("first_rank", *map(inner, range(1, min(PROBES, reach) + 1))))
+        & (edge == F.array_min(F.slice("ranks", F.col("at") + 1, reach + 1)))
     )
     return kmers.where(F.col("short") | closed).select(
         *keys,
@@ -81,10 +75,11 @@ def fingerprints(
         .groupBy(*keys)
         .agg(F.collect_list("position").alias("position"), F.collect_list("anchor").alias("anchor"))
     )
-    ordered = gathered.select(*keys, F.sort_array(F.arrays_zip("position", "anchor")).alias("pairs"))
-    return ordered.selectExpr(
-        *keys, "filter(pairs, (pair, i) -> i = 0 OR pair != pairs[i - 1]) AS fingerprint"
-    )
+    pairs = F.arrays_zip("position", "anchor")
+    # They arrive in order and once each, unless several rows have the same keys.
+    in_order = F.col("position") == F.sort_array(F.array_distinct("position"))
+    tidied = F.when(in_order, pairs).otherwise(F.transform(F.array(F.sort_array(pairs)), _once)[0])
+    return gathered.select(*keys, tidied.alias("fingerprint"))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -119,3 +114,7 @@ def alignments(anchored: DataFrame, pairs: DataFrame) -> DataFrame:
             F.max("position").alias("last_position"),
         )
     )
+
+
+def _once(ordered: Column) -> Column:
+    return F.filter(ordered, lambda item, at: ~item.eqNullSafe(F.get(ordered, at - 1)))

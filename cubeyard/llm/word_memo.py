@@ -13,53 +13,67 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from cubeyard.llm.arrays import Texts
+from cubeyard.llm.arrays import Texts, eight_bytes, scramble
 
-CHUNK_BYTES = 6 << 20
-MEMO_WORDS = 500_000
-MEMO_BYTES = 16 << 20
+CHUNK_BYTES = 2 << 20
+SLOT_BITS = 21
+MEMO_BYTES = 40 << 20
+# Up to this length, a word and its length fit into two 64-bit numbers, which identify it exactly.
+SHORT_WORD_BYTES = 15
 
 T = TypeVar("T")
 
 
 class WordMemo:
-    """The encodings of the words used most so far, within a fixed size.
+    """The encodings of short words, in a hash table of fixed size where the newer word wins.
 
     ``encode`` turns a list of words into a struct array with a list field ``ids``.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.StructArray]):
         self._encode = encode
-        self._words = pa.array([], pa.large_binary())
-        self._encodings = encode([])
-        self._uses = np.zeros(0, np.int64)
+        self._forget()
 
     def look_up(self, texts: Texts, cuts: np.ndarray) -> tuple[pa.StructArray, np.ndarray]:
         """The encoding of every word, and the bounds of each text among the words.
 
         A word begins with each text, and at each byte that ``cuts`` marks.
         """
+        if self._encodings.nbytes > MEMO_BYTES:
+            self._forget()
         begins = np.append(cuts, True)
         begins[texts.bounds] = True
         words = Texts(texts.data, np.flatnonzero(begins))
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.to_arrow()]).dictionary_encode()
-        self._words, numbers = numbered.dictionary, numbered.indices[known:]
-        unseen = [word.decode(errors="replace") for word in self._words[known:].to_pylist()]
-        batches = (self._encode(unseen[at : at + 4096]) for at in range(0, len(unseen), 4096))
+        head, tail, short = _as_numbers(words)
+        slots = (scramble(head + tail * 0x9E3779B97F4A7C15) >> 64 - SLOT_BITS).view(np.int64)
+        stored_head, stored_tail, numbers = self._table.take(slots, axis=0).T
+        missed = np.flatnonzero((stored_head != head) | (stored_tail != tail) | ~short)
+        unseen = words.to_arrow().take(missed).dictionary_encode()
+        numbers[missed] = unseen.indices.to_numpy() + len(self._encodings)
+        self._add(unseen.dictionary.to_numpy(zero_copy_only=False))
+        new = missed[short[missed]]
+        self._table[slots[new]] = np.column_stack((head[new], tail[new], numbers[new]))
+        return self._encodings.take(numbers), np.searchsorted(words.bounds, texts.bounds)
+
+    def _add(self, unseen: np.ndarray) -> None:
+        words = [word.decode(errors="replace") for word in unseen]
+        batches = (self._encode(words[at : at + 4096]) for at in range(0, len(words), 4096))
         self._encodings = pa.concat_arrays([self._encodings, *batches])
-        found = self._encodings.take(numbers)
-        self._forget_rare(np.bincount(numbers.to_numpy(), minlength=len(self._words)))
-        return found, np.searchsorted(words.bounds, texts.bounds)
-
-    def _forget_rare(self, uses: np.ndarray) -> None:
-        uses[: len(self._uses)] += self._uses
-        self._uses, sizes = uses, np.diff(Texts.of(self._words).bounds)
-        if len(uses) > MEMO_WORDS or sizes.sum() > MEMO_BYTES:
-            best = np.argsort(-uses, kind="stable")[:MEMO_WORDS]
-            best = best[np.cumsum(sizes[best]) <= MEMO_BYTES]
-            self._words, self._encodings = self._words.take(best), self._encodings.take(best)
-            self._uses = uses[best]
+
+    def _forget(self) -> None:
+        self._table = np.zeros((1 << SLOT_BITS, 3), np.uint64)
+        self._encodings = self._encode([])
+
+
+def _as_numbers(words: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's first eight bytes, its next seven with its length, and whether that is all."""
+    lengths, eight = np.diff(words.bounds), eight_bytes(words.data)
+    masks = np.array([(1 << 8 * kept) - 1 for kept in range(9)], np.uint64)
+    head = eight[words.bounds[:-1]] & masks.take(lengths, mode="clip")
+    tail, longer = lengths.astype(np.uint64), np.flatnonzero(lengths > 8)
+    rest = eight[words.bounds[longer] + 8] & masks.take(lengths[longer] - 8, mode="clip")
+    tail[longer] |= rest << 8
+    return head, tail, lengths <= SHORT_WORD_BYTES
 
 
 def ids_by_text(words: pa.StructArray, bounds: np.ndarray) -> pa.ListArray:
