@@ -28,9 +28,9 @@ from cubeyard.llm.ngram_counts import (
 MAX_ORDER = 3
 COUNT_LEVELS = 64
 TOKENS_PER_BUCKET = 1_000_000
-# Deleted tokens are tallied by the ratios of their estimates to the unigram's, in half octaves.
+# Deleted tokens are tallied by the ratios of their estimates to the unigram's, in third octaves.
 # The grid has a fixed size, so the tally fits one machine whatever the size of the corpus.
-STEPS_PER_OCTAVE, RATIO_STEPS = 2, 256
+STEPS_PER_OCTAVE, RATIO_STEPS = 3, 384
 EM_ITERATIONS, EM_TOLERANCE = 200, 1e-5
 
 
