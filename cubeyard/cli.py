@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubeyard import Store, build_session, describe_cubes, queries, search_cubes, slice_cube
 from cubeyard.jobs.descriptions import publish_descriptions
-from cubeyard.jobs.downloads import ingest_replies
+from cubeyard.jobs.downloads import ingest_replies, load_reply_files
 from cubeyard.operators.pages import search_hits
 from cubeyard.plans.staging import fresh_folder
 from cubeyard.sources import files
@@ -43,18 +43,21 @@ def _result(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "search":
         return search_cubes(store.catalog, options.terms)
     if options.command == "ingest":
-        return _ingested(store, options.kind, options.data_dir, options.output)
+        return _ingested(store, options)
     query = queries.by_name()[options.query]
     if "output_dir" in inspect.signature(query).parameters:
         return query(spark, options.data_dir, options.output)
     return query(spark, options.data_dir)
 
 
-def _ingested(store: Store, kind: str, folder: str, output_dir: str | None) -> DataFrame:
-    spark = store.spark
-    output_dir = output_dir or fresh_folder(spark, kind)
+def _ingested(store: Store, options: argparse.Namespace) -> DataFrame:
+    spark, kind, folder = store.spark, options.kind, options.data_dir
+    output_dir = options.output or fresh_folder(spark, kind)
+    if kind == "replies" and options.manifest:
+        return load_reply_files(folder, files.read_manifest(spark, options.manifest), output_dir)
     if kind == "replies":
-        return ingest_replies(files.read_reply_files(spark, folder), output_dir)
+        replies = files.read_reply_files(spark, folder, options.table, not options.no_header)
+        return ingest_replies(replies, output_dir, "table_id")
     if kind == "descriptions":
         return publish_descriptions(files.read_page_files(spark, folder), store, output_dir)
     return search_hits(files.read_search_files(spark, folder))
@@ -77,6 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("terms", nargs="+")
     command = commands.add_parser("ingest", parents=[common], help="read a folder of saved files")
     command.add_argument("kind", choices=["replies", "descriptions", "searches"])
+    command.add_argument("--manifest", help="CSV of file_name,table_id,has_header for the replies")
+    command.add_argument("--table", type=int, help="without a manifest: the table of all replies")
+    command.add_argument("--no-header", action="store_true", help="the replies have no header")
     command = commands.add_parser("run", parents=[common], help="run a ready-made query")
     command.add_argument("query", choices=queries.by_name(), metavar="query")
     return parser

@@ -27,16 +27,16 @@ def to_cell_value(text: Column) -> Column:
     return F.when(vanishes, "0").when(is_number(text), text).try_cast("decimal(28,9)")
 
 
-def rounded(value: str, digits: str) -> Column:
-    """A decimal ``value`` as a double, rounded half away from zero to ``digits`` decimals.
+def rounded(value: str, digits: str, as_type: str = "double") -> Column:
+    """A decimal ``value``, rounded half away from zero to ``digits`` decimals.
 
     Rounding happens on the decimal, so 1.005 becomes 1.01. The value stays as it is unless
     ``digits`` is 0 to 9. Spark rounds to constant scales only, hence one branch for each.
     """
     branches = " ".join(
-        f"WHEN {count} THEN CAST(round({value}, {count}) AS double)" for count in DIGIT_COUNTS
+        f"WHEN {count} THEN CAST(round({value}, {count}) AS {as_type})" for count in DIGIT_COUNTS
     )
-    return F.expr(f"CASE {digits} {branches} ELSE CAST({value} AS double) END")
+    return F.expr(f"CASE {digits} {branches} ELSE CAST({value} AS {as_type}) END")
 
 
 def is_finite(value: str) -> Column:

@@ -4,6 +4,9 @@ A *cell* is one value at an *address*: a cube, a territorial unit, a period, a v
 one category for each of the cube's classifications. ``catK`` holds the category of the cube's
 Kth classification and is null if there is none, so null equals null wherever addresses are
 compared. An address without its period is a *series*.
+
+Cubes with up to three classifications share the table ``cube_cells``, and can be worked on all at
+once. Cubes with more lie in ``many_axis_cells``, which has as many category columns as they need.
 """
 
 from typing import NamedTuple
@@ -36,6 +39,21 @@ TABLE_HEADING = "Tabela %s: %s"
 SERVICE_LIMIT = 20_000
 
 
+def category_columns(n_classifications: int) -> list[str]:
+    """The category columns of a cube; there are at least three."""
+    return [f"cat{k}" for k in range(1, max(n_classifications, len(CATEGORIES)) + 1)]
+
+
+def is_category(column: str) -> bool:
+    """Whether a column is one of ``cat1``, ``cat2`` and so on."""
+    return column.startswith("cat") and column[3:].isdigit()
+
+
+def cell_table_name(n_classifications: int) -> str:
+    """The table that holds the cells of such a cube."""
+    return "cube_cells" if n_classifications <= len(CATEGORIES) else "many_axis_cells"
+
+
 class Level(NamedTuple):
     """A territorial level. A greater rank is finer; the levels do not form a tree."""
 

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.functions.periods import monthly_code, yearly_code
-from cubeyard.model import ADDRESS, CATEGORIES, CONTAINER, UNIT
+from cubeyard.model import CONTAINER, UNIT, category_columns
 from cubeyard.operators.territory import with_themselves
 from cubeyard.plans.joins import lookup
 from cubeyard.sources.schemas import SCHEMAS, literal_table
@@ -20,6 +19,8 @@ UNKNOWN_CODE = "unknown"
 
 # For each kind of measure, the aggregate that combines its partial results.
 _COMBINE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+# Totals are added for this many classifications in one aggregation, which takes eight times the rows.
+_AXES_AT_ONCE = 3
 _PERIOD_CODES = {"month": monthly_code, "year": yearly_code}
 
 
@@ -72,8 +73,8 @@ class CubeDesign:
     measures: Sequence[Measure]
 
     def __post_init__(self) -> None:
-        if len(self.classifications) > len(CATEGORIES) or not self.measures:
-            raise ValueError("A cube takes up to three classifications and at least one measure.")
+        if not self.measures:
+            raise ValueError("A cube takes at least one measure.")
         if self.period not in _PERIOD_CODES:
             raise ValueError(f"period must be one of {list(_PERIOD_CODES)}, not {self.period!r}.")
 
@@ -85,7 +86,7 @@ class CubeDesign:
     @property
     def category_columns(self) -> dict[str, Classification]:
         """The classifications by the cell column that holds their category."""
-        return dict(zip(CATEGORIES, self.classifications, strict=False))
+        return {f"cat{k}": entry for k, entry in enumerate(self.classifications, 1)}
 
     @property
     def measure_columns(self) -> dict[str, Measure]:
@@ -106,39 +107,60 @@ def credit_containers(rows: DataFrame, reporting: DataFrame) -> DataFrame:
     return credited.withColumnsRenamed(dict(zip(CONTAINER, UNIT, strict=True)))
 
 
-def rejected_details(details: DataFrame, units: DataFrame, design: CubeDesign) -> DataFrame:
-    """The detail rows that count for nothing, with ``reason`` 'no_period' or 'unknown_unit'."""
+def screen_details(details: DataFrame, units: DataFrame, design: CubeDesign) -> DataFrame:
+    """In one pass, reduce the usable detail rows to their finest cells and keep the others whole.
+
+    A row that counts for nothing is ``rejected``, with ``reason`` 'no_period' or 'unknown_unit'.
+    A category that is null or looks like the total counts as ``UNKNOWN_CODE``.
+    """
+
+    def category(classification: Classification) -> Column:
+        code = F.col(classification.column).cast("string")
+        return F.when(code != TOTAL_CODE, code).otherwise(UNKNOWN_CODE)
+
     known = units.where(F.col("geo_level") == design.unit_level).selectExpr(
         "geo_code AS unit_code", "true AS is_known"
     )
     placed = details.withColumn("unit_code", F.col(design.unit_column).cast("string"))
     reason = F.when(design.period_code.isNull(), "no_period")
     reason = reason.when(F.isnull("is_known"), "unknown_unit")
-    screened = lookup(placed, known, ["unit_code"]).withColumn("reason", reason)
-    return screened.where("reason IS NOT NULL").drop("unit_code", "is_known")
+    whole = F.struct(*(f"`{name}`" for name in details.drop("reason").columns), reason.alias("reason"))
+    grouped = lookup(placed, known, ["unit_code"]).groupBy(
+        F.col("unit_code").alias("geo_code"),
+        design.period_code.alias("period_code"),
+        *(category(c).alias(name) for name, c in design.category_columns.items()),
+        F.when(reason.isNotNull(), whole).alias("rejected"),
+    )
+    measures = design.measure_columns.items()
+    return grouped.agg(
+        F.count("*").alias("n_rows"),
+        *(getattr(F, m.aggregate)(m.column).alias(name) for name, m in measures),
+    )
+
+
+def rejected_details(screened: DataFrame) -> DataFrame:
+    """The detail rows that ``screen_details`` rejected, each as often as it came."""
+    rejected = screened.where("rejected IS NOT NULL")
+    return rejected.selectExpr("inline(array_repeat(rejected, CAST(n_rows AS int)))")
 
 
-def aggregate_cells(details: DataFrame, store: Store, design: CubeDesign) -> DataFrame:
+def aggregate_cells(screened: DataFrame, reporting: DataFrame, design: CubeDesign) -> DataFrame:
     """The cells of the cube, stamped with the current time. Empty combinations give none.
 
-    The rows are reduced to their finest cells before anything multiplies them: these are rolled
-    up the territories, and the result over the classifications. A category that is null or
-    looks like the total counts as ``UNKNOWN_CODE``.
+    The finest cells of ``screen_details`` are rolled up to their ``reporting_units``, and the
+    result over a few classifications at a time, so that rows shrink again before they multiply.
     """
-    place, categories = [*UNIT, "period_code"], design.category_columns
+    categories = list(design.category_columns)
+    keys = [*UNIT, "period_code", *categories]
     measures = design.measure_columns.items()
     combined = [_COMBINE[measure.aggregate](name).alias(name) for name, measure in measures]
-    reporting = reporting_units(store, design.unit_level, design.levels)
-    by_unit = (
-        credit_containers(_finest_cells(details, design), reporting)
-        .groupBy(*place, *categories)
-        .agg(*combined)
-    )
-    breakdowns = [
-        [*place, *kept] for n in range(len(categories) + 1) for kept in combinations(categories, n)
-    ]
-    with_totals = by_unit.groupingSets(breakdowns, *place, *categories).agg(*combined)
-    return _one_row_per_variable(with_totals.fillna(TOTAL_CODE, list(categories)), design)
+    credited = credit_containers(screened.where("rejected IS NULL"), reporting)
+    cells = credited.groupBy(*keys).agg(*combined)
+    for first in range(0, len(categories), _AXES_AT_ONCE):
+        for name in categories[first : first + _AXES_AT_ONCE]:
+            cells = cells.withColumn(name, F.explode(F.array(name, F.lit(TOTAL_CODE))))
+        cells = cells.groupBy(*keys).agg(*combined)
+    return _one_row_per_variable(cells, design)
 
 
 def catalog_tables(cells: DataFrame, design: CubeDesign) -> dict[str, DataFrame]:
@@ -158,20 +180,6 @@ def catalog_tables(cells: DataFrame, design: CubeDesign) -> dict[str, DataFrame]
     }
 
 
-def _finest_cells(details: DataFrame, design: CubeDesign) -> DataFrame:
-    def category(classification: Classification) -> Column:
-        code = F.col(classification.column).cast("string")
-        return F.when(code != TOTAL_CODE, code).otherwise(UNKNOWN_CODE)
-
-    grouped = details.where(design.period_code.isNotNull()).groupBy(
-        F.col(design.unit_column).cast("string").alias("geo_code"),
-        design.period_code.alias("period_code"),
-        *(category(c).alias(name) for name, c in design.category_columns.items()),
-    )
-    measures = design.measure_columns.items()
-    return grouped.agg(*(getattr(F, m.aggregate)(m.column).alias(name) for name, m in measures))
-
-
 def _one_row_per_variable(measured: DataFrame, design: CubeDesign) -> DataFrame:
     variables = [
         F.struct(
@@ -180,20 +188,21 @@ def _one_row_per_variable(measured: DataFrame, design: CubeDesign) -> DataFrame:
         )
         for name, measure in design.measure_columns.items()
     ]
+    categories = category_columns(len(design.classifications))
     constants = {
         "table_id": F.lit(design.table_id).cast("bigint"),
         "updated_at": F.expr("convert_timezone('UTC', localtimestamp())"),
-        **{name: F.lit(None).cast("string") for name in CATEGORIES[len(design.classifications) :]},
+        **{name: F.lit(None).cast("string") for name in categories[len(design.classifications) :]},
     }
     cells = measured.select("*", F.inline(F.array(*variables))).withColumns(constants)
-    return cells.select(*ADDRESS, "cell_value", "updated_at")
+    address = ("table_id", *UNIT, "period_code", "variable_code", *categories)
+    return cells.select(*address, "cell_value", "updated_at")
 
 
 def _categories_in(cells: DataFrame, design: CubeDesign) -> DataFrame:
     axes = F.lit([c.code for c in design.classifications]).cast("array<string>")
-    members = F.arrays_zip(
-        axes.alias("classific_code"), F.array(*CATEGORIES).alias("category_code")
-    )
+    columns = category_columns(len(design.classifications))
+    members = F.arrays_zip(axes.alias("classific_code"), F.array(*columns).alias("category_code"))
     name = f"IF(category_code = '{TOTAL_CODE}', '{TOTAL_NAME}', category_code) AS category_name"
-    triples = cells.select("table_id", *CATEGORIES).distinct()
-    return triples.select("table_id", F.inline(members)).dropna().distinct().selectExpr("*", name)
+    used = cells.select("table_id", *columns).distinct()
+    return used.select("table_id", F.inline(members)).dropna().distinct().selectExpr("*", name)

@@ -1,4 +1,4 @@
-"""How a cell's three category columns relate to its cube's classifications."""
+"""How a cell's category columns relate to its cube's classifications."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,7 @@ from cubeyard.plans.joins import lookup
 
 def positioned_classifications(catalog: DataFrame) -> DataFrame:
     """One row per cube and classification, with its position K as ``classific_no``."""
-    entries = catalog.selectExpr(
-        "table_id", f"posexplode(slice(classifications, 1, {len(POSITIONS)})) AS (index, entry)"
-    )
+    entries = catalog.selectExpr("table_id", "posexplode(classifications) AS (index, entry)")
     return entries.where("entry IS NOT NULL").selectExpr(
         "table_id", "index + 1 AS classific_no", "entry.*"
     )

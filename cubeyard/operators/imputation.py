@@ -1,31 +1,51 @@
 """Estimates for the null cells that no equation determines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.model import ADDRESS, CATEGORIES, SERIES, STATE, UNIT, VARIABLE
-from cubeyard.operators.recovery import solve_equations
-from cubeyard.operators.territory import containers_at
+from cubeyard.model import ADDRESS, CATEGORIES, SERIES, UNIT, VARIABLE
+from cubeyard.operators.recovery import recover_cells, solve_equations
 from cubeyard.operators.totals import EQUATION, at_own_address
-from cubeyard.plans.joins import join_large, join_on, lookup
+from cubeyard.plans.joins import join_large, lookup
 from cubeyard.plans.staging import side_by_side, stage
 from cubeyard.store import Store
 
-# Cells that differ only in their unit. A cell's peers are those among them in the same state.
-CROSS_SECTION = ("table_id", "geo_level", "period_code", "variable_code", *CATEGORIES)
-# The whole level counts as this many further peers, which steadies states with few units.
-LEVEL_WEIGHT = 5
+# Series that differ only in their unit are each other's peers.
+PEERS = (*VARIABLE, "geo_level", *CATEGORIES)
+_MOMENT = (*VARIABLE, "period_code")
 
-_MEASURED = ("value", "movement")
-_PEER_SUMS = {f"{how}_{x}": f"{how}({x})" for how in ("sum", "count") for x in _MEASURED}
+
+def estimate_with_trial(store: Store, is_on_trial: Column) -> DataFrame:
+    """Estimate the null cells that arithmetic cannot recover, and some known ones as a test.
+
+    The known cells of additive variables for which ``is_on_trial`` holds are ``held_out``: they
+    are hidden before anything is computed, and get their ``actual_value`` back beside the estimate.
+    """
+    cells = lookup(store.cells, store.variables.select(*VARIABLE, "additive"), VARIABLE)
+    held_out = F.col("additive") & F.isnotnull("cell_value") & is_on_trial
+    hidden = cells.withColumn("cell_value", F.when(held_out, None).otherwise(F.col("cell_value")))
+    estimates, recovered = side_by_side(
+        store.spark,
+        lambda: estimate_cells(store.with_cells(hidden.drop("additive"))),
+        lambda: recover_cells(store).select(*ADDRESS),
+    )
+    actual = cells.where(held_out).selectExpr(*ADDRESS, "double(cell_value) AS actual_value")
+    wanted = join_large(estimates, recovered, ADDRESS, "anti")
+    return join_large(wanted, actual, ADDRESS, "left").selectExpr(
+        *ADDRESS,
+        "actual_value IS NOT NULL AS held_out",
+        *("actual_value", "n_known", "estimate", "method"),
+    )
 
 
 def estimate_cells(store: Store) -> DataFrame:
-    """One ``estimate`` per null cell that arithmetic cannot recover, and its ``method``.
+    """One ``estimate`` per null cell, its ``method``, and ``n_known``: its series' known cells.
 
-    - 'series_and_peers': the mean of its own series, moved as its peers moved in that period.
-    - 'series': with no peers, the mean of its own series.
-    - 'peers': with no known value in its series, the mean of its peers.
+    - 'arithmetic': the exact value, where published totals and details determine it.
+    - 'series_and_peers': its series' level, moved as the variable's series moved in that period.
+    - 'series': where no other series tells that movement, the level alone.
+    - 'peers': with no known value in its series, the mean of its peers. An additive figure is
+      scaled by the size of its unit, and needs other figures that tell this size.
     - 'published_total': one of these, scaled so that the unknown details of a known total add
       up to what the known ones leave. This takes precedence.
     - 'none': nothing comparable is known, and the estimate is null.
@@ -37,70 +57,81 @@ def estimate_cells(store: Store) -> DataFrame:
     )
     totals = F.struct(*CATEGORIES)
     equations = at_own_address(terms.withColumn("total_at", totals))
-    guessed = join_large(guesses, equations, ADDRESS, "left").where("solution IS NULL")
-    equation = Window.partitionBy(*(c for c in EQUATION if c not in CATEGORIES), "total_at")
+    guessed = join_large(guesses, equations, ADDRESS, "left")
+    unsolved_at = ("total_at", F.isnull("solution"))
+    equation = Window.partitionBy(*(c for c in EQUATION if c not in CATEGORIES), *unsolved_at)
     usable = F.expr("bool_and(coalesce(NOT is_total AND guess >= 0 AND remainder >= 0, false))")
     share = F.try_divide("guess", F.sum("guess").over(equation))
     scaled = F.when(usable.over(equation), share * F.col("remainder").cast("double"))
     return (
         guessed.withColumn("scaled", scaled)
-        .groupBy(*ADDRESS, "guess", "method")
-        .agg(F.avg("scaled").alias("scaled"))
+        .groupBy(*ADDRESS, "n_known", "guess", "method")
+        .agg(F.avg("scaled").alias("scaled"), F.max("solution.value").cast("double").alias("exact"))
         .selectExpr(
             *ADDRESS,
-            "coalesce(scaled, guess) AS estimate",
-            "IF(scaled IS NULL, method, 'published_total') AS method",
+            "n_known",
+            "coalesce(exact, scaled, guess) AS estimate",
+            """CASE WHEN exact IS NOT NULL THEN 'arithmetic'
+                    WHEN scaled IS NOT NULL THEN 'published_total' ELSE method END AS method""",
         )
     )
 
 
 def _first_guesses(store: Store) -> DataFrame:
     """A ``guess`` for every null cell from its series and its peers, and the ``method`` used."""
-    summary = stage(_summarize_peers(store), "peers")
-    in_state = summary.where("geo_code IS NULL").select(*CROSS_SECTION, "state_code", *_PEER_SUMS)
-    on_level = in_state.groupBy(*CROSS_SECTION).agg(
-        *(F.expr(f"try_divide(sum(sum_{x}), sum(count_{x})) AS level_{x}") for x in _MEASURED)
+    series = stage(_fitted_series(store), "series-levels")
+    sized = lookup(series, stage(_unit_sizes(series), "unit-sizes"), UNIT).withColumn(
+        "unit_size", F.expr("IF(additive, unit_size, 0)")
     )
-    unknown = summary.where("geo_code IS NOT NULL").drop(*_PEER_SUMS)
-    unknown = join_large(unknown, in_state, [*CROSS_SECTION, "state_code"], "left")
-    blended = join_on(unknown, on_level, CROSS_SECTION, "left").selectExpr(
-        "*",
-        *(
-            f"""(zeroifnull(sum_{x}) + {LEVEL_WEIGHT} * level_{x})
-                / (zeroifnull(count_{x}) + {LEVEL_WEIGHT}) AS peer_{x}"""
-            for x in _MEASURED
-        ),
-    )
-    return blended.selectExpr(
+    peers = sized.groupBy(*PEERS).agg(F.expr("avg(level - unit_size) AS standing"))
+    unknown = sized.selectExpr("* EXCEPT (null_cells)", "inline(null_cells)")
+    fitted = "IF(n_known > 0, level, standing + unit_size) + zeroifnull(movement)"
+    return lookup(unknown, stage(peers, "peers"), PEERS).selectExpr(
         *ADDRESS,
-        "coalesce(usual + scale * peer_movement, usual, peer_value) AS guess",
-        """CASE WHEN usual + peer_movement IS NOT NULL THEN 'series_and_peers'
-                WHEN usual IS NOT NULL THEN 'series'
-                WHEN peer_value IS NOT NULL THEN 'peers' ELSE 'none' END AS method""",
+        "n_known",
+        f"coalesce(IF(additive, exp({fitted}), {fitted}), mean_value) AS guess",
+        """CASE WHEN level + movement IS NOT NULL THEN 'series_and_peers'
+                WHEN n_known > 0 THEN 'series'
+                WHEN guess IS NOT NULL THEN 'peers' ELSE 'none' END AS method""",
     )
 
 
-def _summarize_peers(store: Store) -> DataFrame:
-    """In one pass: a row per null cell, and a row without ``geo_code`` per group of known peers.
+def _fitted_series(store: Store) -> DataFrame:
+    """Each series with its ``level``, and its ``null_cells`` with their period's ``movement``.
 
-    A cell's ``movement`` is its distance from the ``usual`` value of its series, in units of
-    ``scale``: the series' size for additive variables, and 1 for rates and indices.
+    A value is modelled as its series' level plus a movement that the variable's series share.
+    Additive figures move in proportion, so their logarithms are modelled. Extreme values sway
+    neither part: such movements are clipped, and levels are medians.
     """
-    states = containers_at(store.containment(), STATE, "state_code")
-    home_states = states.groupBy(*UNIT).agg(F.min("state_code").alias("state_code"))
-    values = store.cells.selectExpr(*ADDRESS, "CAST(cell_value AS double) AS value")
-    values = lookup(values, store.variables.select(*VARIABLE, "additive"), VARIABLE)
-    values = lookup(values, home_states, UNIT).fillna("", "state_code")
+    cells = lookup(store.cells, store.variables.select(*VARIABLE, "additive"), VARIABLE)
+    values = cells.selectExpr(
+        *ADDRESS, "additive", "double(cell_value) AS value", "IF(additive, ln(value), value) AS scaled"
+    )
     series = Window.partitionBy(*SERIES)
-    profiled = values.withColumns(
-        {
-            "usual": F.avg("value").over(series),
-            "n_known": F.count("value").over(series),
-            "scale": F.when(F.col("additive"), F.avg(F.abs("value")).over(series)).otherwise(1),
-        }
-    ).withColumn("movement", F.expr("IF(n_known > 1, (value - usual) / nullif(scale, 0), NULL)"))
-    own_row = F.expr("IF(value IS NULL, geo_code, NULL) AS geo_code")
-    return profiled.groupBy(*CROSS_SECTION, "state_code", own_row).agg(
-        *(F.max(name).alias(name) for name in ("usual", "scale")),
-        *(F.expr(sql).alias(name) for name, sql in _PEER_SUMS.items()),
+    apart = F.when(F.count("scaled").over(series) > 1, F.col("scaled") - F.avg("scaled").over(series))
+    movements = (
+        values.withColumn("apart", apart)
+        .groupBy(*_MOMENT)
+        .agg(F.expr("avg(IF(additive AND abs(apart) > 1, sign(apart), apart)) AS movement"))
     )
+    return (
+        lookup(values, stage(movements, "movements"), _MOMENT)
+        .groupBy(*SERIES, "additive")
+        .agg(
+            F.count("value").alias("n_known"),
+            F.avg("value").alias("mean_value"),
+            F.expr("median(scaled - zeroifnull(movement)) AS level"),
+            F.collect_list(F.expr("IF(value IS NULL, struct(period_code, movement), NULL)")).alias(
+                "null_cells"
+            ),
+        )
+    )
+
+
+def _unit_sizes(series: DataFrame) -> DataFrame:
+    """How far each unit's additive figures lie above those of its peers, as a mean logarithm."""
+    known = series.where("additive AND level IS NOT NULL").select(*SERIES, "level")
+    typical = known.groupBy(*PEERS).agg(F.avg("level").alias("typical"), F.count("*").alias("n"))
+    # A comparison with few other units says little, and one with none says nothing.
+    size = "try_divide(sum(ln(n) * (level - typical)), sum(ln(n))) AS unit_size"
+    return lookup(known, stage(typical, "typical-levels"), PEERS).groupBy(*UNIT).agg(F.expr(size))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cubeyard.functions.levels import level_map
 from cubeyard.functions.numbers import rounded
-from cubeyard.model import CATEGORIES, PERIOD, POSITIONS, UNIT, VARIABLE
+from cubeyard.model import PERIOD, POSITIONS, UNIT, VARIABLE
 from cubeyard.operators.classifications import positioned_categories
 from cubeyard.plans.joins import join_on, lookup
 from cubeyard.plans.sizing import fits_broadcast
@@ -60,7 +60,7 @@ def with_names(cells: DataFrame, store: Store, positions: Sequence[int] = POSITI
     if all(map(fits_broadcast, (store.periods, store.variables, store.categories))):
         named = _with_member_names(cells, store, positions)
     else:
-        members = ["table_id", "period_code", "variable_code", *CATEGORIES]
+        members = ["table_id", "period_code", "variable_code", *(f"cat{k}" for k in positions)]
         combinations = _with_member_names(cells.select(*members).distinct(), store, positions)
         named = join_on(cells, combinations, members, "left")
     level_name = level_map(store.levels, "code", "name")[F.col("geo_level")]

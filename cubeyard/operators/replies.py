@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from cubeyard.functions.numbers import is_number, to_number
 from cubeyard.model import VALUE_LABEL
 from cubeyard.plans.joins import lookup
-from cubeyard.plans.sizing import spread
+from cubeyard.plans.sizing import is_too_small_to_split, pinned, spread
 
 # The keys of a record: the code (C) and name (N) of the level, the unit (D1), the period (D2),
-# the variable (D3) and up to three categories (D4 to D6), and then the value.
+# the variable (D3) and the first three categories (D4 to D6), and then the value. Further
+# categories go on from D7.
 CODE_KEYS = ("NC", "D1C", "D2C", "D3C", "D4C", "D5C", "D6C")
 NAME_KEYS = ("NN", "D1N", "D2N", "D3N", "D4N", "D5N", "D6N")
 DESCRIPTOR_KEYS = tuple(key for pair in zip(CODE_KEYS, NAME_KEYS, strict=True) for key in pair)
@@ -34,14 +35,24 @@ _HEADER_ROWS = "IF(has_header IS FALSE, 0, 1)"
 
 
 def each_once(replies: DataFrame) -> DataFrame:
-    """Drop the repeated deliveries of a reply, before its body is multiplied into rows."""
-    return spread(replies.dropDuplicates(["reply_id"]))
+    """Drop the repeated deliveries of a reply, before its body is multiplied into rows.
+
+    In a large table the repeated ids are found first, so that only their bodies are shuffled.
+    """
+    if replies.isStreaming or is_too_small_to_split(replies):
+        return spread(replies, "reply_id").dropDuplicates(["reply_id"])
+    repeated = replies.groupBy("reply_id").count().where("count > 1").select("reply_id")
+    if (known := pinned(repeated)) is None:
+        return replies.dropDuplicates(["reply_id"])
+    single, several = (lookup(replies, known, ["reply_id"], how) for how in ("anti", "semi"))
+    return single.unionByName(several.dropDuplicates(["reply_id"]))
 
 
-def decode(replies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def decode(replies: DataFrame, keys: Sequence[str] | None = ()) -> DataFrame:
     """Add ``objects``, the ``keys`` and value of each JSON object, and the reply's ``status``.
 
-    A failed reply has null objects; its status tells which of the service's errors it is.
+    With ``keys`` of None, the objects are maps with whatever keys they have. A failed reply has
+    null objects; its status tells which of the service's errors it is.
     """
     status = """CASE
         WHEN objects IS NOT NULL THEN 'ok'
@@ -51,7 +62,8 @@ def decode(replies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         WHEN split_part(body, ' ', 2) = 'V' THEN 'unknown_variable'
         WHEN contains(body, 'Server Error') THEN 'server_error'
         ELSE 'malformed' END"""
-    decoded = replies.withColumn("objects", _objects(_with_keys(keys)))
+    object_type = _ANY_KEYS if keys is None else _with_keys(keys)
+    decoded = replies.withColumn("objects", _objects(object_type))
     return decoded.withColumn("status", F.expr(status))
 
 
@@ -81,9 +93,23 @@ def decoded_records(decoded: DataFrame) -> DataFrame:
 
 
 def with_header(replies: DataFrame) -> DataFrame:
-    """Add ``objects`` as maps with whatever keys they have, and the ``header`` or null."""
-    parsed = replies.withColumn("objects", _objects(_ANY_KEYS))
-    return parsed.selectExpr("*", "IF(has_header IS FALSE, NULL, get(objects, 0)) AS header")
+    """Add the ``header`` or null, and ``objects`` as maps unless the replies are decoded already."""
+    if "objects" not in replies.columns:
+        replies = replies.withColumn("objects", _objects(_ANY_KEYS))
+    return replies.selectExpr("*", "IF(has_header IS FALSE, NULL, get(objects, 0)) AS header")
+
+
+def whole_records(replies: DataFrame) -> DataFrame:
+    """One row per record: a text column for each usual key, and all others as ``other_fields``."""
+    usual = [*DESCRIPTOR_KEYS, VALUE_KEY]
+    record = F.col("record")
+    others = F.transform(
+        F.sort_array(F.array_except(F.map_keys(record), F.lit(usual))),
+        lambda key: F.struct(key.alias("field_key"), record[key].alias("field_text")),
+    )
+    return numbered_records(with_header(replies)).select(
+        *ORIGIN, "row_no", *(record[k].alias(k.lower()) for k in usual), others.alias("other_fields")
+    )
 
 
 def numbered_records(parsed: DataFrame, *carried: str) -> DataFrame:
@@ -100,16 +126,18 @@ def record_count() -> Column:
     return F.expr(f"IF(objects IS NULL, NULL, greatest(array_size(objects) - {_HEADER_ROWS}, 0))")
 
 
-def flat_fields(replies: DataFrame) -> DataFrame:
+def flat_fields(replies: DataFrame, *carried: str) -> DataFrame:
     """One row per record and key: its ``column_name``, its text and, for the value, its number.
 
     The column name is the header's label, or the key itself where there is none.
     """
-    keys = numbered_records(with_header(replies), "header").withColumn(
+    further = [name for name in carried if name not in ORIGIN]
+    keys = numbered_records(with_header(replies), "header", *further).withColumn(
         "field_key", F.expr("explode(array_distinct(map_keys(record)))")
     )
     fields = keys.selectExpr(
         "reply_id",
+        *carried,
         "row_no",
         "field_key",
         "coalesce(header[field_key], field_key) AS column_name",

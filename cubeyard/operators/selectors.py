@@ -6,7 +6,7 @@ which reach the Parquet scan.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from cubeyard.model import CATEGORIES, PERIOD, POSITIONS, UNIT, VARIABLE
 from cubeyard.operators.classifications import at_total, cube_shapes
 from cubeyard.plans.joins import lookup
+from cubeyard.plans.staging import side_by_side
 from cubeyard.selection import Periods, Territory
 from cubeyard.store import Store
 
+# More periods than this are joined to the cells instead of being listed in a filter.
+MAX_NAMED_PERIODS = 1000
+
 
 def listed_variables(cells: DataFrame, variables: DataFrame, codes: Sequence[str]) -> DataFrame:
     """The cells of those variables in ``codes`` that their cube lists, with ``variable_name``."""
@@ -51,6 +55,16 @@ def select_periods(cells: DataFrame, periods: DataFrame, wanted: Periods) -> Dat
     return cells.where(in_period_ranges(wanted.ranges)) if wanted.ranges else cells
 
 
+def select_cube_periods(cells: DataFrame, periods: DataFrame, wanted: Periods) -> DataFrame:
+    """``select_periods`` for one cube, whose first or last periods can be named to the scan."""
+    if wanted.edge:
+        ordered = periods.select("period_code").sort("period_code", ascending=wanted.edge == "first")
+        codes = [code for (code,) in ordered.head(min(wanted.count, MAX_NAMED_PERIODS + 1))]
+        if len(codes) <= MAX_NAMED_PERIODS:
+            return cells.where(F.col("period_code").isin(codes))
+    return select_periods(cells, periods, wanted)
+
+
 def in_period_ranges(ranges: Sequence[tuple[str, str]]) -> Column:
     """Whether the period lies in one of ``ranges``; a range of years takes no months."""
     code = F.col("period_code")
@@ -72,7 +86,7 @@ def select_territories(
     if not nested:
         return cells.where(is_direct)
     levels = sorted({territory.level for territory in nested})
-    inside = store.containment(*levels).where(reduce(or_, map(_lies_inside, nested))).select(*UNIT)
+    inside = _units_inside(store, nested)
     candidates = cells.where(is_direct | F.col("geo_level").isin(levels))
     if not direct:
         return lookup(candidates, inside, UNIT, "semi")
@@ -128,9 +142,13 @@ def _is_unit(level: str, codes: Sequence[str] | None) -> Column:
     return at_level if codes is None else at_level & F.col("geo_code").isin(list(codes))
 
 
-def _lies_inside(territory: Territory) -> Column:
-    return (
-        (F.col("geo_level") == territory.level)
-        & (F.col("outer_level") == territory.inside)
-        & F.col("outer_code").isin(list(territory.codes))
-    )
+def _units_inside(store: Store, nested: Sequence[Territory]) -> DataFrame:
+    """One walk down from each set of containers serves all the levels that are wanted in it."""
+
+    def walk(inside: str, codes: Sequence[str]) -> DataFrame:
+        levels = [t.level for t in nested if (t.inside, t.codes) == (inside, codes)]
+        return store.units_within(inside, codes).where(F.col("geo_level").isin(levels))
+
+    containers = dict.fromkeys((territory.inside, territory.codes) for territory in nested)
+    walks = side_by_side(store.spark, *(partial(walk, *named) for named in containers))
+    return reduce(DataFrame.union, walks)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeyard.functions.periods import is_dated, is_monthly, month_number
-from cubeyard.model import ADDRESS, PERIOD, SERIES
+from cubeyard.model import ADDRESS, PERIOD, SERIES, VARIABLE
 from cubeyard.plans.joins import lookup
 
 MONTHS = range(1, 13)
@@ -21,6 +21,32 @@ def dated_values(cells: DataFrame, is_wanted: Column) -> DataFrame:
     )
 
 
+def quarters_and_years(cells: DataFrame, variables: DataFrame) -> DataFrame:
+    """Monthly series by quarter ('2024Q1') and by year, with the mean of their known months.
+
+    ``total_value`` is given only for an additive variable with all months known; gaps are never
+    filled. Years are summed from the quarters, so the cells are aggregated once.
+    """
+    quarter = "left(period_code, 4) || 'Q' || (int(right(period_code, 2)) + 2) DIV 3 AS quarter"
+    spans = (
+        cells.where(is_monthly())
+        .groupBy(*SERIES, F.expr(quarter))
+        .agg(F.count("cell_value").alias("n"), F.sum("cell_value").alias("total"))
+        .withColumn("span_code", F.expr("explode(array(quarter, left(quarter, 4)))"))
+        .groupBy(*SERIES, "span_code")
+        .agg(F.sum("n").cast("int").alias("n_months"), F.sum("total").alias("total"))
+        .withColumn("is_complete", F.expr("n_months = IF(length(span_code) = 4, 12, 3)"))
+    )
+    return lookup(spans, variables.select(*VARIABLE, "additive"), VARIABLE).selectExpr(
+        *SERIES,
+        "span_code",
+        "n_months",
+        "is_complete",
+        "try_divide(CAST(total AS double), n_months) AS mean_value",
+        "IF(is_complete AND additive, total, NULL) AS total_value",
+    )
+
+
 def growth(cells: DataFrame) -> DataFrame:
     """Each yearly or monthly cell's percent change on the period before and the year before."""
     dated = dated_values(cells, is_dated()).withColumn("yearly", F.length("period_code") == 4)

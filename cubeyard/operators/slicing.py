@@ -1,7 +1,7 @@
 """The slice entry point: one cube, cut by variable, period, territory and category."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cubeyard import selection as arguments
 from cubeyard.functions.text import distinct_labels
-from cubeyard.model import DEFAULT_VARIABLES, POSITIONS, VALUE_LABEL
+from cubeyard.model import DEFAULT_VARIABLES, VALUE_LABEL, category_columns
 from cubeyard.operators.presentation import DESCRIPTORS, at_precision, in_format
-from cubeyard.operators.selectors import default_variables, select_periods, select_territories
+from cubeyard.operators.selectors import default_variables, select_cube_periods, select_territories
 from cubeyard.selection import Selection
 from cubeyard.store import Store
 
@@ -81,23 +81,28 @@ def answer_selection(store: Store, selection: Selection) -> DataFrame:
     """Check a selection against the catalog and answer it from its cube alone."""
     cube = store.only(selection.table_id)
     classifications = _classifications(store, selection.table_id)
-    cells, shown = _select_categories(cube.cells, classifications, selection)
+    cells = store.cube(selection.table_id, len(classifications))
+    cells, shown = _select_categories(cells, classifications, selection)
     cells = _select_variables(cells, cube, selection)
-    cells = select_periods(cells, cube.periods, selection.periods)
+    cells = select_cube_periods(cells, cube.periods, selection.periods)
     cells = select_territories(cells, store, selection.territories)
     cells = at_precision(cells, cube.variables, selection.precision)
     flat = in_format(cells, cube, selection.format, list(shown)).drop("table_id")
-    names = _descriptions(shown) if selection.header else _keys(shown)
+    return with_column_names(flat, shown, selection.header)
+
+
+def with_column_names(flat: DataFrame, shown: Mapping[int, Row], header: bool) -> DataFrame:
+    """Name a slice's columns by description or by key; ``shown`` has its classifications."""
+    names = _descriptions(shown) if header else _keys(shown)
     return flat.toDF(*_distinct_names([names.get(column, column) for column in flat.columns]))
 
 
-def _classifications(store: Store, table_id: int) -> dict[int, Row]:
-    """The catalog's classifications of one cube, by their position from 1."""
+def _classifications(store: Store, table_id: int) -> list[Row | None]:
+    """All of the catalog's classifications of one cube, in the cube's order."""
     entry = store.catalog.where(F.col("table_id") == table_id).select("classifications").first()
     if entry is None:
         raise ValueError(f"The catalog has no table {table_id}.")
-    by_position = zip(POSITIONS, entry.classifications or [], strict=False)
-    return {k: classification for k, classification in by_position if classification is not None}
+    return entry.classifications or []
 
 
 def _select_variables(cells: DataFrame, cube: Store, selection: Selection) -> DataFrame:
@@ -112,16 +117,17 @@ def _select_variables(cells: DataFrame, cube: Store, selection: Selection) -> Da
 
 
 def _select_categories(
-    cells: DataFrame, classifications: Mapping[int, Row], selection: Selection
+    cells: DataFrame, listed: Sequence[Row | None], selection: Selection
 ) -> tuple[DataFrame, dict[int, Row]]:
     """The cells with the wanted categories, and the classifications that are not held at total."""
     named = selection.categories
+    classifications = {k: entry for k, entry in enumerate(listed, 1) if entry is not None}
     unknown = sorted(set(named or ()) - {c.classific_code for c in classifications.values()})
     if unknown:
         raise ValueError(f"Table {selection.table_id} has no classifications {unknown}.")
     shown = {k: c for k, c in classifications.items() if named is None or c.classific_code in named}
-    for k in POSITIONS:
-        category, classification = F.col(f"cat{k}"), classifications.get(k)
+    for k, column in enumerate(category_columns(len(listed)), 1):
+        category, classification = F.col(column), classifications.get(k)
         if classification is None:
             cells = cells.where(category.isNull())
         elif k not in shown:

@@ -1,38 +1,53 @@
 """Which territorial units lie within which.
 
 Units name their direct containers only. They can have several, and codes say nothing about
-containment, so the full relation has to be found by following the links.
+containment, so the full relation has to be found by following the links. They are followed
+downward: on the way up, all chains would meet in the same few states and in the nation.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.model import CONTAINER, UNIT
-from cubeyard.plans.sizing import spread
+from cubeyard.plans.joins import lookup
+from cubeyard.plans.sizing import fits_broadcast, pinned
 from cubeyard.plans.staging import stage
 
 # The links followed in one job. Chains that have met again are then merged, before they can
 # multiply further.
-LINKS_PER_STAGE = 5
+LINKS_PER_STAGE = 7
 
 
 def containment(units: DataFrame, levels: Sequence[str] = ()) -> DataFrame:
     """Pair each unit of ``levels``, or of any level, with every other unit that it lies within.
 
     Returns ``geo_level, geo_code, outer_level, outer_code`` and ``n_links``, the length of the
-    shortest chain. Chains of any depth are followed, and cycles end by themselves.
+    shortest chain. Chains of any depth are followed, and cycles end by themselves. They are
+    followed among the containers alone; the many finest units then take a single join.
     """
-    starts = spread(units)
-    starts = starts.where(F.col("geo_level").isin(*levels)) if levels else starts
-    links = direct_containment(units).drop("n_links")
-    pairs, depth = direct_containment(starts), 1
-    while True:
-        pairs = stage(_extend(pairs, links, depth), "containment")
-        depth += LINKS_PER_STAGE
-        if pairs.where(f"n_links = {depth}").isEmpty():
-            return pairs
+    links = direct_containment(units)
+    containers = links.select(*CONTAINER).distinct().toDF(*UNIT)
+    inner_links = links.join(containers, list(UNIT), "semi")
+    closed = _followed_down(inner_links, inner_links)
+    own = links.where(F.col("geo_level").isin(*levels)) if levels else links
+    beyond = closed.toDF(*CONTAINER, "far_level", "far_code", "further")
+    inherited = lookup(own, beyond, CONTAINER, "inner").selectExpr(
+        *UNIT, "far_level", "far_code", "further + 1"
+    )
+    return stage(_shortest(own.union(inherited)), "containment")
+
+
+def units_within(units: DataFrame, level: str, codes: Sequence[str]) -> DataFrame:
+    """The units inside any of the ``codes`` of ``level``. No other unit's chains are followed."""
+    links = direct_containment(units)
+    return _followed_down(links.where(is_inside(level, codes)), links).select(*UNIT)
+
+
+def is_inside(level: str, codes: Sequence[str]) -> Column:
+    """Whether the container of a pair is one of the ``codes`` of ``level``."""
+    return (F.col("outer_level") == level) & F.col("outer_code").isin(list(codes))
 
 
 def direct_containment(units: DataFrame) -> DataFrame:
@@ -52,25 +67,34 @@ def containers_at(pairs: DataFrame, level: str, name: str) -> DataFrame:
     return pairs.where(F.col("outer_level") == level).selectExpr(*UNIT, f"outer_code AS {name}")
 
 
-def _extend(pairs: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """Add what lies up to ``LINKS_PER_STAGE`` links beyond the pairs found last, at ``depth``.
+def _followed_down(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Extend direct ``pairs`` to everything that ``links`` place inside their containers."""
+    links = links.drop("n_links")
+    links, depth = F.broadcast(links) if fits_broadcast(links) else links.hint("merge"), 1
+    while True:
+        pairs = _extend(pairs, links, depth)
+        pairs = pinned(pairs) or stage(pairs, "chains")
+        depth += LINKS_PER_STAGE
+        if pairs.where(f"n_links = {depth}").isEmpty():
+            return pairs
 
-    Many chains pass through a large state. The links are too many to copy for a salt, so these
-    are plain left joins, whose skewed side adaptive execution splits.
-    """
-    chains = pairs.where(f"n_links = {depth}").drop("n_links").toDF(*UNIT, "level_0", "code_0")
+
+def _extend(pairs: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """Add what lies up to ``LINKS_PER_STAGE`` links below the pairs found last, at ``depth``."""
+    chains = pairs.where(f"n_links = {depth}").drop("n_links").toDF("level_0", "code_0", *CONTAINER)
     for hop in range(LINKS_PER_STAGE):
-        onward = links.toDF("from_level", "from_code", f"level_{hop + 1}", f"code_{hop + 1}")
-        # Chains that have ended are keyed by their own unit, or they would share one task.
-        continues = f"level_{hop} = from_level AND coalesce(code_{hop}, geo_code) = from_code"
-        chains = chains.join(onward, F.expr(continues), "left").drop("from_level", "from_code")
+        onward = links.toDF(f"level_{hop + 1}", f"code_{hop + 1}", "from_level", "from_code")
+        # Chains that have ended are keyed by their last unit, or they would share one task.
+        last_code = F.coalesce(*(f"code_{earlier}" for earlier in range(hop, -1, -1)))
+        continues = F.expr(f"level_{hop} = from_level") & (last_code == F.col("from_code"))
+        chains = chains.join(onward, continues, "left").drop("from_level", "from_code")
     stops = [f"level_{hop}, code_{hop}, {depth + hop}" for hop in range(LINKS_PER_STAGE + 1)]
     reached = chains.selectExpr(
-        *UNIT, f"stack({len(stops)}, {', '.join(stops)}) AS (outer_level, outer_code, n_links)"
-    )
-    return (
-        reached.where("outer_level != geo_level OR outer_code != geo_code")
-        .unionByName(pairs.where(f"n_links < {depth}"))
-        .groupBy(*UNIT, *CONTAINER)
-        .agg(F.min("n_links").alias("n_links"))
+        *CONTAINER, f"stack({len(stops)}, {', '.join(stops)}) AS (geo_level, geo_code, n_links)"
     )
+    return _shortest(reached.unionByName(pairs.where(f"n_links < {depth}")))
+
+
+def _shortest(pairs: DataFrame) -> DataFrame:
+    others = pairs.where("outer_level != geo_level OR outer_code != geo_code")
+    return others.groupBy(*UNIT, *CONTAINER).agg(F.min("n_links").alias("n_links"))

@@ -17,18 +17,28 @@ from cubeyard.operators.replies import (
     record_count,
     with_header,
 )
+from cubeyard.plans.joins import lookup
 
 
 def wide_table(replies: DataFrame) -> DataFrame:
     """The replies on one cube as a DataFrame with one column per label and a numeric value."""
     if replies.select("table_id").distinct().count() > 1:
         raise ValueError("A wide table holds one cube; each has columns of its own.")
-    return as_columns(wide_lines(replies), wide_columns(replies))
+    columns = wide_columns(replies)
+    return as_columns(wide_lines(replies, columns), columns)
 
 
-def wide_lines(replies: DataFrame) -> DataFrame:
-    """``table_id`` and each record as a JSON ``line`` under its labels, the value as a number."""
-    records = numbered_records(_labelled(replies), "keys", "labels", "value_key")
+def wide_lines(replies: DataFrame, columns: DataFrame) -> DataFrame:
+    """``table_id`` and each record as a JSON ``line`` under its cube's ``wide_columns``."""
+    labels = (
+        columns.where(F.col("column_name") != VALUE_LABEL)
+        .groupBy("table_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(field_key, column_name))) AS label_of"))
+    )
+    labelled = lookup(_with_keys(replies), labels, ["table_id"], sized_by=columns).withColumn(
+        "labels", F.expr("transform(keys, key -> label_of[key])")
+    )
+    records = numbered_records(labelled, "keys", "labels", "value_key")
     value = to_number(F.expr("record[value_key]")).alias(VALUE_LABEL)
     parts = records.select(
         "table_id",
@@ -42,28 +52,38 @@ def wide_lines(replies: DataFrame) -> DataFrame:
 
 
 def wide_columns(replies: DataFrame) -> DataFrame:
-    """The columns of each cube's wide table in reading order, and the rows that have them."""
-    entries = f"""arrays_zip(
-        array_append(keys, '{VALUE_KEY}'), array_append(labels, '{VALUE_LABEL}'))"""
-    key_order = F.nullifzero(F.array_position(F.lit(list(DESCRIPTOR_KEYS)), F.col("key")))
-    columns = (
-        _labelled(replies)
+    """The columns of each cube's wide table in reading order: one per key, with its row count.
+
+    A key takes the label that headers give it for the most rows, in all the cube's replies. A key
+    without a label is its own label, and a label that is taken twice gets its key appended.
+    """
+    fields = f"""array_append(
+        transform(keys, key -> struct(key AS field_key, nullif(header[key], '') AS label)),
+        struct('{VALUE_KEY}' AS field_key, '{VALUE_LABEL}' AS label))"""
+    commonest = "min(struct(-n_rows, label)) FILTER (WHERE label IS NOT NULL)"
+    by_key = (
+        _with_keys(replies)
         .withColumn("n_rows", record_count())
-        .selectExpr("table_id", "n_rows", f"inline({entries}) AS (key, column_name)")
-        .groupBy("table_id", "column_name")
-        .agg(F.min(key_order).alias("key_order"), F.sum("n_rows").alias("n_rows"))
-        .where("n_rows > 0")
+        .selectExpr("table_id", "n_rows", f"inline({fields})")
+        .groupBy("table_id", "field_key", "label")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .groupBy("table_id", "field_key")
+        .agg(F.expr(f"coalesce(({commonest}).label, field_key) AS label"), F.expr("sum(n_rows) AS n"))
+        .where("n > 0")
     )
-    is_value = F.col("column_name") == VALUE_LABEL
-    reading_order = Window.partitionBy("table_id").orderBy(
-        is_value, F.asc_nulls_last("key_order"), "column_name"
-    )
-    return columns.select(
+    key, label = F.col("field_key"), F.col("label")
+    is_value = key == VALUE_KEY
+    taken_twice = F.count("*").over(Window.partitionBy("table_id", "label")) > 1
+    clashes = ~is_value & (taken_twice | label.isin("reply_id", "row_no"))
+    key_order = F.nullifzero(F.array_position(F.lit(list(DESCRIPTOR_KEYS)), key))
+    reading_order = Window.partitionBy("table_id").orderBy(is_value, key_order.asc_nulls_last(), key)
+    return by_key.select(
         "table_id",
         F.row_number().over(reading_order).alias("column_no"),
-        "column_name",
+        "field_key",
+        F.when(clashes, F.format_string("%s [%s]", label, key)).otherwise(label).alias("column_name"),
         F.when(is_value, "double").otherwise("string").alias("column_type"),
-        "n_rows",
+        F.col("n").alias("n_rows"),
     )
 
 
@@ -76,21 +96,13 @@ def as_columns(lines: DataFrame, columns: DataFrame) -> DataFrame:
     return table.toDF(*distinct_labels([name for name, _ in typed]))
 
 
-def _labelled(replies: DataFrame) -> DataFrame:
-    """Parsed replies with their ``value_key``, their other ``keys`` and distinct ``labels``.
-
-    A key without a label is its own label. A label that is taken twice gets its key appended.
-    """
+def _with_keys(replies: DataFrame) -> DataFrame:
+    """Parsed replies with their ``value_key`` and their other ``keys``."""
     value_key = f"""IF(array_contains(all_keys, '{VALUE_KEY}'), '{VALUE_KEY}',
                        get(filter(all_keys, key -> header[key] = '{VALUE_LABEL}'), 0))"""
-    taken = f"concat(given, array('reply_id', 'row_no', '{VALUE_LABEL}'))"
-    clashes = f"array_size(filter({taken}, other -> other = label)) > 1"
     return with_header(replies).selectExpr(
         "*",
         "array_distinct(flatten(transform(objects, o -> map_keys(o)))) AS all_keys",
         f"{value_key} AS value_key",
         "array_except(all_keys, array(value_key)) AS keys",
-        "transform(keys, key -> coalesce(nullif(header[key], ''), key)) AS given",
-        f"""zip_with(keys, given, (key, label) -> IF({clashes}, label || ' [' || key || ']', label))
-            AS labels""",
     )

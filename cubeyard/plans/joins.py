@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from cubeyard.model import CATEGORIES
-from cubeyard.plans.sizing import fits_broadcast
+from cubeyard.model import is_category
+from cubeyard.plans.sizing import fits_broadcast, input_bytes, looks_small
 
-SALTS = 16
+MAX_SALTS = 16
+# The copies of a salted dimension may come to one part in this many of the other side.
+COPY_SHARE = 8
 # Every table here starts with the columns that identify its rows.
 IDENTIFYING_COLUMNS = 4
 
@@ -34,7 +36,7 @@ def join_on(
     """Join on equally named ``keys``, kept once. Null categories match each other."""
     twins = {key: f"right_{key}" for key in keys}
     matches = F.expr(
-        " AND ".join(f"{key} {'<=>' if key in CATEGORIES else '='} {twins[key]}" for key in keys)
+        " AND ".join(f"{key} {'<=>' if is_category(key) else '='} {twins[key]}" for key in keys)
     )
     condition = matches if where is None else matches & where
     joined = left.join(right.withColumnsRenamed(twins), condition, how)
@@ -68,15 +70,33 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a much smaller ``dimension`` (inner, left, semi or anti).
 
-    The dimension is broadcast only if its size allows. Otherwise the join is salted, so that
-    the rows of a hot cube or city go to several tasks, which adaptive execution can split
-    further. Spark cannot estimate the size of a join, so a dimension that is itself joined
-    together names the table that bounds it as ``sized_by``.
+    The dimension is broadcast only if its row count allows. Otherwise the join is salted, as far
+    as the copies stay small beside the rows, so that a hot cube or city goes to several tasks. A
+    dimension too large to copy is joined plainly, and adaptive execution splits the keys that it
+    measures to be hot. A dimension that is itself joined together can name the table that bounds
+    it as ``sized_by``.
     """
     if fits_broadcast(dimension if sized_by is None else sized_by):
         return join_on(rows, F.broadcast(dimension), keys, how, where)
-    salted = rows.withColumn("join_salt", salt(rows, keys, SALTS))
-    copies = dimension.withColumn("join_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    if looks_small(dimension):
+        return join_large(rows, dimension, keys, how, where)
+    salts = min(input_bytes(rows) // (COPY_SHARE * input_bytes(dimension) + 1), MAX_SALTS)
+    if salts < 2:
+        return join_on(rows, dimension, keys, how, where)
+    return join_salted(rows, dimension, keys, how, where, salts)
+
+
+def join_salted(
+    rows: DataFrame,
+    copied: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    salts: int = MAX_SALTS,
+) -> DataFrame:
+    """Deal the ``rows`` of each key to ``salts`` tasks, each with its own copy of the other side."""
+    salted = rows.withColumn("join_salt", salt(rows, keys, salts))
+    copies = copied.withColumn("join_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return join_on(salted, copies, [*keys, "join_salt"], how, where).drop("join_salt")
 
 

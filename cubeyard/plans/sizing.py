@@ -1,34 +1,122 @@
 """Choices that depend on how large an input is."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+from math import inf
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Below this size, a shuffle takes longer than one core needs for all the work.
 WORTH_SPREADING_BYTES = 128 * 1024
+# Beyond this many files, a job counts their rows faster than reading footers one by one.
+MAX_FOOTERS = 32
+# The logical operators that never give more rows than they take.
+_NARROWING = frozenset(
+    "Aggregate Filter GlobalLimit LocalLimit Project Repartition RepartitionByExpression Sort Union"
+    " Window WindowGroupLimit".split()
+)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, from file sizes; it assumes that filters drop nothing."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Spark's size estimate. It goes by compressed files, and ignores filters and explodes."""
+    return _size(_plan(rows))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and tables that ``rows`` are computed from, as far as it is known."""
+    if rows.isStreaming:
+        return 0
+    sizes = map(_size, _items(rows._jdf.queryExecution().analyzed().collectLeaves()))
+    unknown = _settings(rows).defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark, trusting its estimate, would broadcast ``rows`` by itself."""
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small for Spark to split.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether row count times row width is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Parquet footers bound the count for free. Where they don't, as after an explode or a join,
+    a job counts the rows, and stops at the first one too many.
+    """
+    if not looks_small(rows):
+        return False
+    allowed = _broadcast_rows(rows)
+    if _row_bound(rows.sparkSession, _plan(rows)) <= allowed:
+        return True
+    return rows.limit(allowed + 1).count() <= allowed
+
+
+def pinned(rows: DataFrame) -> DataFrame | None:
+    """``rows`` as a literal table of known size, or None if they are too many to broadcast."""
+    allowed = _broadcast_rows(rows)
+    fetched = rows.limit(allowed + 1).toArrow() if allowed > 0 else None
+    if fetched is None or fetched.num_rows > allowed:
+        return None
+    return rows.sparkSession.createDataFrame(fetched, rows.schema)
+
+
+def is_too_small_to_split(rows: DataFrame) -> bool:
+    """Whether Spark would leave some cores without a share of ``rows``."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) < cores * _settings(rows).filesOpenCostInBytes()
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share, by ``keys`` if any, of an input too small for Spark to split.
 
     Use it before costly work per row. Larger inputs already have enough partitions and are
     returned as they are, so they are never shuffled for this.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or estimated_bytes(rows) < WORTH_SPREADING_BYTES:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits_by_itself = cores * _settings(rows).filesOpenCostInBytes()
-    if WORTH_SPREADING_BYTES <= estimated_bytes(rows) < splits_by_itself:
-        return rows.repartition(cores)
-    return rows
+    return rows.repartition(cores, *keys) if is_too_small_to_split(rows) else rows
+
+
+def _broadcast_rows(rows: DataFrame) -> int:
+    width = 8 + rows._jdf.schema().defaultSize()
+    return _settings(rows).autoBroadcastJoinThreshold() // width
+
+
+def _row_bound(spark: SparkSession, plan) -> float:
+    operator = plan.nodeName()
+    if operator in _NARROWING:
+        return sum(_row_bound(spark, child) for child in _items(plan.children()))
+    if operator == "LogicalRelation" and plan.relation().toString() == "parquet":
+        files = plan.relation().inputFiles()
+        if len(files) <= MAX_FOOTERS:
+            return _rows_in(spark, tuple(files), _size(plan))
+    return plan.maxRows().get() if plan.maxRows().isDefined() else inf
+
+
+@lru_cache(maxsize=256)
+def _rows_in(spark: SparkSession, files: tuple[str, ...], _total_bytes: int) -> int:
+    """The size is part of the cache key, so that rewritten files are read again."""
+    parquet, total = "org.apache.parquet.hadoop", 0
+    for file in files:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(file))
+        source = getattr(spark._jvm, f"{parquet}.util.HadoopInputFile").fromPath(
+            path, spark._jsc.hadoopConfiguration()
+        )
+        reader = getattr(spark._jvm, f"{parquet}.ParquetFileReader").open(source)
+        total += reader.getRecordCount()
+        reader.close()
+    return total
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
 
 
 def _settings(rows: DataFrame):

@@ -10,7 +10,7 @@ from cubeyard.operators import microdata, regional, series, totals
 from cubeyard.operators.calibration import raked_weights
 from cubeyard.operators.clustering import cluster_profiles, unit_profiles
 from cubeyard.operators.forecasting import forecast_series
-from cubeyard.operators.imputation import estimate_cells
+from cubeyard.operators.imputation import estimate_with_trial
 from cubeyard.operators.recovery import recover_cells
 from cubeyard.operators.selectors import additive_variables
 from cubeyard.store import Store
@@ -43,6 +43,12 @@ def period_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.monthly_panel(Store.open(spark, data_dir).cells)
 
 
+def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly series as quarters and years, to be set beside yearly cubes."""
+    store = Store.open(spark, data_dir)
+    return series.quarters_and_years(store.cells, store.variables)
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of listed periods in which a series has no value."""
     store = Store.open(spark, data_dir)
@@ -113,8 +119,10 @@ def missing_cell_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_cell_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for the other null cells, from their series, their peers and published totals."""
-    return estimate_cells(Store.open(spark, data_dir))
+    """Estimates for the other null cells, and for one known cell in 47 to measure them by."""
+    numeric = F.concat_ws("/", "geo_code", "period_code").rlike(r"\A[0-9]{1,18}/[0-9]{1,18}\z")
+    parts = (F.col(name).try_cast("bigint") % 47 for name in ("table_id", "geo_code", "period_code"))
+    return estimate_with_trial(Store.open(spark, data_dir), numeric & (sum(parts) % 47 == 0))
 
 
 def records_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from cubeyard.operators.microdata import distinct_records, monthly_city_records
 from cubeyard.operators.sketches import amount_quantiles, distinct_respondents
 from cubeyard.operators.slicing import slice_cube
 from cubeyard.operators.territory import direct_containment
-from cubeyard.plans.joins import lookup
+from cubeyard.plans.joins import join_large, lookup
 from cubeyard.plans.staging import fresh_folder
 from cubeyard.sources.files import read_table
 from cubeyard.sources.published import PublishedTable, publish_all
@@ -109,6 +109,60 @@ def orders_cube_slice(
     ).select("geo_code", "period_code", "geo_name", "cell_value")
 
 
+def many_axis_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a cube of order lines with five classifications, and slice it by four of them.
+
+    The slice has the last two years of all regions and of the states in Region 3, for returned
+    lines in the building segment and in all segments. Order priority is held at its total.
+    """
+    lines, orders, customers, nations = (
+        spark.read.parquet(f"{data_dir}/{name}.parquet")
+        for name in ("lineitem", "orders", "customer", "nation")
+    )
+    quantity = F.when(is_finite("l_quantity"), F.col("l_quantity")).alias("quantity")
+    lines = lines.select("l_orderkey", "l_shipdate", "l_returnflag", "l_linestatus", quantity)
+    orders = orders.selectExpr(
+        "o_orderkey AS l_orderkey", "o_custkey", "o_orderstatus", "o_orderpriority"
+    )
+    buyers = customers.selectExpr("c_custkey AS o_custkey", "c_nationkey", "c_mktsegment")
+    details = join_large(lines, lookup(orders, buyers, ["o_custkey"]), ["l_orderkey"], "left")
+    design = CubeDesign(
+        table_id=3,
+        title="Order lines and their quantities, by year",
+        unit_level=STATE,
+        unit_column="c_nationkey",
+        levels=(REGION, STATE),
+        date_column="l_shipdate",
+        period="year",
+        classifications=(
+            Classification("c1", "Return flag", "l_returnflag"),
+            Classification("c2", "Line status", "l_linestatus"),
+            Classification("c3", "Order status", "o_orderstatus"),
+            Classification("c4", "Priority", "o_orderpriority"),
+            Classification("c5", "Market segment", "c_mktsegment"),
+        ),
+        measures=(
+            Measure("1", "Order lines", "count"),
+            Measure("2", "Quantity", "sum", "quantity", digits=2),
+        ),
+    )
+    output_dir = output_dir or fresh_folder(spark, "cube")
+    publish_all(output_dir, _territories(nations))
+    build_cube(details, Store.open(spark, output_dir), design, output_dir)
+    return slice_cube(
+        Store.open(spark, output_dir),
+        design.table_id,
+        period={"last": 2},
+        geo=["Region", "State"],
+        geo_filter=[None, {"Region": 3}],
+        classific=["c5", "c1", "c2", "c3"],
+        category=[["BUILDING", "0"], ["R"]],
+        header=False,
+        format=1,
+        digits=9,
+    )
+
+
 def cube_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all cells into a store that can be read by cube, and report what it holds."""
     cells = read_table(spark, data_dir, "cube_cells")

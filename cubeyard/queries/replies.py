@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubeyard.jobs import downloads
 from cubeyard.jobs.cubes import cell_table, store_cells
+from cubeyard.jobs.reconciliation import reconcile
 from cubeyard.operators import harvest, replies, statements
 from cubeyard.plans.staging import fresh_folder
 from cubeyard.sources.files import read_table
@@ -19,9 +20,8 @@ def reply_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def reply_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every good reply as a row of texts, with its cube and time of fetching."""
-    rows = replies.records(_each_once(spark, data_dir), replies.DESCRIPTOR_KEYS)
-    return rows.toDF(*map(str.lower, rows.columns))
+    """Every record of every good reply with all its fields, its cube and its time of fetching."""
+    return replies.whole_records(_each_once(spark, data_dir))
 
 
 def reply_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,15 @@ def replies_to_cells(
     return downloads.assemble_cells(_saved(spark, data_dir), output_dir)
 
 
+def many_axis_replies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cubes with any number of classifications assembled from downloads, ready to be sliced."""
+    catalog = read_table(spark, data_dir, "cube_catalog")
+    output_dir = output_dir or fresh_folder(spark, "downloads")
+    return downloads.assemble_cubes(_saved(spark, data_dir), catalog, output_dir)
+
+
 def cell_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The history of each downloaded cell's value."""
     output_dir = output_dir or fresh_folder(spark, "downloads")
@@ -72,8 +81,7 @@ def cell_revisions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def cells_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded cells as they stood on 1 March 2025, to reproduce an analysis of that day."""
-    history = statements.revisions(statements.read_statements(_saved(spark, data_dir)))
-    return statements.values_as_of(history, datetime(2025, 3, 1))
+    return statements.values_as_of(_saved(spark, data_dir), datetime(2025, 3, 1))
 
 
 def cells_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,11 +112,16 @@ def download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def download_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planned batches as saved paths, ready to be fetched."""
-    store = Store.open(spark, data_dir)
-    batches = harvest.plan_downloads(store.cells)
-    paths = harvest.with_batch_paths(batches, store.cells, store.catalog)
-    return paths.select("table_id", "geo_level", "batch_no", "api_path", "n_values")
+    """The planned batches as saved paths, and the stored cells that no path can fetch."""
+    return harvest.plan_paths(Store.open(spark, data_dir))
+
+
+def store_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Per reply, how its cells compare with the local answer to the same path."""
+    output_dir = output_dir or fresh_folder(spark, "reconciliation")
+    return reconcile(_saved(spark, data_dir), Store.open(spark, data_dir), output_dir)
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:

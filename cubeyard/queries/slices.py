@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeyard.jobs.cubes import export_slice
-from cubeyard.model import ADDRESS, CATEGORIES, PERIOD, POSITIONS
+from cubeyard.model import ADDRESS, CATEGORIES, PERIOD
 from cubeyard.operators import selectors
-from cubeyard.operators.classifications import cube_shapes
 from cubeyard.operators.presentation import (
     as_stored,
     at_precision,
@@ -152,10 +151,11 @@ def geo_multi_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classific_discover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalogued cube broken down by all its classifications, with their codes."""
+    """Every catalogued cube's cells, with the codes of all its classifications in order."""
     store = Store.open(spark, data_dir)
-    cells = lookup(store.cells, cube_shapes(store.catalog), ["table_id"], "inner")
-    return as_stored(cells, *ADDRESS, *(f"classific{k}" for k in POSITIONS))
+    codes = "coalesce(classifications.classific_code, array()) AS classific_codes"
+    cells = lookup(store.cells, store.catalog.selectExpr("table_id", codes), ["table_id"], "inner")
+    return as_stored(cells, *ADDRESS, "classific_codes")
 
 
 def classific_named(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,11 +12,13 @@ _FOLDER = Path(__file__).parent
 
 def statements() -> dict[str, str]:
     """The complete statement for each query that has one."""
-    return {file.stem: _complete(file) for file in sorted(_FOLDER.glob("*.sql"))}
+    files = sorted(_FOLDER.glob("*.sql"))
+    return {file.stem: complete(file.read_text(encoding="utf-8")) for file in files}
 
 
-def _complete(file: Path) -> str:
-    query, shared = file.read_text(encoding="utf-8"), {}
+def complete(query: str) -> str:
+    """``query`` with the definitions of the shared expressions that it uses."""
+    shared = {}
     _add_shared(query, shared)
     if not shared:
         return query

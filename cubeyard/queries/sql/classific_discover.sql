@@ -1,4 +1,4 @@
--- uses: classified_cells
 SELECT table_id, geo_level, geo_code, period_code, variable_code, cat1, cat2, cat3,
-       axes[1] AS classific1, axes[2] AS classific2, axes[3] AS classific3, cell_value::DOUBLE AS cell_value
-FROM classified_cells
+       coalesce([c.classific_code FOR c IN classifications], []) AS classific_codes,
+       cell_value::DOUBLE AS cell_value
+FROM cube_cells JOIN cube_catalog USING (table_id)

@@ -1,13 +1,5 @@
--- Each cube's units in batches of at most 20,000 values.
-WITH sizes AS (
-    SELECT table_id,
-           count(DISTINCT period_code) * count(DISTINCT variable_code) * count(DISTINCT [cat1, cat2, cat3]) AS size
-    FROM cube_cells GROUP BY ALL
-), units AS (
-    SELECT *, (row_number() OVER (PARTITION BY table_id, geo_level ORDER BY geo_code) - 1)
-              // greatest(1, 20000 // size) + 1 AS batch_no
-    FROM (SELECT DISTINCT table_id, geo_level, geo_code FROM cube_cells) JOIN sizes USING (table_id)
-)
+-- uses: batched_units
+-- The batches with their units and sizes.
 SELECT table_id, geo_level, batch_no, string_agg(geo_code, ',' ORDER BY geo_code) AS unit_codes,
        count(*) AS n_units, count(*) * max(size) AS n_values, n_values > 20000 AS over_limit
-FROM units GROUP BY table_id, geo_level, batch_no
+FROM batched_units GROUP BY table_id, geo_level, batch_no

@@ -19,9 +19,11 @@ _LOSSLESS = {
 def write_delimited(rows: DataFrame, folder: str, separator: str = ",") -> str:
     """Export ``rows`` in place of any earlier export, and return the folder with the new files.
 
-    The earlier export stays readable until the new one is complete.
+    Each export has a subfolder of its own, so the earlier one stays readable and nothing is
+    deleted. Give outside readers the returned folder: in ``folder`` itself they find no rows.
     """
-    edition_writer(rows, folder).format("csv").options(sep=separator, **_LOSSLESS).save()
+    writer = edition_writer(rows, folder, as_partition=False)
+    writer.format("csv").options(sep=separator, **_LOSSLESS).save()
     return current_edition(rows.sparkSession, folder).folder
 
 

@@ -1,9 +1,11 @@
 """Reading the tables of a data folder, in batch or as they grow, and folders of saved files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cubeyard.sources.schemas import SCHEMAS
+from cubeyard.plans.joins import lookup
+from cubeyard.sources.published import qualified_path
+from cubeyard.sources.schemas import SCHEMAS, literal_table
 
 # By default Spark ignores a file that arrives with a time a week older than the newest one.
 _ANY_AGE = "36500d"
@@ -31,26 +33,38 @@ def read_reply_files(
     spark: SparkSession, folder: str, table_id: int | None = None, has_header: bool = True
 ) -> DataFrame:
     """A folder with one reply body per file, in the shape of ``saved_replies``."""
-    return _whole_files(spark, folder).select(
-        F.col("file_id").alias("reply_id"),
-        F.lit(table_id).cast("bigint").alias("table_id"),
-        F.col("path").alias("api_path"),
-        F.col("saved_at").alias("fetched_at"),
-        F.lit(has_header).alias("has_header"),
-        F.col("text").alias("body"),
+    described = {"table_id": F.lit(table_id).cast("bigint"), "has_header": F.lit(has_header)}
+    return as_replies(whole_files(spark, folder).withColumns(described))
+
+
+def as_replies(files: DataFrame) -> DataFrame:
+    """``whole_files`` with a ``table_id`` and ``has_header`` each; the name stands for the path."""
+    return files.selectExpr(
+        "file_id AS reply_id",
+        "table_id",
+        "file_name AS api_path",
+        "saved_at AS fetched_at",
+        "has_header",
+        "text AS body",
     )
 
 
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with the header ``file_name,table_id,has_header``; a faulty line fails the read."""
+    reader = spark.read.schema(SCHEMAS["reply_manifest"])
+    return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one description page per file, in the shape of ``description_pages``."""
-    return _whole_files(spark, folder).selectExpr(
+    return whole_files(spark, folder).selectExpr(
         "file_id AS page_id", "saved_at AS fetched_at", "text AS html"
     )
 
 
 def read_search_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one search result page per file, in the shape of ``saved_searches``."""
-    return _whole_files(spark, folder).selectExpr(
+    return whole_files(spark, folder).selectExpr(
         "file_id AS search_id",
         "saved_at AS searched_at",
         "CAST(NULL AS array<string>) AS terms",
@@ -58,19 +72,36 @@ def read_search_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty UTF-8 file, at any depth, with its modification time in UTC."""
+def whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per UTF-8 file at any depth: ``file_name``, ``file_id``, ``saved_at`` and ``text``.
+
+    The name is the path below ``folder``. A file named by a number that no other has takes it as
+    its id, and any other a negative hash of its name. Spark's reader skips empty files, so these
+    come from its listing, without a time. Names that begin with '.' or '_' are hidden.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(
-        "path",
-        _file_id(folder).alias("file_id"),
+    root = qualified_path(spark, folder)
+    listed = literal_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+    listed = listed.select(_name_below(root, "uri"))
+    filled = files.select(
+        _name_below(root, "_metadata.file_path"),
         F.expr("convert_timezone('UTC', modificationTime)").alias("saved_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
+    empty = listed.join(filled.select("file_name"), "file_name", "anti").withColumn("text", F.lit(""))
+    number = F.regexp_extract("file_name", r"\A(0|[1-9][0-9]*)\.[a-z]+\z", 1).try_cast("bigint")
+    namesakes = (
+        listed.where(number.isNotNull())
+        .withColumn("shares_number", F.count("*").over(Window.partitionBy(number)) > 1)
+        .where("shares_number")
+    )
+    own_number = F.when(F.isnull("shares_number"), number)
+    file_id = F.coalesce(own_number, F.xxhash64("file_name").bitwiseOR(-(2**63)))
+    every = lookup(filled.unionByName(empty, allowMissingColumns=True), namesakes, ["file_name"])
+    return every.select("file_name", file_id.alias("file_id"), "saved_at", "text")
 
 
-def _file_id(folder: str) -> Column:
-    """The number that names a file directly in ``folder``; else a negative hash of its path."""
-    below = F.substring_index("path", f"/{folder.rstrip('/').rpartition('/')[2]}/", -1)
-    number = F.regexp_extract(below, r"\A(0|[1-9][0-9]*)\.[a-z]+\z", 1).try_cast("bigint")
-    return F.coalesce(number, F.xxhash64("path").bitwiseOR(-(2**63)))
+def _name_below(root: str, uri: str) -> Column:
+    encoded = F.regexp_replace(uri, r"\A[^/:]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("file_name")

@@ -4,25 +4,38 @@ Overwriting a folder in place destroys the old rows before the new ones are safe
 write goes to a new numbered *edition* folder, and counts once Spark has put its ``_SUCCESS``
 marker there. A stopped job therefore leaves the table as it was, a rerun never doubles rows,
 and nothing is ever deleted. A table takes one writer at a time.
+
+Upserts write only the changed rows, as a *delta* that readers lay over the rest. Deltas are folded
+into the table once they rival it in size, so a change costs a bounded multiple of its own rows.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cubeyard.plans.joins import salt
+from cubeyard.plans.joins import lookup, salt
+from cubeyard.plans.ordering import newest
+from cubeyard.plans.sizing import input_bytes
 from cubeyard.plans.staging import side_by_side
 
-MIN_BUCKETS = 8
+MIN_BUCKETS, MAX_BUCKETS, BUCKET_BYTES = 8, 1 << 16, 1 << 30
 FILES_PER_FOLDER = 4
+# More deltas than this are gathered into one, so that readers list few folders.
+MAX_DELTAS = 16
 _BUCKET = "hash_bucket"
-_EDITION_NAME = re.compile(r"edition=(\d+)-(whole|patch)(?:-by-([\w.]+))?(?:-in-(\d+))?")
+# Rows that are laid out by cube are sorted like this, so that a slice can skip pages.
+_CUBE_ORDER = ("table_id", "period_code", "geo_level")
+_DELTA_KINDS = ("delta", "gathered")
+_EDITION_NAME = re.compile(
+    r"edition[=-](\d+)-(whole|patch|delta|gathered)(?:-by-([\w.]+))?(?:-in-(\d+))?"
+)
 
 
 class Layout(NamedTuple):
@@ -52,7 +65,10 @@ class Layout(NamedTuple):
 
 
 class Edition(NamedTuple):
-    """One write: the ``whole`` table, or a ``patch`` that replaces the partitions it holds."""
+    """One write: the 'whole' table, a 'patch' that replaces the partitions it holds, or a delta.
+
+    A 'delta' replaces rows by the columns of its layout; a 'gathered' one includes all before it.
+    """
 
     number: int
     kind: str
@@ -66,6 +82,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """The absolute path of a location, without scheme and host."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().getPath()
+
+
 def finished_editions(spark: SparkSession, path: str) -> Iterator[Edition]:
     """The editions whose write was completed, newest first."""
     return (e for e in _editions(spark, path) if path_exists(spark, f"{e.folder}/_SUCCESS"))
@@ -78,11 +100,18 @@ def current_edition(spark: SparkSession, path: str) -> Edition:
     raise FileNotFoundError(f"Nothing has been published at {path}.")
 
 
-def edition_writer(rows: DataFrame, path: str, label: str = "whole") -> DataFrameWriter:
-    """A writer whose ``save()`` makes ``rows`` the next edition under ``path``."""
+def edition_writer(
+    rows: DataFrame, path: str, label: str = "whole", *, as_partition: bool = True
+) -> DataFrameWriter:
+    """A writer whose ``save()`` makes ``rows`` the next edition under ``path``.
+
+    Files meant for other tools shouldn't be written ``as_partition``, or a reader of ``path``
+    would take all editions for parts of one table.
+    """
     number = max((edition.number for edition in _editions(rows.sparkSession, path)), default=0)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    return writer.option("path", f"{path}/edition={number + 1:06d}-{label}")
+    name = f"edition{'=' if as_partition else '-'}{number + 1:06d}-{label}"
+    return writer.option("path", f"{path}/{name}")
 
 
 @dataclass(frozen=True)
@@ -99,11 +128,11 @@ class PublishedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame returned earlier."""
-        return self._scan(self.schema).drop(_BUCKET)
+        return self._rows().drop(_BUCKET)
 
     def read_key(self, **key: int | str | None) -> DataFrame:
         """The rows with one key. If the table is laid out by it, only its folder is read."""
-        rows, layout = self._scan(self.schema), self._current().layout
+        rows, layout = self._rows(), self._current().layout
         types = dict(rows.dtypes)
         values = {name: F.lit(value).cast(types[name]) for name, value in key.items()}
         for name, value in values.items():
@@ -112,14 +141,13 @@ class PublishedTable:
             rows = rows.where(F.col(_BUCKET) == layout.bucket([values[c] for c in layout.columns]))
         return rows.drop(_BUCKET)
 
-    def split_by(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The current rows in the partitions that ``changes`` fall in, and those in the others."""
-        rows, layout = self._scan(self.schema), self._current().layout
-        touched = F.lit(True)
+    def near(self, changes: DataFrame) -> DataFrame:
+        """The current rows in the partitions that ``changes`` fall in."""
+        rows, layout = self._rows(), self._current().layout
         if layout.columns:
             partitions = layout.apply(changes).select(*layout.folders).distinct().collect()
-            touched = F.col(*layout.folders).isin([value for (value,) in partitions])
-        return rows.where(touched).drop(_BUCKET), rows.where(~touched).drop(_BUCKET)
+            rows = rows.where(F.col(*layout.folders).isin([value for (value,) in partitions]))
+        return rows.drop(_BUCKET)
 
     def replace(
         self,
@@ -132,36 +160,93 @@ class PublishedTable:
         """Make ``rows`` the whole table, and return it as read back.
 
         There is one folder per value of ``partition_by`` or, for keys that are too many for a
-        folder each, one per hash bucket of ``bucket_by``: by default as many as there are cores.
+        folder each, one per hash bucket of ``bucket_by``: by default one per gigabyte of input.
         """
         if bucket_by:
-            cores = self.spark.sparkContext.defaultParallelism
-            return self._write(rows, "whole", Layout(bucket_by, buckets or max(MIN_BUCKETS, cores)))
+            needed = min(max(input_bytes(rows) // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+            return self._write(rows, "whole", Layout(bucket_by, buckets or needed))
         return self._write(rows, "whole", Layout([partition_by] if partition_by else ()))
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that ``rows`` fall in by them, and return them as read back."""
+        if self._deltas():
+            self.compact()
         layout = self._current().layout
         return self._write(rows, "patch" if layout.columns else "whole", layout)
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Insert or replace ``rows``, which are unique by ``keys``, and return them as read back."""
+        written = self._write_delta(rows, "delta", keys)
+        deltas = self._deltas()
+        stored = input_bytes(self._scan(self.schema, self._live_folders()))
+        if input_bytes(self._changes(deltas)) >= stored:
+            self.compact()
+        elif len(deltas) > MAX_DELTAS:
+            self._write_delta(self._changes(deltas), "gathered", keys)
+        return written
+
+    def compact(self) -> None:
+        """Rewrite the table without deltas, in more buckets if it has outgrown its own."""
+        rows, layout = self.read(), self._current().layout
+        if layout.buckets and input_bytes(rows) > layout.buckets * BUCKET_BYTES:
+            self.replace(rows, bucket_by=layout.columns)
+        else:
+            self._write(rows, "whole", layout)
+
     def obsolete_editions(self) -> list[str]:
         """The folders of older editions that hold no current row, for a retention job."""
-        live, current = self._live_folders(), self._current()
-        older = (e.folder for e in _editions(self.spark, self.path) if e.number < current.number)
+        live = [*self._live_folders(), *(delta.folder for delta in self._deltas())]
+        last = current_edition(self.spark, self.path)
+        older = (e.folder for e in _editions(self.spark, self.path) if e.number < last.number)
         return [folder for folder in older if not any(f.startswith(folder) for f in live)]
 
+    def _bases(self) -> Iterator[Edition]:
+        return (e for e in finished_editions(self.spark, self.path) if e.kind not in _DELTA_KINDS)
+
     def _current(self) -> Edition:
-        return current_edition(self.spark, self.path)
+        return next(self._bases(), None) or current_edition(self.spark, self.path)
+
+    def _deltas(self) -> list[Edition]:
+        finished = finished_editions(self.spark, self.path)
+        deltas = []
+        for edition in takewhile(lambda edition: edition.kind in _DELTA_KINDS, finished):
+            deltas.append(edition)
+            if edition.kind == "gathered":
+                break
+        return deltas
+
+    def _rows(self) -> DataFrame:
+        """The current rows, with their bucket or null for it."""
+        rows, deltas = self._scan(self.schema, self._live_folders()), self._deltas()
+        if not deltas:
+            return rows
+        changes, keys = self._changes(deltas), deltas[0].layout.columns
+        unchanged = lookup(rows, changes.select(*keys), keys, "anti")
+        return unchanged.unionByName(self._current().layout.apply(changes), True)
+
+    def _changes(self, deltas: Sequence[Edition]) -> DataFrame:
+        """The latest row of each key in ``deltas``."""
+        rows = self._files(self.schema, [delta.folder for delta in deltas])
+        numbered = rows.withColumn("edition", F.expr("int(substring_index(edition, '-', 1))"))
+        latest = newest(numbered, deltas[0].layout.columns, ["edition"])
+        return latest.select(*rows.drop("edition").columns)
+
+    def _write_delta(self, rows: DataFrame, kind: str, keys: Sequence[str]) -> DataFrame:
+        arranged = rows.hint("rebalance").sortWithinPartitions(*keys)
+        edition_writer(arranged, self.path, kind + Layout(keys).suffix).format("parquet").save()
+        folder = current_edition(self.spark, self.path).folder
+        return self._scan(rows.schema, [folder]).drop(_BUCKET)
 
     def _write(self, rows: DataFrame, kind: str, layout: Layout) -> DataFrame:
         arranged = layout.apply(rows)
         if layout.columns:
+            order = _CUBE_ORDER if layout.columns[0] == _CUBE_ORDER[0] else layout.columns[:1]
             # Each folder gets a few files; adaptive execution splits a hot one into more.
             arranged = (
                 arranged.withColumn("file_no", salt(arranged, layout.columns, FILES_PER_FOLDER))
                 .hint("rebalance", *layout.folders, "file_no")
                 .drop("file_no")
-                .sortWithinPartitions(*layout.folders, layout.columns[0])
+                .sortWithinPartitions(*layout.folders, *(c for c in order if c in rows.columns))
             )
         writer = edition_writer(arranged, self.path, kind + layout.suffix)
         writer.partitionBy(*layout.folders).format("parquet").save()
@@ -172,7 +257,7 @@ class PublishedTable:
         if current.kind == "whole":
             return [current.folder]
         partitions: dict[str, str] = {}
-        for edition in finished_editions(self.spark, self.path):
+        for edition in self._bases():
             for name in _folder_entries(self.spark, edition.folder):
                 if "=" in name:
                     partitions.setdefault(name, f"{edition.folder}/{name}")
@@ -180,12 +265,14 @@ class PublishedTable:
                 break
         return list(partitions.values()) or [current.folder]
 
-    def _scan(self, schema: StructType | str | None, folders: Sequence[str] = ()) -> DataFrame:
-        """The current rows, or those in ``folders``, with their bucket or null for it."""
+    def _files(self, schema: StructType | str | None, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
+
+    def _scan(self, schema: StructType | str | None, folders: Sequence[str]) -> DataFrame:
+        """The rows in ``folders``, with their bucket or null for it."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = reader.schema(schema) if schema else reader
-        rows = reader.parquet(*(folders or self._live_folders()))
+        rows = self._files(schema, folders)
         names = schema.names if schema else rows.drop("edition", _BUCKET).columns
         bucket = _BUCKET if _BUCKET in rows.columns else f"CAST(NULL AS int) AS {_BUCKET}"
         return rows.selectExpr(*(f"`{name}`" for name in names), bucket)

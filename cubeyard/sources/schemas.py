@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cubeyard.model import category_columns
+
+
+def cell_schema(n_classifications: int = 0) -> str:
+    """The schema of the cells of a cube with that many classifications."""
+    categories = ", ".join(f"{name} string" for name in category_columns(n_classifications))
+    return f"""
+        table_id bigint, geo_level string, geo_code string, period_code string,
+        variable_code string, {categories}, cell_value decimal(28,9), updated_at timestamp_ntz"""
+
+
 SCHEMAS = {
     "geo_levels": "geo_level string, level_name string, level_rank int",
     "geo_units": """
@@ -24,10 +35,7 @@ SCHEMAS = {
         default_digits int, max_digits int, in_default boolean, additive boolean""",
     "cube_categories": """
         table_id bigint, classific_code string, category_code string, category_name string""",
-    "cube_cells": """
-        table_id bigint, geo_level string, geo_code string, period_code string,
-        variable_code string, cat1 string, cat2 string, cat3 string,
-        cell_value decimal(28,9), updated_at timestamp_ntz""",
+    "cube_cells": cell_schema(),
     "survey_records": """
         record_id bigint, respondent_id bigint, city_code string, observed_on date,
         received_at timestamp_ntz, c1 string, c2 string, amount decimal(14,2), weight double""",
@@ -44,6 +52,7 @@ SCHEMAS = {
     "saved_replies": """
         reply_id bigint, table_id bigint, api_path string, fetched_at timestamp_ntz,
         has_header boolean, body string""",
+    "reply_manifest": "file_name string, table_id bigint, has_header boolean",
     "description_pages": "page_id bigint, fetched_at timestamp_ntz, html string",
     "saved_searches": """
         search_id bigint, searched_at timestamp_ntz, terms array<string>, html string""",

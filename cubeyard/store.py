@@ -1,18 +1,22 @@
 """The store: the cells of many cubes, and the catalog and territories that describe them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeyard.model import STANDARD_LEVELS, Level
-from cubeyard.operators.territory import containment
-from cubeyard.sources.files import read_table
+from cubeyard.model import STANDARD_LEVELS, UNIT, Level, cell_table_name
+from cubeyard.operators.territory import containment, is_inside, units_within
+from cubeyard.plans.sizing import fits_broadcast, pinned
 from cubeyard.sources.published import PublishedTable, path_exists
-from cubeyard.sources.schemas import SCHEMAS
+from cubeyard.sources.schemas import SCHEMAS, cell_schema
 
-TableFinder = Callable[[str], DataFrame | PublishedTable | None]
+Table = DataFrame | PublishedTable
+# Finds a table by its name and the schema to read it with.
+TableFinder = Callable[[str, str], Table | None]
+
+_MEMBER_TABLES = ("cube_catalog", "cube_periods", "cube_variables", "cube_categories")
 
 
 class Store:
@@ -35,13 +39,13 @@ class Store:
         laid over the folder that it was made from.
         """
 
-        def find(name: str) -> DataFrame | PublishedTable | None:
+        def find(name: str, schema: str) -> Table | None:
             for folder in folders:
-                published = PublishedTable(spark, f"{folder}/{name}", SCHEMAS[name])
+                published = PublishedTable(spark, f"{folder}/{name}", schema)
                 if published.exists():
                     return published
                 if path_exists(spark, f"{folder}/{name}.parquet"):
-                    return read_table(spark, folder, name)
+                    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
             return None
 
         return cls(spark, find)
@@ -49,13 +53,11 @@ class Store:
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Store":
         """A store of DataFrames from any source, given under their table names."""
-        return cls(spark, tables.get)
+        return cls(spark, lambda name, _schema: tables.get(name))
 
     def table(self, name: str) -> DataFrame:
         """Any table of the store by its name."""
-        found = self._find(name)
-        if found is None:
-            raise LookupError(f"The store has no table {name}.")
+        found = self._require(name, SCHEMAS[name])
         return found.read() if isinstance(found, PublishedTable) else found
 
     @cached_property
@@ -91,39 +93,64 @@ class Store:
     @cached_property
     def levels(self) -> tuple[Level, ...]:
         """The territorial levels: a fixed list that does not grow with the data."""
-        if self._find("geo_levels") is None:
+        if not self._has("geo_levels"):
             return STANDARD_LEVELS
         rows = self.table("geo_levels").collect()
         return tuple(Level(row.geo_level, row.level_name, row.level_rank) for row in rows)
 
-    def cube(self, table_id: int) -> DataFrame:
+    def cube(self, table_id: int, n_classifications: int = 0) -> DataFrame:
         """The cells of one cube. A bucketed store opens only that cube's bucket."""
-        found = self._find("cube_cells")
+        found = self._require(cell_table_name(n_classifications), cell_schema(n_classifications))
         if isinstance(found, PublishedTable):
             return found.read_key(table_id=table_id)
-        return self.cells.where(F.col("table_id") == table_id)
+        return found.where(F.col("table_id") == table_id)
 
     def only(self, *table_ids: int) -> "Store":
-        """The store cut down to some cubes, so that lookups read no other cube's members."""
+        """The store cut down to some cubes, so that lookups read no other cube's members.
+
+        Members are measured after the cut, so a small cube gets a small plan in any catalog.
+        """
         is_cube = F.col("table_id").isin(list(table_ids))
 
-        def find(name: str) -> DataFrame | PublishedTable | None:
-            if name == "cube_cells" and len(table_ids) == 1:
-                return self.cube(*table_ids)
-            return self.table(name).where(is_cube) if name.startswith("cube_") else self._find(name)
+        def find(name: str, schema: str) -> Table | None:
+            if name == "cube_cells":
+                return self.cube(*table_ids) if len(table_ids) == 1 else self.cells.where(is_cube)
+            if name not in _MEMBER_TABLES:
+                return self._find(name, schema)
+            members = self.table(name).where(is_cube)
+            return members if fits_broadcast(members) else pinned(members) or members
 
         narrowed = Store(self.spark, find)
         narrowed.levels = self.levels
         return narrowed
 
+    def with_cells(self, cells: DataFrame) -> "Store":
+        """The same catalog and territories over other cells."""
+        return Store(self.spark, lambda n, schema: cells if n == "cube_cells" else self._find(n, schema))
+
     def containment(self, *levels: str) -> DataFrame:
         """Each unit of ``levels``, or of any level, with every other unit that it lies within."""
         key = frozenset(levels)
         if key not in self._containments:
-            if self._find("geo_containment") is None:
+            if not self._has("geo_containment"):
                 pairs = containment(self.units, levels)
             else:
                 pairs = self.table("geo_containment")
                 pairs = pairs.where(F.col("geo_level").isin(*levels)) if levels else pairs
             self._containments[key] = pairs
         return self._containments[key]
+
+    def units_within(self, level: str, codes: Sequence[str]) -> DataFrame:
+        """The units that lie within any of the ``codes`` of ``level``, possibly repeated."""
+        if self._has("geo_containment"):
+            return self.table("geo_containment").where(is_inside(level, codes)).select(*UNIT)
+        return units_within(self.units, level, codes)
+
+    def _has(self, name: str) -> bool:
+        return self._find(name, SCHEMAS[name]) is not None
+
+    def _require(self, name: str, schema: str) -> Table:
+        found = self._find(name, schema)
+        if found is None:
+            raise LookupError(f"The store has no table {name}.")
+        return found

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cubeyard.model import SERIES
 from cubeyard.operators.harvest import reply_statuses
+from cubeyard.operators.many_axes import overfull_records
 from cubeyard.operators.replies import decode, each_once, failures
 from cubeyard.operators.statements import latest_figures, read_statements
 from cubeyard.streaming.sinks import LiveTable, append_to, upsert_into
@@ -15,11 +16,13 @@ def ingest_statements(
 ) -> LiveTable:
     """Append each reply's statements to ``statements``, or the reply to ``failed_replies``, once.
 
-    The two outputs are separate queries, so each has Spark's exactly-once guarantee by itself.
+    The outputs are separate queries, so each has Spark's exactly-once guarantee by itself.
+    Records with more than three categories are also appended to ``overfull_records``.
     """
     stated = append_to(read_statements(each_once(replies)), output_dir, "statements", interval)
     failed = append_to(each_once(failures(decode(replies))), output_dir, "failed_replies", interval)
-    return LiveTable(stated.read, [*stated.queries, *failed.queries])
+    overfull = append_to(overfull_records(replies), output_dir, "overfull_records", interval)
+    return LiveTable(stated.read, [*stated.queries, *failed.queries, *overfull.queries])
 
 
 def track_latest_figures(
@@ -28,9 +31,12 @@ def track_latest_figures(
     """Keep ``latest_figures``: the prevailing statement on each series' newest period.
 
     Taking the greatest statement is blind to order and repeats, so the table is the only state.
+    Records with more than three categories are also appended to ``overfull_figures``.
     """
     stated = read_statements(replies)
-    return upsert_into(stated, output_dir, "latest_figures", interval, SERIES, latest_figures)
+    latest = upsert_into(stated, output_dir, "latest_figures", interval, SERIES, latest_figures)
+    overfull = append_to(overfull_records(replies), output_dir, "overfull_figures", interval)
+    return LiveTable(latest.read, [*latest.queries, *overfull.queries])
 
 
 def watch_health(replies: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:

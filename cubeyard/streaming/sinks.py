@@ -8,8 +8,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cubeyard.plans.joins import join_on
-from cubeyard.plans.staging import on_one_machine
+from cubeyard.plans.joins import lookup
+from cubeyard.plans.staging import on_one_machine, stage
 from cubeyard.sources.published import PublishedTable
 
 # The ids seen so far outgrow any heap, so state is kept on disk and checkpointed by its changes.
@@ -63,9 +63,9 @@ def upsert_into(
     keys: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LiveTable:
-    """Keep one row per key in a published table, rewriting only the buckets that a batch touches.
+    """Keep one row per key in a published table, writing only the keys that a batch has.
 
-    Buckets go by the first of ``keys`` alone, so that a batch about a few cubes touches a few.
+    Buckets go by the first of ``keys`` alone, so that a batch about a few cubes reads a few.
     A batch's row replaces the stored one. With ``reduce``, stored and arriving rows are
     instead reduced to one per key, which must not depend on repeats. Either way a replayed
     batch changes nothing.
@@ -78,16 +78,11 @@ def upsert_into(
         if not table.exists():
             table.replace(changes, bucket_by=keys[:1])
             return
-        changes.persist()
-        try:
-            stored, _ = table.split_by(changes)
-            if reduce:
-                merged = reduce(stored.unionByName(changes))
-            else:
-                merged = join_on(stored, changes, keys, "anti").unionByName(changes)
-            table.replace_partitions(merged)
-        finally:
-            changes.unpersist()
+        if reduce:
+            changes = stage(changes, "batch")
+            stored = lookup(table.near(changes), changes.select(*keys), keys, "semi")
+            changes = reduce(stored.unionByName(changes))
+        table.upsert(changes, keys)
 
     def read() -> DataFrame:
         table = PublishedTable(rows.sparkSession, path, rows.schema)

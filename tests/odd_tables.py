@@ -23,6 +23,8 @@ from tests.support import moment, unit
 _ORDER_SCHEMAS = {
     "orders": """o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
                  o_orderdate timestamp_ntz, o_orderpriority string""",
+    "lineitem": """l_orderkey bigint, l_quantity double, l_returnflag string, l_linestatus string,
+                   l_shipdate timestamp_ntz""",
     "customer": "c_custkey bigint, c_nationkey int, c_mktsegment string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
 }
@@ -61,7 +63,11 @@ _PATH_PAIRS = [
 
 def write_odd_tables(folder: Path, seed: int) -> None:
     """Write every table that the SQL cross-checks read. Needs an active Spark session."""
-    tables = _OddTables(random.Random(seed)).build()
+    write_tables(folder, _OddTables(random.Random(seed)).build())
+
+
+def write_tables(folder: Path, tables: dict[str, list]) -> None:
+    """Write rows under their tables' declared schemas. Needs an active Spark session."""
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL((SCHEMAS | _ORDER_SCHEMAS)[name]))
         columns = pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
@@ -119,6 +125,7 @@ class _OddTables:
                 (n, self.pick([*range(7), None]), self.pick(["A", None])) for n in range(20)
             ],
             "orders": [self._order(n) for n in range(300)],
+            "lineitem": self._delivered_twice([self._line() for _ in range(600)]),
         }
 
     def _some(self, items, share: float) -> list:
@@ -264,3 +271,12 @@ class _OddTables:
             self.pick([None, *(moment(-750 * month) for month in range(15))]),
             self.pick(["1-URGENT", "0", None]),
         )
+
+    def _line(self) -> tuple:
+        return (
+            self.chance.randrange(310),
+            self.pick([1.0, 2.25, -7.0, float("nan"), float("inf"), None]),
+            self.pick(["R", "R", "r", "0", None]),
+            self.pick(["F", "0", "unknown", "", None]),
+            self.pick([None, *(moment(-9000 * year) for year in range(4))]),
+        )

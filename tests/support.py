@@ -33,6 +33,8 @@ AS_IF_LARGE = {
 
 def data_dir(scale: str) -> str:
     """The folder with the shared tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -116,7 +118,7 @@ def reply(reply_id: int, body, *, table=1, hours=0, header=False, path="/t/1") -
 def record(value, *categories, unit="1/1", period="2024", variable="1") -> dict:
     """A reply's record with codes; the unit is written as 'level number/code'."""
     level, code = unit.split("/")
-    named = dict(zip(("D4C", "D5C", "D6C"), categories, strict=False))
+    named = {f"D{number}C": category for number, category in enumerate(categories, 4)}
     return {"NC": level, "D1C": code, "D2C": period, "D3C": variable, **named, "V": value}
 
 

@@ -1,6 +1,7 @@
 """Building a cube from detail rows, refreshing it, and the measures that need sketches."""
 
 from bisect import bisect_left, bisect_right
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -76,7 +77,7 @@ def test_a_built_cube_can_be_sliced_and_described(spark, sales, territories, tmp
         )
     ]
     assert "PartitionFilters" in plan_of(store.cells.where("period_code = '2023'"))
-    assert "dynamicpruningexpression(period_code" in plan_of(sliced)
+    assert re.search(r"PartitionFilters: .*period_code#\d+ (=|IN) ", plan_of(sliced))
     rejected = PublishedTable(spark, f"{tmp_path}/cube/rejected_details").read()
     assert rows_of(rejected, "city", "reason") == [(1, "no_period"), (9, "unknown_unit")]
 
@@ -94,8 +95,8 @@ def test_a_cube_needs_no_classification(sales, territories, tmp_path):
 def test_impossible_designs_are_refused():
     with pytest.raises(ValueError, match="aggregate"):
         Measure("1", "Mean", "avg", "price")
-    with pytest.raises(ValueError, match="three classifications"):
-        replace(DESIGN, classifications=DESIGN.classifications * 4)
+    with pytest.raises(ValueError, match="at least one measure"):
+        replace(DESIGN, measures=[])
 
 
 def test_a_refresh_rewrites_only_touched_periods_and_survives_stops_and_repeats(spark, tmp_path):

@@ -8,11 +8,11 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from cubeyard import Store
+from cubeyard import Store, queries
 from cubeyard.model import ADDRESS
-from cubeyard.operators.imputation import estimate_cells
+from cubeyard.operators.imputation import estimate_cells, estimate_with_trial
 from cubeyard.operators.recovery import recover_cells
-from tests.support import STORE_TABLES, cell, cube, rows_of, store_of
+from tests.support import STORE_TABLES, assert_same_rows, cell, cube, data_dir, rows_of, store_of
 
 ADDITIVE = [(1, "1", None, 0, 0, True, True)]
 
@@ -89,7 +89,9 @@ def test_unknown_details_share_what_their_total_leaves(spark):
             for code, value in enumerate(values)
         ],
     )
-    first, second = rows_of(estimate_cells(store), "period_code", "cat1", "method", "estimate")
+    estimates = estimate_cells(store)
+    first, second, exact = rows_of(estimates, "period_code", "cat1", "method", "estimate")
+    assert exact == ("2024", "1", "arithmetic", 30)
     assert (first[:3], second[:3]) == (
         ("2023", "1", "published_total"), ("2023", "2", "published_total")
     )
@@ -102,7 +104,8 @@ def test_each_null_cell_gets_the_best_method_that_its_surroundings_allow(spark):
         ("n6/1", "1"): (10, 20, 30),
         ("n6/2", "1"): (100, 200, None),
         ("n6/3", "1"): (None,),
-        ("n3/1", "1"): (4, None, 8),
+        ("n6/4", "1"): (None,),
+        ("n3/1", "3"): (4, None, 8),
         ("n3/1", "2"): (None,),
     }
     cells = [
@@ -110,10 +113,14 @@ def test_each_null_cell_gets_the_best_method_that_its_surroundings_allow(spark):
         for (key, variable), values in series.items()
         for year, value in enumerate(values, 2020)
     ]
-    estimates = estimate_cells(store_of(spark, cube_variables=ADDITIVE, cube_cells=cells))
+    # Another cube shows the third city to be a hundred times the first, and none shows the fourth.
+    cells += [cell(size, table=2, unit=f"n6/{n}") for n, size in enumerate((1, 10, 100), 1)]
+    variables = [*ADDITIVE, (2, *ADDITIVE[0][1:])]
+    estimates = estimate_cells(store_of(spark, cube_variables=variables, cube_cells=cells))
     assert rows_of(estimates, "method", "estimate") == [
         ("none", None),
-        ("peers", pytest.approx(55)),
+        ("none", None),
+        ("peers", pytest.approx(1000, rel=0.4)),
         ("series", pytest.approx(6)),
         ("series_and_peers", pytest.approx(300, rel=0.3)),
     ]
@@ -135,3 +142,25 @@ def test_estimates_come_close_to_values_that_were_hidden(spark, shared_store):
     for method in ("published_total", "series_and_peers"):
         assert len(errors[method]) > 500
         assert median(errors[method]) < 0.06
+
+
+def test_held_out_cells_are_estimated_within_their_error_bars(spark):
+    trial = queries.analysis.missing_cell_estimates(spark, data_dir("sf0.1"))
+    judged = trial.where("held_out AND actual_value > 0 AND estimate IS NOT NULL")
+    errors = judged.groupBy(F.expr("n_known > 0")).agg(
+        F.count("*"), F.expr("median(abs(estimate / actual_value - 1))")
+    )
+    (_, n_alone, alone), (_, n_in_series, in_series) = rows_of(errors)
+    assert n_alone >= 400 and alone <= 0.6
+    assert n_in_series >= 1000 and in_series <= 0.035
+
+
+def test_held_out_values_have_no_say_in_any_estimate(shared_store):
+    on_trial = F.expr("pmod(xxhash64(geo_code, period_code), 9) = 0 AND variable_code = '1'")
+    cells = shared_store.cube(101)
+    changed = cells.withColumn("cell_value", F.when(on_trial, -1).otherwise(1) * F.col("cell_value"))
+    first, second = (
+        estimate_with_trial(shared_store.with_cells(own), on_trial).drop("actual_value").toArrow()
+        for own in (cells, changed.to(cells.schema))
+    )
+    assert_same_rows(first, second)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cubeyard.plans.joins import lookup
 from cubeyard.plans.ordering import in_blocks, with_position, with_previous
+from cubeyard.plans.sizing import fits_broadcast, looks_small
 from cubeyard.plans.staging import shared_folder, side_by_side, stage
 from cubeyard.sources.schemas import literal_table
-from tests.support import moment, plan_of, rows_of
+from tests.support import data_dir, moment, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,24 @@ def test_a_large_lookup_spreads_a_hot_key_over_many_tasks(facts, names, as_if_la
     assert max(shares) < 400
 
 
+def test_rows_that_compress_or_explode_are_counted_before_a_broadcast(spark, facts):
+    lists = stage(spark.range(40_000).selectExpr("sequence(1, 500) AS codes"), "lists")
+    exploded = lists.selectExpr("explode(codes) AS id")
+    repeated = stage(spark.range(2_000_000).selectExpr("1L AS id"), "repeats")
+    for dimension in (exploded, repeated):
+        assert looks_small(dimension) and not fits_broadcast(dimension)
+        assert "Broadcast" not in plan_of(lookup(facts, dimension, ["id"]))
+    assert fits_broadcast(exploded.distinct())
+
+
+def test_a_dimension_that_rivals_the_rows_is_not_copied(spark, as_if_large):
+    orders, customers = (
+        spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet") for name in ("orders", "customer")
+    )
+    buyers = customers.withColumnRenamed("c_custkey", "o_custkey")
+    assert "Generate" not in plan_of(lookup(orders, buyers, ["o_custkey"]))
+
+
 def test_positions_run_through_a_group_that_spans_many_tasks(spark, as_if_large):
     chance = random.Random(2)
     rows = [(chance.choice(["hot", "hot", f"g{n % 40}"]), chance.random()) for n in range(900)]

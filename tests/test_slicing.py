@@ -6,15 +6,22 @@ from itertools import product
 import pytest
 
 from cubeyard import Store, slice_cube
-from cubeyard.jobs.requests import answer_calls, answer_saved_paths, read_answer
+from cubeyard.jobs.requests import (
+    answer_calls,
+    answer_saved_paths,
+    deliver_requests,
+    read_answer,
+    read_formatted_answer,
+)
 from cubeyard.model import ADDRESS
-from cubeyard.operators.harvest import plan_downloads, with_batch_paths
+from cubeyard.operators.harvest import plan_paths
 from cubeyard.operators.matching import ranked_periods, with_periods
 from cubeyard.operators.paths import check_paths
 from cubeyard.operators.selectors import lacking_totals
 from cubeyard.selection import from_path
 from cubeyard.sources.published import PublishedTable
-from tests.support import cell, cube, moment, plan_of, rows_of, store_of, table, unit
+from tests.odd_tables import write_odd_tables
+from tests.support import cell, cube, data_dir, moment, plan_of, rows_of, store_of, table, unit
 
 
 @pytest.fixture(scope="module")
@@ -158,12 +165,59 @@ def test_runs_of_periods_are_matched_across_their_blocks(spark):
 
 
 def test_the_planned_download_paths_select_every_cell_exactly_once(store, tmp_path):
-    batches = with_batch_paths(plan_downloads(store.cells, limit=2), store.cells, store.catalog)
-    requests = batches.selectExpr("xxhash64(api_path) AS request_id", "api_path")
+    requests = plan_paths(store, limit=2).selectExpr("xxhash64(api_path) AS request_id", "api_path")
     answers = answer_saved_paths(requests, store, str(tmp_path))
     assert rows_of(answers, *ADDRESS) == rows_of(store.cells, *ADDRESS)
 
 
+@pytest.mark.parametrize("tables", ["shared", "odd"])
+def test_every_stored_cell_is_fetched_once_or_reported(spark, tmp_path, tables):
+    write_odd_tables(tmp_path, seed=4)
+    dirty = Store.open(spark, data_dir("sf0.01") if tables == "shared" else str(tmp_path))
+    planned = spark.createDataFrame(plan_paths(dirty).toArrow())
+    requests = planned.where("status = 'ok'").selectExpr("xxhash64(api_path) AS request_id", "*")
+    answers = answer_saved_paths(requests, dirty, f"{tmp_path}/output")
+    assert rows_of(answers.groupBy("request_id").count()) == rows_of(requests, "request_id", "n_cells")
+    (reported,) = planned.where("status != 'ok'").groupBy().sum("n_cells").first()
+    assert answers.select(*ADDRESS).distinct().count() + reported == dirty.cells.count()
+
+
+def test_a_delivered_request_equals_its_slice_in_every_format(spark, store, tmp_path):
+    selectors = ["/t/1/c2/all/p/all", "/t/1/c2/all/c1/all/v/1,2"]
+    paths = [
+        f"{selectors[n % 3 % 2]}/f/{letter}/h/{header}"
+        for n, (letter, header) in enumerate(product("acnu", "yn"))
+    ]
+    requests = [{"request_id": n, "api_path": path} for n, path in enumerate([*paths, "/t/1"])]
+    call = {"request_id": 20, "table_id": 2, "geo": ["City"], "out_format": 3, "with_header": False}
+    deliver_requests(table(spark, "slice_requests", [*requests, call]), store, str(tmp_path))
+    slices = {n: slice_cube(store, path=path) for n, path in enumerate(paths)}
+    slices[20] = slice_cube(store, 2, geo="City", format=3, header=False)
+    for request_id, alone in slices.items():
+        delivered = read_formatted_answer(spark, str(tmp_path), request_id)
+        assert (delivered.dtypes, rows_of(delivered)) == (alone.dtypes, rows_of(alone))
+    with pytest.raises(LookupError, match="rejected"):
+        read_formatted_answer(spark, str(tmp_path), len(paths))
+
+
+def test_equal_paths_are_resolved_once_and_each_request_is_answered(spark, store, tmp_path):
+    path = f"/t/2/n6/{','.join(map(str, range(500)))}"
+    requests = spark.range(40_000).selectExpr("id AS request_id", f"'{path}' AS api_path")
+    assert answer_saved_paths(requests, store, str(tmp_path)).count() == 3 * 40_000
+    answered = PublishedTable(spark, f"{tmp_path}/answered_requests").read()
+    assert rows_of(answered.groupBy("selection_id").count()) == [(0, 40_000)]
+
+
+def test_a_slice_stays_cheap_when_the_catalog_is_too_large_to_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8k")
+    large = Store.open(spark, data_dir("sf0.1"))
+    plan = plan_of(slice_cube(large, 101, 2, {"last": 12}, "State", None, "c1", [[0]]))
+    (pushed,) = re.findall(r"cube_cells\.parquet\]\nPushedFilters: (.*)", plan)
+    assert "In(period_code, [202401," in pushed
+    shuffled_by = re.findall(r"Arguments: hashpartitioning\((\w+)", plan)
+    assert shuffled_by == ["geo_level", "right_geo_level"], "only the units' names need a shuffle"
+
+
 def test_calls_that_all_fail_are_set_aside_without_failing_the_job(spark, store, tmp_path):
     calls = [
         {"request_id": 1, "requested_at": moment(), "table_id": 2, "geo": ["Town"]},

@@ -48,6 +48,22 @@ def test_a_stopped_write_changes_nothing_and_a_rerun_completes(spark, tmp_path,
     assert rows_of(published.read()) == [("a", 2)]
 
 
+def test_upserts_are_gathered_and_at_last_folded_into_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cubeyard.sources.published.MAX_DELTAS", 2)
+    published = PublishedTable(spark, str(tmp_path), SCHEMA)
+    expected = {str(n): 0 for n in range(3000)}
+    published.replace(literal_table(spark, list(expected.items()), SCHEMA), bucket_by=["code"])
+    everything = {str(n): n for n in range(20_000)}
+    for changes in ({"7": 1, "new": 1}, {"7": 2}, {}, {"8": 3}, everything):
+        published.upsert(literal_table(spark, list(changes.items()), SCHEMA), ["code"])
+        expected |= changes
+        assert rows_of(published.read()) == sorted(expected.items())
+        assert rows_of(published.read_key(code="7")) == [("7", expected["7"])]
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
+    assert kinds == ["whole", "delta", "delta", "delta", "gathered", "delta", "delta", "whole"]
+    assert len(published.obsolete_editions()) == 7
+
+
 def test_files_without_a_success_marker_are_not_read(spark, tmp_path):
     published = PublishedTable(spark, str(tmp_path), SCHEMA)
     published.replace(literal_table(spark, [("a", 1)], SCHEMA))
@@ -81,6 +97,7 @@ def test_an_export_reads_back_unchanged_and_replaces_the_earlier_one(spark, tmp_
     assert rows_of(read_delimited(spark, str(tmp_path), frame.schema)) == rows_of(frame)
     headers = {file.read_text("utf-8").splitlines()[0] for file in tmp_path.glob("*/*.csv")}
     assert headers == {'Nível (Código),"Tipo, ""x""",Valor'}
+    assert spark.read.schema(frame.schema).csv(str(tmp_path)).isEmpty()
 
 
 def test_saved_files_are_read_whole_in_the_shape_of_their_tables(spark, tmp_path, configure):
