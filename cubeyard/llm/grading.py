@@ -18,10 +18,10 @@ from cubeyard.llm.frames import text_bytes, with_fields
 from cubeyard.llm.measurements import bare_words
 
 HASH_BITS = 22
-# A shape that all words of a text have weighs as much as this many distinct words.
-SHAPE_SCALE = 4.0
-BATCH_SIZE, MIN_STEPS, EPOCHS = 64, 400, 8
-LEARNING_RATE, L1_PENALTY, L2_PENALTY = 0.5, 0.5, 0.1
+# What holds for all words of a text weighs as much as this many distinct words.
+SHARE_SCALE = 12.0
+BATCH_SIZE, MIN_STEPS, MIN_EPOCHS = 64, 900, 6
+LEARNING_RATE, L1_PENALTY, L2_PENALTY = 2.0, 1.5, 0.01
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def fit_grader(
     max_examples: int = 20_000,
     max_bytes: int = 48 << 20,
 ) -> GradeModel:
-    """Learn from the ``docs`` that have ``ratings`` (``doc_id``, ``grade`` from 0, higher is better).
+    """Learn from the ``docs`` that have ``ratings``: a ``doc_id`` and a ``grade`` from 0 upward.
 
     The fit takes a sample, chosen by hash, of at most ``max_examples`` ratings with at most
     ``max_bytes`` of text. Ratings with a null id, a grade out of range or no document are left
@@ -140,11 +140,12 @@ def _features(texts: Texts) -> _Features:
     shapes, n_shaped = _counted(cells(text, _shapes(Texts.of(vocabulary))[numbers], 2))
     follows = np.flatnonzero(text[1:] == text[:-1])
     pairs, _ = _counted(cells(text[follows], scramble(bare[follows]) + bare[follows + 1], 3))
-    variety = 10 * np.bincount(pairs >> HASH_BITS, minlength=texts.size) // np.maximum(n_words, 1)
-    overall = np.concatenate([cells(every, variety, 4), cells(every, np.frexp(n_words)[1], 5)])
-    found = np.concatenate([present, shapes, overall])
-    shares = SHAPE_SCALE * n_shaped / n_words[shapes >> HASH_BITS]
-    values = np.concatenate([np.ones(len(present)), shares, np.ones(len(overall))], dtype="f4")
+    n_pairs = np.maximum(n_words - 1, 0)
+    repeated = (n_pairs - np.bincount(pairs >> HASH_BITS, minlength=texts.size)) / (n_pairs + 1)
+    shares = n_shaped / n_words[shapes >> HASH_BITS]
+    flags = np.append(present, cells(every, np.frexp(n_words)[1], 4))
+    found = np.concatenate([flags, shapes, cells(every, 0 * every, 5)])
+    values = np.append(np.ones(len(flags)), SHARE_SCALE * np.append(shares, repeated)).astype("f4")
     order = np.argsort(found, kind="stable")
     return _Features(
         np.searchsorted(found[order] >> HASH_BITS, np.arange(texts.size + 1)),
@@ -171,7 +172,7 @@ def _shapes(words: Texts) -> np.ndarray:
 
 
 def _fit(texts: pa.Array, grades: np.ndarray, n_grades: int) -> GradeModel:
-    """Minimize the penalized negative log-likelihood by FTRL-Proximal, which keeps weights sparse."""
+    """Maximize the penalized likelihood by FTRL-Proximal, which keeps the weights sparse."""
     below = np.cumsum(np.bincount(grades, minlength=n_grades) + 1)[:-1] / (len(grades) + n_grades)
     thresholds = np.log(below / (1 - below))
     if not len(grades):
@@ -185,7 +186,7 @@ def _fit(texts: pa.Array, grades: np.ndarray, n_grades: int) -> GradeModel:
     cut_squares = np.ones(len(cuts))
     n_batches = -(-len(grades) // BATCH_SIZE)
     random = np.random.default_rng(0)
-    for epoch in range(1, max(EPOCHS, MIN_STEPS // n_batches) + 1):
+    for epoch in range(1, max(MIN_EPOCHS, MIN_STEPS // n_batches) + 1):
         for rows in np.array_split(random.permutation(len(grades)), n_batches):
             batch = features.take(rows)
             by_quality, by_cut = _gradients(batch.times(weights), grades[rows], cuts)

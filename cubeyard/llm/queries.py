@@ -6,7 +6,16 @@ Each applies one operator to the whole of ``documents`` and condenses bulky outp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeyard.llm import grading, language_model, packing, pieces, pii, quality_rules, repeats, simhash
+from cubeyard.llm import (
+    grading,
+    language_model,
+    packing,
+    pieces,
+    pii,
+    quality_rules,
+    repeats,
+    simhash,
+)
 from cubeyard.llm.pii_spans import RULE_KINDS
 from cubeyard.plans.sizing import spread
 
@@ -35,7 +44,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.find_personal_data(docs, pii.fit_on_planted_values(docs))
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        return F.expr(
+            f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        )
 
     return found.withColumn("proven", F.expr("filter(spans, s -> s.by_rule)")).select(
         "doc_id",
@@ -95,13 +106,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, learned from ``labels``, and whether it is likely the best."""
+    """Each document's expected grade, learned from ``labels``, and whether to keep it."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
     ratings = graded_labels(spark.read.parquet(f"{data_dir}/labels.parquet"))
     return grading.grade_documents(docs, grading.fit_grader(docs, ratings, n_grades=3)).drop("text")
 
 
 def graded_labels(labels: DataFrame) -> DataFrame:
-    """Grades from two flags: 0 for junk, 1 for well-formed but toxic, 2 for clean, else null."""
-    grade = "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 THEN 2 - toxic END"
+    """Grades from two flags: 0 for toxic, 1 for harmless junk and 2 for clean, else null."""
+    grade = "CASE toxic WHEN 1 THEN 0 WHEN 0 THEN 1 + quality END"
     return labels.selectExpr("doc_id", f"{grade} AS grade")

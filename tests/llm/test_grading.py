@@ -14,14 +14,16 @@ def ratings_of(spark, rows):
 
 
 def test_held_out_documents_are_graded_in_order(spark):
-    docs, labels = (queries.read_table(spark, data_dir("sf0.1"), t) for t in ("documents", "labels"))
+    docs, labels = (
+        queries.read_table(spark, data_dir("sf0.1"), t) for t in ("documents", "labels")
+    )
     ratings = queries.graded_labels(labels)
     model = grading.fit_grader(docs, ratings.where("doc_id % 7 > 0"), 3)
     graded = grading.grade_documents(docs.join(ratings.where("doc_id % 7 = 0"), "doc_id"), model)
     summary = graded.selectExpr("grade", "expected_grade", "int(kept) AS kept").groupBy("grade")
-    junk, toxic, clean = summary.avg("expected_grade", "kept").orderBy("grade").collect()
-    assert junk[1] < 0.3 and 0.7 < toxic[1] < 1.5 and clean[1] > 1.9
-    assert junk[2] < 0.05 and toxic[2] < 0.35 and clean[2] > 0.98
+    toxic, junk, clean = summary.avg("expected_grade", "kept").orderBy("grade").collect()
+    assert toxic[1] < 0.3 and 0.7 < junk[1] < 1.3 and clean[1] > 1.9
+    assert toxic[2] < 0.05 and junk[2] < 0.05 and clean[2] > 0.98
 
 
 def test_five_grades_share_one_direction(spark):
@@ -50,7 +52,9 @@ def test_the_gradient_is_that_of_the_likelihood():
 def test_odd_rows_get_grades(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "one"), (50, prose(200_000, 1))]
     docs = with_clashes(frame(spark, rows), "kept", "grade", "size")
-    ratings = ratings_of(spark, [(0, 0), (0, 0), (4, 2), (4, 1), (None, 1), (5, None), (6, 9), (99, 1)])
+    ratings = ratings_of(
+        spark, [(0, 0), (0, 0), (4, 2), (4, 1), (None, 1), (5, None), (6, 9), (99, 1)]
+    )
     graded = grading.grade_documents(docs, grading.fit_grader(docs, ratings, 3)).collect()
     assert len(graded) == len(rows)
     assert all(0 <= row.expected_grade <= 2 and row.kept in (True, False) for row in graded)
