@@ -74,7 +74,9 @@ def join_counted(
         .select(*keys, F.expr(f"least(ceil(n_rows / {ROWS_PER_SALT}), {MAX_SALTS})").alias(salts))
     )
     count = F.coalesce(salts, F.lit(1))
-    salted = rows.join(hot, list(keys), "left").withColumn(salt, F.pmod(F.xxhash64(identity), count))
+    salted = rows.join(hot, list(keys), "left").withColumn(
+        salt, F.pmod(F.xxhash64(identity), count)
+    )
     copies = summary.join(hot, list(keys), "left").withColumn(
         salt, F.explode(F.sequence(F.lit(0), count - 1))
     )

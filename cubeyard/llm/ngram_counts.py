@@ -89,7 +89,7 @@ def counts_at_tokens(block: Block, answers: pa.Table, order: int, column: str) -
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress non-negative integers. Bytes of equal weight are stored together, as they are alike."""
+    """Compress non-negative integers, with their bytes of equal weight side by side."""
     width = np.min_scalar_type(int(numbers.max(initial=0))).itemsize
     planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
     return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
@@ -116,7 +116,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         "role": [role],
                         "n_docs": [texts.size],
                         "n_tokens": [len(tokens)],
-                        "doc_ids": pa.array([docs["doc_id"][rows].to_pylist()], pa.list_(pa.int64())),
+                        "doc_ids": pa.ListArray.from_arrays([0, texts.size], docs["doc_id"][rows]),
                         "lengths": [pack(np.diff(bounds) + 1)],
                         "vocabulary": [np.insert(Texts.of(vocabulary).hashes(), 0, END).tobytes()],
                         "tokens": [pack(tokens)],

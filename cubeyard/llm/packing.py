@@ -85,7 +85,9 @@ def pack_documents(
     return pieces.where("NOT leftover").unionByName(merged).drop("leftover")
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: its padded ``ids``, ``n_tokens`` and the ``offsets`` of its pieces."""
     padding = np.array([pad_id], ID_TYPE).tobytes()
     gathered = pieces.groupBy("sequence_id").agg(

@@ -16,9 +16,8 @@ CHARACTER_MAP, DUMMY_PREFIX, SQUEEZE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 # Appended to a model, this message switches its character map, prefix and squeezing off.
-WITHOUT_NORMALIZING = bytes(
-    [NORMALIZER << 3 | 2, 6, CHARACTER_MAP << 3 | 2, 0, DUMMY_PREFIX << 3, 0, SQUEEZE_SPACES << 3, 0]
-)
+_SWITCHED_OFF = bytes([CHARACTER_MAP << 3 | 2, 0, DUMMY_PREFIX << 3, 0, SQUEEZE_SPACES << 3, 0])
+WITHOUT_NORMALIZING = bytes([NORMALIZER << 3 | 2, len(_SWITCHED_OFF)]) + _SWITCHED_OFF
 
 
 class Entry(NamedTuple):

@@ -115,13 +115,14 @@ def _fit(examples: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
 
 
 def _findings(texts: pa.Array, model: SemiCrf) -> Iterator[tuple[int, list[Finding]]]:
-    """The rows that have findings, with these. No span crosses a line, and most lines lack a cue."""
+    """Each row that has findings, with them. No span crosses a line, and few lines have a cue."""
     cue = re.compile(pii_spans.CUE)
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, cue.pattern)).to_pylist():
         found, at = [], 0
         for line in texts[row].as_py().split("\n"):
             if cue.search(line):
-                found += [(k, at + s, at + e, by_rule) for k, s, e, by_rule in _in_line(line, model)]
+                for kind, start, end, by_rule in _in_line(line, model):
+                    found.append((kind, at + start, at + end, by_rule))
             at += len(line) + 1
         if found:
             yield row, found

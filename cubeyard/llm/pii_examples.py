@@ -43,20 +43,25 @@ FORMATS = {
 }
 # Dates, times, versions, amounts, measures and references.
 HARMLESS_FORMATS = (
-    *("#", "##", "###", "####", "#####", "######", "########", "# W", "## W W", "#### W", "### W W"),
+    *("#", "##", "###", "####", "#####", "######", "########"),
+    *("# W", "## W W", "#### W", "### W W"),
     *("####-##-##", "##/##/####", "##.##.####", "## W ####", "####-####", "##:##", "##:##:##"),
     *("#.#", "#.##.#", "'v'#.#.#", "#,###", "#,###,###.##", "$##.##", "##%", "#.########"),
     *("###'km'", "w#", "W-##", "@w", "###-###", "978-#-##-######-#", "## ## ##", "hhhhhhh"),
 )
 LEAD_INS = {
     "secret": ('token = "', "api_key=", "password: ", 'secret: "', "Bearer ", "key ", ""),
-    "person": (*(f"{title}{stop} " for title in TITLES for stop in (".", "")), "Name: ", "name is "),
+    "person": (
+        *(f"{title}{stop} " for title in TITLES for stop in (".", "")), "Name: ", "name is "
+    ),
 }
 ENDINGS = ("", "", "", "", ".", ",", ";", ")", '"', "!!", "?", "***", "...")
 FALLBACK_WORDS = ("amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath")
 
 
-def planted_examples(words: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def planted_examples(
+    words: Sequence[str], count: int, seed: int = 0
+) -> list[tuple[str, list[Span]]]:
     """``count`` short texts of ``words``, each with one or two values, and their true spans."""
     random, examples = Random(seed), []
     words = [*words, *FALLBACK_WORDS]
@@ -78,7 +83,9 @@ def planted_examples(words: Sequence[str], count: int, seed: int = 0) -> list[tu
 def _filler(words: Sequence[str], random: Random) -> str:
     styles = (str.lower,) * 6 + (str.capitalize, str.capitalize, str.upper)
     chosen = random.choices(words, k=random.choice((0, 2, 2, 3, 3, 3)))
-    return "".join(random.choice(styles)(word) + random.choice(ENDINGS[:6]) + " " for word in chosen)
+    return "".join(
+        random.choice(styles)(word) + random.choice(ENDINGS[:6]) + " " for word in chosen
+    )
 
 
 def _value(kind: str | None, words: Sequence[str], random: Random) -> str:

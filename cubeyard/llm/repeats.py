@@ -189,7 +189,9 @@ def _key_changes(texts: Texts, length: int, inner: int, seed: int) -> Iterator[n
         begins = np.append(at == 0, keys[1:] != keys[:-1])
         begins[texts.bounds[(texts.bounds > at) & (texts.bounds < at + len(keys))] - at] = True
         handovers = (hashes[: len(keys) - 1] == keys[:-1]) & ~begins[1:]
-        found.append((np.flatnonzero(begins) + at, keys[begins], np.flatnonzero(handovers) + at + 1))
+        found.append(
+            (np.flatnonzero(begins) + at, keys[begins], np.flatnonzero(handovers) + at + 1)
+        )
     return map(np.concatenate, zip(*found))
 
 
@@ -237,7 +239,9 @@ def _compare(regions: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     def located(rows: np.ndarray, start: np.ndarray, end: np.ndarray, content: pa.Array):
         shift = regions["start"].to_numpy()[rows] - text.bounds[numbers[rows]]
         key = {name: regions[name].take(rows) for name in ROW}
-        return pa.record_batch({**key, "start": start + shift, "end": end + shift, "bytes": content})
+        return pa.record_batch(
+            {**key, "start": start + shift, "end": end + shift, "bytes": content}
+        )
 
     source, start, end = spans(np.bincount(kind, copies[region])[kind] > 1)
     counts = np.bincount(source, minlength=text.size)

@@ -90,9 +90,13 @@ class SemiCrf:
         for at, own in zip(range(size, 0, -1), reversed(lattice.ending_at())):
             backward[at] = np.logaddexp.reduce(self.transitions + beginning[at], axis=1)
             beginning[at - 1, OUTSIDE], starts = backward[at, OUTSIDE], lattice.starts[own]
-            beginning[starts, 1:] = np.logaddexp(beginning[starts, 1:], scores[own] + backward[at, 1:])
+            beginning[starts, 1:] = np.logaddexp(
+                beginning[starts, 1:], scores[own] + backward[at, 1:]
+            )
         total = entering[size, OUTSIDE]
-        segments = -np.exp(entering[lattice.starts, 1:] + scores + backward[lattice.ends, 1:] - total)
+        segments = -np.exp(
+            entering[lattice.starts, 1:] + scores + backward[lattice.ends, 1:] - total
+        )
         steps = forward[:, :, None] + self.transitions + beginning[:, None, :]
         transitions = -np.exp(steps - total).sum(axis=0)
 

@@ -91,7 +91,9 @@ def _groups(hashed: DataFrame, max_distance: int, blocks: int | None) -> DataFra
     rooted = distinct.join(roots, "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    leaders = rooted.groupBy("root").agg(F.count("*").alias("n_rows"), F.min("first").alias("leader"))
+    leaders = rooted.groupBy("root").agg(
+        F.count("*").alias("n_rows"), F.min("first").alias("leader")
+    )
     members = rooted.withColumnRenamed("n_rows", "copies")
     groups = join_counted(members, leaders, ["root"], F.col("fingerprint")).selectExpr(
         "fingerprint", "copies AS n_rows", "leader", "first = leader AS leads"

@@ -20,7 +20,9 @@ BLOCK = 1 << 14
 PROBES = 6
 
 
-def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = 32, s: int = 8) -> DataFrame:
+def anchors(
+    docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = 32, s: int = 8
+) -> DataFrame:
     """One row per closed syncmer of each ``text``: ``keys``, byte ``position`` and ``anchor``.
 
     The anchor is a 64-bit hash of the k-mer. A text too short to be sure of a syncmer, be it
@@ -40,7 +42,8 @@ def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = 32, s:
         *keys,
         "short",
         "block",
-        f"""if(short, array(xxhash64(piece)), transform(array_repeat(piece, length(piece) - {s - 1}),
+        f"""if(short, array(xxhash64(piece)), transform(
+                array_repeat(piece, length(piece) - {s - 1}),
                 (held, at) -> crc32(substring(held, at + 1, {s})))) AS ranks""",
     )
     kmers = ranked.select("*", F.posexplode_outer("ranks").alias("at", "first_rank"))

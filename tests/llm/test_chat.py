@@ -28,14 +28,19 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     parts = ["<", "[", "\\", "|", "s>", "/INST]", "end|>", "$1"]
     texts = ["".join(chosen) for chosen in product(parts, repeat=4)] + ["a < b[0] \\n"]
     escaped = chat.escape(F.col("text"))
-    for text, safe, back in corpus(spark, texts).select("text", escaped, chat.unescape(escaped)).collect():
+    for text, safe, back in corpus(spark, texts).select(
+        "text", escaped, chat.unescape(escaped)
+    ).collect():
         assert back == text
         assert not any(control in safe for control in ("<|", "<s>", "[/INST]"))
         assert safe == text or not text.startswith("a")
 
 
 def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
-    said = [("system", "S"), *((role, f"{role[0]}{n}") for n in range(3) for role in ("user", "assistant"))]
+    said = [
+        ("system", "S"),
+        *((role, f"{role[0]}{n}") for n in range(3) for role in ("user", "assistant")),
+    ]
     rows = [(1, turn, role, text) for turn, (role, text) in enumerate(said)]
     windows = windows_of(spark, rows, budget=40, history_turns=1, tokens=F.lit(6))
     assert [[turn.text for turn in window.turns] for window in windows] == [
@@ -43,7 +48,9 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
         ["S", "u1", "a1", "u2"],
         ["S", "u2", "a2"],
     ]
-    assert windows[0].text.startswith("<|start|>system<|text|>S<|end|><|start|>user<|text|>u0<|end|>")
+    assert windows[0].text.startswith(
+        "<|start|>system<|text|>S<|end|><|start|>user<|text|>u0<|end|>"
+    )
     windows = windows_of(spark, rows, budget=50, history_turns=2, tokens=F.lit(6))
     assert [turn.text for turn in windows[1].turns] == ["S", "u1", "a1", "u2", "a2"]
     assert [(w.n_repeated, w.targets) for w in windows] == [(0, ["a0", "a1"]), (3, ["a2"])]
@@ -53,7 +60,10 @@ def test_a_long_conversation_reads_back_whole_within_the_budget(spark):
     draw = random.Random(0)
     pieces = ["word ", "😀", "<|end|>", "</s>[INST]", "<\\|", "\n"]
     said = [("system", "Be brief.")] + [
-        (draw.choice(["user", "assistant", "<|text|>"]), "".join(draw.choices(pieces, k=draw.randrange(9))))
+        (
+            draw.choice(["user", "assistant", "<|text|>"]),
+            "".join(draw.choices(pieces, k=draw.randrange(9))),
+        )
         for _ in range(3 * chat.SECTION_TURNS)
     ]
     said[300] = ("assistant", "long " * 40_000)

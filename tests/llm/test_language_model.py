@@ -27,7 +27,9 @@ class PlainCounts:
         self.types = len({event[-1] for event in seen})
 
     def estimates(self, event) -> tuple[tuple[int, int], list[float]]:
-        bucket, found = (0, 0), [(self.ngrams[event[-1:]] + 1) / (self.contexts[()] + self.types + 1)]
+        bucket, found = (0, 0), [
+            (self.ngrams[event[-1:]] + 1) / (self.contexts[()] + self.types + 1)
+        ]
         for n in range(2, len(event) + 1):
             if context := self.contexts[event[-n:-1]]:
                 bucket = n - 1, context.bit_length() - 1
@@ -64,7 +66,9 @@ def test_weights_are_those_of_the_deleted_documents_and_help_on_unseen_ones(spar
     rest = PlainCounts([t for doc, t in enumerate(texts) if doc % 7 and doc not in deleted], 3)
     seen = [rest.estimates(event) for doc in deleted if doc % 7 for event in events(texts[doc], 3)]
     buckets = np.array([64 * top + level for (top, level), _ in seen])
-    exact = language_model.learn_weights(buckets, np.array([p for _, p in seen]).T, np.ones(len(seen)))
+    exact = language_model.learn_weights(
+        buckets, np.array([p for _, p in seen]).T, np.ones(len(seen))
+    )
     assert np.abs(weights.reshape(exact.shape) - exact).max() < 0.02
     model, base = scores.where("held_out").groupBy().sum("score", "base_score").first()
     assert model > base

@@ -43,14 +43,18 @@ def check_pieces(pieces, texts, tokenizer, capacity) -> dict[int, int]:
     for doc, text in enumerate(texts):
         assert ids[doc] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(ids[piece.doc_id]))
+        assert (piece.offset, piece.doc_tokens) == (
+            filled[piece.sequence_id], len(ids[piece.doc_id])
+        )
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) <= capacity
     return filled
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1)
+)
 def test_looking_words_up_gives_the_ids_of_whole_texts(encoder, tokenizer, texts):
     found = encoder.encode(Texts.of(pa.array(texts)))
     expected = tokenizer.encode_batch(texts, add_special_tokens=False)

@@ -23,7 +23,9 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@.+- (a0é\n", "a.b", "1.2", ".255", ".256", ".0001", "+1 555", "0000000", "4111" + "1" * 12]
+FRAGMENTS = [
+    *"@.+- (a0é\n", "a.b", "1.2", ".255", ".256", ".0001", "+1 555", "0000000", "4111" + "1" * 12
+]
 
 
 @pytest.fixture(scope="module")
@@ -91,8 +93,12 @@ def test_unseen_examples_are_found_with_their_boundaries_and_kinds(spark, model)
 
 def test_sentences_are_redacted_and_harmless_numbers_stay(spark, model):
     private = {
-        "😀 Write to jo.doe@mail.example.org, or call (202) 555-0143.": "😀 Write to [EMAIL], or call [PHONE].",
-        "first\nthe card 1234567890123456 came from 192.0.2.17": "first\nthe card [CARD] came from [IP]",
+        "😀 Write to jo.doe@mail.example.org, or call (202) 555-0143.": (
+            "😀 Write to [EMAIL], or call [PHONE]."
+        ),
+        "first\nthe card 1234567890123456 came from 192.0.2.17": (
+            "first\nthe card [CARD] came from [IP]"
+        ),
         "ask Dr. Alba Quint at 12 Mill Lane today": "ask Dr. [PERSON] at [ADDRESS] today",
         "id 123-45-6789 and jo [at] example [dot] com": "id [NATIONAL_ID] and [EMAIL]",
         f'set token = "{"9f3c0a7be1" * 4}" here': 'set token = "[SECRET]" here',
@@ -113,14 +119,18 @@ def test_rule_spans_stay_and_clean_documents_get_none(spark, model):
     texts = sample_texts("sf0.01")
     found = by_id(pii.find_personal_data(with_clashes(corpus(spark, texts), "spans"), model))
     for doc, text in enumerate(texts):
-        assert sorted(span[:3] for span in found[doc].spans if span.by_rule) == sorted(plain_spans(text))
+        assert sorted(
+            span[:3] for span in found[doc].spans if span.by_rule
+        ) == sorted(plain_spans(text))
         assert re.search(r"\d\d|@|\d\.\d\.\d", text) or not found[doc].spans
 
 
 def test_long_runs_repeated_rows_and_no_rows(spark, model):
     long = f"{'a' * 500_000} {'7' * 200_000} 1.1.1.{'0' * 5000}1 x@example.org"
     rows = pii.find_personal_data(frame(spark, [(None, long)] * 2), model).collect()
-    assert [[span.kind for span in row.spans if span.by_rule] for row in rows] == [["ip", "email"]] * 2
+    assert [
+        [span.kind for span in row.spans if span.by_rule] for row in rows
+    ] == [["ip", "email"]] * 2
     empty = frame(spark, [])
     assert pii.find_personal_data(empty, pii.fit_on_planted_values(empty, 20)).collect() == []
 

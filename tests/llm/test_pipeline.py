@@ -27,7 +27,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     for piece in pieces:
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     decoded = {doc: tokenizer.decode(own[:-1]) for doc, own in ids.items()}
-    assert decoded == {0: clean, 2: copied, 4: f"{first}.", 5: f",{second}", 6: f"{private} [EMAIL]"}
+    assert decoded == {
+        0: clean, 2: copied, 4: f"{first}.", 5: f",{second}", 6: f"{private} [EMAIL]"
+    }
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
@@ -39,5 +41,7 @@ def test_stages_return_their_columns_for_odd_rows_and_no_rows(spark, name, stage
     assert result.dtypes == docs.dtypes
     kept = result.collect()
     assert 20 in [row.doc_id for row in kept]
-    assert all(row.kept == "mine" and (row.text is None or row.n_chars == len(row.text)) for row in kept)
+    assert all(
+        row.kept == "mine" and (row.text is None or row.n_chars == len(row.text)) for row in kept
+    )
     assert stage(spark, docs.limit(0), "").collect() == []

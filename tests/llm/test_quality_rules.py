@@ -81,5 +81,7 @@ def test_filtering_keeps_columns_and_repeats_and_reads_texts_once(spark):
 def test_labelled_junk_goes_and_clean_documents_stay(spark):
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet").where("toxic = 0")
     judged = queries.quality_verdicts(spark, data_dir("sf0.01")).join(labels, "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    kept = dict(
+        judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect()
+    )
     assert kept[0] < 0.05 and kept[1] > 0.95

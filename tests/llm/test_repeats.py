@@ -37,7 +37,10 @@ def assert_exact(spark, texts, length):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9]), min_size=1), st.integers(1, 40))
+@given(
+    st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9]), min_size=1),
+    st.integers(1, 40),
+)
 def test_interval_expansion_gives_the_bounded_common_prefixes(parts, limit):
     data = b"".join(parts)
     text, circle = np.frombuffer(data, np.uint8), data * (limit + 1)
@@ -64,12 +67,16 @@ def test_the_threshold_is_exact_and_documents_are_separate(spark):
 
 @pytest.mark.parametrize("length", [12, 64])
 def test_frequent_keys_are_split_without_losing_a_repeat(spark, monkeypatch, as_if_large, length):
-    for name, value in (("RUNS_PER_KEY_AND_SHARD", 6), ("PLACE_WINDOWS", 50), ("HASHED_AT_ONCE", 300)):
+    for name, value in (
+        ("RUNS_PER_KEY_AND_SHARD", 6), ("PLACE_WINDOWS", 50), ("HASHED_AT_ONCE", 300)
+    ):
         monkeypatch.setattr(repeats, name, value)
     monkeypatch.setattr(repeats, "TRANSFORM_BYTES", 2000)
     monkeypatch.setattr(frames, "ROWS_PER_SALT", 20)
     draw = random.Random(length)
-    passages = [prose(30, seed)[:size] for seed, size in enumerate((length - 3, length, 3 * length))]
+    passages = [
+        prose(30, seed)[:size] for seed, size in enumerate((length - 3, length, 3 * length))
+    ]
 
     def noise() -> str:
         return "".join(draw.choices("ABCD", k=draw.randrange(length)))
@@ -80,7 +87,9 @@ def test_frequent_keys_are_split_without_losing_a_repeat(spark, monkeypatch, as_
 
 def test_cut_texts_keep_their_columns_and_whole_characters(spark):
     shared, own, repeated = (prose(30, seed) for seed in range(3))
-    rows = [(1, f"A{shared}é!"), (1, f"B{shared}è?"), (None, own), (None, None), *[(2, repeated)] * 2]
+    rows = [
+        (1, f"A{shared}é!"), (1, f"B{shared}è?"), (None, own), (None, None), *[(2, repeated)] * 2
+    ]
     docs = with_clashes(frame(spark, rows), "start", "doc", "spans", "bytes")
     cut = repeats.without_repeats(docs, 100)
     assert cut.columns == docs.columns

@@ -45,7 +45,9 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_a_long_text_is_counted_in_parts(spark):
     text = "a b c d " * 20_000 + "e " * 70_000
-    assert corpus(spark, [text]).select(simhash.fingerprint()).first()[0] % WORD == plain_simhash(text)
+    assert corpus(spark, [text]).select(
+        simhash.fingerprint()
+    ).first()[0] % WORD == plain_simhash(text)
 
 
 @pytest.mark.parametrize(("blocks", "tile"), [(3, 1000), (3, 5), (2, 20), (5, 1000)])
