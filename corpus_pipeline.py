@@ -29,10 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur more than once, and drop the documents that this empties."""
-    had_text = private_name("had_text")
-    marked = spread(docs).withColumn(had_text, F.col("text").rlike(r"\S"))
+    had_text, has_text = private_name("had_text"), F.col("text").rlike(r"\S")
+    marked = spread(docs).withColumn(had_text, has_text)
     cut = repeats.without_repeats(marked, REPEATED_PASSAGE_BYTES)
-    return _recounted(cut.where(F.col("text").rlike(r"\S").eqNullSafe(F.col(had_text))).drop(had_text))
+    return _recounted(cut.where(has_text.eqNullSafe(F.col(had_text))).drop(had_text))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
