@@ -19,7 +19,7 @@ UNKNOWN_CODE = "unknown"
 
 # For each kind of measure, the aggregate that combines its partial results.
 _COMBINE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
-# Totals are added for this many classifications in one aggregation, which takes eight times the rows.
+# Totals are added for this many classifications at a time; each doubles the rows to aggregate.
 _AXES_AT_ONCE = 3
 _PERIOD_CODES = {"month": monthly_code, "year": yearly_code}
 
@@ -124,7 +124,9 @@ def screen_details(details: DataFrame, units: DataFrame, design: CubeDesign) ->
     placed = details.withColumn("unit_code", F.col(design.unit_column).cast("string"))
     reason = F.when(design.period_code.isNull(), "no_period")
     reason = reason.when(F.isnull("is_known"), "unknown_unit")
-    whole = F.struct(*(f"`{name}`" for name in details.drop("reason").columns), reason.alias("reason"))
+    whole = F.struct(
+        *(f"`{name}`" for name in details.drop("reason").columns), reason.alias("reason")
+    )
     grouped = lookup(placed, known, ["unit_code"]).groupBy(
         F.col("unit_code").alias("geo_code"),
         design.period_code.alias("period_code"),

@@ -105,10 +105,15 @@ def _fitted_series(store: Store) -> DataFrame:
     """
     cells = lookup(store.cells, store.variables.select(*VARIABLE, "additive"), VARIABLE)
     values = cells.selectExpr(
-        *ADDRESS, "additive", "double(cell_value) AS value", "IF(additive, ln(value), value) AS scaled"
+        *ADDRESS,
+        "additive",
+        "double(cell_value) AS value",
+        "IF(additive, ln(value), value) AS scaled",
     )
     series = Window.partitionBy(*SERIES)
-    apart = F.when(F.count("scaled").over(series) > 1, F.col("scaled") - F.avg("scaled").over(series))
+    apart = F.when(
+        F.count("scaled").over(series) > 1, F.col("scaled") - F.avg("scaled").over(series)
+    )
     movements = (
         values.withColumn("apart", apart)
         .groupBy(*_MOMENT)

@@ -93,7 +93,7 @@ def decoded_records(decoded: DataFrame) -> DataFrame:
 
 
 def with_header(replies: DataFrame) -> DataFrame:
-    """Add the ``header`` or null, and ``objects`` as maps unless the replies are decoded already."""
+    """Add the ``header`` or null, and ``objects`` as maps unless they are there already."""
     if "objects" not in replies.columns:
         replies = replies.withColumn("objects", _objects(_ANY_KEYS))
     return replies.selectExpr("*", "IF(has_header IS FALSE, NULL, get(objects, 0)) AS header")
@@ -108,7 +108,10 @@ def whole_records(replies: DataFrame) -> DataFrame:
         lambda key: F.struct(key.alias("field_key"), record[key].alias("field_text")),
     )
     return numbered_records(with_header(replies)).select(
-        *ORIGIN, "row_no", *(record[k].alias(k.lower()) for k in usual), others.alias("other_fields")
+        *ORIGIN,
+        "row_no",
+        *(record[k].alias(k.lower()) for k in usual),
+        others.alias("other_fields"),
     )
 
 

@@ -58,7 +58,9 @@ def select_periods(cells: DataFrame, periods: DataFrame, wanted: Periods) -> Dat
 def select_cube_periods(cells: DataFrame, periods: DataFrame, wanted: Periods) -> DataFrame:
     """``select_periods`` for one cube, whose first or last periods can be named to the scan."""
     if wanted.edge:
-        ordered = periods.select("period_code").sort("period_code", ascending=wanted.edge == "first")
+        ordered = periods.select("period_code").sort(
+            "period_code", ascending=wanted.edge == "first"
+        )
         codes = [code for (code,) in ordered.head(min(wanted.count, MAX_NAMED_PERIODS + 1))]
         if len(codes) <= MAX_NAMED_PERIODS:
             return cells.where(F.col("period_code").isin(codes))

@@ -68,7 +68,9 @@ def wide_columns(replies: DataFrame) -> DataFrame:
         .groupBy("table_id", "field_key", "label")
         .agg(F.sum("n_rows").alias("n_rows"))
         .groupBy("table_id", "field_key")
-        .agg(F.expr(f"coalesce(({commonest}).label, field_key) AS label"), F.expr("sum(n_rows) AS n"))
+        .agg(
+            F.expr(f"coalesce(({commonest}).label, field_key) AS label"), F.expr("sum(n_rows) AS n")
+        )
         .where("n > 0")
     )
     key, label = F.col("field_key"), F.col("label")
@@ -76,12 +78,16 @@ def wide_columns(replies: DataFrame) -> DataFrame:
     taken_twice = F.count("*").over(Window.partitionBy("table_id", "label")) > 1
     clashes = ~is_value & (taken_twice | label.isin("reply_id", "row_no"))
     key_order = F.nullifzero(F.array_position(F.lit(list(DESCRIPTOR_KEYS)), key))
-    reading_order = Window.partitionBy("table_id").orderBy(is_value, key_order.asc_nulls_last(), key)
+    reading_order = Window.partitionBy("table_id").orderBy(
+        is_value, key_order.asc_nulls_last(), key
+    )
     return by_key.select(
         "table_id",
         F.row_number().over(reading_order).alias("column_no"),
         "field_key",
-        F.when(clashes, F.format_string("%s [%s]", label, key)).otherwise(label).alias("column_name"),
+        F.when(
+            clashes, F.format_string("%s [%s]", label, key)
+        ).otherwise(label).alias("column_name"),
         F.when(is_value, "double").otherwise("string").alias("column_type"),
         F.col("n").alias("n_rows"),
     )

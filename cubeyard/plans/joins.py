@@ -83,20 +83,8 @@ def lookup(
     salts = min(input_bytes(rows) // (COPY_SHARE * input_bytes(dimension) + 1), MAX_SALTS)
     if salts < 2:
         return join_on(rows, dimension, keys, how, where)
-    return join_salted(rows, dimension, keys, how, where, salts)
-
-
-def join_salted(
-    rows: DataFrame,
-    copied: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    where: Column | None = None,
-    salts: int = MAX_SALTS,
-) -> DataFrame:
-    """Deal the ``rows`` of each key to ``salts`` tasks, each with its own copy of the other side."""
     salted = rows.withColumn("join_salt", salt(rows, keys, salts))
-    copies = copied.withColumn("join_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    copies = dimension.withColumn("join_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return join_on(salted, copies, [*keys, "join_salt"], how, where).drop("join_salt")
 
 

@@ -121,7 +121,9 @@ def missing_cell_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_cell_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the other null cells, and for one known cell in 47 to measure them by."""
     numeric = F.concat_ws("/", "geo_code", "period_code").rlike(r"\A[0-9]{1,18}/[0-9]{1,18}\z")
-    parts = (F.col(name).try_cast("bigint") % 47 for name in ("table_id", "geo_code", "period_code"))
+    parts = (
+        F.col(name).try_cast("bigint") % 47 for name in ("table_id", "geo_code", "period_code")
+    )
     return estimate_with_trial(Store.open(spark, data_dir), numeric & (sum(parts) % 47 == 0))
 
 

@@ -50,7 +50,7 @@ def as_replies(files: DataFrame) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with the header ``file_name,table_id,has_header``; a faulty line fails the read."""
+    """A CSV file with the header ``file_name,table_id,has_header``; a faulty line is an error."""
     reader = spark.read.schema(SCHEMAS["reply_manifest"])
     return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 
@@ -88,7 +88,8 @@ def whole_files(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("convert_timezone('UTC', modificationTime)").alias("saved_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
-    empty = listed.join(filled.select("file_name"), "file_name", "anti").withColumn("text", F.lit(""))
+    skipped = listed.join(filled.select("file_name"), "file_name", "anti")
+    empty = skipped.withColumn("text", F.lit(""))
     number = F.regexp_extract("file_name", r"\A(0|[1-9][0-9]*)\.[a-z]+\z", 1).try_cast("bigint")
     namesakes = (
         listed.where(number.isNotNull())

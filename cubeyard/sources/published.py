@@ -175,7 +175,7 @@ class PublishedTable:
         return self._write(rows, "patch" if layout.columns else "whole", layout)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert or replace ``rows``, which are unique by ``keys``, and return them as read back."""
+        """Insert or replace ``rows``, one per value of ``keys``, and return them as read back."""
         written = self._write_delta(rows, "delta", keys)
         deltas = self._deltas()
         stored = input_bytes(self._scan(self.schema, self._live_folders()))

@@ -126,7 +126,9 @@ class Store:
 
     def with_cells(self, cells: DataFrame) -> "Store":
         """The same catalog and territories over other cells."""
-        return Store(self.spark, lambda n, schema: cells if n == "cube_cells" else self._find(n, schema))
+        return Store(
+            self.spark, lambda n, schema: cells if n == "cube_cells" else self._find(n, schema)
+        )
 
     def containment(self, *levels: str) -> DataFrame:
         """Each unit of ``levels``, or of any level, with every other unit that it lies within."""

@@ -20,7 +20,9 @@ from cubeyard.sources.published import PublishedTable, current_edition, publish_
 from tests.support import cell, cube, plan_of, record, reply, rows_of, store_of, table
 
 FOUR_AXES = cube(1, *((f"c{n}", None, "0") for n in (1, 2, 3, 9)))
-FOUR_AXIS_REPLY = reply(1, [record(v, "0", "0", "0", str(n)) for n, v in enumerate(("100", "60", "40"))])
+FOUR_AXIS_REPLY = reply(
+    1, [record(v, "0", "0", "0", str(n)) for n, v in enumerate(("100", "60", "40"))]
+)
 
 
 def published(spark, folder, name):
@@ -29,7 +31,9 @@ def published(spark, folder, name):
 
 def test_records_that_differ_in_a_late_category_stay_apart_and_can_be_sliced(spark, tmp_path):
     far = [{**record("1", "5"), "D12C": code, "D9C": "x"} for code in ("a", "b")]
-    replies = [FOUR_AXIS_REPLY, reply(2, [*far, record("7", "5"), {"V": "1"}], table=2), reply(3, "")]
+    replies = [
+        FOUR_AXIS_REPLY, reply(2, [*far, record("7", "5"), {"V": "1"}], table=2), reply(3, "")
+    ]
     catalog = {
         "cube_catalog": [FOUR_AXES, cube(2, ("c7", None, None))],
         "cube_periods": [(n, "2024", None) for n in (1, 2)],
@@ -76,7 +80,15 @@ def test_every_saved_file_is_accounted_for(spark, tmp_path):
         (folder / name).write_text(text, "utf-8")
     lines = ["1.json,7,true", "1.txt,8,false", "2.json,9,", "3.json,9,", "4.json,1,", "4.json,2,"]
     (tmp_path / "manifest.csv").write_text("\n".join(["file_name,table_id,has_header", *lines]))
-    main(["ingest", str(folder), "replies", f"--manifest={tmp_path}/manifest.csv", f"--output={output}"])
+    main(
+        [
+            "ingest",
+            str(folder),
+            "replies",
+            f"--manifest={tmp_path}/manifest.csv",
+            f"--output={output}",
+        ]
+    )
     assert rows_of(published(spark, output, "reply_files")) == [
         ("1.json", 7, True, "ok", 1, 2, "2"),
         ("1.txt", 8, False, "ok", 2, 3, "first"),
@@ -102,7 +114,12 @@ def rows_written_last(spark, path: str) -> int:
 
 
 def test_a_merge_writes_only_the_cells_that_change(spark, tmp_path):
-    places = [(t, f"n6/{u}", str(year)) for t in (1, 2, 3) for u in range(90) for year in range(2000, 2025)]
+    places = [
+        (t, f"n6/{u}", str(year))
+        for t in (1, 2, 3)
+        for u in range(90)
+        for year in range(2000, 2025)
+    ]
     stored = [cell(n, table=t, unit=unit, period=year) for n, (t, unit, year) in enumerate(places)]
     cells = store_cells(table(spark, "cube_cells", stored), str(tmp_path))
     news = [record("-1", unit=f"6/{u}") for u in (1, 2, 500)]
@@ -118,7 +135,9 @@ def test_a_merge_writes_only_the_cells_that_change(spark, tmp_path):
 def test_a_stream_writes_only_the_series_of_its_batch(spark, tmp_path):
     for year, n_units in ((2023, 900), (2024, 2)):
         records = [record(str(u), unit=f"6/{u}", period=str(year)) for u in range(n_units)]
-        replies = table(spark, "saved_replies", [reply(year * t, records, table=t) for t in (1, 2, 3)])
+        replies = table(
+            spark, "saved_replies", [reply(year * t, records, table=t) for t in (1, 2, 3)]
+        )
         replies.write.mode("append").parquet(f"{tmp_path}/saved_replies.parquet")
         latest = streams.stream_latest_values(spark, str(tmp_path), f"{tmp_path}/output")
     assert rows_written_last(spark, f"{tmp_path}/output/latest_figures") == 6
@@ -135,7 +154,9 @@ def test_a_stream_writes_only_the_series_of_its_batch(spark, tmp_path):
 )
 def test_values_as_of_a_moment_honor_its_zone_and_filter_the_scan(spark, shared_store, moment):
     replies = [reply(hour, [record(str(hour))], hours=hour) for hour in (0, 3, 4)]
-    assert rows_of(values_as_of(table(spark, "saved_replies", replies), moment), "cell_value") == [(3,)]
+    assert rows_of(
+        values_as_of(table(spark, "saved_replies", replies), moment), "cell_value"
+    ) == [(3,)]
     plan = plan_of(values_as_of(shared_store.table("saved_replies"), moment))
     assert "fetched_at" in plan.partition("Condition : ")[2].splitlines()[0]
 

@@ -158,7 +158,9 @@ def test_held_out_cells_are_estimated_within_their_error_bars(spark):
 def test_held_out_values_have_no_say_in_any_estimate(shared_store):
     on_trial = F.expr("pmod(xxhash64(geo_code, period_code), 9) = 0 AND variable_code = '1'")
     cells = shared_store.cube(101)
-    changed = cells.withColumn("cell_value", F.when(on_trial, -1).otherwise(1) * F.col("cell_value"))
+    changed = cells.withColumn(
+        "cell_value", F.when(on_trial, -1).otherwise(1) * F.col("cell_value")
+    )
     first, second = (
         estimate_with_trial(shared_store.with_cells(own), on_trial).drop("actual_value").toArrow()
         for own in (cells, changed.to(cells.schema))

@@ -56,7 +56,8 @@ def test_rows_that_compress_or_explode_are_counted_before_a_broadcast(spark, fac
 
 def test_a_dimension_that_rivals_the_rows_is_not_copied(spark, as_if_large):
     orders, customers = (
-        spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet") for name in ("orders", "customer")
+        spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet")
+        for name in ("orders", "customer")
     )
     buyers = customers.withColumnRenamed("c_custkey", "o_custkey")
     assert "Generate" not in plan_of(lookup(orders, buyers, ["o_custkey"]))

@@ -177,7 +177,9 @@ def test_every_stored_cell_is_fetched_once_or_reported(spark, tmp_path, tables):
     planned = spark.createDataFrame(plan_paths(dirty).toArrow())
     requests = planned.where("status = 'ok'").selectExpr("xxhash64(api_path) AS request_id", "*")
     answers = answer_saved_paths(requests, dirty, f"{tmp_path}/output")
-    assert rows_of(answers.groupBy("request_id").count()) == rows_of(requests, "request_id", "n_cells")
+    assert rows_of(
+        answers.groupBy("request_id").count()
+    ) == rows_of(requests, "request_id", "n_cells")
     (reported,) = planned.where("status != 'ok'").groupBy().sum("n_cells").first()
     assert answers.select(*ADDRESS).distinct().count() + reported == dirty.cells.count()
 
