@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from cubeyard.jobs.downloads import decode_once
 from cubeyard.model import ADDRESS
-from cubeyard.operators.answers import (
-    answer_paths,
-    distinct_selections,
-    for_each_request,
-    with_selection,
-)
+from cubeyard.operators.answers import answer_paths, for_each_request, prepare_batch, with_selection
 from cubeyard.operators.replies import CODE_KEYS, decoded_records
 from cubeyard.operators.statements import statements
 from cubeyard.plans.joins import join_large
@@ -35,10 +30,10 @@ def reconcile(replies: DataFrame, store: Store, output_dir: str) -> DataFrame:
     ``differing_cells``, and ``uncompared_replies`` with their reason.
     """
     requests = replies.selectExpr("reply_id AS request_id", "api_path")
-    decoded, selections = side_by_side(
+    decoded, (selections, coverage) = side_by_side(
         store.spark,
         lambda: decode_once(replies, CODE_KEYS).withColumnRenamed("status", "reply_status"),
-        lambda: distinct_selections(requests, store),
+        lambda: prepare_batch(requests, store),
     )
     screened = with_selection(decoded, selections, "status", "format_code").withColumn(
         "reason", F.expr(_REASON)
@@ -46,7 +41,7 @@ def reconcile(replies: DataFrame, store: Store, output_dir: str) -> DataFrame:
     comparable = screened.where("reason IS NULL")
     askers = stage(comparable.selectExpr("reply_id AS request_id", "selection_id"), "askers")
     coded = selections.where("status = 'ok' AND format_code IN ('a', 'c')")
-    local = for_each_request(answer_paths(coded, store, "decimal(29,9)"), askers)
+    local = for_each_request(answer_paths(coded, coverage, store, "decimal(29,9)"), askers)
     compared = stage(_compare(local, statements(decoded_records(comparable))), "compared-cells")
     counts = compared.groupBy("reply_id").agg(
         *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in OUTCOMES),

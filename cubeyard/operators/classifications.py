@@ -18,7 +18,7 @@ def positioned_classifications(catalog: DataFrame) -> DataFrame:
 def positioned_categories(catalog: DataFrame, categories: DataFrame) -> DataFrame:
     """The listed categories, each with the position K of its classification."""
     positions = positioned_classifications(catalog).drop("classific_name")
-    return lookup(categories, positions, ["table_id", "classific_code"], "inner")
+    return categories.join(positions, ["table_id", "classific_code"])
 
 
 def cube_shapes(catalog: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from cubeyard.plans.staging import side_by_side
 from cubeyard.selection import Periods, Territory
 from cubeyard.store import Store
 
-# More periods than this are joined to the cells instead of being listed in a filter.
+# As many periods as this are joined to the cells instead of being listed in a filter.
 MAX_NAMED_PERIODS = 1000
 
 
@@ -55,16 +55,13 @@ def select_periods(cells: DataFrame, periods: DataFrame, wanted: Periods) -> Dat
     return cells.where(in_period_ranges(wanted.ranges)) if wanted.ranges else cells
 
 
-def select_cube_periods(cells: DataFrame, periods: DataFrame, wanted: Periods) -> DataFrame:
-    """``select_periods`` for one cube, whose first or last periods can be named to the scan."""
-    if wanted.edge:
-        ordered = periods.select("period_code").sort(
-            "period_code", ascending=wanted.edge == "first"
-        )
-        codes = [code for (code,) in ordered.head(min(wanted.count, MAX_NAMED_PERIODS + 1))]
-        if len(codes) <= MAX_NAMED_PERIODS:
-            return cells.where(F.col("period_code").isin(codes))
-    return select_periods(cells, periods, wanted)
+def named_periods(periods: DataFrame, wanted: Periods) -> Periods:
+    """One cube's first or last ``periods`` as a list of codes, which a scan can be pruned by."""
+    if not wanted.edge:
+        return wanted
+    ordered = periods.select("period_code").sort("period_code", ascending=wanted.edge == "first")
+    ranges = tuple((code, code) for (code,) in ordered.head(min(wanted.count, MAX_NAMED_PERIODS)))
+    return Periods(ranges=ranges) if 0 < len(ranges) < MAX_NAMED_PERIODS else wanted
 
 
 def in_period_ranges(ranges: Sequence[tuple[str, str]]) -> Column:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -11,7 +12,13 @@ from cubeyard import selection as arguments
 from cubeyard.functions.text import distinct_labels
 from cubeyard.model import DEFAULT_VARIABLES, VALUE_LABEL, category_columns
 from cubeyard.operators.presentation import DESCRIPTORS, at_precision, in_format
-from cubeyard.operators.selectors import default_variables, select_cube_periods, select_territories
+from cubeyard.operators.selectors import (
+    default_variables,
+    named_periods,
+    select_periods,
+    select_territories,
+)
+from cubeyard.plans.staging import side_by_side
 from cubeyard.selection import Selection
 from cubeyard.store import Store
 
@@ -80,11 +87,22 @@ def slice_cube(
 def answer_selection(store: Store, selection: Selection) -> DataFrame:
     """Check a selection against the catalog and answer it from its cube alone."""
     cube = store.only(selection.table_id)
-    classifications = _classifications(store, selection.table_id)
+    # The store remembers the walks for ``select_territories``.
+    walks = {(t.inside, t.codes) for t in selection.territories if t.inside}
+    classifications, periods, *_ = side_by_side(
+        store.spark,
+        partial(_classifications, store, selection.table_id),
+        lambda: named_periods(cube.periods, selection.periods),
+        partial(_check_variables, cube, selection),
+        *(partial(store.units_within, *containers) for containers in walks),
+    )
     cells = store.cube(selection.table_id, len(classifications))
     cells, shown = _select_categories(cells, classifications, selection)
-    cells = _select_variables(cells, cube, selection)
-    cells = select_cube_periods(cells, cube.periods, selection.periods)
+    if selection.variables is None:
+        cells = default_variables(cells, cube.variables)
+    else:
+        cells = cells.where(F.col("variable_code").isin(list(selection.variables)))
+    cells = select_periods(cells, cube.periods, periods)
     cells = select_territories(cells, store, selection.territories)
     cells = at_precision(cells, cube.variables, selection.precision)
     flat = in_format(cells, cube, selection.format, list(shown)).drop("table_id")
@@ -105,15 +123,14 @@ def _classifications(store: Store, table_id: int) -> list[Row | None]:
     return entry.classifications or []
 
 
-def _select_variables(cells: DataFrame, cube: Store, selection: Selection) -> DataFrame:
+def _check_variables(cube: Store, selection: Selection) -> None:
     if selection.variables is None:
-        return default_variables(cells, cube.variables)
+        return
     wanted = F.col("variable_code").isin(list(selection.variables))
     found = cube.variables.where(wanted).select("variable_code").collect()
     unknown = sorted(set(selection.variables) - {code for (code,) in found})
     if unknown:
         raise ValueError(f"Table {selection.table_id} has no variables {unknown}.")
-    return cells.where(wanted)
 
 
 def _select_categories(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cubeyard.model import CONTAINER, UNIT
 from cubeyard.plans.joins import lookup
-from cubeyard.plans.sizing import fits_broadcast, pinned
+from cubeyard.plans.sizing import pinned
 from cubeyard.plans.staging import stage
 
 # The links followed in one job. Chains that have met again are then merged, before they can
@@ -69,8 +69,7 @@ def containers_at(pairs: DataFrame, level: str, name: str) -> DataFrame:
 
 def _followed_down(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Extend direct ``pairs`` to everything that ``links`` place inside their containers."""
-    links = links.drop("n_links")
-    links, depth = F.broadcast(links) if fits_broadcast(links) else links.hint("merge"), 1
+    links, depth = links.drop("n_links"), 1
     while True:
         pairs = _extend(pairs, links, depth)
         pairs = pinned(pairs) or stage(pairs, "chains")
@@ -83,11 +82,11 @@ def _extend(pairs: DataFrame, links: DataFrame, depth: int) -> DataFrame:
     """Add what lies up to ``LINKS_PER_STAGE`` links below the pairs found last, at ``depth``."""
     chains = pairs.where(f"n_links = {depth}").drop("n_links").toDF("level_0", "code_0", *CONTAINER)
     for hop in range(LINKS_PER_STAGE):
-        onward = links.toDF(f"level_{hop + 1}", f"code_{hop + 1}", "from_level", "from_code")
+        onward = links.toDF(f"level_{hop + 1}", f"code_{hop + 1}", f"in_level_{hop}", f"in_{hop}")
         # Chains that have ended are keyed by their last unit, or they would share one task.
-        last_code = F.coalesce(*(f"code_{earlier}" for earlier in range(hop, -1, -1)))
-        continues = F.expr(f"level_{hop} = from_level") & (last_code == F.col("from_code"))
-        chains = chains.join(onward, continues, "left").drop("from_level", "from_code")
+        last_code = f"coalesce({', '.join(f'code_{earlier}' for earlier in range(hop, -1, -1))})"
+        continues = f"level_{hop} = in_level_{hop} AND {last_code} = in_{hop}"
+        chains = chains.join(onward, F.expr(continues), "left")
     stops = [f"level_{hop}, code_{hop}, {depth + hop}" for hop in range(LINKS_PER_STAGE + 1)]
     reached = chains.selectExpr(
         *CONTAINER, f"stack({len(stops)}, {', '.join(stops)}) AS (geo_level, geo_code, n_links)"

@@ -85,6 +85,12 @@ def _row_bound(spark: SparkSession, plan) -> float:
     operator = plan.nodeName()
     if operator in _NARROWING:
         return sum(_row_bound(spark, child) for child in _items(plan.children()))
+    if operator == "Join" and plan.joinType().sql() in ("LEFT SEMI", "LEFT ANTI"):
+        return _row_bound(spark, plan.left())
+    if operator == "Generate":
+        exploded = plan.generator().children().head()
+        if exploded.nodeName() == "CreateArray":
+            return exploded.children().size() * _row_bound(spark, plan.child())
     if operator == "LogicalRelation" and plan.relation().toString() == "parquet":
         files = plan.relation().inputFiles()
         if len(files) <= MAX_FOOTERS:

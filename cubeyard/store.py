@@ -30,6 +30,7 @@ class Store:
         self.spark = spark
         self._find = cache(find)
         self._containments: dict[frozenset[str], DataFrame] = {}
+        self._walk_down = cache(lambda level, codes: units_within(self.units, level, codes))
 
     @classmethod
     def open(cls, spark: SparkSession, *folders: str) -> "Store":
@@ -146,7 +147,7 @@ class Store:
         """The units that lie within any of the ``codes`` of ``level``, possibly repeated."""
         if self._has("geo_containment"):
             return self.table("geo_containment").where(is_inside(level, codes)).select(*UNIT)
-        return units_within(self.units, level, codes)
+        return self._walk_down(level, tuple(codes))
 
     def _has(self, name: str) -> bool:
         return self._find(name, SCHEMAS[name]) is not None
