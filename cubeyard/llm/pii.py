@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cubeyard.llm import pii_spans
 from cubeyard.llm.frames import whole_text, with_fields
 from cubeyard.llm.pii_examples import planted_examples
-from cubeyard.llm.pii_spans import KINDS, Span
+from cubeyard.llm.pii_spans import KINDS, Candidates, Span
 from cubeyard.llm.semi_crf import SemiCrf
 
 FINDINGS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
@@ -101,10 +101,10 @@ def _share(docs: DataFrame, model: SemiCrf):
 
 
 def _fit(examples: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
-    labelled = []
+    labelled, candidates = [], Candidates()
     for text, spans in examples:
         labels = {(s.start, s.end): KINDS.index(s.kind) + 1 for s in spans if s.kind in KINDS}
-        for lattice, places in pii_spans.candidates(text):
+        for lattice, places in candidates.of(text):
             labelling, covered = [], 0
             for segment, place in enumerate(places):
                 if place in labels and place[0] >= covered:
@@ -116,23 +116,23 @@ def _fit(examples: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
 
 def _findings(texts: pa.Array, model: SemiCrf) -> Iterator[tuple[int, list[Finding]]]:
     """Each row that has findings, with them. No span crosses a line, and few lines have a cue."""
-    cue = re.compile(pii_spans.CUE)
+    cue, candidates = re.compile(pii_spans.CUE), Candidates()
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, cue.pattern)).to_pylist():
         found, at = [], 0
         for line in texts[row].as_py().split("\n"):
             if cue.search(line):
-                for kind, start, end, by_rule in _in_line(line, model):
+                for kind, start, end, by_rule in _in_line(line, model, candidates):
                     found.append((kind, at + start, at + end, by_rule))
             at += len(line) + 1
         if found:
             yield row, found
 
 
-def _in_line(line: str, model: SemiCrf) -> list[Finding]:
+def _in_line(line: str, model: SemiCrf, candidates: Candidates) -> list[Finding]:
     proven = sorted(pii_spans.rule_spans(line), key=lambda span: span.start)
     reach = list(accumulate((span.end for span in proven), max, initial=0))
     found = [(*span, True) for span in proven]
-    for lattice, places in pii_spans.candidates(line):
+    for lattice, places in candidates.of(line):
         for segment, label in model.decode(lattice):
             start, end = places[segment]
             if end > reach[bisect_right(proven, start, key=lambda span: span.start)]:

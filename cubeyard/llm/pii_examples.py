@@ -9,10 +9,11 @@ import string
 from collections.abc import Sequence
 from random import Random
 
-from cubeyard.llm.pii_spans import TITLES, Span, iban_remainder, passes_luhn
+from cubeyard.llm.pii_spans import KEY_PREFIX, TITLES, Span, iban_remainder, passes_luhn
 
 # Formats by kind. '#' is a digit, 'w' a word, 'W' a capitalized word, 'o' a number up to 255,
-# 'h' a hexadecimal digit, 'u' a capital or digit and 'k' any letter or digit. Quoted text stays.
+# 'h' a hexadecimal digit, 'U' a capital, 'u' a capital or digit and 'k' any letter or digit.
+# Quoted text stays as it is.
 FORMATS = {
     "email": (
         "w@w.'com'",
@@ -37,7 +38,10 @@ FORMATS = {
     ),
     "national_id": ("###-##-####", "###.###.###-##"),
     "iban": ("'DE'## #### #### #### #### ##", "'ES'" + "#" * 22, "'GB'## uuuu #### #### #### ##"),
-    "secret": ("h" * 32, "h" * 40, "k" * 40, "'AKIA'" + "u" * 16, "'sk-'" + "k" * 32),
+    "secret": (
+        *("h" * 20, "h" * 32, "h" * 40, "k" * 40, "'sk-'" + "k" * 32),
+        *(f"'{KEY_PREFIX}'" + symbol * 16 for symbol in "uU"),
+    ),
     "person": ("W", "W W", "W W-W"),
     "address": ("### W 'Street'", "## W W 'Road'", "#### W 'Avenue'", "# W 'Lane'", "## W 'St'"),
 }
@@ -95,11 +99,12 @@ def _value(kind: str | None, words: Sequence[str], random: Random) -> str:
         "W": lambda: random.choice(words).capitalize(),
         "o": lambda: str(random.randrange(256)),
         "h": lambda: random.choice("0123456789abcdef"),
+        "U": lambda: random.choice(string.ascii_uppercase),
         "u": lambda: random.choice(string.ascii_uppercase + string.digits),
         "k": lambda: random.choice(string.ascii_letters + string.digits),
     }
     form = random.choice(FORMATS.get(kind, HARMLESS_FORMATS))
-    value = re.sub("'([^']+)'|[#wWohuk]", lambda part: part[1] or fill[part[0]](), form)
+    value = re.sub("'([^']+)'|[#wWohUuk]", lambda part: part[1] or fill[part[0]](), form)
     if kind == "iban":
         check = 98 - iban_remainder(f"{value[:2]}00{value[4:]}".replace(" ", ""))
         return f"{value[:2]}{check:02}{value[4:]}"

@@ -4,6 +4,7 @@ import re
 import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,20 +14,26 @@ from cubeyard.llm.semi_crf import Lattice
 RULE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*RULE_KINDS, "national_id", "iban", "secret", "person", "address")
 FEATURE_SLOTS = 1 << 16
-MAX_ENTITY_TOKENS, MAX_ENTITY_CHARS = 20, 160
+MAX_ENTITY_TOKENS, MAX_ENTITY_WORDS, MAX_ENTITY_CHARS = 20, 7, 160
+CACHED_FORMS = 1 << 15
+DIGITS_AS_NINES = str.maketrans(string.digits, "9" * 10)
 
 MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 # Words that introduce a person's name, in English, German, French and Spanish.
 TITLES = ("Mr", "Mrs", "Ms", "Mx", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
 INTRODUCTION = rf"(?:{'|'.join(TITLES)})\.?|[Nn]ame:|name is"
+# Access key ids begin like this and need not have a digit.
+KEY_PREFIX = "AKIA"
 # Every span has one of these in or before it. Python and RE2 read the pattern alike.
-CUE = rf"[0-9@]|[\[(]at[\])]|(?:{INTRODUCTION}) "
-_MARKED, _CAPITALIZED = r"[^\s0-9@]*+[0-9@]\S*+", r" [A-ZÀ-Þ][^\s0-9@]*+(?!\S)"
+CUE = rf"[0-9@]|{KEY_PREFIX}|[\[(]at[\])]|(?:{INTRODUCTION}) "
+_MARKED = rf"(?:[^\s0-9@]*+[0-9@]|\S*?{KEY_PREFIX})\S*+"
+_CAPITALIZED = r" [A-ZÀ-Þ][^\s0-9@]*+(?!\S)"
 _SPELLED_OUT = r"\S++ [\[(]at[\])] \S++(?: [\[(]dot[\])] \S++)*+"
 _CLUE = rf"(?:{_SPELLED_OUT}|{_MARKED}|(?:{INTRODUCTION})(?= [A-ZÀ-Þ]))(?:{_CAPITALIZED}){{0,4}}+"
 STRETCH = re.compile(rf"(?<!\S){_CLUE}(?: {_CLUE})*+")
@@ -63,28 +70,64 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97
 
 
-def candidates(text: str) -> Iterator[tuple[Lattice, list[tuple[int, int]]]]:
-    """For each stretch of words around a cue, its lattice and the place of each segment.
+class Candidates:
+    """Builds the lattices of texts.
 
-    Text between the stretches can only be outside, so each stretch is decoded on its own.
+    Apart from checksums, features ignore which digits a span has. They are remembered by the
+    span's form, which keeps tables of numbers affordable.
     """
-    for stretch in STRETCH.finditer(text):
-        tokens = list(TOKEN.finditer(text, *stretch.span()))
-        opening = [token[0].isalnum() or token[0] in "+(" for token in tokens]
-        segments = [
-            (first, last)
-            for last, token in enumerate(tokens)
-            if token[0].isalnum()
-            for first in range(max(last + 1 - MAX_ENTITY_TOKENS, 0), last + 1)
-            if opening[first] and token.end() - tokens[first].start() <= MAX_ENTITY_CHARS
-        ]
-        if segments:
-            places = [(tokens[first].start(), tokens[last].end()) for first, last in segments]
-            features = np.fromiter(
-                (slot for place in places for slot in _feature_slots(text, *place)), np.uint16
-            )
+
+    def __init__(self):
+        self._slots = lru_cache(CACHED_FORMS)(_feature_slots)
+
+    def of(self, text: str) -> Iterator[tuple[Lattice, list[tuple[int, int]]]]:
+        """For each stretch of words around a cue, its lattice and the place of each segment.
+
+        Text between the stretches can only be outside, so each stretch is decoded on its own.
+        """
+        masked = text.translate(DIGITS_AS_NINES)
+        for stretch in STRETCH.finditer(text):
+            tokens = [token.span() for token in TOKEN.finditer(text, *stretch.span())]
+            segments = list(_segments(text, tokens))
+            if not segments:
+                continue
+            before = {start: _context_before(masked, start) for start, _ in tokens}
+            places = [(tokens[first][0], tokens[last][1]) for first, last in segments]
+            features = [
+                self._slots(masked[a:z], *before[a], masked[z : z + 2], *_checksums(text[a:z]))
+                for a, z in places
+            ]
             firsts, lasts = np.array(segments).T
-            yield Lattice(len(tokens), firsts, lasts + 1, features.reshape(len(places), -1)), places
+            yield Lattice(len(tokens), firsts, lasts + 1, np.array(features, np.uint16)), places
+
+
+def _segments(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The first and last tokens of the runs that are short enough to be an entity, by their end."""
+    for last, (last_start, end) in enumerate(tokens):
+        if not text[last_start].isalnum():
+            continue
+        for first in range(last, max(last - MAX_ENTITY_TOKENS, -1), -1):
+            start = tokens[first][0]
+            if end - start > MAX_ENTITY_CHARS or text.count(" ", start, end) >= MAX_ENTITY_WORDS:
+                break
+            if text[start].isalnum() or text[start] in "+(":
+                yield first, last
+
+
+def _context_before(text: str, start: int) -> tuple[str, str]:
+    """The last word before a position, and the last two characters."""
+    before = text[max(start - 24, 0) : start]
+    return "".join(re.findall(r"[^\W\d_]+", before)[-1:]).lower(), before[-2:]
+
+
+def _checksums(span: str) -> tuple[bool, bool, bool]:
+    """Whether a span is valid as a card number, as an IPv4 address and as a bank account."""
+    compact = span.replace(" ", "").replace("-", "")
+    return (
+        13 <= len(compact) <= 19 and compact.isdecimal() and passes_luhn(compact),
+        bool(IP.fullmatch(span)) and _is_ip(span),
+        bool(IBAN.fullmatch(compact)) and iban_remainder(compact) == 1,
+    )
 
 
 def _mail_addresses(text: str) -> Iterator[Span]:
@@ -121,35 +164,33 @@ def _shape(text: str, sized: bool = False) -> str:
     return re.sub(r"[^\W_]+", of_token, text)
 
 
-def _feature_slots(text: str, start: int, end: int) -> list[int]:
+def _feature_slots(
+    span: str, cue: str, before: str, after: str, is_card: bool, is_ip: bool, is_iban: bool
+) -> list[int]:
     """Features of the span as a whole: its form, its checksums, and how it meets its context."""
-    span, before = text[start:end], text[max(start - 24, 0) : start]
-    shape, digits, compact = _shape(span), _digits(span), span.replace(" ", "")
+    shape, left, right = _shape(span), _shape(before), _shape(after)
     symbols = "".join(sorted(set(shape)))
-    cue = "".join(re.findall(r"[^\W\d_]+", before)[-1:]).lower()
-    left, right = _shape(before[-2:]), _shape(text[end : end + 2])
     whole = not re.search(r"\w[-.@:_/+]?\Z|\+\Z", left), not re.match(r"[-.@:_/]?\w", right)
     checks = (
-        bool(IP.fullmatch(span)) and _is_ip(span),
+        is_ip,
         bool(re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\W\d_]+", span)),
-        bool(re.fullmatch("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", compact))
-        and iban_remainder(compact) == 1,
-        bool(re.fullmatch("[0-9a-f]{1,4}(?::[0-9a-f]{0,4}){3,7}", span)),
+        is_iban,
+        bool(re.fullmatch("[9a-f]{1,4}(?::[9a-f]{0,4}){3,7}", span)),
     )
     features = (
         whole,
         shape,
         _shape(span, sized=True),
         (_shape(span, sized=True), whole),
-        (symbols, len(digits)),
+        (symbols, span.count("9")),
         (symbols, len(span) // 6, span.count(" ")),
-        (13 <= len(digits) <= 19 and passes_luhn(digits), symbols),
+        (is_card, symbols),
         (checks, whole),
         cue,
         (cue, shape),
         left,
         right,
-        re.sub(r"\d", "9", span[:4]),
-        re.sub(r"\d", "9", span.rpartition(" ")[2][-6:].lower()),
+        span[:4],
+        span.rpartition(" ")[2][-6:].lower(),
     )
     return [zlib.crc32(repr(pair).encode()) % FEATURE_SLOTS for pair in enumerate(features)]

@@ -100,6 +100,7 @@ def test_sentences_are_redacted_and_harmless_numbers_stay(spark, model):
             "first\nthe card [CARD] came from [IP]"
         ),
         "ask Dr. Alba Quint at 12 Mill Lane today": "ask Dr. [PERSON] at [ADDRESS] today",
+        f"use AKIA{'MADEUPXY' * 2} now": "use [SECRET] now",
         "id 123-45-6789 and jo [at] example [dot] com": "id [NATIONAL_ID] and [EMAIL]",
         f'set token = "{"9f3c0a7be1" * 4}" here': 'set token = "[SECRET]" here',
     }
