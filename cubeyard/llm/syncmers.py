@@ -31,13 +31,14 @@ def anchors(
     if not 0 < s < k:
         raise ValueError("The inner length s must be positive and less than k.")
     reach = k - s
+    n_blocks = f"int(greatest(length(bytes) - {k}, 0) div {BLOCK}) + 1"
+    # The repeats all refer to one value. Named inside a lambda, it would be copied each time.
     blocks = docs.select(*keys, text_bytes().alias("bytes")).selectExpr(
         *keys,
         f"length(bytes) < {k + reach - 1} AS short",
-        f"""posexplode(transform(sequence(0, greatest(length(bytes) - {k}, 0), {BLOCK}),
-                at -> substring(bytes, at + 1, {BLOCK + k - 1}))) AS (block, piece)""",
+        f"""posexplode(transform(array_repeat(bytes, {n_blocks}), (held, block) ->
+                substring(held, block * {BLOCK} + 1, {BLOCK + k - 1}))) AS (block, piece)""",
     )
-    # The repeats all refer to one piece. Named inside the lambda, it would be copied each time.
     ranked = blocks.selectExpr(
         *keys,
         "short",
