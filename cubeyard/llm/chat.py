@@ -5,10 +5,11 @@ spans of whole turns. Every window keeps the conversation's system turn and repe
 history. An assistant text is under the loss mask only in the window where it is new.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.llm.frames import whole_text
+from cubeyard.llm.frames import private_name, settle, whole_text
+from cubeyard.plans.joins import lookup
 from cubeyard.plans.ordering import with_position
 
 START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
@@ -55,8 +56,11 @@ def format_windows(
     stay, repeated ones too, ordered by role and text. Other columns are ignored.
     """
     if budget < 1 or not 0 <= history_turns < SECTION_TURNS:
-        raise ValueError(f"The budget must be positive, and the history under {SECTION_TURNS} turns.")
-    sections = _sections(_numbered(turns, tokens), history_turns)
+        raise ValueError(
+            f"The budget must be positive, and the history under {SECTION_TURNS} turns."
+        )
+    short, long = (_sections(part, history_turns) for part in _numbered(turns, tokens))
+    sections = short.unionByName(long)
     return _rendered(_windows(sections, budget, history_turns, history_tokens), budget)
 
 
@@ -82,17 +86,36 @@ def _prefix_sums(numbers: str) -> str:
     return f"aggregate({numbers}, array(0L), (s, n) -> array_append(s, element_at(s, -1) + n))"
 
 
-def _numbered(turns: DataFrame, tokens: Column | None) -> DataFrame:
+def _numbered(turns: DataFrame, tokens: Column | None) -> tuple[DataFrame, DataFrame]:
+    """The turns of the short and of the long conversations, with ``position`` and ``group_size``.
+
+    A conversation that fits one section is numbered where it is gathered, so its texts are
+    shuffled once. Only the long ones need to be numbered across tasks.
+    """
+    key = private_name("conversation")
+    keyed = turns.withColumn(key, F.struct("conv_id"))
+    sizes = keyed.groupBy(key).count()
+    long_keys = settle(
+        sizes.where(F.col("count") > SECTION_TURNS).select(key), "long-conversations"
+    )
     counted = estimated_tokens(escape(whole_text())) if tokens is None else tokens
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        whole_text().alias("text"),
-        (F.coalesce(counted.cast("long"), F.lit(0)) + TOKENS_PER_TURN).alias("tokens"),
+    short, long = (
+        lookup(keyed, long_keys, [key], how).select(
+            F.col(key).alias("conversation"),
+            "turn",
+            F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+            whole_text().alias("text"),
+            (F.coalesce(counted.cast("long"), F.lit(0)) + TOKENS_PER_TURN).alias("tokens"),
+        )
+        for how in ("anti", "semi")
     )
     order = [F.asc_nulls_last("turn"), "role", F.substring("text", 1, 64), F.xxhash64("text")]
-    return with_position(rows, ["conversation"], order)
+    whole = Window.partitionBy("conversation")
+    numbers = {
+        "position": F.row_number().over(whole.orderBy(*order)).cast("long"),
+        "group_size": F.count("*").over(whole),
+    }
+    return short.withColumns(numbers), with_position(long, ["conversation"], order)
 
 
 def _sections(numbered: DataFrame, history_turns: int) -> DataFrame:
@@ -101,12 +124,12 @@ def _sections(numbered: DataFrame, history_turns: int) -> DataFrame:
     leads = "position = 1 AND role = 'system'"
     needed_until = f"if({leads}, group_size, least(position + {history_turns}, group_size))"
     dealt = numbered.selectExpr(
-        "conversation.conv_id",
+        "conversation",
         f"{leads} AS leads",
         "struct(position, role, text, tokens) AS turn",
         f"explode(sequence((position - 1) div {size}, ({needed_until} - 1) div {size})) AS section",
     )
-    return dealt.groupBy("conv_id", "section").agg(
+    return dealt.groupBy("conversation", "section").agg(
         F.expr("collect_list(turn) FILTER (WHERE leads)").alias("system"),
         F.expr("sort_array(collect_list(turn) FILTER (WHERE NOT leads OR section = 0))").alias(
             "turns"
@@ -130,7 +153,7 @@ def _windows(sections: DataFrame, budget: int, history_turns: int, history_token
         (cuts, i) -> if(sums[i + 1] - sums[try_element_at(cuts, -1).history] <= room, cuts,
                         array_append(cuts, struct({history} AS history, i AS fresh))))"""
     spans = summed.withColumn("cuts", F.expr(cuts)).selectExpr(
-        "conv_id",
+        "conversation.conv_id",
         "system",
         """inline(transform(cuts, (cut, w) -> struct(
                turns[cut.fresh].position AS first_turn,
@@ -144,21 +167,19 @@ def _windows(sections: DataFrame, budget: int, history_turns: int, history_token
 
 def _rendered(windows: DataFrame, budget: int) -> DataFrame:
     def written(turn: Column) -> Column:
+        is_fresh = turn["position"] >= F.col("first_turn")
         return F.struct(
             F.concat(F.lit(START), escape(turn["role"]), F.lit(TEXT)).alias("head"),
             escape(turn["text"]).alias("body"),
-            ((turn["role"] == "assistant") & (turn["position"] >= F.col("first_turn"))).alias("learn"),
+            (is_fresh & (turn["role"] == "assistant")).alias("learn"),
         )
 
     lengths = f"transform(parts, p -> length(p.head) + length(p.body) + {len(END)})"
-    return (
-        windows.withColumns(
-            {
-                "parts": F.transform("turns", written),
-                "n_tokens": F.expr("aggregate(turns, 0L, (n, t) -> n + t.tokens)"),
-            }
-        )
-    ).selectExpr(
+    added = {
+        "parts": F.transform("turns", written),
+        "n_tokens": F.expr("aggregate(turns, 0L, (n, t) -> n + t.tokens)"),
+    }
+    return windows.withColumns(added).selectExpr(
         "conv_id",
         "first_turn",
         "size(filter(turns, t -> t.position < first_turn)) AS n_repeated",
