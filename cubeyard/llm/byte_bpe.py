@@ -3,6 +3,7 @@
 import json
 import re
 from codecs import charmap_decode
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,11 @@ class Encoder:
 
     def __init__(self, file: bytes):
         word_memo.use_threads(1)
-        self._tokenizer = Tokenizer.from_buffer(file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_buffer(file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._by_words = _splits_at_word_cuts(json.loads(file))
-        self._memo = word_memo.WordMemo(self._encode_words)
+        self._memo = word_memo.WordMemo(partial(_encode_words, tokenizer, self._by_words))
 
     def encode(self, texts: Texts) -> list[np.ndarray]:
         """The ids of each text, without special tokens added."""
@@ -37,16 +38,17 @@ class Encoder:
         ids = word_memo.ids_by_text(*self._memo.look_up(texts, _within_texts(cuts, texts)))
         return np.split(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()[1:-1])
 
-    def _encode_words(self, words: list[str]) -> pa.StructArray:
-        """A plain word is one pre-token, so it can go to the model directly, at half the cost."""
-        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
-        ids = [
-            [token.id for token in tokenize(charmap_decode(word.encode(), None, BYTE_SYMBOLS)[0])]
-            if self._by_words and PLAIN_WORD.fullmatch(word)
-            else encode(word, add_special_tokens=False).ids
-            for word in words
-        ]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32()))], ["ids"])
+
+def _encode_words(tokenizer: Tokenizer, byte_level: bool, words: list[str]) -> pa.StructArray:
+    """A plain word is one pre-token, so it can go to the model directly, at half the cost."""
+    tokenize = tokenizer.model.tokenize
+    ids = [
+        [token.id for token in tokenize(charmap_decode(word.encode(), None, BYTE_SYMBOLS)[0])]
+        if byte_level and PLAIN_WORD.fullmatch(word)
+        else tokenizer.encode(word, add_special_tokens=False).ids
+        for word in words
+    ]
+    return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32()))], ["ids"])
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:

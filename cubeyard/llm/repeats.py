@@ -85,7 +85,9 @@ def _with_cut(docs: DataFrame, name: str, min_length: int, whole_characters: boo
         return pa.array(cuts, pa.struct([("spans", found.type), ("kept", pa.binary())]))
 
     joined = docs.withColumn(key, F.struct(*_row_key())).join(spans, key, "left").drop(key)
-    return joined.withColumn(name, cut_out(F.when(F.isnotnull(name), text_bytes()), name))
+    # Otherwise a later filter on the text would cut it again, in a second worker for every task.
+    once = cut_out.asNondeterministic()
+    return joined.withColumn(name, once(F.when(F.isnotnull(name), text_bytes()), name))
 
 
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cubeyard.llm import word_memo
 from tests.llm.corpus import ODD_TEXTS, corpus, frame, prose, with_clashes
+from tests.support import plan_of
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -39,6 +40,7 @@ def test_stages_return_their_columns_for_odd_rows_and_no_rows(spark, name, stage
     docs = with_clashes(docs, "kept", "spans", "fingerprint", "start", "had_text")
     result = stage(spark, docs, "")
     assert result.dtypes == docs.dtypes
+    assert plan_of(result).count(") ArrowEvalPython") <= 1
     kept = result.collect()
     assert 20 in [row.doc_id for row in kept]
     assert all(
