@@ -59,9 +59,10 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, one with its smallest id, with all its columns."""
     groups = _groups(_fingerprinted(docs, shingle_words), max_distance, blocks)
     key = private_name("identity")
-    leaders = groups.where("leads").select(F.col("leader").alias(key))
-    kept = docs.withColumn(key, _identity()).join(leaders, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # As text, the key has one type on both sides, so the two steps share a single shuffle.
+    leaders = groups.where("leads").select(F.col("leader").cast("string").alias(key))
+    distinct = docs.withColumn(key, _identity().cast("string")).dropDuplicates([key])
+    return distinct.join(leaders, key).drop(key)
 
 
 def _identity() -> Column:
