@@ -29,7 +29,7 @@ PIECES = (
     "sequence_id long, offset long, leftover boolean"
 )
 # The leftovers of this many partitions meet in one task.
-MERGED_PARTITIONS = 32
+MERGED_PARTITIONS = 8
 
 
 def pack_documents(
