@@ -9,7 +9,7 @@ once per block. Nothing is pruned; n-grams are told apart by 64-bit hashes.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from cubeyard.llm.frames import doc_id, settle, text_bytes
 
 # What a document is for: the counts, the counts and the mixture weights, or scoring alone.
 RETAINED, DELETED, SCORED = range(3)
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 # Hashes that stand for the start and the end of a document.
 START, END = 1, 2
 
@@ -102,26 +102,37 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block_ids = count(TaskContext.get().partitionId() << 32)
+    first_id = TaskContext.get().partitionId() << 32
+    for block_id, docs in enumerate(_gathered_by_role(batches), first_id):
+        words, bounds = Texts.of(docs["text"]).lowered().words()
+        numbers, vocabulary = words.numbered()
+        tokens = np.insert(numbers + 1, bounds[1:], 0)
+        yield pa.record_batch(
+            {
+                "block": [block_id],
+                "role": [docs["role"][0].as_py()],
+                "n_docs": [docs.num_rows],
+                "n_tokens": [len(tokens)],
+                "doc_ids": pa.ListArray.from_arrays([0, docs.num_rows], docs["doc_id"]),
+                "lengths": [pack(np.diff(bounds) + 1)],
+                "vocabulary": [np.insert(Texts.of(vocabulary).hashes(), 0, END).tobytes()],
+                "tokens": [pack(tokens)],
+            }
+        )
+
+
+def _gathered_by_role(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = {role: [] for role in (RETAINED, DELETED, SCORED)}
     for batch in batches:
-        for role in (RETAINED, DELETED, SCORED):
-            docs = batch.filter(pc.equal(batch["role"], role))
-            for rows, texts in chunks(docs["text"], BLOCK_BYTES):
-                words, bounds = texts.lowered().words()
-                numbers, vocabulary = words.numbered()
-                tokens = np.insert(numbers + 1, bounds[1:], 0)
-                yield pa.record_batch(
-                    {
-                        "block": [next(block_ids)],
-                        "role": [role],
-                        "n_docs": [texts.size],
-                        "n_tokens": [len(tokens)],
-                        "doc_ids": pa.ListArray.from_arrays([0, texts.size], docs["doc_id"][rows]),
-                        "lengths": [pack(np.diff(bounds) + 1)],
-                        "vocabulary": [np.insert(Texts.of(vocabulary).hashes(), 0, END).tobytes()],
-                        "tokens": [pack(tokens)],
-                    }
-                )
+        for rows, _ in chunks(batch["text"], BLOCK_BYTES // 8):
+            for role, parts in waiting.items():
+                parts.append(batch[rows].filter(pc.equal(batch["role"][rows], role)))
+                if not parts[-1].num_rows:
+                    parts.pop()
+                elif sum(part.nbytes for part in parts) >= BLOCK_BYTES:
+                    yield pa.concat_batches(parts)
+                    parts.clear()
+    yield from (pa.concat_batches(parts) for parts in waiting.values() if parts)
 
 
 def _questions(
