@@ -84,7 +84,9 @@ def _with_cut(docs: DataFrame, name: str, min_length: int, whole_characters: boo
         cuts = [_cut(t.as_py(), own.as_py(), whole_characters) for t, own in zip(texts, found)]
         return pa.array(cuts, pa.struct([("spans", found.type), ("kept", pa.binary())]))
 
-    joined = docs.withColumn(key, F.struct(*_row_key())).join(spans, key, "left").drop(key)
+    # The spans grow with the corpus, so they are never broadcast.
+    keyed = docs.withColumn(key, F.struct(*_row_key()))
+    joined = keyed.join(spans.hint("merge"), key, "left").drop(key)
     # Otherwise a later filter on the text would cut it again, in a second worker for every task.
     once = cut_out.asNondeterministic()
     return joined.withColumn(name, once(F.when(F.isnotnull(name), text_bytes()), name))
@@ -149,7 +151,7 @@ def _regions(texts: DataFrame, routed: DataFrame, length: int) -> DataFrame:
                OR runs[i + 1].first != run.stop OR runs[i + 1].shard != run.shard) AS closing""",
     )
     # Binding the text to a lambda variable keeps Spark from copying it for every region.
-    return texts.join(joined, [*ROW, "start"]).selectExpr(
+    return texts.join(joined.hint("merge"), [*ROW, "start"]).selectExpr(
         *ROW,
         f"""inline(transform(array(bytes), text -> zip_with(opening, closing, (a, z) -> struct(
                 a.shard, a.split, start + a.first AS start,
