@@ -117,11 +117,16 @@ def whole_records(replies: DataFrame) -> DataFrame:
 
 def numbered_records(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per ``record`` in the ``objects`` of replies, with its ``row_no``."""
+    return numbered_objects(parsed, *carried).where("row_no > 0")
+
+
+def numbered_objects(parsed: DataFrame, *carried: str) -> DataFrame:
+    """``numbered_records``, with a header as row 0 and a null row for a reply without objects."""
     # With an inner explode Spark would add a non-empty filter that parses every body again.
     exploded = parsed.select(*ORIGIN, "has_header", *carried, F.posexplode_outer("objects"))
     return exploded.selectExpr(
         *ORIGIN, f"pos + 1 - {_HEADER_ROWS} AS row_no", *carried, "col AS record"
-    ).where("row_no > 0")
+    )
 
 
 def record_count() -> Column:

@@ -1,28 +1,44 @@
 """Streams over the replies of a running harvest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeyard.model import SERIES
 from cubeyard.operators.harvest import reply_statuses
-from cubeyard.operators.many_axes import overfull_records
-from cubeyard.operators.replies import decode, each_once, failures
-from cubeyard.operators.statements import latest_figures, read_statements
+from cubeyard.operators.many_axes import may_be_overfull, overfull_records
+from cubeyard.operators.replies import ORIGIN, each_once
+from cubeyard.operators.statements import latest_figures, read_statements, statements_and_failures
 from cubeyard.streaming.sinks import LiveTable, append_to, upsert_into
 
+_QUARANTINED = """reply_id bigint, table_id bigint, fetched_at timestamp_ntz, outcome string,
+    failure struct<api_path: string, status: string, body: string>"""
+
 
 def ingest_statements(
     replies: DataFrame, output_dir: str, interval: str | None = None
 ) -> LiveTable:
-    """Append each reply's statements to ``statements``, or the reply to ``failed_replies``, once.
+    """Append each reply's statements, or the failed reply itself, to ``ingested`` exactly once.
 
-    The outputs are separate queries, so each has Spark's exactly-once guarantee by itself.
-    Records with more than three categories are also appended to ``overfull_records``.
+    Statements and quarantine are the partitions 'stated' and 'failed' of that table, so a body is
+    parsed once and both are committed together. The returned table reads the statements, and
+    ``read_failed_replies`` the quarantine. Records with more than three categories are also
+    appended to ``overfull_records``.
     """
-    stated = append_to(read_statements(each_once(replies)), output_dir, "statements", interval)
-    failed = append_to(each_once(failures(decode(replies))), output_dir, "failed_replies", interval)
-    overfull = append_to(overfull_records(replies), output_dir, "overfull_records", interval)
-    return LiveTable(stated.read, [*stated.queries, *failed.queries, *overfull.queries])
+    outcome = F.expr("IF(failure IS NULL, 'stated', 'failed')")
+    rows = statements_and_failures(each_once(replies)).withColumn("outcome", outcome)
+    ingested = append_to(rows, output_dir, "ingested", interval, partition_by=["outcome"])
+    too_wide = overfull_records(each_once(replies.where(may_be_overfull())))
+    overfull = append_to(too_wide, output_dir, "overfull_records", interval)
+    return LiveTable(
+        lambda: ingested.read().where("outcome = 'stated'").drop("outcome", "failure"),
+        [*ingested.queries, *overfull.queries],
+    )
+
+
+def read_failed_replies(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The replies that ``ingest_statements`` has quarantined, with their status and body."""
+    ingested = spark.read.schema(_QUARANTINED).parquet(f"{output_dir}/ingested")
+    return ingested.where("outcome = 'failed'").select(*ORIGIN, "failure.*")
 
 
 def track_latest_figures(

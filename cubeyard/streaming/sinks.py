@@ -48,10 +48,17 @@ class LiveTable:
             query.stop()
 
 
-def append_to(rows: DataFrame, output_dir: str, name: str, interval: str | None) -> LiveTable:
+def append_to(
+    rows: DataFrame,
+    output_dir: str,
+    name: str,
+    interval: str | None,
+    partition_by: Sequence[str] = (),
+) -> LiveTable:
     """Append a stream to a Parquet table exactly once, by Spark's own log of committed files."""
     path = f"{output_dir}/{name}"
-    query = _start(rows, rows.writeStream.format("parquet").option("path", path), path, interval)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    query = _start(rows, writer, path, interval)
     return LiveTable(lambda: rows.sparkSession.read.schema(rows.schema).parquet(path), [query])
 
 

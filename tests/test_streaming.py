@@ -11,7 +11,7 @@ import pytest
 from cubeyard.queries import sql, streams
 from cubeyard.sources.files import read_arrivals
 from cubeyard.sources.published import PublishedTable
-from cubeyard.streaming.replies import watch_health
+from cubeyard.streaming.replies import read_failed_replies, watch_health
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, cube, duckdb_views, moment, reply, rows_of, table
 
@@ -48,7 +48,7 @@ def test_restarts_late_rows_and_repeats_change_nothing(spark, tmp_path, name, so
     assert_same_rows(result.toArrow(), connection.sql(sql.statements()[name]).to_arrow_table())
     if name == "stream_reply_ingest":
         statuses = connection.sql(sql.statements()["reply_triage"]).fetchall()
-        failed = rows_of(spark.read.parquet(f"{output}/failed_replies"), "reply_id", "status")
+        failed = rows_of(read_failed_replies(spark, output), "reply_id", "status")
         assert failed == sorted(row[:2] for row in statuses if row[1] != "ok")
 
 
@@ -72,6 +72,19 @@ def test_a_batch_that_was_written_but_not_committed_is_replayed_harmlessly(
     assert_same_rows(resumed.toArrow(), expected)
 
 
+def test_a_repeated_reply_is_stated_quarantined_or_reported_once(spark, tmp_path):
+    # Replies made up for the test: one with a fourth category, one cut off and one without records.
+    wide = '[{"NC":"1","D1C":"1","D2C":"2024","D3C":"1","D7C":"2","V":"5"}]'
+    output, bodies = f"{tmp_path}/output", {1: wide, 2: wide[:9], 3: "[]"}
+    for arrivals, n_stated in (([2, 3], 0), ([1, 1, 2], 1), ([1, 3], 1)):
+        rows = [(key, 7, "/t/7", moment(0), False, bodies[key]) for key in arrivals]
+        deliver(table(spark, "saved_replies", rows).toArrow(), tmp_path, "saved_replies")
+        assert streams.stream_reply_ingest(spark, str(tmp_path), output).count() == n_stated
+    failed = rows_of(read_failed_replies(spark, output))
+    assert failed == [(2, 7, moment(0), "/t/7", "malformed", wide[:9])]
+    assert rows_of(spark.read.parquet(f"{output}/overfull_records"), "reply_id") == [(1,)]
+
+
 def test_a_late_page_becomes_the_first_sighting_and_no_page_counts_twice(spark, tmp_path):
     def page(page_id: int, hours: int, table_id: int, periods: str) -> tuple:
         text = f"<b id=lblNumeroTabela>{table_id}</b><b id=lblPeriodoDisponibilidade>{periods}"
