@@ -9,7 +9,7 @@ text. Null texts are rejected by the first stage, and repeated rows become one i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeyard.llm import packing, pii, quality_rules, repeats, simhash
+from cubeyard.llm import blocklist, packing, pii, quality_rules, repeats, simhash
 from cubeyard.llm.frames import private_name, settle
 from cubeyard.plans.sizing import spread
 
@@ -18,8 +18,13 @@ REPEATED_PASSAGE_BYTES = 200
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard quality policy rejects, null and empty ones too."""
-    return quality_rules.keep_good(spread(docs))
+    """Drop the documents that the standard quality policy rejects, null and empty ones too.
+
+    If the folder has ``labels``, they extend the word list of the abuse rule.
+    """
+    docs = spread(docs)
+    blocked = blocklist.blocked_words_for(docs, f"{sf_dir}/labels.parquet")
+    return quality_rules.keep_good(docs, blocked_words=blocked)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ def measure(blocked_words: Sequence[str]) -> Column:
     if they have a word, and are duplicates if they equal an earlier line. ``n_repeat_words``
     counts the words inside five-word windows that occur more than once, first occurrence included.
     """
-    blocked = [word.lower() for word in blocked_words]
+    # Texts have only A to Z lower-cased, so other capitals of a listed word must match too.
+    blocked = [word.encode().lower().decode() for word in blocked_words]
+    blocked += [word.lower() for word in blocked]
 
     @F.arrow_udf(", ".join(f"{name} long" for name in MEASUREMENTS))
     def measurements(texts: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cubeyard.llm.blocklist import INSULTS
 from cubeyard.llm.frames import private_name
 from cubeyard.llm.measurements import measure
 
@@ -27,11 +28,6 @@ RULES = {
     "many_digits": lambda m: 100 * m.n_digits > 30 * m.word_chars,
     "exclamations": lambda m: 100 * m.n_exclamations > 20 * m.n_words,
 }
-# Common English insults, for the abuse rule. Pass the list that suits the corpus's languages.
-INSULTS = (
-    "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile jerk loser moron "
-    "pathetic scum stupid trash worthless"
-).split()
 
 
 def mask_of(rules: Sequence[str]) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeyard.llm import (
+    blocklist,
     grading,
     language_model,
     packing,
@@ -72,8 +73,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality ledger, with the verdicts of the basic and the standard policy."""
-    ledger = quality_rules.build_ledger(read_table(spark, data_dir))
+    """The quality ledger, with the verdicts of the basic and the standard policy.
+
+    If the folder has ``labels``, they extend the word list of the abuse rule.
+    """
+    docs = read_table(spark, data_dir)
+    blocked = blocklist.blocked_words_for(docs, f"{data_dir}/labels.parquet")
+    ledger = quality_rules.build_ledger(docs, blocked)
     return quality_rules.apply_policy(ledger).select(
         "doc_id",
         "n_words",
