@@ -47,9 +47,10 @@ def format_windows(
 
     A window has the formatted ``text``, its ``n_tokens`` and the ``loss_spans`` (start from 0 and
     length, in code points). Its first ``n_repeated`` turns were in an earlier window, and
-    ``first_turn`` is the place of the next one in the conversation, from 1. Turns are never cut:
-    one that doesn't fit beside the system turn gets a window that is marked ``over_budget``.
-    ``tokens`` gives exact token counts of the texts, in place of ``estimated_tokens``.
+    ``first_turn`` is the place of the next one in the conversation, from 1. The window that ends
+    a conversation ``is_last``. Turns are never cut: one that doesn't fit beside the system turn
+    gets a window that is marked ``over_budget``. ``tokens`` gives exact token counts of the texts,
+    in place of ``estimated_tokens``.
 
     The system turn is a first turn with the role 'system'. Null roles and texts are empty, null
     turn numbers come last, and null ids form one conversation. Rows with one turn number all
@@ -125,15 +126,15 @@ def _sections(numbered: DataFrame, history_turns: int) -> DataFrame:
     needed_until = f"if({leads}, group_size, least(position + {history_turns}, group_size))"
     dealt = numbered.selectExpr(
         "conversation",
+        "group_size",
         f"{leads} AS leads",
         "struct(position, role, text, tokens) AS turn",
         f"explode(sequence((position - 1) div {size}, ({needed_until} - 1) div {size})) AS section",
     )
     return dealt.groupBy("conversation", "section").agg(
-        F.expr("collect_list(turn) FILTER (WHERE leads)").alias("system"),
-        F.expr("sort_array(collect_list(turn) FILTER (WHERE NOT leads OR section = 0))").alias(
-            "turns"
-        ),
+        F.max("group_size").alias("group_size"),
+        F.expr("collect_list(turn) FILTER (WHERE leads) AS system"),
+        F.expr("sort_array(collect_list(turn) FILTER (WHERE NOT leads OR section = 0)) AS turns"),
     )
 
 
@@ -154,6 +155,7 @@ def _windows(sections: DataFrame, budget: int, history_turns: int, history_token
                         array_append(cuts, struct({history} AS history, i AS fresh))))"""
     spans = summed.withColumn("cuts", F.expr(cuts)).selectExpr(
         "conversation.conv_id",
+        "group_size",
         "system",
         """inline(transform(cuts, (cut, w) -> struct(
                turns[cut.fresh].position AS first_turn,
@@ -161,7 +163,10 @@ def _windows(sections: DataFrame, budget: int, history_turns: int, history_token
                      coalesce(get(cuts, w + 1).fresh, size(turns)) - cut.history) AS span)))""",
     )
     return spans.selectExpr(
-        "conv_id", "first_turn", "if(span[0].position = 1, span, concat(system, span)) AS turns"
+        "conv_id",
+        "first_turn",
+        "try_element_at(span, -1).position = group_size AS is_last",
+        "if(span[0].position = 1, span, concat(system, span)) AS turns",
     )
 
 
@@ -182,6 +187,7 @@ def _rendered(windows: DataFrame, budget: int) -> DataFrame:
     return windows.withColumns(added).selectExpr(
         "conv_id",
         "first_turn",
+        "is_last",
         "size(filter(turns, t -> t.position < first_turn)) AS n_repeated",
         f"array_join(transform(parts, p -> concat(p.head, p.body, '{END}')), '') AS text",
         f"""array_compact(zip_with(parts, {_prefix_sums(lengths)}, (p, at) -> if(p.learn,

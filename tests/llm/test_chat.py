@@ -72,6 +72,7 @@ def test_a_long_conversation_reads_back_whole_within_the_budget(spark):
     assert [text for w in windows for text in w.targets] == [t for r, t in said if r == "assistant"]
     assert all(tuple(window.turns[0]) == said[0] for window in windows)
     assert [(w.first_turn, len(w.turns)) for w in windows if w.over_budget] == [(301, 2)]
+    assert [w.is_last for w in windows] == [False] * (len(windows) - 1) + [True]
     assert all(w.n_tokens <= 300 for w in windows if not w.over_budget)
     assert [w.n_repeated for w in windows if w.first_turn == chat.SECTION_TURNS + 1] == [3]
 
@@ -90,4 +91,5 @@ def test_nulls_ties_repeats_and_no_rows(spark):
     assert (orphan.conv_id, orphan.targets, len(alone.turns)) == (None, ["orphan"], 1)
     assert [turn.text for turn in odd.turns] == ["a", "b", "", "", "who", "last"]
     assert (odd.turns[4].role, odd.targets) == ("", ["", ""])
+    assert orphan.is_last and odd.is_last and alone.is_last
     assert windows_of(spark, []) == []
