@@ -6,9 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from cubeyard.llm.memory import release_unused
+
 # A task takes its texts in chunks of this size, which bounds its memory and suits the CPU cache.
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 4096
+RELEASE_BYTES = 8 << 20
 
 
 class Texts(NamedTuple):
@@ -65,9 +68,15 @@ class Texts(NamedTuple):
 
 
 def chunks(strings: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, Texts]]:
-    """Consecutive rows with about ``size`` bytes in all; a longer text comes alone."""
-    bounds, first = Texts.of(strings).bounds, 0
+    """Consecutive rows with about ``size`` bytes in all; a longer text comes alone.
+
+    What the work on earlier rows has freed is released every ``RELEASE_BYTES``.
+    """
+    bounds, first, release_at = Texts.of(strings).bounds, 0, 0
     while first < len(strings):
+        if bounds[first] >= release_at:
+            release_unused()
+            release_at = bounds[first] + RELEASE_BYTES
         fitting = int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1
         rows = slice(first, min(max(fitting, first + 1), first + CHUNK_ROWS))
         yield rows, Texts.of(strings[rows])

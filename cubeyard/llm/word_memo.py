@@ -4,6 +4,7 @@ Subword tokenizers spend nearly all their time on words that they have seen befo
 token can span a cut, a text's ids are those of its words in a row, so they can be looked up.
 """
 
+import gc
 import os
 from collections.abc import Callable
 from pathlib import Path
@@ -14,8 +15,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 from cubeyard.llm.arrays import Texts, eight_bytes, scramble
+from cubeyard.llm.memory import release_unused
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 SLOT_BITS = 21
 MEMO_BYTES = 40 << 20
 # Up to this length, a word and its length fit into two 64-bit numbers, which identify it exactly.
@@ -88,6 +90,9 @@ def once_per_worker(shared: Broadcast, build: Callable[[bytes], T]) -> T:
     A worker keeps a broadcast value from task to task, so the result is kept there too.
     """
     if "built" not in shared.value:
+        # An earlier job's tokenizer may still hang in a reference cycle.
+        gc.collect()
+        release_unused()
         shared.value["built"] = build(shared.value["file"])
     return shared.value["built"]
 
