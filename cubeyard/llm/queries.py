@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from cubeyard.llm import (
     blocklist,
+    decontamination,
     grading,
     language_model,
     packing,
     pieces,
     pii,
     quality_rules,
+    ranked_search,
     repeats,
     simhash,
+    token_alignment,
 )
 from cubeyard.llm.pii_spans import RULE_KINDS
 from cubeyard.plans.sizing import spread
@@ -118,6 +121,32 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.grade_documents(docs, grading.fit_grader(docs, ratings, n_grades=3)).drop("text")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest by BM25 for each item of ``benchmark``."""
+    items = read_table(spark, data_dir, "benchmark")
+    return ranked_search.best_documents(read_table(spark, data_dir), items)
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how common those links are."""
+    return token_alignment.align_tokenizers(read_table(spark, data_dir)).documents
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat ``benchmark`` items, and a digest of their ids."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    listed = "array_join(sort_array(CAST(item_ids AS array<string>)), ',')"
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        f"sha2({listed}, 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
 def graded_labels(labels: DataFrame) -> DataFrame:
     """Grades from two flags: 0 for toxic, 1 for harmless junk and 2 for clean, else null."""
     grade = "CASE toxic WHEN 1 THEN 0 WHEN 0 THEN 1 + quality END"
