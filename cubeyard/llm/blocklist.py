@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.llm.frames import settle, whole_text
-from cubeyard.sources.published import path_exists
+from cubeyard.sources.editions import path_exists
 
 # Common English insults.
 INSULTS = (
