@@ -1,6 +1,6 @@
 """Joins on addresses, and lookups that stay balanced when one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,10 @@ MAX_SALTS = 16
 COPY_SHARE = 8
 # Every table here starts with the columns that identify its rows.
 IDENTIFYING_COLUMNS = 4
+# At most this many counted keys are salted; any other has less than one part in as many rows.
+HOT_KEYS = 4096
+# A counted key gets a salt for this many of its rows, up to the most.
+ROWS_PER_SALT, MAX_COUNTED_SALTS = 1000, 4096
 
 
 def salt(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
@@ -88,6 +92,39 @@ def lookup(
     return join_on(salted, copies, [*keys, "join_salt"], how, where).drop("join_salt")
 
 
+def counted_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` with their ``n_rows``. A hot key shrinks before the shuffle."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+
+
+def join_counted(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    identity: Column,
+    how: str = "inner",
+    join: Callable[..., DataFrame] = join_on,
+) -> DataFrame:
+    """Join ``rows`` to a ``summary`` that has one row per key, with the key's ``n_rows``.
+
+    The most frequent keys are salted by the rows' ``identity``, in proportion to their counts, so
+    tasks are even without adaptive execution. Only those keys' summary rows are copied, and only
+    their bounded list is broadcast.
+    """
+    salts = f"int(least(ceil(n_rows / {ROWS_PER_SALT}), {MAX_COUNTED_SALTS})) AS join_salts"
+    frequent = summary.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), *keys)
+    hot = F.broadcast(frequent.limit(HOT_KEYS).selectExpr(*keys, salts))
+    count = F.coalesce("join_salts", F.lit(1))
+    salted, copies = (
+        join_on(side, hot, keys, "left").withColumn("join_salt", number).drop("join_salts")
+        for side, number in (
+            (rows, F.pmod(F.xxhash64(identity), count).cast("int")),
+            (summary, F.explode(F.sequence(F.lit(0), count - 1))),
+        )
+    )
+    return join(salted, copies, [*keys, "join_salt"], how).drop("join_salt")
+
+
 def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     """Ahead of a shuffled join, drop the rows whose key is not wanted, if that is cheap.
 

@@ -23,22 +23,25 @@ def newest(rows: DataFrame, group: Sequence[str], order: Sequence[str], *also: C
     return grouped.select("*", "winner.*").drop("winner")
 
 
-def in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def in_blocks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], ties: Sequence[str] = ()
+) -> DataFrame:
     """Add ``block``, which cuts the sorted rows into equal runs, and their ``serial`` within it.
 
-    ``order`` must have no ties within a group. The blocks are range partitions, so they are
-    balanced whatever the values. They are staged, so that every later use sees the same cuts.
+    The blocks are range partitions by ``order``, so they are balanced whatever the values. They
+    are staged, so that every later use sees the same cuts. Columns that are too bulky to sample
+    can break ``ties`` within a block.
     """
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order, *ties)
     cuts = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     return stage(ranged.withColumns(cuts), "blocks")
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], ties: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    numbered = in_blocks(rows, group, order)
+    numbered = in_blocks(rows, group, order, ties)
     blocks = numbered.groupBy(*group, "block").agg(
         F.count("*").alias("block_size"), F.max("serial").alias("last_serial")
     )

@@ -1,5 +1,6 @@
 """Choices that depend on how large an input is."""
 
+from contextlib import closing
 from functools import lru_cache
 from math import inf
 
@@ -58,6 +59,15 @@ def pinned(rows: DataFrame) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(fetched, rows.schema)
 
 
+def is_stored(scan: DataFrame, column: str) -> bool:
+    """Whether the files of a Parquet ``scan`` have a column. Like Spark, it asks one of them."""
+    files = scan._jdf.inputFiles()
+    if not len(files):
+        return False
+    with _footer(scan.sparkSession, files[0]) as reader:
+        return reader.getFileMetaData().getSchema().containsField(column)
+
+
 def is_too_small_to_split(rows: DataFrame) -> bool:
     """Whether Spark would leave some cores without a share of ``rows``."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -101,18 +111,22 @@ def _row_bound(spark: SparkSession, plan) -> float:
 @lru_cache(maxsize=256)
 def _rows_in(spark: SparkSession, files: tuple[str, ...], _total_bytes: int) -> int:
     """The size is part of the cache key, so that rewritten files are read again."""
-    parquet, total = "org.apache.parquet.hadoop", 0
+    total = 0
     for file in files:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(file))
-        source = getattr(spark._jvm, f"{parquet}.util.HadoopInputFile").fromPath(
-            path, spark._jsc.hadoopConfiguration()
-        )
-        reader = getattr(spark._jvm, f"{parquet}.ParquetFileReader").open(source)
-        total += reader.getRecordCount()
-        reader.close()
+        with _footer(spark, file) as reader:
+            total += reader.getRecordCount()
     return total
 
 
+def _footer(spark: SparkSession, file: str) -> closing:
+    parquet = "org.apache.parquet.hadoop"
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(file))
+    source = getattr(spark._jvm, f"{parquet}.util.HadoopInputFile").fromPath(
+        path, spark._jsc.hadoopConfiguration()
+    )
+    return closing(getattr(spark._jvm, f"{parquet}.ParquetFileReader").open(source))
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 

@@ -14,7 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is local, as opposed to running on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
