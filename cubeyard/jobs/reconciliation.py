@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from cubeyard.jobs.downloads import decode_once
 from cubeyard.model import ADDRESS
-from cubeyard.operators.answers import answer_paths, for_each_request, prepare_batch, with_selection
-from cubeyard.operators.replies import CODE_KEYS, decoded_records
-from cubeyard.operators.statements import statements
+from cubeyard.operators.answers import (
+    EXACT_VALUE,
+    answer_paths,
+    for_each_request,
+    prepare_batch,
+    with_selection,
+)
+from cubeyard.operators.replies import decoded_records
+from cubeyard.operators.statements import code_keys, whole_statements
 from cubeyard.plans.joins import join_large
 from cubeyard.plans.ordering import newest
 from cubeyard.plans.staging import side_by_side, stage
@@ -30,9 +36,10 @@ def reconcile(replies: DataFrame, store: Store, output_dir: str) -> DataFrame:
     ``differing_cells``, and ``uncompared_replies`` with their reason.
     """
     requests = replies.selectExpr("reply_id AS request_id", "api_path")
+    keys = code_keys(store.positions)
     decoded, (selections, coverage) = side_by_side(
         store.spark,
-        lambda: decode_once(replies, CODE_KEYS).withColumnRenamed("status", "reply_status"),
+        lambda: decode_once(replies, keys).withColumnRenamed("status", "reply_status"),
         lambda: prepare_batch(requests, store),
     )
     screened = with_selection(decoded, selections, "status", "format_code").withColumn(
@@ -41,8 +48,9 @@ def reconcile(replies: DataFrame, store: Store, output_dir: str) -> DataFrame:
     comparable = screened.where("reason IS NULL")
     askers = stage(comparable.selectExpr("reply_id AS request_id", "selection_id"), "askers")
     coded = selections.where("status = 'ok' AND format_code IN ('a', 'c')")
-    local = for_each_request(answer_paths(coded, coverage, store, "decimal(29,9)"), askers)
-    compared = stage(_compare(local, statements(decoded_records(comparable))), "compared-cells")
+    local = for_each_request(answer_paths(coded, coverage, store, EXACT_VALUE), askers)
+    remote = whole_statements(decoded_records(comparable), keys)
+    compared = stage(_compare(local, remote), "compared-cells")
     counts = compared.groupBy("reply_id").agg(
         *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in OUTCOMES),
         F.expr("CAST(max(abs(local_value - remote_value)) AS decimal(38,9)) AS max_difference"),

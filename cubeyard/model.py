@@ -1,12 +1,12 @@
 """The vocabulary of a store of statistical cubes.
 
-A *cell* is one value at an *address*: a cube, a territorial unit, a period, a variable and
-one category for each of the cube's classifications. ``catK`` holds the category of the cube's
-Kth classification and is null if there is none, so null equals null wherever addresses are
-compared. An address without its period is a *series*.
+A *cell* is one value at an *address*: a cube, a territorial unit, a period, a variable and one
+category for each of the cube's classifications, however many. An address without its period is a
+*series*.
 
-Cubes with up to three classifications share the table ``cube_cells``, and can be worked on all at
-once. Cubes with more lie in ``many_axis_cells``, which has as many category columns as they need.
+The first three categories are the columns ``cat1`` to ``cat3``, so that filters on them reach the
+scan. All further ones are the array ``more_cats``, which doesn't end in a null. A column for which
+a cube has no classification is null, so null equals null wherever addresses are compared.
 """
 
 from typing import NamedTuple
@@ -16,9 +16,11 @@ CONTAINER = ("outer_level", "outer_code")
 PERIOD = ("table_id", "period_code")
 VARIABLE = ("table_id", "variable_code")
 CLASSIFICATION = ("table_id", "classific_code")
-CATEGORIES = ("cat1", "cat2", "cat3")
-POSITIONS = (1, 2, 3)
-ADDRESS = ("table_id", *UNIT, "period_code", "variable_code", *CATEGORIES)
+LEADING_CATEGORIES = ("cat1", "cat2", "cat3")
+MORE_CATEGORIES = "more_cats"
+CATEGORIES = (*LEADING_CATEGORIES, MORE_CATEGORIES)
+PLACE = ("table_id", *UNIT, "period_code", "variable_code")
+ADDRESS = (*PLACE, *CATEGORIES)
 SERIES = ("table_id", *UNIT, "variable_code", *CATEGORIES)
 
 NATION = "n1"
@@ -39,19 +41,9 @@ TABLE_HEADING = "Tabela %s: %s"
 SERVICE_LIMIT = 20_000
 
 
-def category_columns(n_classifications: int) -> list[str]:
-    """The category columns of a cube; there are at least three."""
-    return [f"cat{k}" for k in range(1, max(n_classifications, len(CATEGORIES)) + 1)]
-
-
 def is_category(column: str) -> bool:
-    """Whether a column is one of ``cat1``, ``cat2`` and so on."""
-    return column.startswith("cat") and column[3:].isdigit()
-
-
-def cell_table_name(n_classifications: int) -> str:
-    """The table that holds the cells of such a cube."""
-    return "cube_cells" if n_classifications <= len(CATEGORIES) else "many_axis_cells"
+    """Whether a column is ``more_cats``, or one of ``cat1``, ``cat2`` and so on."""
+    return column == MORE_CATEGORIES or column.startswith("cat") and column[3:].isdigit()
 
 
 class Level(NamedTuple):

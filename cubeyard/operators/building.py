@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cubeyard.functions.categories import ALL_CATEGORIES, stored_categories
 from cubeyard.functions.periods import monthly_code, yearly_code
-from cubeyard.model import CONTAINER, UNIT, category_columns
+from cubeyard.model import CATEGORIES, CONTAINER, PLACE, UNIT
 from cubeyard.operators.territory import with_themselves
 from cubeyard.plans.joins import lookup
 from cubeyard.sources.schemas import SCHEMAS, literal_table
@@ -190,21 +191,19 @@ def _one_row_per_variable(measured: DataFrame, design: CubeDesign) -> DataFrame:
         )
         for name, measure in design.measure_columns.items()
     ]
-    categories = category_columns(len(design.classifications))
-    constants = {
-        "table_id": F.lit(design.table_id).cast("bigint"),
-        "updated_at": F.expr("convert_timezone('UTC', localtimestamp())"),
-        **{name: F.lit(None).cast("string") for name in categories[len(design.classifications) :]},
-    }
-    cells = measured.select("*", F.inline(F.array(*variables))).withColumns(constants)
-    address = ("table_id", *UNIT, "period_code", "variable_code", *categories)
-    return cells.select(*address, "cell_value", "updated_at")
+    cells = measured.select("*", F.inline(F.array(*variables)))
+    return cells.withColumn("table_id", F.lit(design.table_id).cast("bigint")).selectExpr(
+        *PLACE,
+        *stored_categories(list(design.category_columns)),
+        "cell_value",
+        "convert_timezone('UTC', localtimestamp()) AS updated_at",
+    )
 
 
 def _categories_in(cells: DataFrame, design: CubeDesign) -> DataFrame:
     axes = F.lit([c.code for c in design.classifications]).cast("array<string>")
-    columns = category_columns(len(design.classifications))
-    members = F.arrays_zip(axes.alias("classific_code"), F.array(*columns).alias("category_code"))
+    categories = F.expr(ALL_CATEGORIES).alias("category_code")
+    members = F.arrays_zip(axes.alias("classific_code"), categories)
     name = f"IF(category_code = '{TOTAL_CODE}', '{TOTAL_NAME}', category_code) AS category_name"
-    used = cells.select("table_id", *columns).distinct()
+    used = cells.select("table_id", *CATEGORIES).distinct()
     return used.select("table_id", F.inline(members)).dropna().distinct().selectExpr("*", name)

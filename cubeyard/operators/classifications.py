@@ -1,11 +1,16 @@
-"""How a cell's category columns relate to its cube's classifications."""
+"""How a cell's categories relate to its cube's classifications."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubeyard.model import POSITIONS
+from cubeyard.functions.categories import N_LEADING, at_every_position, category_at
 from cubeyard.plans.joins import lookup
 
+# For ``at_every_position``: a category is its axis's total, or null for want of an axis.
+AT_TOTAL = "IF({axis} IS NULL, {cat} IS NULL, {cat} = {axis}.total_code)"
+
 
 def positioned_classifications(catalog: DataFrame) -> DataFrame:
     """One row per cube and classification, with its position K as ``classific_no``."""
@@ -21,25 +26,23 @@ def positioned_categories(catalog: DataFrame, categories: DataFrame) -> DataFram
     return categories.join(positions, ["table_id", "classific_code"])
 
 
-def cube_shapes(catalog: DataFrame) -> DataFrame:
-    """One row per cube with ``hasK``, ``classificK`` and ``totalK`` for each position K."""
-    columns = []
-    for k in POSITIONS:
-        entry = f"get(classifications, {k - 1})"
-        columns += [
-            f"{entry} IS NOT NULL AS has{k}",
-            f"{entry}.classific_code AS classific{k}",
-            f"{entry}.total_code AS total{k}",
-        ]
-    return catalog.selectExpr("table_id", *columns)
+def cube_axes(catalog: DataFrame) -> DataFrame:
+    """One row per cube with its ``axes``: its classifications by position, possibly none."""
+    return catalog.selectExpr("table_id", "coalesce(classifications, array()) AS axes")
+
+
+def positions_in(catalog: DataFrame) -> range:
+    """The positions that any cube has a classification at, and always the leading three."""
+    (widest,) = catalog.selectExpr("max(array_size(classifications))").first()
+    return range(1, max(widest or 0, N_LEADING) + 1)
 
 
-def at_total(k: int) -> str:
-    """SQL over a cell and its cube's shape: catK is the total, or null for want of an axis."""
-    return f"IF(has{k}, cat{k} = total{k}, cat{k} IS NULL)"
+def with_category_columns(cells: DataFrame, positions: Iterable[int]) -> DataFrame:
+    """Give each of ``positions`` a column ``catK`` of its own, as the leading three have."""
+    return cells.withColumns({f"cat{k}": F.expr(category_at(k)) for k in positions})
 
 
 def grand_totals(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """The cells of catalogued cubes in which every classification is at its total."""
-    all_totals = F.expr(" AND ".join(at_total(k) for k in POSITIONS))
-    return lookup(cells, cube_shapes(catalog), ["table_id"], "semi", where=all_totals)
+    all_totals = F.expr(at_every_position(AT_TOTAL))
+    return lookup(cells, cube_axes(catalog), ["table_id"], "semi", where=all_totals)

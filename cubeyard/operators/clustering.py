@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubeyard.model import CATEGORIES
+from cubeyard.model import LEADING_CATEGORIES
 from cubeyard.plans.staging import side_by_side, stage
 
 
@@ -18,7 +18,7 @@ def unit_profiles(cells: DataFrame, parts: Sequence[tuple[str | None, ...]]) ->
     ``cells`` are one cube's, on one level, for one period and variable. Units that lack a part,
     have a negative one or have a total of 0 are left out.
     """
-    triple = F.array(*CATEGORIES)
+    triple = F.array(*LEADING_CATEGORIES)
     values = [
         F.max(F.when(triple == F.lit(list(part)).cast("array<string>"), F.col("value")))
         for part in parts

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubeyard.model import CATEGORIES, PERIOD, POSITIONS, UNIT, VARIABLE
-from cubeyard.operators.classifications import cube_shapes, positioned_categories
+from cubeyard.model import CATEGORIES, PERIOD, UNIT, VARIABLE
+from cubeyard.operators.classifications import (
+    cube_axes,
+    positioned_categories,
+    with_category_columns,
+)
 from cubeyard.plans.joins import lookup
 from cubeyard.store import Store
 
@@ -20,20 +24,29 @@ def manifest(cells: DataFrame) -> DataFrame:
     )
 
 
+def with_listing(cells: DataFrame, store: Store) -> DataFrame:
+    """Add ``is_listed``: whether the catalog lists a cell's cube, period and variable."""
+    tables = {("table_id",): store.catalog, PERIOD: store.periods, VARIABLE: store.variables}
+    marks = [f"lists_{keys[-1]}" for keys in tables]
+    for (keys, members), mark in zip(tables.items(), marks, strict=True):
+        cells = lookup(cells, members.selectExpr(*keys, f"true AS {mark}"), keys)
+    return cells.withColumn("is_listed", F.expr(f"({' AND '.join(marks)}) IS TRUE")).drop(*marks)
+
+
 def orphan_codes(store: Store) -> DataFrame:
     """The codes in stored cells that the catalog lacks, by cube and ``problem``, with cell counts.
 
     The problem is 'table' for a cube that is not catalogued at all; otherwise it is 'period',
-    'variable', 'unit' or 'cat1' to 'cat3'. Cells are counted before they meet the catalog.
+    'variable', 'unit', 'cat1', 'cat2' and so on. Cells are counted before they meet the catalog.
     """
     problems = _orphan_members(store).unionByName(_orphan_units(store))
     return problems.groupBy("table_id", "problem", "code").agg(F.sum("count").alias("n_cells"))
 
 
 def _orphan_members(store: Store) -> DataFrame:
-    shapes = cube_shapes(store.catalog).selectExpr("*", "true AS has_table")
+    shapes = cube_axes(store.catalog).selectExpr("*", "true AS has_table")
     counts = store.cells.groupBy("table_id", "period_code", "variable_code", *CATEGORIES).count()
-    counts = lookup(counts, shapes, ["table_id"])
+    counts = lookup(with_category_columns(counts, store.positions), shapes, ["table_id"])
     counts = lookup(counts, store.periods.selectExpr(*PERIOD, "true AS has_period"), PERIOD)
     counts = lookup(counts, store.variables.selectExpr(*VARIABLE, "true AS has_variable"), VARIABLE)
     checks = [
@@ -42,12 +55,13 @@ def _orphan_members(store: Store) -> DataFrame:
         "'variable', variable_code, has_table AND has_variable IS NULL",
     ]
     categories = positioned_categories(store.catalog, store.categories)
-    for k in POSITIONS:
+    for k in store.positions:
         listed = categories.where(f"classific_no = {k}").selectExpr(
             "table_id", f"category_code AS cat{k}", f"true AS has_cat{k}"
         )
         counts = lookup(counts, listed, ["table_id", f"cat{k}"], sized_by=store.categories)
-        applies = f"IF(cat{k} IS NULL, has{k}, has_table AND has_cat{k} IS NULL)"
+        has_axis = f"get(axes, {k - 1}) IS NOT NULL"
+        applies = f"IF(cat{k} IS NULL, {has_axis}, has_table AND has_cat{k} IS NULL)"
         checks.append(f"'cat{k}', cat{k}, {applies}")
     findings = f"stack({len(checks)}, {', '.join(checks)}) AS (problem, code, applies)"
     return counts.selectExpr("table_id", findings, "count").where("applies").drop("applies")

@@ -1,16 +1,17 @@
 """Showing cells: names for their codes, the columns of each format, and precision."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.functions.levels import level_map
 from cubeyard.functions.numbers import rounded
-from cubeyard.model import PERIOD, POSITIONS, UNIT, VARIABLE
-from cubeyard.operators.classifications import positioned_categories
-from cubeyard.plans.joins import join_on, lookup
+from cubeyard.model import ADDRESS, PERIOD, UNIT, VARIABLE
+from cubeyard.operators.classifications import positioned_categories, with_category_columns
+from cubeyard.plans.joins import counted_keys, join_counted, join_large, lookup
 from cubeyard.plans.sizing import fits_broadcast
+from cubeyard.plans.staging import stage
 from cubeyard.selection import Format, Precision
 from cubeyard.store import Store
 
@@ -50,24 +51,31 @@ def with_unit_names(rows: DataFrame, units: DataFrame) -> DataFrame:
     return lookup(rows, units.select(*UNIT, "geo_name"), UNIT)
 
 
-def with_names(cells: DataFrame, store: Store, positions: Sequence[int] = POSITIONS) -> DataFrame:
-    """Add the names of the level, unit, period, variable and the categories at ``positions``.
+def with_names(cells: DataFrame, store: Store, positions: Sequence[int]) -> DataFrame:
+    """Add the names of level, unit, period and variable, and ``catK_name`` for the ``positions``.
 
-    A missing name is null and never costs a cell its row. If the catalog is too large to
-    broadcast, the distinct combinations of members are named first, so that the cells are
-    shuffled once for all of them instead of once for each.
+    A missing name is null and never costs a cell its row. Where names are too many to broadcast,
+    the cells' distinct keys are counted and named first. So the cells are shuffled once for all
+    members of the catalog and once for the units, each time salted by those counts.
     """
-    if all(map(fits_broadcast, (store.periods, store.variables, store.categories))):
-        named = _with_member_names(cells, store, positions)
-    else:
-        members = ["table_id", "period_code", "variable_code", *(f"cat{k}" for k in positions)]
-        combinations = _with_member_names(cells.select(*members).distinct(), store, positions)
-        named = join_on(cells, combinations, members, "left")
+    cells = with_category_columns(cells, positions)
+    members = ["table_id", "period_code", "variable_code", *(f"cat{k}" for k in positions)]
+    identity = F.xxhash64(*(name for name in ("request_id", *ADDRESS) if name in cells.columns))
+
+    def add(rows: DataFrame, name: Callable, keys: Sequence[str], *tables: DataFrame) -> DataFrame:
+        if all(map(fits_broadcast, tables)):
+            return name(rows)
+        names = stage(name(counted_keys(cells, keys)), "names")
+        return join_counted(rows, names, keys, identity, "left", join_large).drop("n_rows")
+
+    catalog = (store.periods, store.variables, store.categories)
+    named = add(cells, lambda rows: _with_member_names(rows, store, positions), members, *catalog)
+    named = add(named, lambda rows: with_unit_names(rows, store.units), UNIT, store.units)
     level_name = level_map(store.levels, "code", "name")[F.col("geo_level")]
-    return with_unit_names(named, store.units).withColumn("level_name", level_name)
+    return named.withColumn("level_name", level_name)
 
 
-def format_columns(shown: Format, positions: Sequence[int] = POSITIONS) -> list[str]:
+def format_columns(shown: Format, positions: Sequence[int]) -> list[str]:
     """The code and name columns that a format shows, in order."""
     descriptors = [*DESCRIPTORS, *((f"cat{k}", f"cat{k}_name") for k in positions)]
     columns = []
@@ -80,11 +88,12 @@ def format_columns(shown: Format, positions: Sequence[int] = POSITIONS) -> list[
     return columns
 
 
-def in_format(
-    cells: DataFrame, store: Store, shown: Format, positions: Sequence[int] = POSITIONS
-) -> DataFrame:
+def in_format(cells: DataFrame, store: Store, shown: Format, positions: Sequence[int]) -> DataFrame:
     """``table_id``, the columns of a format and ``cell_value``. Codes alone need no join."""
-    named = cells if shown == Format.CODES else with_names(cells, store, positions)
+    if shown == Format.CODES:
+        named = with_category_columns(cells, positions)
+    else:
+        named = with_names(cells, store, positions)
     return as_stored(named, "table_id", *format_columns(shown, positions))
 
 

@@ -24,6 +24,8 @@ DESCRIPTOR_KEYS = tuple(key for pair in zip(CODE_KEYS, NAME_KEYS, strict=True) f
 VALUE_KEY = "V"
 
 ORIGIN = ("reply_id", "table_id", "fetched_at")
+# The service's error text for a table that it doesn't have. No JSON begins like it.
+NAMES_UNKNOWN_TABLE = "startswith(body, 'Tabela ') AND split_part(body, ' ', 3) = 'Tabela'"
 
 _ANY_KEYS = "map<string, string>"
 _STRICT_JSON = {
@@ -54,11 +56,10 @@ def decode(replies: DataFrame, keys: Sequence[str] | None = ()) -> DataFrame:
     With ``keys`` of None, the objects are maps with whatever keys they have. A failed reply has
     null objects; its status tells which of the service's errors it is.
     """
-    status = """CASE
+    status = f"""CASE
         WHEN objects IS NOT NULL THEN 'ok'
         WHEN split_part(body, ' ', 2) = 'P' THEN 'bad_period'
-        WHEN split_part(body, ' ', 1) = 'Tabela' AND split_part(body, ' ', 3) = 'Tabela'
-            THEN 'unknown_table'
+        WHEN {NAMES_UNKNOWN_TABLE} THEN 'unknown_table'
         WHEN split_part(body, ' ', 2) = 'V' THEN 'unknown_variable'
         WHEN contains(body, 'Server Error') THEN 'server_error'
         ELSE 'malformed' END"""

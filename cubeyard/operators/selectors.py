@@ -12,8 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.model import CATEGORIES, PERIOD, POSITIONS, UNIT, VARIABLE
-from cubeyard.operators.classifications import at_total, cube_shapes
+from cubeyard.functions.categories import at_every_position, category_at
+from cubeyard.model import CATEGORIES, PERIOD, UNIT, VARIABLE
+from cubeyard.operators.classifications import AT_TOTAL, cube_axes
 from cubeyard.plans.joins import lookup
 from cubeyard.plans.staging import side_by_side
 from cubeyard.selection import Periods, Territory
@@ -100,21 +101,27 @@ def break_down(
 
     ``categories`` maps classification codes to the wanted categories, or to None for all.
     Cubes that do not list each of them exactly once give nothing. In the result, one column
-    per named classification replaces ``cat1`` to ``cat3``, whichever position held it.
+    per named classification replaces the categories, whichever position held it in each cube.
     """
-    shapes = cube_shapes(_listing_once(catalog, list(categories)))
-    named_or_total = F.lit(True)
-    for k in POSITIONS:
-        named_or_total &= F.col(f"classific{k}").isin(list(categories)) | F.expr(at_total(k))
+
+    def marked(axis: Column) -> Column:
+        is_named = axis.classific_code.isin(list(categories)).alias("is_named")
+        return F.when(axis.isNotNull(), F.struct(is_named, axis.total_code.alias("total_code")))
+
+    places = {code: f"position_{number}" for number, code in enumerate(categories)}
+    shapes = cube_axes(_listing_once(catalog, list(categories))).select(
+        "table_id",
+        F.transform("axes", marked).alias("axes"),
+        *(F.array_position("axes.classific_code", c).cast("int").alias(places[c]) for c in places),
+    )
+    named_or_total = F.expr(at_every_position("{axis}.is_named OR " + AT_TOTAL))
     shaped = lookup(cells, shapes, ["table_id"], "inner", where=named_or_total)
     for code, wanted in categories.items():
-        category = F.coalesce(
-            *(F.when(F.col(f"classific{k}") == code, F.col(f"cat{k}")) for k in POSITIONS)
-        )
+        category = F.expr(category_at(places[code]))
         shaped = shaped.withColumn(code, category)
         if wanted is not None:
             shaped = shaped.where(category.isin(list(wanted)))
-    return shaped.drop(*CATEGORIES, *shapes.drop("table_id").columns)
+    return shaped.drop(*CATEGORIES, "axes", *places.values())
 
 
 def lacking_totals(catalog: DataFrame, named: Sequence[str]) -> DataFrame:

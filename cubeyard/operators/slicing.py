@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cubeyard import selection as arguments
+from cubeyard.functions.categories import N_LEADING, category_at
 from cubeyard.functions.text import distinct_labels
-from cubeyard.model import DEFAULT_VARIABLES, VALUE_LABEL, category_columns
+from cubeyard.model import DEFAULT_VARIABLES, MORE_CATEGORIES, VALUE_LABEL
 from cubeyard.operators.presentation import DESCRIPTORS, at_precision, in_format
 from cubeyard.operators.selectors import (
     default_variables,
@@ -96,8 +97,7 @@ def answer_selection(store: Store, selection: Selection) -> DataFrame:
         partial(_check_variables, cube, selection),
         *(partial(store.units_within, *containers) for containers in walks),
     )
-    cells = store.cube(selection.table_id, len(classifications))
-    cells, shown = _select_categories(cells, classifications, selection)
+    cells, shown = _select_categories(store.cube(selection.table_id), classifications, selection)
     if selection.variables is None:
         cells = default_variables(cells, cube.variables)
     else:
@@ -143,8 +143,10 @@ def _select_categories(
     if unknown:
         raise ValueError(f"Table {selection.table_id} has no classifications {unknown}.")
     shown = {k: c for k, c in classifications.items() if named is None or c.classific_code in named}
-    for k, column in enumerate(category_columns(len(listed)), 1):
-        category, classification = F.col(column), classifications.get(k)
+    width = max(len(listed), N_LEADING)
+    cells = cells.where(f"coalesce(array_size({MORE_CATEGORIES}), 0) <= {width - N_LEADING}")
+    for k in range(1, width + 1):
+        category, classification = F.expr(category_at(k)), classifications.get(k)
         if classification is None:
             cells = cells.where(category.isNull())
         elif k not in shown:

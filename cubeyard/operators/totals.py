@@ -8,7 +8,8 @@ one term per category of one classification, whatever the size of the cube.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.model import ADDRESS, POSITIONS, VARIABLE
+from cubeyard.functions.categories import category_at, replacing_category
+from cubeyard.model import ADDRESS, VARIABLE
 from cubeyard.operators.classifications import positioned_categories, positioned_classifications
 from cubeyard.plans.joins import join_on, lookup
 from cubeyard.store import Store
@@ -28,7 +29,7 @@ def equation_terms(store: Store) -> DataFrame:
         ["table_id"],
     )
     terms = lookup(store.cells, additive_axes, VARIABLE, "inner", sized_by=store.variables)
-    terms = terms.withColumn("category_code", F.expr("elt(classific_no, cat1, cat2, cat3)"))
+    terms = terms.withColumn("category_code", F.expr(category_at("classific_no")))
     return (
         terms.where("category_code IS NOT NULL")
         .withColumns(_categories_with("total_code"))
@@ -91,4 +92,4 @@ def audit_category_totals(store: Store) -> DataFrame:
 
 
 def _categories_with(code: str) -> dict[str, Column]:
-    return {f"cat{k}": F.expr(f"IF(classific_no = {k}, {code}, cat{k})") for k in POSITIONS}
+    return {name: F.expr(sql) for name, sql in replacing_category("classific_no", code).items()}

@@ -1,9 +1,12 @@
 """Replies as wide tables whose columns are named by the header's descriptions.
 
-Every cube has its own columns, and one DataFrame has one schema. So each record is rendered as
-a JSON line that carries its own column names, and one job can write the tables of all cubes.
+Every cube has its own labels, but the keys behind them recur. So the records of all cubes are kept
+in one table with a column per key, and ``wide_columns`` says which of these a cube has and what it
+calls them. Reading a cube, or one column of it, is then a plain projection.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,9 @@ from cubeyard.operators.replies import (
     record_count,
     with_header,
 )
-from cubeyard.plans.joins import lookup
+
+# The keys with the most rows get a column each. Any others share the map ``other_fields``.
+MAX_FIELD_COLUMNS = 64
 
 
 def wide_table(replies: DataFrame) -> DataFrame:
@@ -25,30 +30,39 @@ def wide_table(replies: DataFrame) -> DataFrame:
     if replies.select("table_id").distinct().count() > 1:
         raise ValueError("A wide table holds one cube; each has columns of its own.")
     columns = wide_columns(replies)
-    return as_columns(wide_lines(replies, columns), columns)
+    fields = field_columns(columns)
+    return as_columns(wide_records(replies, fields), with_stored_names(columns, fields))
 
 
-def wide_lines(replies: DataFrame, columns: DataFrame) -> DataFrame:
-    """``table_id`` and each record as a JSON ``line`` under its cube's ``wide_columns``."""
-    labels = (
-        columns.where(F.col("column_name") != VALUE_LABEL)
-        .groupBy("table_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(field_key, column_name))) AS label_of"))
-    )
-    labelled = lookup(_with_keys(replies), labels, ["table_id"], sized_by=columns).withColumn(
-        "labels", F.expr("transform(keys, key -> label_of[key])")
-    )
-    records = numbered_records(labelled, "keys", "labels", "value_key")
-    value = to_number(F.expr("record[value_key]")).alias(VALUE_LABEL)
-    parts = records.select(
+def field_columns(columns: DataFrame) -> dict[str, str]:
+    """The column for each common key of ``wide_columns``. Keys may differ by case alone."""
+    others = columns.where(F.col("field_key") != VALUE_KEY)
+    totals = others.groupBy("field_key").agg(F.sum("n_rows").alias("n_rows"))
+    commonest = totals.orderBy(F.desc("n_rows"), "field_key").head(MAX_FIELD_COLUMNS)
+    return {row.field_key: f"field_{number}" for number, row in enumerate(commonest, 1)}
+
+
+def with_stored_names(columns: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add ``stored_as``: the column of ``wide_records``, or null for one of ``other_fields``."""
+    names = {**fields, VALUE_KEY: "value"}
+    name_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return columns.withColumn("stored_as", name_of[F.col("field_key")])
+
+
+def wide_records(replies: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """One row per record, with its ``fields``, ``other_fields`` and a numeric ``value``."""
+    other_keys = F.array_except("keys", F.lit(list(fields)).cast("array<string>"))
+    keyed = _with_keys(replies).withColumn("other_keys", other_keys)
+    record, value_key = F.col("record"), F.col("value_key")
+    others = "map_from_arrays(other_keys, transform(other_keys, key -> record[key]))"
+    return numbered_records(keyed, "other_keys", "value_key").select(
         "table_id",
-        F.expr("to_json(map_from_arrays(labels, transform(keys, key -> record[key]))) AS texts"),
-        F.to_json(
-            F.struct(value, "reply_id", "row_no"), {"ignoreNullFields": "false"}
-        ).alias("own"),
+        "reply_id",
+        "row_no",
+        *(F.when(~value_key.eqNullSafe(key), record[key]).alias(fields[key]) for key in fields),
+        F.expr(f"IF(array_size(other_keys) > 0, {others}, NULL) AS other_fields"),
+        to_number(record[value_key]).alias("value"),
     )
-    spliced = "left(texts, length(texts) - 1) || ',' || substring(own, 2)"
-    return parts.selectExpr("table_id", f"IF(texts = '{{}}', own, {spliced}) AS line")
 
 
 def wide_columns(replies: DataFrame) -> DataFrame:
@@ -93,13 +107,12 @@ def wide_columns(replies: DataFrame) -> DataFrame:
     )
 
 
-def as_columns(lines: DataFrame, columns: DataFrame) -> DataFrame:
-    """One cube's ``wide_lines`` spread over its ``wide_columns``, after reply and row number."""
-    listed = columns.orderBy("column_no").select("column_name", "column_type").collect()
-    typed = [("reply_id", "bigint"), ("row_no", "int"), *listed]
-    fields = lines.select(F.from_json("line", "map<string, string>").alias("fields"))
-    table = fields.select(*(F.col("fields")[name].cast(kind) for name, kind in typed))
-    return table.toDF(*distinct_labels([name for name, _ in typed]))
+def as_columns(records: DataFrame, columns: DataFrame) -> DataFrame:
+    """One cube's ``wide_records`` under the names of its columns, after reply and row number."""
+    listed = columns.orderBy("column_no").collect()
+    fields = (c.stored_as or F.col("other_fields")[c.field_key] for c in listed)
+    table = records.select("reply_id", "row_no", *fields)
+    return table.toDF(*distinct_labels(["reply_id", "row_no", *(c.column_name for c in listed)]))
 
 
 def _with_keys(replies: DataFrame) -> DataFrame:

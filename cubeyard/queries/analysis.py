@@ -13,6 +13,7 @@ from cubeyard.operators.forecasting import forecast_series
 from cubeyard.operators.imputation import estimate_with_trial
 from cubeyard.operators.recovery import recover_cells
 from cubeyard.operators.selectors import additive_variables
+from cubeyard.queries.shapes import addressed_as_stored
 from cubeyard.store import Store
 
 # The standing figures of the store that these analyses rest on.
@@ -27,45 +28,53 @@ _CITY_CENSUS = """table_id = 103 AND variable_code = '3'
     AND period_code = '2022' AND geo_level = 'n6'"""
 
 
+@addressed_as_stored
 def series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every additive figure's change on the period before and on the year before."""
     store = Store.open(spark, data_dir)
     return series.growth(additive_variables(store.cells, store.variables))
 
 
+@addressed_as_stored
 def rate_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly price changes compounded over the last twelve months."""
     return series.twelve_month_rates(Store.open(spark, data_dir).cells.where(_PRICE_CHANGES))
 
 
+@addressed_as_stored
 def period_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly series as one row per year and one column per month."""
     return series.monthly_panel(Store.open(spark, data_dir).cells)
 
 
+@addressed_as_stored
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly series as quarters and years, to be set beside yearly cubes."""
     store = Store.open(spark, data_dir)
     return series.quarters_and_years(store.cells, store.variables)
 
 
+@addressed_as_stored
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of listed periods in which a series has no value."""
     store = Store.open(spark, data_dir)
     return series.gaps(store.cells, store.periods)
 
 
+@addressed_as_stored
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly additive series without its seasonal pattern."""
     store = Store.open(spark, data_dir)
     return series.seasonally_adjusted(additive_variables(store.cells, store.variables))
 
 
+@addressed_as_stored
 def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending in the last quarter of 2024 as forecast in September, beside what came."""
     return forecast_series(Store.open(spark, data_dir).cells.where(_SPENDING), "202409")
 
 
+@addressed_as_stored
 def per_resident_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every additive figure per 1,000 residents of its territory."""
     store = Store.open(spark, data_dir)
@@ -85,6 +94,7 @@ def state_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.gini_by_state(Store.open(spark, data_dir))
 
 
+@addressed_as_stored
 def territory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures for metropolitan regions, summed from cities where a cube publishes none."""
     derived = regional.roll_up_cities(Store.open(spark, data_dir), METRO_REGION)
@@ -98,26 +108,31 @@ def city_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_profiles(profiles, 5).withColumnRenamed("total", "residents")
 
 
+@addressed_as_stored
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detail cell as a share of its classification's stored total."""
     return totals.shares(Store.open(spark, data_dir))
 
 
+@addressed_as_stored
 def category_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals that disagree with the sum of their categories."""
     return totals.audit_category_totals(Store.open(spark, data_dir))
 
 
+@addressed_as_stored
 def territory_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of a larger territory compared with the sum over its cities."""
     return regional.audit_territory_totals(Store.open(spark, data_dir))
 
 
+@addressed_as_stored
 def missing_cell_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null cells that follow by arithmetic from totals and details."""
     return recover_cells(Store.open(spark, data_dir))
 
 
+@addressed_as_stored
 def missing_cell_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the other null cells, and for one known cell in 47 to measure them by."""
     numeric = F.concat_ws("/", "geo_code", "period_code").rlike(r"\A[0-9]{1,18}/[0-9]{1,18}\z")

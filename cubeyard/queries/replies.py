@@ -9,6 +9,7 @@ from cubeyard.jobs.cubes import cell_table, store_cells
 from cubeyard.jobs.reconciliation import reconcile
 from cubeyard.operators import harvest, replies, statements
 from cubeyard.plans.staging import fresh_folder
+from cubeyard.queries.shapes import addressed_as_stored
 from cubeyard.sources.files import read_table
 from cubeyard.store import Store
 
@@ -84,6 +85,7 @@ def cells_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.values_as_of(_saved(spark, data_dir), datetime(2025, 3, 1))
 
 
+@addressed_as_stored
 def cells_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the downloads into a copy of the stored cells, never overwriting a newer value."""
     store = Store.open(spark, data_dir)
@@ -108,7 +110,7 @@ def refetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of units that download every cube again within the service's limit."""
-    return harvest.plan_downloads(read_table(spark, data_dir, "cube_cells"))
+    return harvest.plan_downloads(Store.open(spark, data_dir).cells)
 
 
 def download_paths(spark: SparkSession, data_dir: str) -> DataFrame:

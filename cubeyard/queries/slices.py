@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeyard.jobs.cubes import export_slice
-from cubeyard.model import ADDRESS, CATEGORIES, PERIOD
+from cubeyard.model import ADDRESS, PERIOD, PLACE
 from cubeyard.operators import selectors
 from cubeyard.operators.presentation import (
     as_stored,
@@ -16,11 +16,11 @@ from cubeyard.operators.presentation import (
 from cubeyard.operators.slicing import slice_cube
 from cubeyard.plans.joins import lookup
 from cubeyard.plans.staging import fresh_folder
+from cubeyard.queries.shapes import addressed_as_stored
 from cubeyard.selection import Format, Periods, Precision, categories_from, territories_from
 from cubeyard.sources.published import publish
 from cubeyard.store import Store
 
-_UNCLASSIFIED = ADDRESS[: -len(CATEGORIES)]
 _NAMES = ("level_name", "geo_name", "period_name", "variable_name")
 
 
@@ -43,7 +43,7 @@ def cube_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def path_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved path: recent residents and output of the nation, the states and Region 3's cities."""
     path = "/t/102/n1/all/n3/all/n6/in%20n2%203/v/3,4/p/last%202/d/v4%201"
-    codes = _UNCLASSIFIED[1:]
+    codes = PLACE[1:]
     sliced = slice_cube(Store.open(spark, data_dir), path=path)
     return _under_keys(sliced, codes, _NAMES).select(*codes, *_NAMES, "cell_value")
 
@@ -54,28 +54,32 @@ def slice_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
     sliced = slice_cube(store, 103, variable=3, period="all", geo="City", digits=0)
     exported = export_slice(sliced, output_dir or fresh_folder(spark, "slice-export"))
     axes, axis_names = ("c1", "c2", "c3"), ("c1_name", "c2_name", "c3_name")
-    return _under_keys(exported, (*_UNCLASSIFIED[1:], *axes), (*_NAMES, *axis_names)).select(
+    return _under_keys(exported, (*PLACE[1:], *axes), (*_NAMES, *axis_names)).select(
         *("geo_code", "period_code", *axes),
         *("geo_level", "level_name", "geo_name", "period_name", "variable_code", "variable_name"),
         *(*axis_names, "cell_value"),
     )
 
 
+@addressed_as_stored
 def default_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cube's default slice: its latest national figures, with all codes and names."""
     store = Store.open(spark, data_dir)
     cells = lookup(_in_territories(store, None), store.catalog, ["table_id"], "semi")
     cells = selectors.select_periods(cells, store.periods, Periods("last"))
     cells = selectors.default_variables(cells, store.variables)
-    named = with_names(at_precision(cells, store.variables, Precision()), store)
-    return named.select(*ADDRESS, *_NAMES, *(f"{cat}_name" for cat in CATEGORIES), "cell_value")
+    named = with_names(at_precision(cells, store.variables, Precision()), store, store.positions)
+    category_names = (f"cat{k}_name" for k in store.positions)
+    return named.select(*ADDRESS, *_NAMES, *category_names, "cell_value")
 
 
+@addressed_as_stored
 def cube_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the monthly spending cube, as they are stored."""
     return Store.open(spark, data_dir).cube(101)
 
 
+@addressed_as_stored
 def variable_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variables 3, 5 and 7 from every cube that lists them."""
     store = Store.open(spark, data_dir)
@@ -83,42 +87,50 @@ def variable_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_stored(cells, *ADDRESS, "variable_name")
 
 
+@addressed_as_stored
 def variable_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every cube's default variables."""
     store = Store.open(spark, data_dir)
     return as_stored(selectors.default_variables(store.cells, store.variables), *ADDRESS)
 
 
+@addressed_as_stored
 def period_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the years 2012 and 2022 and of June 2024."""
     return _in_periods(Store.open(spark, data_dir), "2012,2022,202406")
 
 
+@addressed_as_stored
 def period_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of a mix of single periods and overlapping ranges."""
     return _in_periods(Store.open(spark, data_dir), "202212,202401-202406,202403,2018-2021")
 
 
+@addressed_as_stored
 def period_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each cube's three latest listed periods."""
     return _at_edge(Store.open(spark, data_dir), "last", 3)
 
 
+@addressed_as_stored
 def period_first_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each cube's two earliest listed periods."""
     return _at_edge(Store.open(spark, data_dir), "first", 2)
 
 
+@addressed_as_stored
 def geo_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national cells of all cubes."""
     return as_stored(_in_territories(Store.open(spark, data_dir), "Brazil"), *ADDRESS)
 
 
+@addressed_as_stored
 def geo_level_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every state."""
     return as_stored(_in_territories(Store.open(spark, data_dir), "State"), *ADDRESS)
 
 
+@addressed_as_stored
 def level_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state in 2020, 2022 and December 2024, as codes, with default decimals."""
     store = Store.open(spark, data_dir)
@@ -127,6 +139,7 @@ def level_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_precision(cells, store.variables, Precision()).select(*ADDRESS, "cell_value")
 
 
+@addressed_as_stored
 def geo_unit_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that any cube holds on a list of cities."""
     store = Store.open(spark, data_dir)
@@ -134,12 +147,14 @@ def geo_unit_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_stored(with_unit_names(cells, store.units), *ADDRESS, "geo_name")
 
 
+@addressed_as_stored
 def geo_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the cities and neighborhoods within States 3 and 8."""
     store, states = Store.open(spark, data_dir), {"State": [3, 8]}
     return as_stored(_in_territories(store, ["City", "Neighborhood"], [states, states]), *ADDRESS)
 
 
+@addressed_as_stored
 def geo_multi_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Several levels at once, each with its own filter or none."""
     cells = _in_territories(
@@ -150,6 +165,7 @@ def geo_multi_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_stored(cells, *ADDRESS)
 
 
+@addressed_as_stored
 def classific_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued cube's cells, with the codes of all its classifications in order."""
     store = Store.open(spark, data_dir)
@@ -164,14 +180,14 @@ def classific_named(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or fresh_folder(spark, "classific-named")
     publish(selectors.lacking_totals(store.catalog, ["c2"]), f"{output_dir}/unanswerable_cubes")
     cells = selectors.break_down(store.cells, store.catalog, categories_from("c2"))
-    return as_stored(cells.where("c2 IS NOT NULL"), *_UNCLASSIFIED, "c2")
+    return as_stored(cells.where("c2 IS NOT NULL"), *PLACE, "c2")
 
 
 def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories 1 and 2 of c1 in every cube that has it, with other classifications at total."""
     store = Store.open(spark, data_dir)
     cells = selectors.break_down(store.cells, store.catalog, categories_from("c1", [[1, 2]]))
-    return as_stored(cells, *_UNCLASSIFIED, "c1")
+    return as_stored(cells, *PLACE, "c1")
 
 
 def category_partial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +195,7 @@ def category_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.open(spark, data_dir)
     wanted = categories_from(["c1", "c2", "c3"], [["1"], ["0", "2"]])
     cells = selectors.break_down(store.cells, store.catalog, wanted)
-    return as_stored(cells, *_UNCLASSIFIED, *wanted)
+    return as_stored(cells, *PLACE, *wanted)
 
 
 def format_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,26 +218,31 @@ def format_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return _formatted(Store.open(spark, data_dir), Format.CODES_AND_NAMES)
 
 
+@addressed_as_stored
 def digits_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells with their variable's default decimals."""
     return _rounded(Store.open(spark, data_dir), cell_value=Precision())
 
 
+@addressed_as_stored
 def digits_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells with their variable's maximum decimals."""
     return _rounded(Store.open(spark, data_dir), cell_value=Precision("max"))
 
 
+@addressed_as_stored
 def digits_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells with two decimals."""
     return _rounded(Store.open(spark, data_dir), cell_value=Precision(2))
 
 
+@addressed_as_stored
 def digits_per_variable(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells with default decimals, except for variable 1, which has none."""
     return _rounded(Store.open(spark, data_dir), cell_value=Precision(by_variable={"1": 0}))
 
 
+@addressed_as_stored
 def digits_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell at each of the four kinds of precision, side by side."""
     return _rounded(
@@ -257,7 +278,7 @@ def _at_edge(store: Store, edge: str, count: int) -> DataFrame:
 
 
 def _formatted(store: Store, shown: Format) -> DataFrame:
-    return in_format(store.cells, store, shown)
+    return in_format(store.cells, store, shown, store.positions)
 
 
 def _rounded(store: Store, **precisions: Precision) -> DataFrame:

@@ -5,7 +5,7 @@ Run again with the same ``output_dir``, each takes up only the files that are ne
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubeyard.model import SERIES
+from cubeyard.operators.statements import SHORT_SERIES
 from cubeyard.plans.staging import fresh_folder
 from cubeyard.sources.files import read_arrivals
 from cubeyard.store import Store
@@ -28,7 +28,7 @@ def stream_latest_values(
     """The newest figure of each series in the arriving replies."""
     replies = read_arrivals(spark, data_dir, "saved_replies")
     latest = track_latest_figures(replies, output_dir or fresh_folder(spark, "stream")).finish()
-    return latest.select(*SERIES, "period_code", "cell_value", "fetched_at", "reply_id")
+    return latest.select(*SHORT_SERIES, "period_code", "cell_value", "fetched_at", "reply_id")
 
 
 def stream_reply_health(

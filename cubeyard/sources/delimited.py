@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cubeyard.sources.published import current_edition, edition_writer
+from cubeyard.sources.editions import current_edition, marking_writer, next_edition
 
 # RFC 4180 quoting. Outer spaces are kept; a null is an empty field and '' is a quoted one.
 _LOSSLESS = {
@@ -22,9 +22,9 @@ def write_delimited(rows: DataFrame, folder: str, separator: str = ",") -> str:
     Each export has a subfolder of its own, so the earlier one stays readable and nothing is
     deleted. Give outside readers the returned folder: in ``folder`` itself they find no rows.
     """
-    writer = edition_writer(rows, folder, as_partition=False)
-    writer.format("csv").options(sep=separator, **_LOSSLESS).save()
-    return current_edition(rows.sparkSession, folder).folder
+    own = next_edition(rows.sparkSession, folder, "whole", as_partition=False)
+    marking_writer(rows).format("csv").options(sep=separator, **_LOSSLESS).save(own)
+    return own
 
 
 def read_delimited(

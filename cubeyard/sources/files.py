@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubeyard.plans.joins import lookup
-from cubeyard.sources.published import qualified_path
-from cubeyard.sources.schemas import SCHEMAS, literal_table
+from cubeyard.plans.staging import stage
+from cubeyard.sources.editions import qualified_uri
+from cubeyard.sources.listing import Folder
+from cubeyard.sources.schemas import SCHEMAS
 
 # By default Spark ignores a file that arrives with a time a week older than the newest one.
 _ANY_AGE = "36500d"
@@ -76,30 +78,49 @@ def whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 file at any depth: ``file_name``, ``file_id``, ``saved_at`` and ``text``.
 
     The name is the path below ``folder``. A file named by a number that no other has takes it as
-    its id, and any other a negative hash of its name. Spark's reader skips empty files, so these
-    come from its listing, without a time. Names that begin with '.' or '_' are hidden.
+    its id, and any other a negative hash of its name. Empty files have a row too, and names that
+    begin with '.' or '_' are hidden.
+
+    The executors list and read the folder. On a file system that only Spark can open, Spark lists
+    it instead, and empty files have no time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    root = qualified_path(spark, folder)
-    listed = literal_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    listed = listed.select(_name_below(root, "uri"))
-    filled = files.select(
-        _name_below(root, "_metadata.file_path"),
-        F.expr("convert_timezone('UTC', modificationTime)").alias("saved_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
-    )
-    skipped = listed.join(filled.select("file_name"), "file_name", "anti")
-    empty = skipped.withColumn("text", F.lit(""))
+    if reachable := Folder.at(spark, folder):
+        listing = reachable.listing(spark)
+        files = reachable.contents(listing)
+    else:
+        listing, files = _read_by_spark(spark, folder)
     number = F.regexp_extract("file_name", r"\A(0|[1-9][0-9]*)\.[a-z]+\z", 1).try_cast("bigint")
     namesakes = (
-        listed.where(number.isNotNull())
+        listing.select("file_name")
+        .where(number.isNotNull())
         .withColumn("shares_number", F.count("*").over(Window.partitionBy(number)) > 1)
         .where("shares_number")
     )
     own_number = F.when(F.isnull("shares_number"), number)
     file_id = F.coalesce(own_number, F.xxhash64("file_name").bitwiseOR(-(2**63)))
-    every = lookup(filled.unionByName(empty, allowMissingColumns=True), namesakes, ["file_name"])
-    return every.select("file_name", file_id.alias("file_id"), "saved_at", "text")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return lookup(files, namesakes, ["file_name"]).select(
+        "file_name", file_id.alias("file_id"), "saved_at", text.alias("text")
+    )
+
+
+def _read_by_spark(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A folder's file names, and its files. Spark lists empty ones but doesn't read them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    (_, root), java = qualified_uri(spark, folder), spark._jvm
+    uris = spark._jsparkSession.createDataset(
+        java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
+        java.org.apache.spark.sql.Encoders.STRING(),
+    )
+    listing = stage(DataFrame(uris.toDF(), spark).select(_name_below(root, "value")), "listing")
+    filled = files.select(
+        _name_below(root, "_metadata.file_path"),
+        F.expr("convert_timezone('UTC', modificationTime)").alias("saved_at"),
+        "content",
+    )
+    skipped = listing.join(filled.select("file_name"), "file_name", "anti")
+    empty = skipped.withColumn("content", F.lit(b""))
+    return listing, filled.unionByName(empty, allowMissingColumns=True)
 
 
 def _name_below(root: str, uri: str) -> Column:

@@ -1,153 +1,123 @@
-"""Output tables that are replaced all at once or not at all.
+"""Output tables that change all at once or not at all, alone or several in one commit.
 
-Overwriting a folder in place destroys the old rows before the new ones are safe. Here every
-write goes to a new numbered *edition* folder, and counts once Spark has put its ``_SUCCESS``
-marker there. A stopped job therefore leaves the table as it was, a rerun never doubles rows,
-and nothing is ever deleted. A table takes one writer at a time.
+A table is a sequence of ``editions``. A stopped job therefore leaves it as it was, a rerun never
+doubles rows, and nothing is ever deleted. A table takes one writer at a time.
 
-Upserts write only the changed rows, as a *delta* that readers lay over the rest. Deltas are folded
+A change writes only its own rows, as a *delta* that readers lay over the rest. Deltas are folded
 into the table once they rival it in size, so a change costs a bounded multiple of its own rows.
 """
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cubeyard.plans.joins import lookup, salt
-from cubeyard.plans.ordering import newest
 from cubeyard.plans.sizing import input_bytes
 from cubeyard.plans.staging import side_by_side
+from cubeyard.sources import editions
+from cubeyard.sources.editions import BUCKET, COMMITS, DELTA_KINDS, Edition, Form, Layout
+from cubeyard.sources.schemas import SCHEMAS, literal_table
 
 MIN_BUCKETS, MAX_BUCKETS, BUCKET_BYTES = 8, 1 << 16, 1 << 30
 FILES_PER_FOLDER = 4
-# More deltas than this are gathered into one, so that readers list few folders.
+# More deltas of one form than this are gathered into one, so that readers list few folders.
 MAX_DELTAS = 16
-_BUCKET = "hash_bucket"
+# Up to this many keys are named to a scan, which then skips the pages of all others.
+MAX_NAMED_KEYS = 200
 # Rows that are laid out by cube are sorted like this, so that a slice can skip pages.
 _CUBE_ORDER = ("table_id", "period_code", "geo_level")
-_DELTA_KINDS = ("delta", "gathered")
-_EDITION_NAME = re.compile(
-    r"edition[=-](\d+)-(whole|patch|delta|gathered)(?:-by-([\w.]+))?(?:-in-(\d+))?"
-)
+_NUMBER = "edition_no"
 
+# Narrows a scan down, given the layout of its files.
+_Pick = Callable[[DataFrame, Layout], DataFrame]
 
-class Layout(NamedTuple):
-    """How rows are put in folders: by one column's value, or by hash into ``buckets``."""
 
-    columns: Sequence[str] = ()
-    buckets: int = 0
+class Snapshot(NamedTuple):
+    """A folder's tables as of some ``commits``. Writes through it belong to the ``open_one``."""
 
-    def bucket(self, values: Sequence[Column] = ()) -> Column:
-        """The bucket of each row, or of the given values of the columns."""
-        return F.pmod(F.xxhash64(*(values or self.columns)), self.buckets)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the ``folders`` columns."""
-        return rows.withColumn(_BUCKET, self.bucket()) if self.buckets else rows
-
-    @property
-    def folders(self) -> Sequence[str]:
-        """The columns that name the partition folders."""
-        return [_BUCKET] if self.buckets else self.columns
-
-    @property
-    def suffix(self) -> str:
-        """The layout as the end of an edition's name, from which readers learn it."""
-        by = f"-by-{'.'.join(self.columns)}" if self.columns else ""
-        return f"{by}-in-{self.buckets}" if self.buckets else by
-
-
-class Edition(NamedTuple):
-    """One write: the 'whole' table, a 'patch' that replaces the partitions it holds, or a delta.
-
-    A 'delta' replaces rows by the columns of its layout; a 'gathered' one includes all before it.
-    """
-
-    number: int
-    kind: str
+    spark: SparkSession
     folder: str
-    layout: Layout
-
-
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists on any Hadoop file system."""
-    file_system, path = _hadoop_path(spark, location)
-    return file_system.exists(path)
-
-
-def qualified_path(spark: SparkSession, location: str) -> str:
-    """The absolute path of a location, without scheme and host."""
-    file_system, path = _hadoop_path(spark, location)
-    return file_system.makeQualified(path).toUri().getPath()
+    commits: frozenset[str]
+    open_one: str | None = None
 
+    @classmethod
+    def take(cls, spark: SparkSession, folder: str) -> "Snapshot":
+        """As of now: a commit that finishes later changes none of the tables for its readers."""
+        return cls(spark, folder, frozenset(editions.folder_entries(spark, f"{folder}/{COMMITS}")))
 
-def finished_editions(spark: SparkSession, path: str) -> Iterator[Edition]:
-    """The editions whose write was completed, newest first."""
-    return (e for e in _editions(spark, path) if path_exists(spark, f"{e.folder}/_SUCCESS"))
+    def table(self, name: str) -> "PublishedTable":
+        """A table of the folder, with its declared schema if it has one."""
+        return PublishedTable(self.spark, f"{self.folder}/{name}", SCHEMAS.get(name), self)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several unpartitioned tables side by side, and return them as read back."""
+        writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
 
-def current_edition(spark: SparkSession, path: str) -> Edition:
-    """The newest finished edition."""
-    for edition in finished_editions(spark, path):
-        return edition
-    raise FileNotFoundError(f"Nothing has been published at {path}.")
 
+@contextmanager
+def commit(spark: SparkSession, folder: str) -> Iterator[Snapshot]:
+    """Change several tables of ``folder`` together.
 
-def edition_writer(
-    rows: DataFrame, path: str, label: str = "whole", *, as_partition: bool = True
-) -> DataFrameWriter:
-    """A writer whose ``save()`` makes ``rows`` the next edition under ``path``.
-
-    Files meant for other tools shouldn't be written ``as_partition``, or a reader of ``path``
-    would take all editions for parts of one table.
+    The block reads its own writes. Others see all of them once it ends, and none if it fails.
     """
-    number = max((edition.number for edition in _editions(rows.sparkSession, path)), default=0)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    name = f"edition{'=' if as_partition else '-'}{number + 1:06d}-{label}"
-    return writer.option("path", f"{path}/{name}")
+    own, before = uuid.uuid4().hex, Snapshot.take(spark, folder)
+    yield before._replace(commits=before.commits | {own}, open_one=own)
+    editions.put_marker(spark, f"{folder}/{COMMITS}/{own}")
 
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """A Parquet table kept as editions, read with ``schema`` if one is declared."""
+    """A Parquet table kept as editions, read with ``schema`` if one is declared.
+
+    A table that has only deltas is a layer, and can be read ``over`` another one.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
+    snapshot: Snapshot | None = None
+    beneath: "DataFrame | PublishedTable | None" = None
 
     def exists(self) -> bool:
         """Whether any edition is finished."""
-        return any(finished_editions(self.spark, self.path))
+        return any(self._finished())
+
+    def is_layer(self) -> bool:
+        """Whether the table was never written as a whole."""
+        return not any(self._bases())
+
+    def over(self, beneath: "DataFrame | PublishedTable | None") -> "PublishedTable":
+        """This layer's changes, applied to the rows ``beneath``."""
+        return replace(self, beneath=beneath)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame returned earlier."""
-        return self._rows().drop(_BUCKET)
+        return self._rows(_everything)
 
     def read_key(self, **key: int | str | None) -> DataFrame:
         """The rows with one key. If the table is laid out by it, only its folder is read."""
-        rows, layout = self._rows(), self._current().layout
-        types = dict(rows.dtypes)
-        values = {name: F.lit(value).cast(types[name]) for name, value in key.items()}
-        for name, value in values.items():
-            rows = rows.where(F.col(name).eqNullSafe(value))
-        if layout.buckets and set(layout.columns) <= set(key):
-            rows = rows.where(F.col(_BUCKET) == layout.bucket([values[c] for c in layout.columns]))
-        return rows.drop(_BUCKET)
+        return self._rows(partial(_with_key, key))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the ``keys``, a single column, from their folders alone."""
+        (name,), few = keys.columns, keys.distinct().head(MAX_NAMED_KEYS + 1)
+        if len(few) > MAX_NAMED_KEYS:
+            return lookup(self.near(keys), keys, [name], "semi")
+        named = literal_table(self.spark, list(map(tuple, few)), keys.schema.simpleString())
+        return self.near(named).where(F.col(name).isin([value for (value,) in few]))
 
     def near(self, changes: DataFrame) -> DataFrame:
-        """The current rows in the partitions that ``changes`` fall in."""
-        rows, layout = self._rows(), self._current().layout
-        if layout.columns:
-            partitions = layout.apply(changes).select(*layout.folders).distinct().collect()
-            rows = rows.where(F.col(*layout.folders).isin([value for (value,) in partitions]))
-        return rows.drop(_BUCKET)
+        """The current rows, without those in partitions that no row of ``changes`` falls in."""
+        return self._rows(partial(_in_partitions_of, changes))
 
     def replace(
         self,
@@ -164,30 +134,34 @@ class PublishedTable:
         """
         if bucket_by:
             needed = min(max(input_bytes(rows) // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
-            return self._write(rows, "whole", Layout(bucket_by, buckets or needed))
-        return self._write(rows, "whole", Layout([partition_by] if partition_by else ()))
+            return self._write(rows, "whole", Layout(tuple(bucket_by), buckets or needed))
+        return self._write(rows, "whole", Layout((partition_by,) if partition_by else ()))
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that ``rows`` fall in by them, and return them as read back."""
         if self._deltas():
             self.compact()
-        layout = self._current().layout
+        layout = self._layout()
         return self._write(rows, "patch" if layout.columns else "whole", layout)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace ``rows``, one per value of ``keys``, and return them as read back."""
-        written = self._write_delta(rows, "delta", keys)
-        deltas = self._deltas()
-        stored = input_bytes(self._scan(self.schema, self._live_folders()))
-        if input_bytes(self._changes(deltas)) >= stored:
-            self.compact()
-        elif len(deltas) > MAX_DELTAS:
-            self._write_delta(self._changes(deltas), "gathered", keys)
-        return written
+        return self._change(rows, None, Form(keys=tuple(keys)))
+
+    def replace_groups(
+        self, groups: DataFrame, rows: DataFrame, partition_by: str | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of all that equal one of ``groups`` in its columns.
+
+        Each row must belong to one of the groups, and a group without any is withdrawn. Returns
+        the rows as read back.
+        """
+        layout = Layout((partition_by,) if partition_by else ())
+        return self._change(rows, groups, Form(layout, tuple(groups.columns), in_groups=True))
 
     def compact(self) -> None:
         """Rewrite the table without deltas, in more buckets if it has outgrown its own."""
-        rows, layout = self.read(), self._current().layout
+        rows, layout = self.read(), self._layout()
         if layout.buckets and input_bytes(rows) > layout.buckets * BUCKET_BYTES:
             self.replace(rows, bucket_by=layout.columns)
         else:
@@ -195,87 +169,125 @@ class PublishedTable:
 
     def obsolete_editions(self) -> list[str]:
         """The folders of older editions that hold no current row, for a retention job."""
-        live = [*self._live_folders(), *(delta.folder for delta in self._deltas())]
-        last = current_edition(self.spark, self.path)
-        older = (e.folder for e in _editions(self.spark, self.path) if e.number < last.number)
+        live = [*self._live_folders(), *(e.folder for own in self._deltas().values() for e in own)]
+        last = max((edition.number for edition in self._finished()), default=0)
+        older = (e.folder for e in editions.all_editions(self.spark, self.path) if e.number < last)
         return [folder for folder in older if not any(f.startswith(folder) for f in live)]
 
-    def _bases(self) -> Iterator[Edition]:
-        return (e for e in finished_editions(self.spark, self.path) if e.kind not in _DELTA_KINDS)
-
-    def _current(self) -> Edition:
-        return next(self._bases(), None) or current_edition(self.spark, self.path)
+    def _finished(self) -> Iterator[Edition]:
+        commits = self.snapshot.commits if self.snapshot else None
+        return editions.finished_editions(self.spark, self.path, commits)
 
-    def _deltas(self) -> list[Edition]:
-        finished = finished_editions(self.spark, self.path)
-        deltas = []
-        for edition in takewhile(lambda edition: edition.kind in _DELTA_KINDS, finished):
-            deltas.append(edition)
-            if edition.kind == "gathered":
-                break
+    def _bases(self) -> Iterator[Edition]:
+        return (edition for edition in self._finished() if edition.kind not in DELTA_KINDS)
+
+    def _layout(self) -> Layout:
+        return next((edition.form.layout for edition in self._bases()), Layout())
+
+    def _deltas(self) -> dict[Form, list[Edition]]:
+        """The deltas that no later edition includes, newest first."""
+        deltas: dict[Form, list[Edition]] = {}
+        for edition in takewhile(lambda edition: edition.kind in DELTA_KINDS, self._finished()):
+            own = deltas.setdefault(edition.form, [])
+            if not own or own[-1].kind != "gathered":
+                own.append(edition)
         return deltas
 
-    def _rows(self) -> DataFrame:
-        """The current rows, with their bucket or null for it."""
-        rows, deltas = self._scan(self.schema, self._live_folders()), self._deltas()
-        if not deltas:
-            return rows
-        changes, keys = self._changes(deltas), deltas[0].layout.columns
-        unchanged = lookup(rows, changes.select(*keys), keys, "anti")
-        return unchanged.unionByName(self._current().layout.apply(changes), True)
-
-    def _changes(self, deltas: Sequence[Edition]) -> DataFrame:
-        """The latest row of each key in ``deltas``."""
-        rows = self._files(self.schema, [delta.folder for delta in deltas])
-        numbered = rows.withColumn("edition", F.expr("int(substring_index(edition, '-', 1))"))
-        latest = newest(numbered, deltas[0].layout.columns, ["edition"])
-        return latest.select(*rows.drop("edition").columns)
-
-    def _write_delta(self, rows: DataFrame, kind: str, keys: Sequence[str]) -> DataFrame:
-        arranged = rows.hint("rebalance").sortWithinPartitions(*keys)
-        edition_writer(arranged, self.path, kind + Layout(keys).suffix).format("parquet").save()
-        folder = current_edition(self.spark, self.path).folder
-        return self._scan(rows.schema, [folder]).drop(_BUCKET)
-
-    def _write(self, rows: DataFrame, kind: str, layout: Layout) -> DataFrame:
-        arranged = layout.apply(rows)
-        if layout.columns:
-            order = _CUBE_ORDER if layout.columns[0] == _CUBE_ORDER[0] else layout.columns[:1]
-            # Each folder gets a few files; adaptive execution splits a hot one into more.
-            arranged = (
-                arranged.withColumn("file_no", salt(arranged, layout.columns, FILES_PER_FOLDER))
-                .hint("rebalance", *layout.folders, "file_no")
-                .drop("file_no")
-                .sortWithinPartitions(*layout.folders, *(c for c in order if c in rows.columns))
-            )
-        writer = edition_writer(arranged, self.path, kind + layout.suffix)
-        writer.partitionBy(*layout.folders).format("parquet").save()
-        return self._scan(rows.schema, [self._current().folder]).drop(_BUCKET)
-
     def _live_folders(self) -> list[str]:
-        current = self._current()
-        if current.kind == "whole":
-            return [current.folder]
+        current = next(self._bases(), None)
+        if current is None or current.kind == "whole":
+            return [current.folder] if current else []
         partitions: dict[str, str] = {}
         for edition in self._bases():
-            for name in _folder_entries(self.spark, edition.folder):
+            for name in editions.folder_entries(self.spark, edition.folder):
                 if "=" in name:
                     partitions.setdefault(name, f"{edition.folder}/{name}")
-            if edition.kind == "whole" or 0 < edition.layout.buckets == len(partitions):
+            if edition.kind == "whole" or 0 < edition.form.layout.buckets == len(partitions):
                 break
         return list(partitions.values()) or [current.folder]
 
-    def _files(self, schema: StructType | str | None, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        return (reader.schema(schema) if schema else reader).parquet(*folders)
+    def _rows(self, pick: _Pick) -> DataFrame:
+        base, deltas = self._base_rows(pick), self._deltas()
+        if base is None and not deltas:
+            raise FileNotFoundError(f"Nothing has been published at {self.path}.")
+        return self._with_deltas(base, deltas, pick) if deltas else base
+
+    def _base_rows(self, pick: _Pick) -> DataFrame | None:
+        if folders := self._live_folders():
+            return _plain(pick(self._scan(self.schema, folders), self._layout()))
+        if isinstance(self.beneath, PublishedTable):
+            return self.beneath._rows(pick)
+        return None if self.beneath is None else pick(self.beneath, Layout())
+
+    def _with_deltas(
+        self, base: DataFrame | None, deltas: Mapping[Form, Sequence[Edition]], pick: _Pick
+    ) -> DataFrame:
+        """The rows of ``base`` and ``deltas`` whose keys no later delta has."""
+        parts = [] if base is None else [base.withColumn(_NUMBER, F.lit(0))]
+        parts += [pick(self._added(own), form.layout).drop(BUCKET) for form, own in deltas.items()]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        if base is None and sum(map(len, deltas.values())) == 1:
+            return _plain(rows)
+        is_later = F.col("replaced_in") > F.col(_NUMBER)
+        for form, own in deltas.items():
+            # As fields of a struct, null keys are equal.
+            key = F.struct(*form.keys).alias("delta_key")
+            replaced = self._replaced(own).select(key, F.col(_NUMBER).alias("replaced_in"))
+            rows = lookup(rows.select("*", key), replaced, ["delta_key"], "anti", where=is_later)
+            rows = rows.drop("delta_key")
+        return _plain(rows)
+
+    def _added(self, deltas: Sequence[Edition]) -> DataFrame:
+        return self._scan(self.schema, [_part(e.folder, e.form, "rows") for e in deltas])
+
+    def _replaced(self, deltas: Sequence[Edition]) -> DataFrame:
+        listed = self._scan(self.schema, [_part(e.folder, e.form, "groups") for e in deltas])
+        return listed.select(*deltas[0].form.keys, _NUMBER)
+
+    def _change(self, rows: DataFrame, groups: DataFrame | None, form: Form) -> DataFrame:
+        written, deltas = self._write_delta(rows, groups, "delta", form), self._deltas()
+        changed = (input_bytes(self._added(own)) for own in deltas.values())
+        if not self.is_layer() and sum(changed) >= input_bytes(self._base_rows(_everything)):
+            self.compact()
+        elif len(deltas[form]) > MAX_DELTAS:
+            groups = self._replaced(deltas[form]).drop(_NUMBER).distinct()
+            key = F.struct(*form.keys).alias("delta_key")
+            current = self._with_deltas(None, deltas, _everything).select("*", key)
+            current = lookup(current, groups.select(key), ["delta_key"], "semi").drop("delta_key")
+            self._write_delta(current, groups, "gathered", form)
+        return written
+
+    def _write_delta(
+        self, rows: DataFrame, groups: DataFrame | None, kind: str, form: Form
+    ) -> DataFrame:
+        folder = self._next_folder(kind, form)
+        order = _sort_order(rows, self._layout().columns or form.keys)
+        writes = [partial(_save, rows, _part(folder, form, "rows"), form.layout, order)]
+        if form.in_groups:
+            writes.append(partial(groups.write.parquet, _part(folder, form, "groups")))
+        side_by_side(self.spark, *writes)
+        if form.in_groups:
+            editions.put_marker(self.spark, f"{folder}/_SUCCESS")
+        return _plain(self._scan(rows.schema, [_part(folder, form, "rows")]))
+
+    def _write(self, rows: DataFrame, kind: str, layout: Layout) -> DataFrame:
+        folder = self._next_folder(kind, Form(layout))
+        _save(rows, folder, layout, _sort_order(rows, layout.columns))
+        return _plain(self._scan(rows.schema, [folder]))
+
+    def _next_folder(self, kind: str, form: Form) -> str:
+        own = f"-of-{self.snapshot.open_one}" if self.snapshot and self.snapshot.open_one else ""
+        return editions.next_edition(self.spark, self.path, kind + form.suffix + own)
 
     def _scan(self, schema: StructType | str | None, folders: Sequence[str]) -> DataFrame:
-        """The rows in ``folders``, with their bucket or null for it."""
+        """The rows in ``folders``, with their edition's number and their bucket or null for it."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        rows = self._files(schema, folders)
-        names = schema.names if schema else rows.drop("edition", _BUCKET).columns
-        bucket = _BUCKET if _BUCKET in rows.columns else f"CAST(NULL AS int) AS {_BUCKET}"
-        return rows.selectExpr(*(f"`{name}`" for name in names), bucket)
+        reader = self.spark.read.option("basePath", self.path)
+        rows = (reader.schema(schema) if schema else reader).parquet(*folders)
+        names = schema.names if schema else rows.drop("edition", "edition_part", BUCKET).columns
+        bucket = BUCKET if BUCKET in rows.columns else f"CAST(NULL AS int) AS {BUCKET}"
+        number = "int(substring_index(edition, '-', 1))" if "edition" in rows.columns else "0"
+        return rows.selectExpr(*(f"`{name}`" for name in names), bucket, f"{number} AS {_NUMBER}")
 
 
 def publish(
@@ -287,27 +299,56 @@ def publish(
 
 
 def publish_all(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Publish several unpartitioned tables side by side, each under its name in ``folder``."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, side_by_side(spark, *writes), strict=True))
+    """Publish several unpartitioned tables in one commit, each under its name in ``folder``."""
+    with commit(next(iter(tables.values())).sparkSession, folder) as change:
+        return change.replace_all(tables)
+
+
+def _everything(rows: DataFrame, _layout: Layout) -> DataFrame:
+    return rows
+
+
+def _with_key(key: Mapping[str, int | str | None], rows: DataFrame, layout: Layout) -> DataFrame:
+    types = dict(rows.dtypes)
+    values = {name: F.lit(value).cast(types[name]) for name, value in key.items()}
+    for name, value in values.items():
+        rows = rows.where(F.col(name).eqNullSafe(value))
+    if layout.buckets and set(layout.columns) <= set(key):
+        rows = rows.where(F.col(BUCKET) == layout.bucket([values[c] for c in layout.columns]))
+    return rows
+
+
+def _in_partitions_of(changes: DataFrame, rows: DataFrame, layout: Layout) -> DataFrame:
+    if not layout.columns or not set(layout.columns) <= set(changes.columns):
+        return rows
+    partitions = layout.apply(changes).select(*layout.folders).distinct().collect()
+    return rows.where(F.col(*layout.folders).isin([value for (value,) in partitions]))
+
+
+def _plain(rows: DataFrame) -> DataFrame:
+    return rows.drop(BUCKET, _NUMBER)
 
 
-def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _part(folder: str, form: Form, part: str) -> str:
+    return f"{folder}/edition_part={part}" if form.in_groups else folder
 
 
-def _folder_entries(spark: SparkSession, folder: str) -> list[str]:
-    file_system, path = _hadoop_path(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return [entry.getPath().getName() for entry in entries]
+def _sort_order(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    order = _CUBE_ORDER if _CUBE_ORDER[0] in columns[:1] else columns[:1]
+    return [name for name in order if name in rows.columns]
 
 
-def _editions(spark: SparkSession, path: str) -> list[Edition]:
-    editions = []
-    for name in filter(None, map(_EDITION_NAME.fullmatch, _folder_entries(spark, path))):
-        number, kind, columns, buckets = name.groups()
-        layout = Layout(columns.split(".") if columns else (), int(buckets or 0))
-        editions.append(Edition(int(number), kind, f"{path}/{name[0]}", layout))
-    return sorted(editions, reverse=True)
+def _save(rows: DataFrame, folder: str, layout: Layout, order: Sequence[str]) -> None:
+    arranged = layout.apply(rows)
+    if layout.columns:
+        # Each folder gets a few files; adaptive execution splits a hot one into more.
+        arranged = (
+            arranged.withColumn("file_no", salt(arranged, layout.columns, FILES_PER_FOLDER))
+            .hint("rebalance", *layout.folders, "file_no")
+            .drop("file_no")
+        )
+    elif order:
+        arranged = arranged.hint("rebalance", *order)
+    if order:
+        arranged = arranged.sortWithinPartitions(*layout.folders, *order)
+    editions.marking_writer(arranged).partitionBy(*layout.folders).parquet(folder)

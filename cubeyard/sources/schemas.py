@@ -7,16 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cubeyard.model import category_columns
-
-
-def cell_schema(n_classifications: int = 0) -> str:
-    """The schema of the cells of a cube with that many classifications."""
-    categories = ", ".join(f"{name} string" for name in category_columns(n_classifications))
-    return f"""
-        table_id bigint, geo_level string, geo_code string, period_code string,
-        variable_code string, {categories}, cell_value decimal(28,9), updated_at timestamp_ntz"""
-
+_ADDRESS = """
+    table_id bigint, geo_level string, geo_code string, period_code string, variable_code string,
+    cat1 string, cat2 string, cat3 string, more_cats array<string>"""
 
 SCHEMAS = {
     "geo_levels": "geo_level string, level_name string, level_rank int",
@@ -35,7 +28,7 @@ SCHEMAS = {
         default_digits int, max_digits int, in_default boolean, additive boolean""",
     "cube_categories": """
         table_id bigint, classific_code string, category_code string, category_name string""",
-    "cube_cells": cell_schema(),
+    "cube_cells": f"{_ADDRESS}, cell_value decimal(28,9), updated_at timestamp_ntz",
     "survey_records": """
         record_id bigint, respondent_id bigint, city_code string, observed_on date,
         received_at timestamp_ntz, c1 string, c2 string, amount decimal(14,2), weight double""",
@@ -45,10 +38,16 @@ SCHEMAS = {
         geo array<string>, geo_filter array<struct<level_name: string, codes: array<string>>>,
         classific array<string>, category array<array<string>>,
         with_header boolean, out_format int, digits string, api_path string""",
-    "answers": """
-        request_id bigint, table_id bigint, geo_level string, geo_code string, period_code string,
-        variable_code string, cat1 string, cat2 string, cat3 string, cell_value double,
-        format_code string, with_header boolean""",
+    "answers": f"""
+        request_id bigint, {_ADDRESS},
+        cell_value double, format_code string, with_header boolean""",
+    "standing_answers": f"request_id bigint, {_ADDRESS}, cell_value decimal(29,9)",
+    "answer_changes": f"""
+        request_id bigint, {_ADDRESS},
+        change_kind string, old_value decimal(29,9), new_value decimal(29,9), refresh_no int""",
+    "indexed_titles": "table_id bigint, title string, folded string",
+    "token_postings": "token string, table_id bigint",
+    "token_pieces": "token string, n_titles bigint, piece string",
     "saved_replies": """
         reply_id bigint, table_id bigint, api_path string, fetched_at timestamp_ntz,
         has_header boolean, body string""",

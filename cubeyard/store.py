@@ -1,71 +1,95 @@
 """The store: the cells of many cubes, and the catalog and territories that describe them."""
 
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeyard.model import STANDARD_LEVELS, UNIT, Level, cell_table_name
+from cubeyard.model import LEADING_CATEGORIES, MORE_CATEGORIES, STANDARD_LEVELS, UNIT, Level
+from cubeyard.operators.classifications import positions_in
 from cubeyard.operators.territory import containment, is_inside, units_within
-from cubeyard.plans.sizing import fits_broadcast, pinned
-from cubeyard.sources.published import PublishedTable, path_exists
-from cubeyard.sources.schemas import SCHEMAS, cell_schema
+from cubeyard.plans.sizing import fits_broadcast, is_stored, pinned
+from cubeyard.sources.editions import path_exists
+from cubeyard.sources.published import PublishedTable, Snapshot
+from cubeyard.sources.schemas import SCHEMAS
 
 Table = DataFrame | PublishedTable
-# Finds a table by its name and the schema to read it with.
-TableFinder = Callable[[str, str], Table | None]
 
-_MEMBER_TABLES = ("cube_catalog", "cube_periods", "cube_variables", "cube_categories")
+MEMBER_TABLES = ("cube_catalog", "cube_periods", "cube_variables", "cube_categories")
+TERRITORY_TABLES = ("geo_units", "geo_levels", "geo_containment")
 
 
 class Store:
     """The tables of a store, each opened when it is first used.
 
     ``geo_levels`` and ``geo_containment`` are optional: without them the standard levels
-    apply, and containment is derived from the units' parents.
+    apply, and containment is derived from the units' parents. So is the cells' column
+    ``more_cats``, if no cube has more than three classifications.
     """
 
-    def __init__(self, spark: SparkSession, find: TableFinder) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        find: Callable[[str], Table | None],
+        front: Snapshot | None = None,
+    ) -> None:
         self.spark = spark
-        self._find = cache(find)
+        self._find, self._front = cache(find), front
         self._containments: dict[frozenset[str], DataFrame] = {}
         self._walk_down = cache(lambda level, codes: units_within(self.units, level, codes))
 
     @classmethod
-    def open(cls, spark: SparkSession, *folders: str) -> "Store":
+    def open(cls, spark: SparkSession, *folders: str | Snapshot) -> "Store":
         """A store of ``<name>.parquet`` tables and of tables that the jobs have published.
 
-        Each table comes from the first folder that has it, so a job's output folder can be
-        laid over the folder that it was made from.
+        Each table comes from the first folder that has it whole, with the changes that folders
+        before it have published. So a job's output, or some built cubes, can be laid over the
+        folder that they were made from. Commits that finish after this call are not seen.
         """
-
-        def find(name: str, schema: str) -> Table | None:
-            for folder in folders:
-                published = PublishedTable(spark, f"{folder}/{name}", schema)
-                if published.exists():
-                    return published
-                if path_exists(spark, f"{folder}/{name}.parquet"):
-                    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
-            return None
-
-        return cls(spark, find)
+        opened = [f if isinstance(f, Snapshot) else Snapshot.take(spark, f) for f in folders]
+        return cls(spark, partial(_find_in, opened), opened[0])
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Store":
         """A store of DataFrames from any source, given under their table names."""
-        return cls(spark, lambda name, _schema: tables.get(name))
+        return cls(spark, tables.get)
+
+    def has(self, name: str) -> bool:
+        """Whether the store has a table of that name."""
+        return self._find(name) is not None
 
     def table(self, name: str) -> DataFrame:
         """Any table of the store by its name."""
-        found = self._require(name, SCHEMAS[name])
-        return found.read() if isinstance(found, PublishedTable) else found
+        found = self._require(name)
+        rows = found.read() if isinstance(found, PublishedTable) else found
+        return with_whole_address(rows) if name == "cube_cells" else rows
+
+    def writable(self, name: str) -> PublishedTable:
+        """A table whose changes go to the first folder, wherever its rows lie so far."""
+        if self._front is None:
+            raise ValueError("Only a store that was opened from folders can be changed.")
+        own, found = self._front.table(name), self._find(name)
+        is_own = isinstance(found, PublishedTable) and found.path == own.path
+        return found if is_own else own.over(_as_declared(name, found))
 
     @cached_property
     def cells(self) -> DataFrame:
-        """One row per stored cell."""
+        """One row per stored cell of every cube, whatever its number of classifications."""
         return self.table("cube_cells")
 
+    @cached_property
+    def has_more_categories(self) -> bool:
+        """Whether the cells are stored with ``more_cats``."""
+        found = self._require("cube_cells")
+        return isinstance(found, PublishedTable) or MORE_CATEGORIES in found.columns
+
+    @cached_property
+    def positions(self) -> range:
+        """The positions at which the cells of catalogued cubes can have a category."""
+        leading = range(1, len(LEADING_CATEGORIES) + 1)
+        return positions_in(self.catalog) if self.has_more_categories else leading
+
     @cached_property
     def catalog(self) -> DataFrame:
         """One row per cube."""
@@ -94,17 +118,17 @@ class Store:
     @cached_property
     def levels(self) -> tuple[Level, ...]:
         """The territorial levels: a fixed list that does not grow with the data."""
-        if not self._has("geo_levels"):
+        if not self.has("geo_levels"):
             return STANDARD_LEVELS
         rows = self.table("geo_levels").collect()
         return tuple(Level(row.geo_level, row.level_name, row.level_rank) for row in rows)
 
-    def cube(self, table_id: int, n_classifications: int = 0) -> DataFrame:
+    def cube(self, table_id: int) -> DataFrame:
         """The cells of one cube. A bucketed store opens only that cube's bucket."""
-        found = self._require(cell_table_name(n_classifications), cell_schema(n_classifications))
+        found = self._require("cube_cells")
         if isinstance(found, PublishedTable):
             return found.read_key(table_id=table_id)
-        return found.where(F.col("table_id") == table_id)
+        return self.cells.where(F.col("table_id") == table_id)
 
     def only(self, *table_ids: int) -> "Store":
         """The store cut down to some cubes, so that lookups read no other cube's members.
@@ -113,11 +137,11 @@ class Store:
         """
         is_cube = F.col("table_id").isin(list(table_ids))
 
-        def find(name: str, schema: str) -> Table | None:
+        def find(name: str) -> Table | None:
             if name == "cube_cells":
                 return self.cube(*table_ids) if len(table_ids) == 1 else self.cells.where(is_cube)
-            if name not in _MEMBER_TABLES:
-                return self._find(name, schema)
+            if name not in MEMBER_TABLES:
+                return self._find(name)
             members = self.table(name).where(is_cube)
             return members if fits_broadcast(members) else pinned(members) or members
 
@@ -125,17 +149,19 @@ class Store:
         narrowed.levels = self.levels
         return narrowed
 
+    def with_tables(self, **tables: DataFrame) -> "Store":
+        """The same store, but for the given tables."""
+        return Store(self.spark, lambda name: tables[name] if name in tables else self._find(name))
+
     def with_cells(self, cells: DataFrame) -> "Store":
         """The same catalog and territories over other cells."""
-        return Store(
-            self.spark, lambda n, schema: cells if n == "cube_cells" else self._find(n, schema)
-        )
+        return self.with_tables(cube_cells=cells)
 
     def containment(self, *levels: str) -> DataFrame:
         """Each unit of ``levels``, or of any level, with every other unit that it lies within."""
         key = frozenset(levels)
         if key not in self._containments:
-            if not self._has("geo_containment"):
+            if not self.has("geo_containment"):
                 pairs = containment(self.units, levels)
             else:
                 pairs = self.table("geo_containment")
@@ -145,15 +171,42 @@ class Store:
 
     def units_within(self, level: str, codes: Sequence[str]) -> DataFrame:
         """The units that lie within any of the ``codes`` of ``level``, possibly repeated."""
-        if self._has("geo_containment"):
+        if self.has("geo_containment"):
             return self.table("geo_containment").where(is_inside(level, codes)).select(*UNIT)
         return self._walk_down(level, tuple(codes))
 
-    def _has(self, name: str) -> bool:
-        return self._find(name, SCHEMAS[name]) is not None
-
-    def _require(self, name: str, schema: str) -> Table:
-        found = self._find(name, schema)
+    def _require(self, name: str) -> Table:
+        found = self._find(name)
         if found is None:
             raise LookupError(f"The store has no table {name}.")
         return found
+
+
+def with_whole_address(cells: DataFrame) -> DataFrame:
+    """Cells with ``more_cats`` after their leading categories, as nulls if they came without."""
+    if MORE_CATEGORIES in (columns := cells.columns):
+        return cells
+    at = columns.index(LEADING_CATEGORIES[-1]) + 1
+    missing = f"CAST(NULL AS array<string>) AS {MORE_CATEGORIES}"
+    return cells.select(*columns[:at], F.expr(missing), *columns[at:])
+
+
+def _find_in(folders: Sequence[Snapshot], name: str) -> Table | None:
+    if not folders:
+        return None
+    spark, published = folders[0].spark, folders[0].table(name)
+    exists, file = published.exists(), f"{folders[0].folder}/{name}.parquet"
+    if exists and not published.is_layer():
+        return published
+    if path_exists(spark, file):
+        beneath = spark.read.schema(SCHEMAS[name]).parquet(file)
+        if name == "cube_cells" and not is_stored(beneath, MORE_CATEGORIES):
+            beneath = beneath.drop(MORE_CATEGORIES)
+    else:
+        beneath = _find_in(folders[1:], name)
+    return published.over(_as_declared(name, beneath)) if exists else beneath
+
+
+def _as_declared(name: str, table: Table | None) -> Table | None:
+    is_plain_cells = name == "cube_cells" and isinstance(table, DataFrame)
+    return with_whole_address(table) if is_plain_cells else table

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cubeyard.model import STANDARD_LEVELS
+from cubeyard.model import MORE_CATEGORIES, STANDARD_LEVELS
 from cubeyard.sources.schemas import SCHEMAS
 from tests.support import moment, unit
 
@@ -67,10 +67,15 @@ def write_odd_tables(folder: Path, seed: int) -> None:
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> None:
-    """Write rows under their tables' declared schemas. Needs an active Spark session."""
+    """Write rows under their tables' declared schemas. Needs an active Spark session.
+
+    Cells have ``more_cats`` only if some of them need it.
+    """
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL((SCHEMAS | _ORDER_SCHEMAS)[name]))
         columns = pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+        if name == "cube_cells" and columns[MORE_CATEGORIES].null_count == len(columns):
+            columns = columns.drop_columns(MORE_CATEGORIES)
         pq.write_table(columns, folder / f"{name}.parquet")
 
 
@@ -179,7 +184,7 @@ class _OddTables:
         variables = {101: "12", 102: "34", 103: "3"}.get(table, "125")
         addresses = product(places, self._periods(table), variables, *categories)
         return [
-            (table, *place, *rest, self._value(table), moment(self.pick([0, 24, 48])))
+            (table, *place, *rest, None, self._value(table), moment(self.pick([0, 24, 48])))
             for place, *rest in self._some(addresses, 0.98 if table < 200 else 0.5 / 3**width)
         ]
 

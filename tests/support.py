@@ -77,7 +77,7 @@ def moment(hours: float = 0) -> datetime:
 def cell(value, *categories, table=1, unit="n1/1", period="2024", variable="1", hours=0) -> tuple:
     """A row of ``cube_cells``."""
     stored = None if value is None else Decimal(str(value))
-    padded = (*categories, None, None, None)[:3]
+    padded = (*(*categories, None, None, None)[:3], list(categories[3:]) or None)
     return (table, *unit.split("/"), period, variable, *padded, stored, moment(hours))
 
 

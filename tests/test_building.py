@@ -78,7 +78,7 @@ def test_a_built_cube_can_be_sliced_and_described(spark, sales, territories, tmp
     ]
     assert "PartitionFilters" in plan_of(store.cells.where("period_code = '2023'"))
     assert re.search(r"PartitionFilters: .*period_code#\d+ (=|IN) ", plan_of(sliced))
-    rejected = PublishedTable(spark, f"{tmp_path}/cube/rejected_details").read()
+    rejected = PublishedTable(spark, f"{tmp_path}/cube/rejected_details_7").read()
     assert rows_of(rejected, "city", "reason") == [(1, "no_period"), (9, "unknown_unit")]
 
 

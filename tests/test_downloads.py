@@ -15,8 +15,9 @@ from cubeyard.jobs.requests import answer_saved_paths
 from cubeyard.operators.replies import whole_records
 from cubeyard.operators.statements import values_as_of
 from cubeyard.queries import streams
+from cubeyard.sources.editions import current_edition
 from cubeyard.sources.files import read_reply_files
-from cubeyard.sources.published import PublishedTable, current_edition, publish_all
+from cubeyard.sources.published import PublishedTable, publish_all
 from tests.support import cell, cube, plan_of, record, reply, rows_of, store_of, table
 
 FOUR_AXES = cube(1, *((f"c{n}", None, "0") for n in (1, 2, 3, 9)))
@@ -58,8 +59,8 @@ def test_records_that_differ_in_a_late_category_stay_apart_and_can_be_sliced(spa
     set_aside = ("misfit_cells", "unaddressed_records", "failed_replies")
     assert [published(spark, tmp_path, name).count() for name in set_aside] == [2, 1, 1]
     requests = table(spark, "slice_requests", [{"request_id": 1, "api_path": "/t/1/c9/all"}])
-    answer_saved_paths(requests, store, str(tmp_path))
-    assert published(spark, tmp_path, "rejected_paths").first().status == "too_many_classifications"
+    answers = answer_saved_paths(requests, store, str(tmp_path))
+    assert rows_of(answers, "more_cats", "cell_value") == [(["0"], 100), (["1"], 60), (["2"], 40)]
 
 
 def test_jobs_with_three_categories_report_a_fourth_and_rows_keep_it(spark, tmp_path):

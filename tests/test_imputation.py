@@ -18,7 +18,7 @@ ADDITIVE = [(1, "1", None, 0, 0, True, True)]
 
 
 def solve_by_hand(store: Store) -> list[tuple]:
-    values = {tuple(row[:8]): row.cell_value for row in store.cells.collect()}
+    values = {tuple(row[:9]): row.cell_value for row in store.cells.collect()}
     additive = set(rows_of(store.variables.where("additive"), "table_id", "variable_code"))
     axes = {row.table_id: row.classifications or [] for row in store.catalog.collect()}
     listed = {}
@@ -132,13 +132,13 @@ def test_estimates_come_close_to_values_that_were_hidden(spark, shared_store):
     masked = shared_store.cells.withColumn("cell_value", F.when(~is_hidden, F.col("cell_value")))
     estimates = estimate_cells(Store.of(spark, **tables | {"cube_cells": masked})).collect()
     additive = set(rows_of(shared_store.variables.where("additive"), "table_id", "variable_code"))
-    truth = {row[:8]: row.cell_value for row in shared_store.cells.where(is_hidden).collect()}
+    truth = {row[:9]: row.cell_value for row in shared_store.cells.where(is_hidden).collect()}
     errors = {}
     for row in estimates:
-        if (row.table_id, row.variable_code) in additive and truth.get(row[:8]) and row.estimate:
-            error = abs(Decimal(row.estimate) / truth[row[:8]] - 1)
+        if (row.table_id, row.variable_code) in additive and truth.get(row[:9]) and row.estimate:
+            error = abs(Decimal(row.estimate) / truth[row[:9]] - 1)
             errors.setdefault(row.method, []).append(error)
-    assert len(estimates) == len({row[:8] for row in estimates})
+    assert len(estimates) == len({row[:9] for row in estimates})
     for method in ("published_total", "series_and_peers"):
         assert len(errors[method]) > 500
         assert median(errors[method]) < 0.06

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cubeyard.operators.presentation import with_names
 from cubeyard.plans.joins import lookup
 from cubeyard.plans.ordering import in_blocks, with_position, with_previous
 from cubeyard.plans.sizing import fits_broadcast, looks_small
 from cubeyard.plans.staging import shared_folder, side_by_side, stage
 from cubeyard.sources.schemas import literal_table
-from tests.support import data_dir, moment, plan_of, rows_of
+from tests.support import data_dir, moment, plan_of, rows_of, store_of, unit
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,32 @@ def test_a_large_lookup_spreads_a_hot_key_over_many_tasks(facts, names, as_if_la
     assert max(shares) < 400
 
 
+@pytest.mark.parametrize("too_many", ["cube_periods", "geo_units"])
+def test_naming_spreads_a_dominant_member_without_adaptive_execution(spark, configure, too_many):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    sizes = {"cube_periods": 1, "geo_units": 1, too_many: 2000}
+    store = store_of(
+        spark,
+        cube_periods=[(1, str(n), f"Period {n}") for n in range(sizes["cube_periods"])],
+        geo_units=[unit(f"n6/{n}", name=f"City {n}") for n in range(sizes["geo_units"])],
+    )
+    codes = ["string(IF(id % 10 = 0, id % 3000, 0))", "string(id)"]
+    period, city = codes if too_many == "cube_periods" else reversed(codes)
+    cells = spark.range(200_000).selectExpr(
+        *("1L AS table_id", "'n6' AS geo_level", "'1' AS variable_code"),
+        *(f"{period} AS period_code", f"{city} AS geo_code"),
+    )
+    is_right = f"""period_name <=> IF(period_code < {sizes["cube_periods"]},
+                                      'Period ' || period_code, NULL)
+               AND geo_name <=> IF(geo_code < {sizes["geo_units"]}, 'City ' || geo_code, NULL)"""
+    named = with_names(cells, store, [])
+    assert "SortMergeJoin" in plan_of(named)
+    tasks = named.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr(is_right)))
+    shares = [n_right for _, n_right in tasks.collect()]
+    assert sum(shares) == 200_000 and max(shares) < 1.6 * 200_000 / 8
+
+
 def test_rows_that_compress_or_explode_are_counted_before_a_broadcast(spark, facts):
     lists = stage(spark.range(40_000).selectExpr("sequence(1, 500) AS codes"), "lists")
     exploded = lists.selectExpr("explode(codes) AS id")
@@ -94,7 +121,7 @@ def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

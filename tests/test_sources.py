@@ -4,13 +4,18 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cubeyard import Store
 from cubeyard.jobs.cubes import export_slice, store_cells
 from cubeyard.sources.delimited import read_delimited
-from cubeyard.sources.files import read_page_files, read_reply_files, read_search_files
+from cubeyard.sources.files import (
+    read_page_files,
+    read_reply_files,
+    read_search_files,
+    whole_files,
+)
 from cubeyard.sources.published import PublishedTable
 from cubeyard.sources.schemas import literal_table
 from tests.support import cell, moment, plan_of, rows_of, table
@@ -116,3 +121,27 @@ def test_saved_files_are_read_whole_in_the_shape_of_their_tables(spark, tmp_path
         ("saved_searches", read_search_files),
     ):
         assert read(spark, str(tmp_path)).dtypes == table(spark, name, []).dtypes
+
+
+@pytest.mark.parametrize("by_executors", [True, False])
+def test_nested_and_empty_files_are_listed_without_a_list_in_python(
+    spark, tmp_path, monkeypatch, by_executors
+):
+    shown = {"7.txt": "", "a b/c%20/deep.gz": "not packed", "a b/é": "", "z/1": "x" * 100_000}
+    shown |= {f"many/{n}": str(n) for n in range(50)}
+    for name, text in {**shown, "_hidden/1": "x", "a b/.1": "x", "2._COPYING_": "x"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text, "utf-8")
+    (tmp_path / "bare").mkdir()
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    if not by_executors:
+        monkeypatch.setattr("cubeyard.sources.files.Folder.at", lambda *_: None)
+    files = whole_files(spark, str(tmp_path))
+    assert rows_of(files, "file_name", "text") == sorted(shown.items())
+    assert ("binaryFile" not in plan_of(files)) == by_executors
+
+
+def test_a_folder_that_is_empty_gives_no_rows_and_a_missing_one_is_an_error(spark, tmp_path):
+    assert whole_files(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        whole_files(spark, f"{tmp_path}/missing")
