@@ -1,13 +1,22 @@
 """Building, refreshing and storing cubes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cubeyard.functions.categories import CATEGORY_TEXT
 from cubeyard.functions.numbers import is_finite
-from cubeyard.jobs.cubes import build_cube, publish_containment, refresh_periods, store_cells
-from cubeyard.model import CITY, NATION, REGION, STATE, UNIT
+from cubeyard.jobs.cubes import (
+    build_cube,
+    copy_store,
+    publish_containment,
+    refresh_periods,
+    store_cells,
+)
+from cubeyard.model import CITY, NATION, NATION_CODE, PLACE, REGION, STATE, UNIT
 from cubeyard.operators.building import Classification, CubeDesign, Measure
-from cubeyard.operators.inventory import manifest
+from cubeyard.operators.inventory import manifest, with_listing
 from cubeyard.operators.microdata import distinct_records, monthly_city_records
 from cubeyard.operators.sketches import amount_quantiles, distinct_respondents
 from cubeyard.operators.slicing import slice_cube
@@ -16,6 +25,7 @@ from cubeyard.plans.joins import join_large, lookup
 from cubeyard.plans.staging import fresh_folder
 from cubeyard.sources.files import read_table
 from cubeyard.sources.published import PublishedTable, publish_all
+from cubeyard.sources.schemas import SCHEMAS, literal_table
 from cubeyard.store import Store
 
 _IS_LATE = "received_at >= TIMESTAMP_NTZ '2025-01-01 00:00:00'"
@@ -115,39 +125,9 @@ def many_axis_cube(spark: SparkSession, data_dir: str, output_dir: str | None =
     The slice has the last two years of all regions and of the states in Region 3, for returned
     lines in the building segment and in all segments. Order priority is held at its total.
     """
-    lines, orders, customers, nations = (
-        spark.read.parquet(f"{data_dir}/{name}.parquet")
-        for name in ("lineitem", "orders", "customer", "nation")
-    )
-    quantity = F.when(is_finite("l_quantity"), F.col("l_quantity")).alias("quantity")
-    lines = lines.select("l_orderkey", "l_shipdate", "l_returnflag", "l_linestatus", quantity)
-    orders = orders.selectExpr(
-        "o_orderkey AS l_orderkey", "o_custkey", "o_orderstatus", "o_orderpriority"
-    )
-    buyers = customers.selectExpr("c_custkey AS o_custkey", "c_nationkey", "c_mktsegment")
-    details = join_large(lines, lookup(orders, buyers, ["o_custkey"]), ["l_orderkey"], "left")
-    design = CubeDesign(
-        table_id=3,
-        title="Order lines and their quantities, by year",
-        unit_level=STATE,
-        unit_column="c_nationkey",
-        levels=(REGION, STATE),
-        date_column="l_shipdate",
-        period="year",
-        classifications=(
-            Classification("c1", "Return flag", "l_returnflag"),
-            Classification("c2", "Line status", "l_linestatus"),
-            Classification("c3", "Order status", "o_orderstatus"),
-            Classification("c4", "Priority", "o_orderpriority"),
-            Classification("c5", "Market segment", "c_mktsegment"),
-        ),
-        measures=(
-            Measure("1", "Order lines", "count"),
-            Measure("2", "Quantity", "sum", "quantity", digits=2),
-        ),
-    )
+    details, territories, design = _order_lines(spark, data_dir, table_id=3)
     output_dir = output_dir or fresh_folder(spark, "cube")
-    publish_all(output_dir, _territories(nations))
+    publish_all(output_dir, territories)
     build_cube(details, Store.open(spark, output_dir), design, output_dir)
     return slice_cube(
         Store.open(spark, output_dir),
@@ -163,9 +143,45 @@ def many_axis_cube(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def multi_cube_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build two cubes into a copy of the store, rebuild one, and scan all cubes of any width.
+
+    Cube 1 counts orders, first by month and then by year. Cube 2 has the order lines by five
+    classifications. ``categories`` lists a cell's categories by position, as in '1=R/2=0'.
+    """
+    store_dir = output_dir or fresh_folder(spark, "store")
+    copy_store(Store.open(spark, data_dir), store_dir)
+    orders = spark.read.parquet(f"{data_dir}/orders.parquet")
+    orders = orders.withColumn("nation_code", F.lit(NATION_CODE))
+    units = literal_table(spark, [(NATION, NATION_CODE, None, [])], SCHEMAS["geo_units"])
+    nation = Store.of(spark, geo_units=units, geo_containment=direct_containment(units))
+    monthly = CubeDesign(
+        table_id=1,
+        title="Orders, by month",
+        unit_level=NATION,
+        unit_column="nation_code",
+        levels=(NATION,),
+        date_column="o_orderdate",
+        period="month",
+        classifications=(),
+        measures=(Measure("1", "Orders", "count"),),
+    )
+    lines, territories, by_five_axes = _order_lines(spark, data_dir, table_id=2)
+    build_cube(orders, nation, monthly, store_dir, by_period=False)
+    build_cube(lines, Store.of(spark, **territories), by_five_axes, store_dir)
+    yearly = replace(monthly, title="Orders, by year", period="year")
+    build_cube(orders, nation, yearly, store_dir, by_period=False)
+    store = Store.open(spark, store_dir)
+    return with_listing(store.cells, store).selectExpr(
+        *PLACE, f"{CATEGORY_TEXT} AS categories", "double(cell_value) AS cell_value", "is_listed"
+    )
+
+
 def cube_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all cells into a store that can be read by cube, and report what it holds."""
-    cells = read_table(spark, data_dir, "cube_cells")
+    cells = Store.open(spark, data_dir).cells
     return manifest(store_cells(cells, output_dir or fresh_folder(spark, "store")).read())
 
 
@@ -187,6 +203,44 @@ def cube_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_quantiles(store.table("survey_records"), store)
 
 
+def _order_lines(
+    spark: SparkSession, data_dir: str, table_id: int
+) -> tuple[DataFrame, dict[str, DataFrame], CubeDesign]:
+    """The detail rows, territories and design of a cube of order lines with five axes."""
+    lines, orders, customers, nations = (
+        spark.read.parquet(f"{data_dir}/{name}.parquet")
+        for name in ("lineitem", "orders", "customer", "nation")
+    )
+    quantity = F.when(is_finite("l_quantity"), F.col("l_quantity")).alias("quantity")
+    lines = lines.select("l_orderkey", "l_shipdate", "l_returnflag", "l_linestatus", quantity)
+    orders = orders.selectExpr(
+        "o_orderkey AS l_orderkey", "o_custkey", "o_orderstatus", "o_orderpriority"
+    )
+    buyers = customers.selectExpr("c_custkey AS o_custkey", "c_nationkey", "c_mktsegment")
+    details = join_large(lines, lookup(orders, buyers, ["o_custkey"]), ["l_orderkey"], "left")
+    design = CubeDesign(
+        table_id=table_id,
+        title="Order lines and their quantities, by year",
+        unit_level=STATE,
+        unit_column="c_nationkey",
+        levels=(REGION, STATE),
+        date_column="l_shipdate",
+        period="year",
+        classifications=(
+            Classification("c1", "Return flag", "l_returnflag"),
+            Classification("c2", "Line status", "l_linestatus"),
+            Classification("c3", "Order status", "o_orderstatus"),
+            Classification("c4", "Priority", "o_orderpriority"),
+            Classification("c5", "Market segment", "c_mktsegment"),
+        ),
+        measures=(
+            Measure("1", "Order lines", "count"),
+            Measure("2", "Quantity", "sum", "quantity", digits=2),
+        ),
+    )
+    return details, _territories(nations), design
+
+
 def _city_totals(records: DataFrame) -> DataFrame:
     marked = records.withColumn("is_late", F.expr(_IS_LATE))
     return (
