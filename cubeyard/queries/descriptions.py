@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeyard.jobs.descriptions import publish_descriptions, refresh_catalog
+from cubeyard.jobs.title_index import (
+    TitleIndex,
+    build_title_index,
+    hit_changes,
+    refresh_title_index,
+)
 from cubeyard.model import NATION, STATE
 from cubeyard.operators import pages
 from cubeyard.operators.catalog import describe_cubes, headline_figures
+from cubeyard.operators.harvest import withdrawn_tables
 from cubeyard.operators.inventory import orphan_codes
+from cubeyard.operators.refreshing import latest_descriptions, title_changes
 from cubeyard.operators.search import rank_cubes, search_cubes
 from cubeyard.operators.subjects import suggest_subjects
 from cubeyard.plans.staging import fresh_folder
@@ -86,6 +94,29 @@ def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_cubes(store.catalog, store.table("saved_searches"))
 
 
+def search_indexed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The matches of ``search_titles``, from a stored index that is built if there is none."""
+    store = Store.open(spark, data_dir)
+    index = _title_index(store, output_dir or fresh_folder(spark, "title-index"))
+    return index.search(store.table("saved_searches"))
+
+
+def search_index_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The hits that each saved search gains, loses and keeps when the title index is refreshed.
+
+    Cubes take the title on their last description page, and those that the service last said it
+    doesn't know are withdrawn.
+    """
+    store, index_dir = Store.open(spark, data_dir), output_dir or fresh_folder(spark, "title-index")
+    before = _title_index(store, index_dir)
+    latest = latest_descriptions(_descriptions(spark, data_dir))
+    withdrawn = withdrawn_tables(store.table("saved_replies"))
+    refresh_title_index(title_changes(latest, withdrawn), index_dir)
+    return hit_changes(before, TitleIndex.open(spark, index_dir), store.table("saved_searches"))
+
+
 def search_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles of the hits on each saved result page."""
     return pages.search_hits(read_table(spark, data_dir, "saved_searches"))
@@ -112,5 +143,10 @@ def subject_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_subjects(cubes).select("table_id", "data_split", "suggested_subject")
 
 
+def _title_index(store: Store, index_dir: str) -> TitleIndex:
+    index = TitleIndex.open(store.spark, index_dir)
+    return index if index.exists() else build_title_index(store.catalog, index_dir)
+
+
 def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.read_descriptions(read_table(spark, data_dir, "description_pages"))
