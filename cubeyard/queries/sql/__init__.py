@@ -2,6 +2,7 @@
 
 Each file is named after its query and reads the tables as views. A first line such as
 ``-- uses: lies_within, records`` names common table expressions from the ``shared`` folder.
+``@answers`` stands for one of them as a subquery, which sees the tables as they are defined there.
 """
 
 import re
@@ -18,7 +19,7 @@ def statements() -> dict[str, str]:
 
 def complete(query: str) -> str:
     """``query`` with the definitions of the shared expressions that it uses."""
-    shared = {}
+    query, shared = re.sub(r"@(\w+)", _subquery, query), {}
     _add_shared(query, shared)
     if not shared:
         return query
@@ -26,6 +27,10 @@ def complete(query: str) -> str:
     return f"WITH RECURSIVE {definitions}\nSELECT * FROM (\n{query})"
 
 
+def _subquery(reference: re.Match) -> str:
+    return "({})".format(complete(f"-- uses: {reference[1]}\nFROM {reference[1]}"))
+
+
 def _add_shared(sql: str, shared: dict[str, str]) -> None:
     """Add the expressions that ``sql`` uses, each after those that it uses itself."""
     header = re.match(r"-- uses: (.*)", sql)
