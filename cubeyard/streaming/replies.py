@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeyard.model import SERIES
 from cubeyard.operators.harvest import reply_statuses
 from cubeyard.operators.many_axes import may_be_overfull, overfull_records
 from cubeyard.operators.replies import ORIGIN, each_once
-from cubeyard.operators.statements import latest_figures, read_statements, statements_and_failures
+from cubeyard.operators.statements import (
+    SHORT_SERIES,
+    latest_figures,
+    read_statements,
+    statements_and_failures,
+)
 from cubeyard.streaming.sinks import LiveTable, append_to, upsert_into
 
 _QUARANTINED = """reply_id bigint, table_id bigint, fetched_at timestamp_ntz, outcome string,
@@ -50,7 +54,9 @@ def track_latest_figures(
     Records with more than three categories are also appended to ``overfull_figures``.
     """
     stated = read_statements(replies)
-    latest = upsert_into(stated, output_dir, "latest_figures", interval, SERIES, latest_figures)
+    latest = upsert_into(
+        stated, output_dir, "latest_figures", interval, SHORT_SERIES, latest_figures
+    )
     overfull = append_to(overfull_records(replies), output_dir, "overfull_figures", interval)
     return LiveTable(latest.read, [*latest.queries, *overfull.queries])
 
