@@ -98,13 +98,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes, and the ``text`` that remains.
+
+    The digest is of the remaining bytes. In the text, what a cut leaves of a character is U+FFFD.
+    """
     return repeats.remove_repeats(read_table(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 
