@@ -37,7 +37,11 @@ class Texts(NamedTuple):
 
     def words(self) -> tuple["Texts", np.ndarray]:
         """The runs between ASCII white space, and the bounds of each text among them."""
-        return self.runs((self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D)))
+        return self.runs(self.in_words())
+
+    def in_words(self) -> np.ndarray:
+        """Which bytes aren't ASCII white space."""
+        return (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
 
     def runs(self, inside: np.ndarray) -> tuple["Texts", np.ndarray]:
         """The runs of the bytes that ``inside`` marks, and the bounds of each text among them."""

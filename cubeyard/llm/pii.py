@@ -1,35 +1,54 @@
 """Find and redact personal data with rules and a semi-Markov conditional random field.
 
 Rules prove mail addresses, IPv4 addresses, card numbers and international phone numbers. The
-field adds what they miss: other formats of these, national ids, bank accounts, secrets,
-introduced names and street addresses. Each text is handled on its own, so nothing is shuffled.
+model adds what they miss: other formats of these, national ids, bank accounts, secrets, names and
+street addresses. It reads every word, from coarse to fine: ``pii_screen`` rules out those that are
+surely outside, and the field chooses boundaries and kinds among all others. Each text is handled
+on its own, so nothing is shuffled.
 """
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.llm import pii_spans
-from cubeyard.llm.frames import whole_text, with_fields
+from cubeyard.llm.arrays import Texts, chunks
+from cubeyard.llm.frames import doc_id, whole_text, with_fields
 from cubeyard.llm.pii_examples import planted_examples
+from cubeyard.llm.pii_screen import Words, fit_screen
 from cubeyard.llm.pii_spans import KINDS, Candidates, Span
 from cubeyard.llm.semi_crf import SemiCrf
 
 FINDINGS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 EPOCHS = 2
+# The screen knows its own examples too well, so the field also trains on words that it ruled out.
+TRAINING_MARGIN = 4.0
+PASSAGE_CHARS = 1000
+# Every match of a rule has one of these characters, and no line break.
+IN_EVERY_RULE = re.compile("[0-9@]")
 
 Finding = tuple[str, int, int, bool]
 
 
+class SpanModel(NamedTuple):
+    """The weights of the ``screen``, and the ``weights`` and ``transitions`` of the field."""
+
+    screen: np.ndarray
+    weights: np.ndarray
+    transitions: np.ndarray
+
+
 def fit_on_annotations(
     examples: DataFrame, max_examples: int = 5000, max_chars: int = 4000
-) -> SemiCrf:
+) -> SpanModel:
     """Train on rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``).
 
     The fit takes at most ``max_examples`` texts of up to ``max_chars``, chosen by hash. Null
@@ -41,53 +60,64 @@ def fit_on_annotations(
         .orderBy(F.xxhash64("text", "spans"))
         .limit(max_examples)
     )
-    return _fit(
+    annotated = [
         (text, [Span(span["kind"], span["start"], span["end"]) for span in spans or () if span])
         for text, spans in sample.collect()
-    )
+    ]
+    return _fit(annotated)
 
 
-def fit_on_planted_values(docs: DataFrame, n_examples: int = 2500, n_texts: int = 200) -> SemiCrf:
+def fit_on_planted_values(
+    docs: DataFrame, n_examples: int = 4000, n_passages: int = 400
+) -> SpanModel:
     """Train without annotations, on made-up values planted among words of the corpus.
 
-    ``n_texts`` documents, chosen by hash, lend some words each to ``n_examples`` examples.
+    The words of ``n_passages`` passages surround the values of ``n_examples`` examples. Without
+    their numbers and addresses, the passages also show what harmless text looks like. A hash
+    chooses the documents, and the place anywhere in each. An empty table will do.
     """
-    sample = docs.select(F.substring(whole_text(), 1, 200).alias("opening"))
-    openings = sample.orderBy(F.xxhash64("opening")).limit(n_texts).collect()
-    words = re.findall(r"(?<!\S)[^\W\d_]{2,14}(?!\S)", " ".join(row[0] for row in openings).lower())
-    return _fit(planted_examples(words, n_examples))
+    lot = F.xxhash64(whole_text())
+    place = F.pmod(lot, F.greatest(F.length(whole_text()) - PASSAGE_CHARS + 1, F.lit(1))) + 1
+    passage = F.substring(whole_text(), place.cast("int"), PASSAGE_CHARS)
+    # With the id in the hash, the copies of one text can't fill the whole sample.
+    drawn = docs.select(doc_id(), passage.alias("text")).orderBy(F.xxhash64("doc_id", "text"))
+    sample = drawn.limit(n_passages)
+    return _fit_among([row.text for row in sample.collect()], n_examples)
 
 
-def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add, or replace, ``spans``: the findings in ``text``, by start and then in ``KINDS`` order.
 
     A finding has a ``kind``, a ``start`` and exclusive ``end`` in code points, and ``by_rule``.
     All findings of the rules stay, even where two kinds overlap; the model adds those that don't
-    lie inside one. A null or empty text has none. Repeated rows are each answered.
+    lie inside one. These have at most 20 tokens in 7 words of one line, and any length.
+
+    A null or empty text has none. Repeated rows are each answered, and no rows give none.
     """
     shared = _share(docs, model)
     shape = pa.struct({"kind": pa.string(), "start": "int64", "end": "int64", "by_rule": "bool"})
 
     @F.arrow_udf(FINDINGS)
     def personal_data(texts: pa.Array) -> pa.Array:
-        found = dict(_findings(texts, SemiCrf(*shared.value)))
+        found = dict(_findings(texts, SpanModel(*shared.value)))
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(shape))
 
     found = personal_data(F.make_valid_utf8(whole_text()))
     return with_fields(docs, F.struct(found.alias("spans")))
 
 
-def redact_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
+def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Replace each finding in ``text`` by its kind, as in ``[EMAIL]``; overlapping ones merge.
 
-    Texts without findings, null ones too, and all other columns stay as they were.
+    Texts without findings, null ones too, and all other columns stay as they were. So do the
+    rows: repeated ones are each redacted, and an empty table stays empty.
     """
     shared = _share(docs, model)
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         changed = [None] * len(texts)
-        for row, found in _findings(texts, SemiCrf(*shared.value)):
+        for row, found in _findings(texts, SpanModel(*shared.value)):
             changed[row] = _redact(texts[row].as_py(), found)
         return pa.array(changed, pa.string())
 
@@ -95,48 +125,75 @@ def redact_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
     return docs.withColumn("text", F.coalesce(changed, F.col("text").cast("string")))
 
 
-def _share(docs: DataFrame, model: SemiCrf):
-    """The model's size is fixed by its slots and kinds: under 5 MB."""
-    return docs.sparkSession.sparkContext.broadcast((model.weights, model.transitions))
+def _share(docs: DataFrame, model: SpanModel):
+    """The model's size is fixed by its slots and kinds: under 6 MB."""
+    return docs.sparkSession.sparkContext.broadcast(tuple(model))
+
 
+def _fit_among(passages: list[str], n_examples: int) -> SpanModel:
+    harmless = [
+        " ".join(word for word in passage.split() if not IN_EVERY_RULE.search(word))
+        for passage in dict.fromkeys(passages)
+    ]
+    words = re.findall(r"(?<!\S)[^\W\d_]{2,}(?!\S)", " ".join(harmless).lower())
+    return _fit([*planted_examples(words, n_examples), *((text, []) for text in harmless)])
 
-def _fit(examples: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
-    labelled, candidates = [], Candidates()
-    for text, spans in examples:
-        labels = {(s.start, s.end): KINDS.index(s.kind) + 1 for s in spans if s.kind in KINDS}
-        for lattice, places in candidates.of(text):
+
+def _fit(examples: Sequence[tuple[str, list[Span]]]) -> SpanModel:
+    labels = [
+        {s[1:]: KINDS.index(s.kind) + 1 for s in spans if s.kind in KINDS and None not in s}
+        for _, spans in examples
+    ]
+    words = Words.of(Texts.of(pa.array([text for text, _ in examples], pa.string())))
+    places = list(zip(words.text, *words.in_code_points(np.arange(len(words.text)))))
+    private = np.array([any(a < j and i < z for i, j in labels[n]) for n, a, z in places], bool)
+    screen, labelled, candidates = fit_screen(words, private), [], Candidates()
+    for row, own in words.stretches(private | words.suspected(screen, TRAINING_MARGIN)).items():
+        for lattice, segments in candidates.of(examples[row][0], own):
             labelling, covered = [], 0
-            for segment, place in enumerate(places):
-                if place in labels and place[0] >= covered:
-                    labelling.append((segment, labels[place]))
-                    covered = place[1]
+            for number, segment in enumerate(segments):
+                if segment in labels[row] and segment[0] >= covered:
+                    labelling.append((number, labels[row][segment]))
+                    covered = segment[1]
             labelled.append((lattice, labelling))
-    return SemiCrf.fit(labelled, pii_spans.FEATURE_SLOTS, len(KINDS), EPOCHS)
+    field = SemiCrf.fit(labelled, pii_spans.FEATURE_SLOTS, len(KINDS), EPOCHS)
+    return SpanModel(screen, field.weights, field.transitions)
+
+
+def _findings(texts: pa.Array, model: SpanModel) -> Iterator[tuple[int, list[Finding]]]:
+    """Each row that has findings, with them."""
+    field, candidates = SemiCrf(model.weights, model.transitions), Candidates()
+
+    def decoded(text: str, stretches: Iterable[tuple[int, int]]) -> Iterator[Span]:
+        for lattice, places in candidates.of(text, stretches):
+            for segment, label in field.decode(lattice):
+                yield Span(KINDS[label - 1], *places[segment])
+
+    for rows, chunk in chunks(texts):
+        words = Words.of(chunk)
+        stretches = words.stretches(words.suspected(model.screen))
+        for_rules = pc.indices_nonzero(pc.match_substring_regex(texts[rows], IN_EVERY_RULE.pattern))
+        for row in {*stretches, *for_rules.to_pylist()}:
+            text = texts[rows.start + row].as_py()
+            if found := _merged(_proven(text), decoded(text, stretches.get(row, ()))):
+                yield rows.start + row, found
 
 
-def _findings(texts: pa.Array, model: SemiCrf) -> Iterator[tuple[int, list[Finding]]]:
-    """Each row that has findings, with them. No span crosses a line, and few lines have a cue."""
-    cue, candidates = re.compile(pii_spans.CUE), Candidates()
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, cue.pattern)).to_pylist():
-        found, at = [], 0
-        for line in texts[row].as_py().split("\n"):
-            if cue.search(line):
-                for kind, start, end, by_rule in _in_line(line, model, candidates):
-                    found.append((kind, at + start, at + end, by_rule))
-            at += len(line) + 1
-        if found:
-            yield row, found
+def _proven(text: str) -> list[Span]:
+    found, at = [], 0
+    for line in text.split("\n"):
+        if IN_EVERY_RULE.search(line):
+            found += [Span(kind, at + a, at + z) for kind, a, z in pii_spans.rule_spans(line)]
+        at += len(line) + 1
+    return sorted(found, key=lambda span: span.start)
 
 
-def _in_line(line: str, model: SemiCrf, candidates: Candidates) -> list[Finding]:
-    proven = sorted(pii_spans.rule_spans(line), key=lambda span: span.start)
+def _merged(proven: list[Span], modelled: Iterable[Span]) -> list[Finding]:
     reach = list(accumulate((span.end for span in proven), max, initial=0))
     found = [(*span, True) for span in proven]
-    for lattice, places in candidates.of(line):
-        for segment, label in model.decode(lattice):
-            start, end = places[segment]
-            if end > reach[bisect_right(proven, start, key=lambda span: span.start)]:
-                found.append((KINDS[label - 1], start, end, False))
+    for span in modelled:
+        if span.end > reach[bisect_right(proven, span.start, key=lambda known: known.start)]:
+            found.append((*span, False))
     return sorted(found, key=lambda finding: (finding[1], KINDS.index(finding[0]), finding[2]))
 
 

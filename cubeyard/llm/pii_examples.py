@@ -8,43 +8,84 @@ import re
 import string
 from collections.abc import Sequence
 from random import Random
+from typing import NamedTuple
 
-from cubeyard.llm.pii_spans import KEY_PREFIX, TITLES, Span, iban_remainder, passes_luhn
+from cubeyard.llm.pii_spans import GIVEN_NAMES, TITLES, Span, iban_remainder, passes_luhn
 
-# Formats by kind. '#' is a digit, 'w' a word, 'W' a capitalized word, 'o' a number up to 255,
-# 'h' a hexadecimal digit, 'U' a capital, 'u' a capital or digit and 'k' any letter or digit.
-# Quoted text stays as it is.
-FORMATS = {
-    "email": (
-        "w@w.'com'",
-        "w.w@w.w.'org'",
-        "w.##@w#.w.'com'",
-        "W_w#@w-w.'net'",
-        "w '[at]' w '[dot] com'",
-        "w.w '(at)' w.'org'",
+
+class Pattern(NamedTuple):
+    """Values of a ``kind``, or harmless ones, in any of the ``formats`` after any ``lead_ins``.
+
+    In a format, '#' is a digit, 'w' a word, 'W' a capitalized word, 'G' a given name, 'o' a number
+    up to 255, 'h' a hexadecimal digit, 'U' a capital, 'u' a capital or digit, 'l' any letter, 'k'
+    any letter or digit and 'b' a Base64 symbol. Quoted text stays as it is.
+    """
+
+    kind: str | None
+    formats: Sequence[str]
+    lead_ins: Sequence[str] = ("",)
+
+
+# What secrets are called in prose and in settings, and how a value is assigned to such a name.
+SECRET_NAMES = (
+    "api_key API_KEY apikey access_token token secret client_secret SECRET_KEY "
+    "password Password PASSWORD passwd pwd Passwort contraseña"
+).split()
+ASSIGNMENTS = ("=", "=", '="', " = ", ' = "', ": ", ": ", ': "')
+# The last word of a street address.
+WAYS = ("Street", "Road", "Avenue", "Lane", "St")
+# The usual formats of keys and tokens; the quoted parts are prefixes that services give them.
+KEY_FORMATS = (
+    *("h" * 20, "h" * 32, "h" * 40, "k" * 40, "k" * 170, "k" + "b" * 84 + "k=="),
+    *("'sk-'" + "k" * 32, "'sk_live_'" + "k" * 24, "'ghp_'" + "k" * 36),
+    *("'AKIA'" + "u" * 16, f"'eyJ'{'k' * 17}.{'k' * 60}.{'k' * 43}"),
+)
+PRIVATE = (
+    Pattern("email", ("w@w.'com'", "w.w@w.w.'org'", "w.##@w#.w.'com'", "W_w#@w-w.'net'")),
+    Pattern("email", ("w '[at]' w '[dot] com'", "w.w '(at)' w.'org'", "w.w '[at]' w '[dot] net'")),
+    Pattern("ip", ("o.o.o.o", "2001:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh", "2001:hhh::hhhh:hh")),
+    Pattern("card", ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####")),
+    Pattern(
+        "phone",
+        ("+# (###) ###-####", "+## ## #### ####", "+## ### #######", "+###########"),
     ),
-    "ip": ("o.o.o.o", "2001:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh", "2001:hhh::hhhh:hh"),
-    "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
-    "phone": (
-        "+# (###) ###-####",
-        "+## ## #### ####",
-        "+## ### #######",
-        "+###########",
-        "(###) ###-####",
-        "###-###-####",
-        "###.###.####",
-        "0# ## ## ## ##",
-        "0### #######",
+    Pattern(
+        "phone",
+        (
+            *("(###) ###-####", "###-###-####", "###.###.####", "### ### ####"),
+            *("0# ## ## ## ##", "0### #######", "0## #### ####", "(##) #####-####"),
+        ),
     ),
-    "national_id": ("###-##-####", "###.###.###-##"),
-    "iban": ("'DE'## #### #### #### #### ##", "'ES'" + "#" * 22, "'GB'## uuuu #### #### #### ##"),
-    "secret": (
-        *("h" * 20, "h" * 32, "h" * 40, "k" * 40, "'sk-'" + "k" * 32),
-        *(f"'{KEY_PREFIX}'" + symbol * 16 for symbol in "uU"),
+    Pattern(
+        "phone",
+        ("##########", "###-####", "### ####", "### ### ###", "### ### ####"),
+        ("call ", "Call ", "phone ", "Phone: ", "Tel. ", "tel: ", "mobile: ", "Fax: "),
     ),
-    "person": ("W", "W W", "W W-W"),
-    "address": ("### W 'Street'", "## W W 'Road'", "#### W 'Avenue'", "# W 'Lane'", "## W 'St'"),
-}
+    Pattern("national_id", ("###-##-####", "###.###.###-##")),
+    Pattern(
+        "iban",
+        ("'DE'## #### #### #### #### ##", "'ES'" + "#" * 22, "'GB'## uuuu #### #### #### ##"),
+    ),
+    Pattern("secret", KEY_FORMATS, ("", "", "Bearer ", "key ")),
+    Pattern("secret", ("'AKIA'" + "u" * 16, "'AKIA'" + "U" * 16)),
+    *(
+        Pattern("secret", formats, [name + sign for name in SECRET_NAMES for sign in ASSIGNMENTS])
+        for formats in (
+            KEY_FORMATS,
+            ("l" * 12, "l" * 24, "l" * 40, "U" * 32, "k" * 10, "k" * 16, "w" * 8),
+            ("w", "ww", "WW", "w#", "W####", "ww##", "w-w-w", "w_w#"),
+        )
+    ),
+    Pattern("person", ("W", "W W", "W W-W", "G W"), [f"{title} " for title in TITLES]),
+    Pattern("person", ("W", "W W", "W W-W", "G W"), [f"{title}. " for title in TITLES]),
+    Pattern("person", ("W", "W W", "G W"), ("Name: ", "name is ")),
+    Pattern("person", ("W W",), ("Contact ", "Contact: ", "Dear ", "Attn: ", "Author: ")),
+    Pattern("person", ("G W", "G W", "G W-W"), ("", "", "", "Contact ", "Dear ")),
+    *(
+        Pattern("address", [f"{'#' * n} {name} '{way}'" for n in range(1, 5) for way in WAYS])
+        for name in ("W", "W W")
+    ),
+)
 # Dates, times, versions, amounts, measures and references.
 HARMLESS_FORMATS = (
     *("#", "##", "###", "####", "#####", "######", "########"),
@@ -53,12 +94,15 @@ HARMLESS_FORMATS = (
     *("#.#", "#.##.#", "'v'#.#.#", "#,###", "#,###,###.##", "$##.##", "##%", "#.########"),
     *("###'km'", "w#", "W-##", "@w", "###-###", "978-#-##-######-#", "## ## ##", "hhhhhhh"),
 )
-LEAD_INS = {
-    "secret": ('token = "', "api_key=", "password: ", 'secret: "', "Bearer ", "key ", ""),
-    "person": (
-        *(f"{title}{stop} " for title in TITLES for stop in (".", "")), "Name: ", "name is "
-    ),
-}
+HARMLESS = (
+    *[Pattern(None, HARMLESS_FORMATS)] * 3,
+    # Headings, long words, settings and links.
+    *[Pattern(None, ("W W", "W W", "W W W", "W W W W W", "## W W", "### W W"))] * 2,
+    Pattern(None, ("www", "Wwwww", "WW", "w-w", "w: w", "W: W w", "w=w", "w = #", "w_w(w)")),
+    Pattern(None, ("'https://www.'w.'com/'w/w", "'https://'w.'org/'w/w-w-w-w-w-w/w/####", "U" * 5)),
+    # The words that introduce private values, in their ordinary sense.
+    Pattern(None, ("w w",), ("password ", "token ", "secret ", "key ", "call ", "Contact ")),
+)
 ENDINGS = ("", "", "", "", ".", ",", ";", ")", '"', "!!", "?", "***", "...")
 FALLBACK_WORDS = ("amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath")
 
@@ -72,9 +116,9 @@ def planted_examples(
     for _ in range(count):
         text, spans = _filler(words, random), []
         for _ in range(random.choice((1, 1, 1, 2))):
-            kind = random.choice(list(FORMATS)) if random.random() < 0.65 else None
-            text += random.choice(LEAD_INS.get(kind, ("",)))
-            value = _value(kind, words, random)
+            kind, formats, lead_ins = random.choice(PRIVATE if random.random() < 0.65 else HARMLESS)
+            text += random.choice(lead_ins)
+            value = _value(kind, random.choice(formats), words, random)
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             text += value + random.choice(ENDINGS) + random.choice("    \n")
@@ -92,19 +136,21 @@ def _filler(words: Sequence[str], random: Random) -> str:
     )
 
 
-def _value(kind: str | None, words: Sequence[str], random: Random) -> str:
+def _value(kind: str | None, form: str, words: Sequence[str], random: Random) -> str:
     fill = {
         "#": lambda: random.choice(string.digits),
         "w": lambda: random.choice(words),
         "W": lambda: random.choice(words).capitalize(),
+        "G": lambda: random.choice(GIVEN_NAMES),
         "o": lambda: str(random.randrange(256)),
         "h": lambda: random.choice("0123456789abcdef"),
         "U": lambda: random.choice(string.ascii_uppercase),
         "u": lambda: random.choice(string.ascii_uppercase + string.digits),
+        "l": lambda: random.choice(string.ascii_letters),
         "k": lambda: random.choice(string.ascii_letters + string.digits),
+        "b": lambda: random.choice(string.ascii_letters + string.digits + "+/"),
     }
-    form = random.choice(FORMATS.get(kind, HARMLESS_FORMATS))
-    value = re.sub("'([^']+)'|[#wWohUuk]", lambda part: part[1] or fill[part[0]](), form)
+    value = re.sub(f"'([^']+)'|[{''.join(fill)}]", lambda part: part[1] or fill[part[0]](), form)
     if kind == "iban":
         check = 98 - iban_remainder(f"{value[:2]}00{value[4:]}".replace(" ", ""))
         return f"{value[:2]}{check:02}{value[4:]}"

@@ -3,7 +3,7 @@
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -14,8 +14,11 @@ from cubeyard.llm.semi_crf import Lattice
 RULE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*RULE_KINDS, "national_id", "iban", "secret", "person", "address")
 FEATURE_SLOTS = 1 << 16
-MAX_ENTITY_TOKENS, MAX_ENTITY_WORDS, MAX_ENTITY_CHARS = 20, 7, 160
-CACHED_FORMS = 1 << 15
+# The bounds of the dynamic program. A token may have any length.
+MAX_ENTITY_TOKENS, MAX_ENTITY_WORDS = 20, 7
+CHARS_BEFORE, CHARS_AFTER = 24, 2
+# Longer forms hardly recur, so their features are computed anew.
+CACHED_FORMS, CACHED_FORM_CHARS = 1 << 15, 200
 DIGITS_AS_NINES = str.maketrans(string.digits, "9" * 10)
 
 MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -25,19 +28,18 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
-# Words that introduce a person's name, in English, German, French and Spanish.
+# Titles before a person's name, in English, German, French and Spanish.
 TITLES = ("Mr", "Mrs", "Ms", "Mx", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-INTRODUCTION = rf"(?:{'|'.join(TITLES)})\.?|[Nn]ame:|name is"
-# Access key ids begin like this and need not have a digit.
-KEY_PREFIX = "AKIA"
-# Every span has one of these in or before it. Python and RE2 read the pattern alike.
-CUE = rf"[0-9@]|{KEY_PREFIX}|[\[(]at[\])]|(?:{INTRODUCTION}) "
-_MARKED = rf"(?:[^\s0-9@]*+[0-9@]|\S*?{KEY_PREFIX})\S*+"
-_CAPITALIZED = r" [A-ZÀ-Þ][^\s0-9@]*+(?!\S)"
-_SPELLED_OUT = r"\S++ [\[(]at[\])] \S++(?: [\[(]dot[\])] \S++)*+"
-_CLUE = rf"(?:{_SPELLED_OUT}|{_MARKED}|(?:{INTRODUCTION})(?= [A-ZÀ-Þ]))(?:{_CAPITALIZED}){{0,4}}+"
-STRETCH = re.compile(rf"(?<!\S){_CLUE}(?: {_CLUE})*+")
-TOKEN = re.compile(r"[^\W_]+|\S")
+# How the names of secret settings end.
+SECRET_ENDINGS = ("key", "token", "secret", "password", "passwd", "pwd", "passwort", "contraseña")
+# Common given names in English, German, French and Spanish.
+GIVEN_NAMES = (
+    "Ana Andreas Anna Antonio Carlos Carmen Claire Daniel David Elizabeth Emma Hans Isabel James "
+    "Javier Jean Jennifer John José Juan Julia Laura Linda Lucía Lukas Manuel Maria Marie Mary "
+    "Michael Michel Monika Nicolas Paul Peter Pierre Robert Sarah Sophie Stefan Thomas William"
+).split()
+# The unbroken body of a key or an encoded secret, else letters and digits, else one sign.
+TOKEN = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_-]{38,}[A-Za-z0-9](?:==?(?![^\W_]))?|[^\W_]+|\S")
 
 
 class Span(NamedTuple):
@@ -80,44 +82,54 @@ class Candidates:
     def __init__(self):
         self._slots = lru_cache(CACHED_FORMS)(_feature_slots)
 
-    def of(self, text: str) -> Iterator[tuple[Lattice, list[tuple[int, int]]]]:
-        """For each stretch of words around a cue, its lattice and the place of each segment.
+    def of(
+        self, text: str, stretches: Iterable[tuple[int, int]]
+    ) -> Iterator[tuple[Lattice, list[tuple[int, int]]]]:
+        """For each stretch of a text, its lattice and the place of each segment.
 
-        Text between the stretches can only be outside, so each stretch is decoded on its own.
+        Text between the stretches is outside, so each stretch is decoded on its own.
         """
-        masked = text.translate(DIGITS_AS_NINES)
-        for stretch in STRETCH.finditer(text):
-            tokens = [token.span() for token in TOKEN.finditer(text, *stretch.span())]
-            segments = list(_segments(text, tokens))
+        for start, stop in stretches:
+            origin = max(start - CHARS_BEFORE, 0)
+            part = text[origin : stop + CHARS_AFTER]
+            tokens = [token.span() for token in TOKEN.finditer(part, start - origin, stop - origin)]
+            segments = list(_segments(part, tokens))
             if not segments:
                 continue
-            before = {start: _context_before(masked, start) for start, _ in tokens}
             places = [(tokens[first][0], tokens[last][1]) for first, last in segments]
-            features = [
-                self._slots(masked[a:z], *before[a], masked[z : z + 2], *_checksums(text[a:z]))
-                for a, z in places
-            ]
             firsts, lasts = np.array(segments).T
-            yield Lattice(len(tokens), firsts, lasts + 1, np.array(features, np.uint16)), places
+            lattice = Lattice(len(tokens), firsts, lasts + 1, self._features(part, places))
+            yield lattice, [(origin + a, origin + z) for a, z in places]
+
+    def _features(self, text: str, places: list[tuple[int, int]]) -> np.ndarray:
+        masked, features = text.translate(DIGITS_AS_NINES), []
+        before = {start: _context_before(masked, start) for start in dict(places)}
+        for a, z in places:
+            slots = self._slots if z - a <= CACHED_FORM_CHARS else _feature_slots
+            after = masked[z : z + CHARS_AFTER]
+            features.append(slots(masked[a:z], *before[a], after, *_checksums(text[a:z])))
+        return np.array(features, np.uint16)
 
 
 def _segments(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """The first and last tokens of the runs that are short enough to be an entity, by their end."""
-    for last, (last_start, end) in enumerate(tokens):
+    """The first and last tokens of the runs with few enough to be an entity, by their end."""
+    for last, (last_start, _) in enumerate(tokens):
         if not text[last_start].isalnum():
             continue
+        gaps = 0
         for first in range(last, max(last - MAX_ENTITY_TOKENS, -1), -1):
-            start = tokens[first][0]
-            if end - start > MAX_ENTITY_CHARS or text.count(" ", start, end) >= MAX_ENTITY_WORDS:
+            start, stop = tokens[first]
+            gaps += first < last and stop < tokens[first + 1][0]
+            if gaps >= MAX_ENTITY_WORDS:
                 break
             if text[start].isalnum() or text[start] in "+(":
                 yield first, last
 
 
-def _context_before(text: str, start: int) -> tuple[str, str]:
-    """The last word before a position, and the last two characters."""
-    before = text[max(start - 24, 0) : start]
-    return "".join(re.findall(r"[^\W\d_]+", before)[-1:]).lower(), before[-2:]
+def _context_before(text: str, start: int) -> tuple[tuple[str, ...], str]:
+    """The last two words before a position, and the last two characters."""
+    before = text[max(start - CHARS_BEFORE, 0) : start]
+    return tuple(re.findall(r"[^\W\d_]+", before.lower())[-2:]), before[-2:]
 
 
 def _checksums(span: str) -> tuple[bool, bool, bool]:
@@ -151,13 +163,14 @@ def _is_ip(found: str) -> bool:
 
 
 def _shape(text: str, sized: bool = False) -> str:
-    """Words as 'a', 'A' or 'Aa', numbers as '9' or their length, and mixtures as 'x'."""
+    """Words as 'a', 'A' or 'Aa', numbers as '9' or their length, and all else as 'x'."""
 
     def of_token(match: re.Match) -> str:
         token = match[0]
         if token.isdigit():
             return str(len(token)) if sized else "9"
-        if token.isalpha():
+        is_plain = token.islower() or token.isupper() or token.istitle()
+        if token.isalpha() and is_plain and len(token) < 24:
             return "a" if token.islower() else "A" if token.isupper() else "Aa"
         return f"x{min(len(token) // 6, 6)}" if sized else "x"
 
@@ -165,32 +178,38 @@ def _shape(text: str, sized: bool = False) -> str:
 
 
 def _feature_slots(
-    span: str, cue: str, before: str, after: str, is_card: bool, is_ip: bool, is_iban: bool
+    span: str, words: tuple, before: str, after: str, is_card: bool, is_ip: bool, is_iban: bool
 ) -> list[int]:
     """Features of the span as a whole: its form, its checksums, and how it meets its context."""
     shape, left, right = _shape(span), _shape(before), _shape(after)
-    symbols = "".join(sorted(set(shape)))
+    symbols, sized, cue = "".join(sorted(set(shape))), _shape(span, sized=True), "".join(words[-1:])
     whole = not re.search(r"\w[-.@:_/+]?\Z|\+\Z", left), not re.match(r"[-.@:_/]?\w", right)
+    role = cue.title() in TITLES, cue.endswith(SECRET_ENDINGS)
     checks = (
         is_ip,
-        bool(re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\W\d_]+", span)),
+        bool(re.fullmatch(r"[^\s@]++@[^\s@]+\.[^\W\d_]++", span)),
         is_iban,
         bool(re.fullmatch("[9a-f]{1,4}(?::[9a-f]{0,4}){3,7}", span)),
     )
     features = (
         whole,
         shape,
-        _shape(span, sized=True),
-        (_shape(span, sized=True), whole),
+        sized,
+        (sized, whole),
         (symbols, span.count("9")),
         (symbols, len(span) // 6, span.count(" ")),
         (is_card, symbols),
         (checks, whole),
         cue,
         (cue, shape),
+        (role, shape),
+        (role, left, whole, " " in span),
+        (role, left.endswith(("a ", "A ")), whole[1], " " in span),
+        (words, " " in span),
         left,
         right,
         span[:4],
+        (span.partition(" ")[0] in GIVEN_NAMES, shape),
         span.rpartition(" ")[2][-6:].lower(),
     )
     return [zlib.crc32(repr(pair).encode()) % FEATURE_SLOTS for pair in enumerate(features)]

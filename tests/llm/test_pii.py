@@ -3,7 +3,9 @@
 All names, numbers and keys here are made up for the tests.
 """
 
+import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ from cubeyard.llm.pii_examples import planted_examples
 from cubeyard.llm.semi_crf import Lattice, SemiCrf
 from cubeyard.sources.schemas import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, frame, prose, sample_texts, with_clashes
+from tests.llm.written_cases import SENTENCES, unmarked
 from tests.support import rows_of
 
 PATTERNS = {
@@ -91,6 +94,27 @@ def test_unseen_examples_are_found_with_their_boundaries_and_kinds(spark, model)
     assert len(predicted & true) > 0.95 * max(len(true), len(predicted))
 
 
+def test_sentences_written_by_hand_are_marked_with_high_recall_and_precision(spark, model):
+    cases = list(map(unmarked, SENTENCES))
+    found = by_id(pii.find_personal_data(corpus(spark, [text for text, _ in cases]), model))
+    predicted = {(doc, *span[:3]) for doc, row in found.items() for span in row.spans}
+    true = {(doc, *span) for doc, (_, spans) in enumerate(cases) for span in spans}
+    assert len(predicted & true) >= 0.85 * len(true)
+    assert len(predicted & true) >= 0.95 * len(predicted)
+
+
+@pytest.mark.parametrize(
+    ("symbols", "length"),
+    [(string.ascii_letters, 40), (string.ascii_lowercase, 40), (string.hexdigits, 161)]
+    + [(string.ascii_letters + string.digits, length) for length in (160, 161, 5000)],
+)
+def test_keys_of_any_length_and_without_digits_are_redacted(spark, model, symbols, length):
+    draw = random.Random(length)
+    texts = [f"set api_key={''.join(draw.choices(symbols, k=length))} now" for _ in range(50)]
+    redacted = pii.redact_personal_data(corpus(spark, texts), model)
+    assert set(rows_of(redacted, "text")) == {("set api_key=[SECRET] now",)}
+
+
 def test_sentences_are_redacted_and_harmless_numbers_stay(spark, model):
     private = {
         "😀 Write to jo.doe@mail.example.org, or call (202) 555-0143.": (
@@ -101,6 +125,9 @@ def test_sentences_are_redacted_and_harmless_numbers_stay(spark, model):
         ),
         "ask Dr. Alba Quint at 12 Mill Lane today": "ask Dr. [PERSON] at [ADDRESS] today",
         f"use AKIA{'MADEUPXY' * 2} now": "use [SECRET] now",
+        "call 555 123 4567 now": "call [PHONE] now",
+        "password: correcthorse": "password: [SECRET]",
+        "Contact Maria Schmidt": "Contact [PERSON]",
         "id 123-45-6789 and jo [at] example [dot] com": "id [NATIONAL_ID] and [EMAIL]",
         f'set token = "{"9f3c0a7be1" * 4}" here': 'set token = "[SECRET]" here',
     }
@@ -143,3 +170,15 @@ def test_annotations_teach_a_new_format(spark):
     field = pii.fit_on_annotations(literal_table(spark, rows, schema))
     redacted = pii.redact_personal_data(corpus(spark, ["see Q987/654 in 321"]), field)
     assert redacted.first().text == "see [NATIONAL_ID] in 321"
+
+
+def test_annotations_teach_values_that_look_like_any_other_word(spark):
+    rows = []
+    for n in range(200):
+        before, name = f"{prose(n % 4 + 1, n)} alias ", prose(1, 1000 + n)
+        span = ("person", len(before), len(before + name))
+        rows.append((f"{before}{name} {prose(3, 2000 + n)}", [span]))
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    model = pii.fit_on_annotations(literal_table(spark, rows, schema))
+    redacted = pii.redact_personal_data(corpus(spark, ["the café alias heron was used"]), model)
+    assert redacted.first().text == "the café alias [PERSON] was used"
