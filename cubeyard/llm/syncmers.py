@@ -25,44 +25,11 @@ def anchors(
 ) -> DataFrame:
     """One row per closed syncmer of each ``text``: ``keys``, byte ``position`` and ``anchor``.
 
-    The anchor is a 64-bit hash of the k-mer. A text too short to be sure of a syncmer, be it
-    empty or null, is its own single anchor. Repeated rows repeat their anchors.
+    The anchor is a 64-bit hash of the k-mer. A text without any syncmer, such as a null one or one
+    of under ``k`` bytes, is its own single anchor. Repeated rows repeat their anchors, and no rows
+    give none. Keys may have any names but those of the two results.
     """
-    if not 0 < s < k:
-        raise ValueError("The inner length s must be positive and less than k.")
-    reach = k - s
-    n_blocks = f"int(greatest(length(bytes) - {k}, 0) div {BLOCK}) + 1"
-    # The repeats all refer to one value. Named inside a lambda, it would be copied each time.
-    blocks = docs.select(*keys, text_bytes().alias("bytes")).selectExpr(
-        *keys,
-        f"length(bytes) < {k + reach - 1} AS short",
-        f"""posexplode(transform(array_repeat(bytes, {n_blocks}), (held, block) ->
-                substring(held, block * {BLOCK} + 1, {BLOCK + k - 1}))) AS (block, piece)""",
-    )
-    ranked = blocks.selectExpr(
-        *keys,
-        "short",
-        "block",
-        f"""if(short, array(xxhash64(piece)), transform(
-                array_repeat(piece, length(piece) - {s - 1}),
-                (held, at) -> crc32(substring(held, at + 1, {s})))) AS ranks""",
-    )
-    kmers = ranked.select("*", F.posexplode_outer("ranks").alias("at", "first_rank"))
-
-    def inner(offset: int) -> Column:
-        return F.get("ranks", F.col("at") + offset)
-
-    edge = F.least("first_rank", inner(reach))
-    closed = (
-        (F.col("at") < F.size("ranks") - reach)
-        & (edge <= F.least("first_rank", *map(inner, range(1, min(PROBES, reach) + 1))))
-        & (edge == F.array_min(F.slice("ranks", F.col("at") + 1, reach + 1)))
-    )
-    return kmers.where(F.col("short") | closed).select(
-        *keys,
-        (F.col("block") * BLOCK + F.col("at")).alias("position"),
-        F.xxhash64(*map(inner, [*range(0, reach, s), reach])).alias("anchor"),
-    )
+    return _named(_anchors(docs, keys, k, s), keys)
 
 
 def fingerprints(
@@ -70,20 +37,26 @@ def fingerprints(
 ) -> DataFrame:
     """``keys`` and ``fingerprint``: the text's (position, anchor) pairs in order, never empty.
 
-    Rows with equal keys, null ones too, count as one document with the anchors of them all.
-    Other columns are ignored. Input that is partitioned by some of the keys isn't shuffled.
+    Rows with equal keys, null ones too, count as one document with the anchors of them all, and no
+    rows give none. Other columns are ignored. Input that is partitioned by some of the keys isn't
+    shuffled.
     """
+    anchored = _anchors(docs, keys, k, s)
     # Two plain lists are much cheaper to gather than one list of structs.
-    gathered = (
-        anchors(docs, keys, k, s)
-        .groupBy(*keys)
-        .agg(F.collect_list("position").alias("position"), F.collect_list("anchor").alias("anchor"))
+    gathered = anchored.groupBy(*_aliases(keys)).agg(
+        F.collect_list("position").alias("position"), F.collect_list("anchor").alias("anchor")
     )
     pairs = F.arrays_zip("position", "anchor")
     # They arrive in order and once each, unless several rows have the same keys.
     in_order = F.col("position") == F.sort_array(F.array_distinct("position"))
     tidied = F.when(in_order, pairs).otherwise(F.transform(F.array(F.sort_array(pairs)), _once)[0])
-    return gathered.select(*keys, tidied.alias("fingerprint"))
+    return _named(gathered.select(*_aliases(keys), tidied.alias("fingerprint")), keys)
+
+
+def digest(fingerprint: Column) -> Column:
+    """A fingerprint as 32 hexadecimal digits, for tests of equality."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), fingerprint)), 16, "0") for seed in (1, 2))
+    return F.lower(F.concat(*halves))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -120,5 +93,62 @@ def alignments(anchored: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _anchors(docs: DataFrame, keys: Sequence[str], k: int, s: int) -> DataFrame:
+    """``anchors`` with the keys under their aliases."""
+    if not 0 < s < k:
+        raise ValueError("The inner length s must be positive and less than k.")
+    texts = docs.select(*keys, text_bytes()).toDF(*_aliases(keys), "bytes")
+    keys, reach = _aliases(keys), k - s
+    n_blocks = f"int(greatest(length(bytes) - {k}, 0) div {BLOCK}) + 1"
+    # The repeats all refer to one value. Named inside a lambda, it would be copied each time.
+    blocks = texts.selectExpr(
+        *keys,
+        f"length(bytes) < {k + reach - 1} AS short",
+        f"""posexplode(transform(array_repeat(bytes, {n_blocks}), (held, block) ->
+                substring(held, block * {BLOCK} + 1, {BLOCK + k - 1}))) AS (block, piece)""",
+    )
+    ranked = blocks.selectExpr(
+        *keys,
+        "block",
+        "if(short, xxhash64(piece), NULL) AS own_hash",
+        f"""transform(array_repeat(piece, length(piece) - {s - 1}),
+                      (held, at) -> crc32(substring(held, at + 1, {s}))) AS ranks""",
+    )
+    # Only a short text can lack a syncmer.
+    lacking = f"""own_hash IS NOT NULL AND size(filter(ranks, (rank, at) ->
+        at < size(ranks) - {reach}
+        AND least(rank, ranks[at + {reach}]) = array_min(slice(ranks, at + 1, {reach + 1})))) = 0"""
+    ranked = ranked.withColumn("own_hash", F.when(F.expr(lacking), F.col("own_hash")))
+    kmers = ranked.select("*", F.posexplode_outer("ranks").alias("at", "first_rank"))
+
+    def inner(offset: int) -> Column:
+        return F.get("ranks", F.col("at") + offset)
+
+    edge = F.least("first_rank", inner(reach))
+    closed = (
+        (F.col("at") < F.size("ranks") - reach)
+        & (edge <= F.least("first_rank", *map(inner, range(1, min(PROBES, reach) + 1))))
+        & (edge == F.array_min(F.slice("ranks", F.col("at") + 1, reach + 1)))
+    )
+    anchor = F.xxhash64(*map(inner, [*range(0, reach, s), reach]))
+    return kmers.where(F.expr("own_hash IS NOT NULL AND coalesce(at, 0) = 0") | closed).select(
+        *keys,
+        F.expr(f"block * {BLOCK} + coalesce(at, 0) AS position"),
+        F.coalesce("own_hash", anchor).alias("anchor"),
+    )
+
+
+def _aliases(keys: Sequence[str]) -> list[str]:
+    """Names for the keys that no working column has."""
+    return [f"key{number}" for number in range(len(keys))]
+
+
+def _named(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    results = rows.columns[len(keys) :]
+    if taken := sorted({key.lower() for key in keys} & set(results)):
+        raise ValueError(f"The result has a column {taken[0]}, so a key can't be called that.")
+    return rows.toDF(*keys, *results)
+
+
 def _once(ordered: Column) -> Column:
     return F.filter(ordered, lambda item, at: ~item.eqNullSafe(F.get(ordered, at - 1)))

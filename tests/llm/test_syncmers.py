@@ -13,8 +13,6 @@ from tests.support import plan_of
 
 
 def closed_syncmers(data: bytes, k: int, s: int) -> list[int]:
-    if len(data) < 2 * k - s - 1:
-        return [0]
     ranks = [zlib.crc32(data[at : at + s]) for at in range(len(data) - s + 1)]
     inner = (ranks[at : at + k - s + 1] for at in range(len(data) - k + 1))
     return [at for at, own in enumerate(inner) if min(own) in (own[0], own[-1])]
@@ -28,8 +26,9 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
     found, kmers = by_id(syncmers.fingerprints(docs, k=k, s=s)), {}
     for doc, text in enumerate(texts):
         data = (text or "").encode()
-        assert [pair.position for pair in found[doc].fingerprint] == closed_syncmers(data, k, s)
-        if len(data) >= 2 * k - s - 1:
+        expected = closed_syncmers(data, k, s)
+        assert [pair.position for pair in found[doc].fingerprint] == (expected or [0])
+        if expected:
             for position, anchor in found[doc].fingerprint:
                 assert kmers.setdefault(data[position : position + k], anchor) == anchor
     assert len(set(kmers.values())) == len(kmers)
@@ -38,6 +37,26 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
     assert max(b - a for a, b in pairwise(positions)) <= k - s
 
 
+def test_a_short_excerpt_has_the_anchors_of_its_source(spark):
+    source = prose(60, 1)
+    excerpts = [source[40 : 40 + size] for size in range(32, 56)]
+    found = by_id(syncmers.fingerprints(corpus(spark, [source, *excerpts])))
+    for doc, excerpt in enumerate(excerpts, 1):
+        inside = [(at - 40, h) for at, h in found[0].fingerprint if 40 <= at <= 8 + len(excerpt)]
+        assert inside or len(found[doc].fingerprint) == 1
+        assert not inside or list(map(tuple, found[doc].fingerprint)) == inside
+    assert inside
+
+
+def test_keys_may_be_named_like_working_columns(spark):
+    keys = ["block", "bytes", "position", "ranks", "key1"]
+    docs = with_clashes(corpus(spark, [prose(50, 1)]), *keys)
+    found = syncmers.fingerprints(docs, keys).first()
+    assert found == (*["mine"] * len(keys), syncmers.fingerprints(docs).first().fingerprint)
+    with pytest.raises(ValueError, match="position"):
+        syncmers.anchors(docs, keys)
+
+
 def test_likeness_follows_the_shared_part(spark):
     first, second, third = (prose(800, seed) for seed in (1, 2, 3))
     docs = corpus(spark, [first + second, first + second, first + third, third, None, ""])
