@@ -3,8 +3,15 @@
 A turn is written ``<|start|>role<|text|>text<|end|>``. Prefix sums of the turns' tokens choose
 spans of whole turns. Every window keeps the conversation's system turn and repeats a little
 history. An assistant text is under the loss mask only in the window where it is new.
+
+Where a window begins depends on all turns before it. For a long conversation, each stretch of turns
+works out, from token counts alone, where the windows lead from any of its turns. Pointer doubling
+follows these hops from the first turn, and that cuts the conversation into sections of whole
+windows, which are formatted apart.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +24,24 @@ START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
 TOKENS_PER_TURN = 4
 # What follows '<' or '[' in a control string: ours, and those of other common templates.
 CONTROL_TAILS = r"\||/?s>|/?INST\]|/?SYS>>"
-# A conversation is planned in sections of this many turns, so no task holds a long one whole.
+# A conversation is formatted in sections of about this many turns, so no task holds a long one.
 SECTION_TURNS = 256
+# So much of a tied turn's text decides its task. The rest orders it there.
+SAMPLED_CHARS = 64
+
+_LEADS = "position = 1 AND role = 'system'"
+
+
+class _Limits(NamedTuple):
+    budget: int
+    history_turns: int
+    history_tokens: int
+
+    def history(self, fresh: str) -> str:
+        """SQL for the first turn that a window repeats, from the prefix ``sums`` and ``room``."""
+        return f"""array_min(filter(sequence(greatest({fresh} - {self.history_turns}, 0), {fresh}),
+            h -> h = {fresh} OR sums[{fresh}] - sums[h] <= {self.history_tokens}
+                                AND sums[{fresh} + 1] - sums[h] <= room))"""
 
 
 def escape(text: Column) -> Column:
@@ -54,15 +77,22 @@ def format_windows(
 
     The system turn is a first turn with the role 'system'. Null roles and texts are empty, null
     turn numbers come last, and null ids form one conversation. Rows with one turn number all
-    stay, repeated ones too, ordered by role and text. Other columns are ignored.
+    stay, repeated ones too, ordered by role and whole text. Other columns are ignored, and no rows
+    give none. The windows are those of one pass from the first turn on, at any length.
     """
     if budget < 1 or not 0 <= history_turns < SECTION_TURNS:
         raise ValueError(
             f"The budget must be positive, and the history under {SECTION_TURNS} turns."
         )
-    short, long = (_sections(part, history_turns) for part in _numbered(turns, tokens))
-    sections = short.unionByName(long)
-    return _rendered(_windows(sections, budget, history_turns, history_tokens), budget)
+    limits = _Limits(budget, history_turns, history_tokens)
+    short, long, longest = _by_length(turns, tokens)
+    sections = _sections(_numbered_in_place(short).withColumn("entry", F.lit(1).cast("long")))
+    if longest:
+        order = [F.asc_nulls_last("turn"), "role", F.substring("text", 1, SAMPLED_CHARS)]
+        numbered = with_position(long, ["conversation"], order, ties=["text", "tokens"])
+        path = _from_first_turn(_hops(numbered, limits), longest // SECTION_TURNS + 1)
+        sections = sections.unionByName(_sections(_dealt(numbered, path, history_turns)))
+    return _rendered(_windows(sections, limits), budget)
 
 
 def read_turns(text: Column) -> Column:
@@ -83,76 +113,176 @@ def read_targets(text: Column, loss_spans: Column) -> Column:
     )
 
 
+def read_back(windows: DataFrame) -> DataFrame:
+    """Per conversation, what its ``windows`` hold when parsed, to verify them against the source.
+
+    ``turns_sha256`` digests each of the ``n_turns`` as a line of role and a line of text.
+    ``loss_sha256`` digests the ``loss_chars`` under the mask. ``formatted_chars`` and ``n_windows``
+    measure the output. A SHA-256 can't be computed in parts, so this check, unlike the formatting,
+    holds one conversation's text in a row. Only those with several windows are shuffled for it.
+    """
+
+    def as_lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    fresh = F.filter(read_turns(F.col("text")), lambda _, at: at >= F.col("n_repeated"))
+    parsed = windows.withColumn("fresh", fresh).select(
+        "conv_id",
+        "first_turn",
+        F.expr("first_turn = 1 AND is_last").alias("is_whole"),
+        F.size("fresh").alias("n_turns"),
+        F.array_join(F.transform("fresh", as_lines), "").alias("said"),
+        F.array_join(read_targets(F.col("text"), F.col("loss_spans")), "").alias("learned"),
+        F.length("text").alias("formatted_chars"),
+    )
+    window = F.struct("first_turn", "said", "learned")
+    whole = parsed.where("is_whole").select(
+        "conv_id", "n_turns", F.array(window).alias("windows"), "formatted_chars"
+    )
+    parted = parsed.where("NOT is_whole")
+    gathered = parted.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sort_array(F.collect_list(window)).alias("windows"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+    return gathered.unionByName(whole).selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(windows.said, ''), 256) AS turns_sha256",
+        "bigint(length(array_join(windows.learned, ''))) AS loss_chars",
+        "sha2(array_join(windows.learned, ''), 256) AS loss_sha256",
+        "formatted_chars",
+        "bigint(size(windows)) AS n_windows",
+    )
+
+
 def _prefix_sums(numbers: str) -> str:
     return f"aggregate({numbers}, array(0L), (s, n) -> array_append(s, element_at(s, -1) + n))"
 
 
-def _numbered(turns: DataFrame, tokens: Column | None) -> tuple[DataFrame, DataFrame]:
-    """The turns of the short and of the long conversations, with ``position`` and ``group_size``.
-
-    A conversation that fits one section is numbered where it is gathered, so its texts are
-    shuffled once. Only the long ones need to be numbered across tasks.
-    """
+def _by_length(turns: DataFrame, tokens: Column | None) -> tuple[DataFrame, DataFrame, int | None]:
+    """The turns of conversations that fit one section, those of the rest, and its largest size."""
     key = private_name("conversation")
     keyed = turns.withColumn(key, F.struct("conv_id"))
-    sizes = keyed.groupBy(key).count()
-    long_keys = settle(
-        sizes.where(F.col("count") > SECTION_TURNS).select(key), "long-conversations"
-    )
+    sizes = keyed.groupBy(key).count().where(F.col("count") > SECTION_TURNS)
+    sizes = settle(sizes, "long-conversations")
     counted = estimated_tokens(escape(whole_text())) if tokens is None else tokens
     short, long = (
-        lookup(keyed, long_keys, [key], how).select(
+        lookup(keyed, sizes.select(key), [key], how).select(
             F.col(key).alias("conversation"),
             "turn",
             F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
             whole_text().alias("text"),
-            (F.coalesce(counted.cast("long"), F.lit(0)) + TOKENS_PER_TURN).alias("tokens"),
+            (F.greatest(counted.cast("long"), F.lit(0)) + TOKENS_PER_TURN).alias("tokens"),
         )
         for how in ("anti", "semi")
     )
-    order = [F.asc_nulls_last("turn"), "role", F.substring("text", 1, 64), F.xxhash64("text")]
+    return short, long, sizes.agg(F.max("count")).first()[0]
+
+
+def _numbered_in_place(short: DataFrame) -> DataFrame:
+    """Number the turns where they will be gathered, so that their texts are shuffled once."""
     whole = Window.partitionBy("conversation")
-    numbers = {
-        "position": F.row_number().over(whole.orderBy(*order)).cast("long"),
-        "group_size": F.count("*").over(whole),
-    }
-    return short.withColumns(numbers), with_position(long, ["conversation"], order)
+    ordered = whole.orderBy(F.asc_nulls_last("turn"), "role", "text", "tokens")
+    position, size = F.row_number().over(ordered).cast("long"), F.count("*").over(whole)
+    return short.withColumns({"position": position, "group_size": size})
 
 
-def _sections(numbered: DataFrame, history_turns: int) -> DataFrame:
-    """Each section's ``turns``, led by the history before it, and the ``system`` turn."""
-    size = SECTION_TURNS
-    leads = "position = 1 AND role = 'system'"
-    needed_until = f"if({leads}, group_size, least(position + {history_turns}, group_size))"
+def _stretches(first: str, last: str) -> str:
+    """SQL for a row per ``stretch`` of ``SECTION_TURNS`` that has one of these positions."""
+    ends = (f"(greatest({position}, 1) - 1) div {SECTION_TURNS}" for position in (first, last))
+    return f"explode(sequence({', '.join(ends)})) AS stretch"
+
+
+def _hops(numbered: DataFrame, limits: _Limits) -> DataFrame:
+    """If a window begins at ``entry``, the first one beyond that stretch begins at ``exit``."""
+    reach = limits.budget // TOKENS_PER_TURN + 1
+    needed_until = f"if({_LEADS}, group_size, least(position + {limits.history_turns}, group_size))"
     dealt = numbered.selectExpr(
         "conversation",
-        "group_size",
-        f"{leads} AS leads",
-        "struct(position, role, text, tokens) AS turn",
-        f"explode(sequence((position - 1) div {size}, ({needed_until} - 1) div {size})) AS section",
+        f"if({_LEADS}, tokens, 0) AS reserved",
+        f"struct(position, if({_LEADS}, 0, tokens) AS tokens) AS turn",
+        _stretches(f"position - {reach}", needed_until),
     )
-    return dealt.groupBy("conversation", "section").agg(
+    is_near = f"turn.position > stretch * {SECTION_TURNS} - {limits.history_turns}"
+    stretches = dealt.groupBy("conversation", "stretch").agg(
+        F.expr(f"{limits.budget} - max(reserved) AS room"),
+        F.expr(f"sort_array(collect_list(turn) FILTER (WHERE {is_near})) AS turns"),
+    )
+    summed = stretches.selectExpr(
+        "conversation",
+        "room",
+        f"{_prefix_sums('turns.tokens')} AS sums",
+        "turns[0].position AS origin",
+        f"int(stretch * {SECTION_TURNS} + 1 - turns[0].position) AS borrowed",
+    )
+    # A binary search on the prefix sums finds where the next window begins.
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(reach.bit_length())))
+    beyond = f"""aggregate(array({steps}), i + 1,
+        (j, step) -> if(get(sums, j + step) <= most, j + step, j))"""
+    backward = f"sequence(least(borrowed + {SECTION_TURNS}, size(sums) - 1) - 1, borrowed)"
+    following = f"""transform({backward}, i -> transform(
+        array(sums[{limits.history("i")}] + room), most -> struct(i AS at, {beyond} AS next))[0])"""
+    exits = f"""aggregate({following}, cast(array() AS array<int>), (later, own) ->
+        array_prepend(later, coalesce(get(later, own.next - own.at - 1), own.next)))"""
+    return summed.selectExpr("*", f"posexplode_outer({exits})").selectExpr(
+        "conversation", "origin + borrowed + pos AS entry", "origin + col AS exit"
+    )
+
+
+def _from_first_turn(hops: DataFrame, max_hops: int) -> DataFrame:
+    """The hops that lead on from each conversation's first turn. Each pass doubles their number."""
+    key = ["conversation", "target"]
+    paths = settle(hops.selectExpr("*", "exit AS target", "entry = 1 AS reached"), "window-hops")
+    for _ in range((max_hops - 1).bit_length()):
+        further = paths.selectExpr("conversation", "entry AS target", "target AS further")
+        arrivals = paths.where("reached").selectExpr(
+            "conversation", "target AS entry", "true AS arrived"
+        )
+        joined = paths.join(further.hint("merge"), key, "left").join(
+            arrivals.hint("merge"), ["conversation", "entry"], "left"
+        )
+        # Paths that have ended get targets of their own, so that they don't meet in one task.
+        doubled = "coalesce(if(further > 0, further, NULL), -entry) AS target"
+        paths = joined.selectExpr(*hops.columns, doubled, "reached OR arrived <=> true AS reached")
+        paths = settle(paths, "window-hops")
+    return paths.where("reached").select(*hops.columns)
+
+
+def _dealt(numbered: DataFrame, path: DataFrame, history_turns: int) -> DataFrame:
+    """Each turn with the ``entry`` of every section that needs it."""
+    first = f"entry - {history_turns}"
+    sections = path.selectExpr("*", _stretches(first, "exit - 1"))
+    turns = numbered.selectExpr("*", _stretches("position", f"if({_LEADS}, group_size, position)"))
+    return turns.join(sections.hint("merge"), ["conversation", "stretch"]).where(
+        f"""if({_LEADS}, stretch = (entry - 1) div {SECTION_TURNS},
+               position BETWEEN {first} AND exit - 1)"""
+    )
+
+
+def _sections(numbered: DataFrame) -> DataFrame:
+    """Each section's ``turns``, led by the history before its entry, and the ``system`` turn."""
+    listed = "collect_list(struct(position, role, text, tokens))"
+    return numbered.groupBy("conversation", "entry").agg(
         F.max("group_size").alias("group_size"),
-        F.expr("collect_list(turn) FILTER (WHERE leads) AS system"),
-        F.expr("sort_array(collect_list(turn) FILTER (WHERE NOT leads OR section = 0)) AS turns"),
+        F.expr(f"{listed} FILTER (WHERE {_LEADS}) AS system"),
+        F.expr(f"sort_array({listed} FILTER (WHERE NOT ({_LEADS}) OR entry = 1)) AS turns"),
     )
 
 
-def _windows(sections: DataFrame, budget: int, history_turns: int, history_tokens: int):
+def _windows(sections: DataFrame, limits: _Limits) -> DataFrame:
     """Extend a window while its turns fit, and start the next with the history that fits."""
     costs = "transform(turns, t -> if(t.position = 1 AND size(system) > 0, 0L, t.tokens))"
     summed = sections.selectExpr(
         "*",
         f"{_prefix_sums(costs)} AS sums",
-        f"{budget} - coalesce(get(system, 0).tokens, 0) AS room",
-        f"int(section * {SECTION_TURNS} + 1 - turns[0].position) AS borrowed",
+        f"{limits.budget} - coalesce(get(system, 0).tokens, 0) AS room",
+        "int(entry - turns[0].position) AS borrowed",
     )
-    history = f"""array_min(filter(sequence(greatest(i - {history_turns}, 0), i), h ->
-        h = i OR sums[i] - sums[h] <= {history_tokens} AND sums[i + 1] - sums[h] <= room))"""
     cuts = f"""aggregate(sequence(borrowed, size(turns) - 1),
         cast(array() AS array<struct<history: int, fresh: int>>),
         (cuts, i) -> if(sums[i + 1] - sums[try_element_at(cuts, -1).history] <= room, cuts,
-                        array_append(cuts, struct({history} AS history, i AS fresh))))"""
+            array_append(cuts, struct({limits.history("i")} AS history, i AS fresh))))"""
     spans = summed.withColumn("cuts", F.expr(cuts)).selectExpr(
         "conversation.conv_id",
         "group_size",

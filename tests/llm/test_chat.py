@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from cubeyard.llm import chat
@@ -74,7 +75,44 @@ def test_a_long_conversation_reads_back_whole_within_the_budget(spark):
     assert [(w.first_turn, len(w.turns)) for w in windows if w.over_budget] == [(301, 2)]
     assert [w.is_last for w in windows] == [False] * (len(windows) - 1) + [True]
     assert all(w.n_tokens <= 300 for w in windows if not w.over_budget)
-    assert [w.n_repeated for w in windows if w.first_turn == chat.SECTION_TURNS + 1] == [3]
+
+
+def plain_windows(costs: list[int], has_system: bool, budget: int) -> list[tuple[int, list[int]]]:
+    """Each window's first new position and all its positions, with two turns of history."""
+    cost, windows = dict(enumerate(costs, 1)), []
+    for at in cost:
+        if windows and sum(map(cost.get, windows[-1][1])) + cost[at] <= budget:
+            windows[-1][1].append(at)
+            continue
+        system = [1] if has_system and at > 1 else []
+        history = [before for before in (at - 2, at - 1) if before > len(system)]
+        room = min(25, budget - sum(map(cost.get, [*system, at])))
+        while history and sum(map(cost.get, history)) > room:
+            history.pop(0)
+        windows.append((at, [*system, *history, at]))
+    return windows
+
+
+@pytest.mark.parametrize("budget", [60, 2048])
+def test_windows_equal_those_of_one_pass_at_any_length(spark, budget):
+    draw, rows, expected = random.Random(budget), [], []
+    shapes = product((255, 256, 257, 1000), (False, True), ([0], [1], [0, 2, 9, 30, 70]))
+    for conv_id, (size, has_system, word_counts) in enumerate(shapes):
+        words = draw.choices(word_counts, k=size)
+        # Each role is its turn's position, so that a window tells which turns it holds.
+        roles = ["system" if has_system else "1", *map(str, range(2, size + 1))]
+        rows += [(conv_id, at, roles[at], "a " * words[at]) for at in range(size)]
+        planned = plain_windows([n + chat.TOKENS_PER_TURN for n in words], has_system, budget)
+        expected += [(conv_id, first, [roles[at - 1] for at in own]) for first, own in planned]
+    windows = windows_of(spark, rows, budget=budget, history_tokens=25)
+    assert [(w.conv_id, w.first_turn, [t.role for t in w.turns]) for w in windows] == expected
+
+
+@pytest.mark.parametrize("size", [6, 300])
+def test_tied_turns_follow_their_whole_texts(spark, size):
+    texts = [f"{'x' * 100}{n:03}" for n in range(size)]
+    (window,) = windows_of(spark, [(1, 0, "user", text) for text in texts[::-1]], budget=20_000)
+    assert [turn.text for turn in window.turns] == texts
 
 
 def test_nulls_ties_repeats_and_no_rows(spark):
