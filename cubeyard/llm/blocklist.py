@@ -19,7 +19,6 @@ INSULTS = (
 ).split()
 # A run between ASCII white space, without the ASCII punctuation at its ends.
 BARE_WORD = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
-MAX_WORD_CHARS = 64
 
 
 def blocked_words_for(docs: DataFrame, labels_path: str) -> list[str]:
@@ -37,14 +36,13 @@ def learn_blocked_words(
     min_toxic_share: float = 0.9,
     max_harmless_share: float = 0.02,
     max_examples: int = 20_000,
-    max_words: int = 5_000,
 ) -> list[str]:
     """The words that mark ``docs`` as ``toxic`` (0 or 1) in ``labels``, the most telling first.
 
     A word must occur in ``min_documents`` toxic examples, which must be ``min_toxic_share`` of
-    all that have it. The list has at most ``max_words``, which together touch no more than
-    ``max_harmless_share`` of the harmless examples, so that a much copied toxic text can't get
-    ordinary words blocked. At most ``max_examples`` labels, chosen by hash, are used.
+    all that have it. Together the words touch no more than ``max_harmless_share`` of the harmless
+    examples, so that a much copied toxic text can't get ordinary words blocked. At most
+    ``max_examples`` labels, chosen by hash, are used, and nothing else limits the list.
 
     Labels with a null or no document are left out, and a document labelled both ways is toxic.
     A null text has no words, and repeated documents count as often as they occur. Without
@@ -67,12 +65,11 @@ def learn_blocked_words(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("toxic", F.explode_outer(_distinct_words()).alias("word"))
-        .where(F.length("word") <= MAX_WORD_CHARS)
+        .where("word IS NOT NULL")
         .groupBy("word")
         .agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_harmless"))
         .where((toxic >= min_documents) & (toxic >= min_toxic_share * (toxic + others)))
         .orderBy(F.desc(toxic / (others + 1)), "word")
-        .limit(max_words)
     )
     words, allowance = [], max_harmless_share * harmless
     for candidate in candidates.collect():

@@ -15,9 +15,10 @@ from cubeyard.llm.blocklist import INSULTS
 from cubeyard.llm.frames import private_name
 from cubeyard.llm.measurements import measure
 
+MIN_WORDS = 10
 # Each rule's condition of failure. Its place is its bit, so new rules go at the end.
 RULES = {
-    "too_few_words": lambda m: m.n_words < 10,
+    "too_few_words": lambda m: m.n_words < MIN_WORDS,
     "repeated_phrases": lambda m: 100 * m.n_repeat_words > 20 * m.n_words,
     "symbols": lambda m: 100 * m.n_symbols > 10 * m.n_words,
     "shouting": lambda m: 100 * m.n_capitals > 40 * m.n_letters,
@@ -65,7 +66,8 @@ STANDARD = Policy(
 def build_ledger(docs: DataFrame, blocked_words: Sequence[str] = INSULTS) -> DataFrame:
     """One row per input row, repeated or not: ``doc_id``, the measurements and ``failure_bits``.
 
-    A null or empty text has no words and fails that rule alone. Other columns are ignored.
+    A null or empty text has no words and fails that rule alone. No rows give an empty ledger.
+    Other columns are ignored.
     """
     measured = docs.select("doc_id", measure(blocked_words).alias("measured"))
     failure_bits = _failure_bits(F.col("measured"))
@@ -87,6 +89,11 @@ def keep_good(
     return measured.where(policy.keeps(_failure_bits(F.col(holder)))).drop(holder)
 
 
+def has_enough_words(text: Column) -> Column:
+    """The opposite of the rule 'too_few_words' by itself, for texts that a later step has cut."""
+    return text.rlike(rf"\A\s*+(?:\S++\s++){{{MIN_WORDS - 1}}}\S")
+
+
 def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per rule: the documents that fail it, that fail it alone, and that only it keeps out.
 

@@ -24,6 +24,13 @@ def test_words_of_toxic_texts_are_learned_as_the_rule_reads_them(spark):
     assert rows_of(ledger, "doc_id", "n_blocked_words") == [(doc, 2) for doc in range(6)]
 
 
+def test_no_learned_word_is_too_long_or_one_too_many(spark):
+    words = ["glarb" * 40, *(f"zork{n}" for n in range(6000))]
+    docs = corpus(spark, [" ".join(words)] * 5 + ["harmless"])
+    labels = labelled(spark, [(doc, int(doc < 5)) for doc in range(6)])
+    assert blocklist.learn_blocked_words(docs, labels) == sorted(words)
+
+
 def test_a_much_copied_toxic_text_gets_no_ordinary_word_blocked(spark):
     texts = [prose(40, n, 200) for n in range(100)] + [f"{prose(40, 100, 200)} glarb"] * 2000
     labels = labelled(spark, [(doc, int(doc >= 100)) for doc in range(len(texts))])
