@@ -1,5 +1,6 @@
 """Read a SentencePiece model file and rebuild it for the tokenizers library."""
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -83,12 +84,15 @@ class PieceModel:
         if normalizing:
             tokenizer.normalizer = normalizers.Sequence([*self.cleaning_steps(), *prefix])
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        unknown = Regex(rf"\A{re.escape(self.entries[self.unknown_id()].text)}\z")
+        strips = normalizing and (self.dummy_prefix or self.squeeze_spaces)
         tokenizer.decoder = decoders.Sequence(
             [
-                decoders.Replace(MARKER, " "),
+                decoders.Replace(unknown, self.unknown_surface.decode()),
                 decoders.ByteFallback(),
                 decoders.Fuse(),
-                decoders.Strip(" ", left=len(prefix)),
+                decoders.Strip(MARKER, left=int(strips)),
+                decoders.Replace(MARKER, " "),
             ]
         )
         return tokenizer
@@ -107,7 +111,8 @@ class PieceModel:
         """Whether no piece reaches from a word into the space after it."""
         return not any(MARKER in entry.text.lstrip(MARKER) for entry in self.entries)
 
-    def _unknown_id(self) -> int:
+    def unknown_id(self) -> int:
+        """The id of the piece that stands for whatever has no other."""
         return [entry.kind for entry in self.entries].index(UNKNOWN)
 
     def _unigram(self) -> models.Model:
@@ -117,21 +122,24 @@ class PieceModel:
             (text, score if kind in (NORMAL, USER_DEFINED) else never)
             for text, score, kind in self.entries
         ]
-        return models.Unigram(scores, self._unknown_id(), self.byte_fallback)
+        return models.Unigram(scores, self.unknown_id(), self.byte_fallback)
 
     def _bpe(self) -> models.Model:
         # The file has no merge list: any two pieces merge, in the order of the result's score.
         scores = {text: score for text, score, kind in self.entries if kind == NORMAL}
         merges = [
             (text[:at], text[at:])
-            for text in sorted(scores, key=scores.get, reverse=True)
+            for text in scores
             for at in range(1, len(text))
             if text[:at] in scores and text[at:] in scores
         ]
+        # Between equal scores, as in runs of spaces, the leftmost pair merges. Here that has the
+        # longer left part, as it has already grown.
+        merges.sort(key=lambda pair: (-scores["".join(pair)], -len(pair[0])))
         return models.BPE(
             {entry.text: number for number, entry in enumerate(self.entries)},
             merges,
-            unk_token=self.entries[self._unknown_id()].text,
+            unk_token=self.entries[self.unknown_id()].text,
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
         )

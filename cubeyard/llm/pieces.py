@@ -1,11 +1,12 @@
 """SentencePiece encoding and decoding on the tokenizers library, with verified parity.
 
-The model file is rebuilt as a tokenizer (``piece_model``), which encodes batches of new words on
-several threads. Every word that it encodes is also given to the sentencepiece library, so the
-comparison covers all text at the cost of the vocabulary. The two can break ties between equal
-scores differently, as in runs of spaces. The original's ids then stand, and the word is counted.
+The model file is rebuilt as a tokenizer (``piece_model``), which normalizes, encodes and decodes,
+in batches on several threads. The sentencepiece library is only asked whether it agrees. No piece
+reaches across words, so comparing each distinct word once covers whole texts.
 """
 
+from operator import ne
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,22 +16,24 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import normalizers
 
 from cubeyard.llm import word_memo
-from cubeyard.llm.arrays import Texts, chunks, portions, sums
+from cubeyard.llm.arrays import Texts, bounds_of, chunks, portions, sums
 from cubeyard.llm.frames import text_bytes, with_fields
-from cubeyard.llm.piece_model import MARKER, WITHOUT_NORMALIZING, PieceModel
+from cubeyard.llm.piece_model import CONTROL, MARKER, WITHOUT_NORMALIZING, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-ENCODED = "ids array<int>, n_tokens long, n_disputed long, round_trip boolean"
-DECODED_AT_ONCE = 1 << 20
+ENCODED = "ids array<int>, n_tokens long, parity boolean, n_disputed long, round_trip boolean"
+DECODED_AT_ONCE = 1 << 18
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None, threads: int = 2) -> DataFrame:
-    """Add the ``ids`` of each ``text``, with ``n_tokens``, ``n_disputed`` and ``round_trip``.
+    """Add the ``ids`` of each ``text``, their number ``n_tokens``, and the results of two checks.
+
+    ``parity`` says that sentencepiece normalizes the text and encodes all its words alike, and
+    ``n_disputed`` counts the places where it doesn't. ``round_trip`` says whether the ids decode
+    to the text; they don't if the model normalizes it or it holds the marker character.
 
-    ``n_disputed`` counts the places where the two libraries disagreed. ``round_trip`` says
-    whether the ids decode to the text; they don't if the model normalizes it or it holds the
-    marker character. A null or empty text has no ids, and strings like ``<s>`` are plain text.
-    Rows are encoded one by one, repeated ones too. Columns with the added names are replaced.
+    A null or empty text has no ids, and strings like ``<s>`` are plain text. Rows are encoded one
+    by one, repeated ones too, and no rows give none. Columns with the added names are replaced.
     """
     shared = _share_model(docs, model_path)
 
@@ -43,7 +46,9 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, threads: in
     return with_fields(docs, encode(text_bytes()))
 
 
-def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
+def decode_documents(
+    encoded: DataFrame, model_path: str | None = None, threads: int = 2
+) -> DataFrame:
     """Add, or replace, the ``text`` that the ``ids`` stand for.
 
     Null ``ids`` give the empty text. Control ids give nothing, null and foreign ids count as the
@@ -53,10 +58,9 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        decoder = word_memo.once_per_worker(shared, lambda file: _Decoder(PieceModel.parse(file)))
+        decoder = word_memo.once_per_worker(shared, lambda file: _Decoder(file, threads))
         parts = portions(pc.list_value_length(ids).to_numpy(), DECODED_AT_ONCE)
-        texts = (text for rows in parts for text in decoder.decode(ids[rows]).to_pylist())
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return pa.array([text for rows in parts for text in decoder.decode(ids[rows])], pa.string())
 
     ids = F.coalesce(F.col("ids"), F.array()).cast("array<int>")
     return encoded.withColumn("text", decode(ids))
@@ -78,68 +82,57 @@ class _Encoder:
         self._tokenizer = model.tokenizer(normalizing=False)
         self._original = SentencePieceProcessor(model_proto=file)
         self._original_on_words = SentencePieceProcessor(model_proto=file + WITHOUT_NORMALIZING)
-        self._decoder = _Decoder(model)
         self._memo = word_memo.WordMemo(self._encode_words)
 
     def encode(self, texts: Texts) -> pa.StructArray:
-        given = texts.to_arrow()
-        normal, differed = zip(*(self._normalize(text) for text in given.to_pylist()))
+        normal, differed, changed = zip(*map(self._normalize, texts.to_arrow().to_pylist()))
         normal = Texts.of(pa.array(normal, pa.large_string()))
         space = normal.data == 0x20
-        cuts = space & ~np.roll(space, 1) & self._by_words
-        words, bounds = self._memo.look_up(normal, cuts)
+        words, bounds = self._memo.look_up(normal, space & ~np.roll(space, 1) & self._by_words)
         ids = word_memo.ids_by_text(words, bounds)
-        disputed = sums(words.field("disputed").to_numpy(zero_copy_only=False), bounds) + differed
-        return pa.StructArray.from_arrays(
-            [
-                ids,
-                pc.list_value_length(ids).cast(pa.int64()),
-                pa.array(disputed),
-                pc.equal(self._decoder.decode(ids), given),
-            ],
-            ["ids", "n_tokens", "n_disputed", "round_trip"],
+        disputed, garbled = (
+            sums(words.field(name).to_numpy(zero_copy_only=False), bounds) + by_normalizing
+            for name, by_normalizing in (("disputed", differed), ("garbled", changed))
         )
-
-    def _normalize(self, given: bytes) -> tuple[str, bool]:
-        """The normalized text with spaces for markers, and whether the libraries differ on it."""
+        found = {
+            "ids": ids,
+            "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+            "parity": disputed == 0,
+            "n_disputed": disputed,
+            "round_trip": garbled == 0,
+        }
+        return pa.StructArray.from_arrays(list(found.values()), list(found))
+
+    def _normalize(self, given: bytes) -> tuple[str, bool, bool]:
+        """The normal form with spaces for markers, if the libraries differ, and if it is lossy."""
         text = given.decode(errors="replace")
-        clean = self._cleaner.normalize_str(text) if self._cleaner else text
-        ours = (clean and self._prefix + clean).replace(MARKER, " ")
+        clean = (self._cleaner.normalize_str(text) if self._cleaner else text).replace(MARKER, " ")
+        ours = clean and self._prefix + clean
         theirs = self._original.normalize(text).replace(MARKER, " ") if self._cleaner else ours
-        return theirs, ours != theirs
+        return ours, ours != theirs, clean.encode() != given
 
     def _encode_words(self, words: list[str]) -> pa.StructArray:
-        ours = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [word.ids for word in ours]
-        disputed = np.zeros(len(words), bool)
-        for at, theirs in enumerate(self._original_on_words.encode(words, num_threads=1)):
-            if ids[at] != theirs:
-                ids[at], disputed[at] = theirs, True
-        fields = [pa.array(ids, pa.list_(pa.int32())), pa.array(disputed)]
-        return pa.StructArray.from_arrays(fields, ["ids", "disputed"])
+        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        ids = [word.ids for word in encoded]
+        theirs = self._original_on_words.encode(words, num_threads=1)
+        fields = {
+            "ids": pa.array(ids, pa.list_(pa.int32())),
+            "disputed": pa.array(map(ne, ids, theirs), pa.bool_()),
+            "garbled": pa.array(map(ne, words, self._tokenizer.decode_batch(ids)), pa.bool_()),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 class _Decoder:
-    """Decoding as one lookup in a table of all pieces, then of all pieces as they open a text."""
-
-    def __init__(self, model: PieceModel):
-        surfaces = model.surfaces()
-        strips = model.dummy_prefix or model.squeeze_spaces
-        opening = [
-            surface[1:] if strips and entry.text.startswith(MARKER) else surface
-            for entry, surface in zip(model.entries, surfaces)
-        ]
-        self._size = len(surfaces)
-        self._visible = np.array([bool(surface) for surface in surfaces] + [True])
-        unknown = model.unknown_surface
-        self._table = pa.array([*surfaces, unknown, *opening, unknown], pa.large_binary())
-
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    def __init__(self, file: bytes, threads: int):
+        word_memo.use_threads(threads)
+        model = PieceModel.parse(file)
+        self._size, self._unknown = len(model.entries), model.unknown_id()
+        self._tokenizer = model.tokenizer()
+        self._tokenizer.add_special_tokens([e.text for e in model.entries if e.kind == CONTROL])
+
+    def decode(self, lists: pa.ListArray) -> list[str]:
         ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < self._size), ids, self._size)
-        visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
-        firsts = visible[np.searchsorted(visible, bounds[:-1])]
-        ids[firsts[firsts < bounds[1:]]] += self._size + 1
-        surfaces = Texts.of(self._table.take(ids))
-        return Texts(surfaces.data, surfaces.bounds[bounds]).to_arrow()
+        ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown)
+        by_text = np.split(ids, bounds_of(lists.value_lengths().to_numpy())[1:-1])
+        return self._tokenizer.decode_batch([own.tolist() for own in by_text])

@@ -3,10 +3,13 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models
 
 from cubeyard.llm import pieces, word_memo
+from cubeyard.llm.arrays import Texts
 from cubeyard.llm.piece_model import PieceModel
 from cubeyard.sources.schemas import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, frame, prose, sample_texts, with_clashes
@@ -78,7 +81,15 @@ def test_documents_get_the_librarys_ids_and_decode_like_it(spark, tmp_path, vari
         assert found[doc].round_trip == (found[doc].text == (text or ""))
     if variant == "bpe":
         assert [texts[doc] for doc, row in found.items() if not row.round_trip] == ["a▁b ▁ c"]
-        assert not any(found[doc].n_disputed for doc in range(40))
+        assert all(row.parity and not row.n_disputed for row in found.values())
+
+
+def test_ids_and_texts_come_from_the_rebuilt_tokenizer_and_parity_shows_a_fault(monkeypatch):
+    faulty = Tokenizer(models.WordLevel({"?": 0}, "?"))
+    monkeypatch.setattr(PieceModel, "tokenizer", lambda *_, **__: faulty)
+    (encoded,) = pieces._Encoder(model_file(), 1).encode(Texts.of(pa.array(["a b"]))).to_pylist()
+    assert list(encoded.values()) == [[0, 0], 2, False, 2, False]
+    assert pieces._Decoder(model_file(), 1).decode(pa.array([[0, 0], []])) == ["? ?", ""]
 
 
 def test_odd_ids_decode_to_defined_texts(spark):
