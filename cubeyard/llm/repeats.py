@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     A byte is removed if it lies in a string of ``min_length`` UTF-8 bytes that also starts
     elsewhere, in the same text or another; every occurrence goes. ``spans`` are the maximal
     removed runs as (start, end) in bytes. A null text is empty, and a repeated row repeats its
-    whole text. Other columns are ignored.
+    whole text. No rows give none. Other columns are ignored.
     """
     cut = private_name("cut")
     return _with_cut(docs.select("doc_id", "text"), cut, min_length).select(
@@ -52,14 +52,18 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, min_length: int = 400, keep_first: bool = False) -> DataFrame:
     """``docs`` with the repeats cut out of each ``text`` and all other columns as they were.
 
-    What a cut leaves of a character is removed too. A text without repeats stays, null or not.
+    With ``keep_first`` a string is no repeat where it first occurs, by ``doc_id`` (null as 0) and
+    position, so the corpus keeps each passage once. Equal rows then count as one, and all stay.
+
+    What a cut leaves of a character is removed too. A text without repeats stays, null or not, and
+    so does an empty table.
     """
     cut = private_name("cut")
     remaining = F.coalesce(F.col(cut)["kept"].cast("string"), F.col("text").cast("string"))
-    cut_docs = _with_cut(docs, cut, min_length, whole_characters=True)
+    cut_docs = _with_cut(docs, cut, min_length, whole_characters=True, keep_first=keep_first)
     return cut_docs.withColumn("text", remaining).drop(cut)
 
 
@@ -68,13 +72,19 @@ def _row_key() -> list[Column]:
     return [F.coalesce(doc_id(), F.lit(0)).alias("doc"), version.alias("version")]
 
 
-def _with_cut(docs: DataFrame, name: str, min_length: int, whole_characters: bool = False):
+def _with_cut(
+    docs: DataFrame,
+    name: str,
+    min_length: int,
+    whole_characters: bool = False,
+    keep_first: bool = False,
+) -> DataFrame:
     """Add a struct of ``spans`` and ``kept`` bytes, both null where nothing is removed."""
     if min_length < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")
     key = private_name("row")
     spans = (
-        _repeated_spans(docs, min_length)
+        _repeated_spans(docs, min_length, keep_first)
         .groupBy(F.struct(*ROW).alias(key))
         .agg(F.collect_set(F.struct("start", "end")).alias(name))
     )
@@ -92,7 +102,7 @@ def _with_cut(docs: DataFrame, name: str, min_length: int, whole_characters: boo
     return joined.withColumn(name, once(F.when(F.isnotnull(name), text_bytes()), name))
 
 
-def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``ROW``, ``start`` and ``end`` of byte ranges that cover the repeats; they may overlap."""
     texts = docs.select(*_row_key(), F.lit(0).cast("long"), text_bytes())
     texts = texts.toDF(*ROW, "start", "bytes").where(F.length("bytes") >= length)
@@ -107,7 +117,7 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             .repartition("shard")
             .sortWithinPartitions("shard")
             .mapInArrow(
-                partial(_compare_shards, length=length),
+                partial(_compare_shards, length=length, keep_first=keep_first),
                 "doc long, version long, start long, end long, bytes binary",
             )
         )
@@ -216,17 +226,27 @@ def _over_windows(values: np.ndarray, span: int, wanted: int, combine) -> np.nda
     return values
 
 
-def _compare_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _compare_shards(
+    batches: Iterable[pa.RecordBatch], length: int, keep_first: bool
+) -> Iterator[pa.RecordBatch]:
     """Small shards share a transform; that is harmless, as any two equal windows are a repeat."""
     for regions in arrays.whole_groups(batches, ["shard"]):
         bounds = run_bounds(regions["shard"].to_numpy())
         sizes = np.diff(Texts.of(regions["bytes"].combine_chunks()).bounds[bounds])
         for shards in arrays.portions(sizes, TRANSFORM_BYTES):
             some = regions[bounds[shards.start] : bounds[shards.stop]]
-            yield from _compare(some.combine_chunks().to_batches()[0], length)
+            if keep_first:
+                some = _in_corpus_order(some)
+            yield from _compare(some.combine_chunks().to_batches()[0], length, keep_first)
+
+
+def _in_corpus_order(regions: pa.Table) -> pa.Table:
+    """Each region once, so that the earliest window of every kind comes first."""
+    ordered = regions.sort_by([(name, "ascending") for name in (*ROW, "start")])
+    return ordered.take(run_bounds(*(ordered[name].to_numpy() for name in (*ROW, "start")))[:-1])
 
 
-def _compare(regions: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+def _compare(regions: pa.RecordBatch, length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
     """Spans of repeated windows, without bytes, then the spans to pass on, with theirs."""
     numbers, distinct = Texts.of(regions["bytes"]).numbered()
     text = Texts.of(distinct)
@@ -247,7 +267,13 @@ def _compare(regions: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
             {**key, "start": start + shift, "end": end + shift, "bytes": content}
         )
 
-    source, start, end = spans(np.bincount(kind, copies[region])[kind] > 1)
+    repeated = np.bincount(kind, copies[region])[kind] > 1
+    if keep_first:
+        repeated[np.unique(kind, return_index=True)[1]] = False
+        later = np.flatnonzero(examples[numbers] != np.arange(len(numbers)))
+        edges = text.bounds[numbers[later]], text.bounds[numbers[later] + 1]
+        yield located(later, *edges, pa.nulls(len(later), pa.binary()))
+    source, start, end = spans(repeated)
     counts = np.bincount(source, minlength=text.size)
     own = ranges(bounds_of(counts)[numbers], counts[numbers])
     rows = np.repeat(np.arange(len(numbers)), counts[numbers])

@@ -3,7 +3,7 @@
 import os
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pytest
@@ -30,6 +30,17 @@ def plain_removal(texts: list[str | None], length: int) -> list[tuple[list, byte
     return results
 
 
+def plain_first_copies(texts: list[str], length: int) -> list[str]:
+    seen, results = set(), []
+    for text in texts:
+        removed = np.zeros(len(text), bool)
+        for at in range(len(text) - length + 1):
+            removed[at : at + length] |= text[at : at + length] in seen
+            seen.add(text[at : at + length])
+        results.append("".join(compress(text, ~removed)))
+    return results
+
+
 def assert_exact(spark, texts, length):
     found = by_id(repeats.remove_repeats(corpus(spark, texts), length))
     for doc, expected in enumerate(plain_removal(texts, length)):
@@ -82,7 +93,10 @@ def test_frequent_keys_are_split_without_losing_a_repeat(spark, monkeypatch, as_
         return "".join(draw.choices("ABCD", k=draw.randrange(length)))
 
     texts = [noise() + draw.choice(passages) + noise() for _ in range(200)]
-    assert_exact(spark, [*texts, *[texts[0] * 2] * 40, "z" * 3000, "xyz" * 500], length)
+    texts += [*[texts[0] * 2] * 40, "z" * 3000, "xyz" * 500]
+    assert_exact(spark, texts, length)
+    kept = repeats.without_repeats(corpus(spark, texts), length, keep_first=True)
+    assert rows_of(kept) == list(enumerate(plain_first_copies(texts, length)))
 
 
 def test_cut_texts_keep_their_columns_and_whole_characters(spark):
@@ -95,6 +109,8 @@ def test_cut_texts_keep_their_columns_and_whole_characters(spark):
     assert cut.columns == docs.columns
     expected = [(None, None), (None, own), (1, "A!"), (1, "B?"), (2, ""), (2, "")]
     assert rows_of(cut, "doc_id", "text", "start") == [(*row, "mine") for row in expected]
+    once = rows_of(repeats.without_repeats(docs, 100, keep_first=True), "text")
+    assert [sum(part in (text or "") for (text,) in once) for part in (shared, repeated)] == [1, 2]
 
 
 def test_no_rows(spark):
