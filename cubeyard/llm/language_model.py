@@ -61,7 +61,7 @@ def score_documents(
 
     A null text is just the end token. Repeated rows count and are scored as often as they occur.
     Without training rows every token is the one unknown word, with probability 1. Other columns
-    are ignored, and ids may be null.
+    are ignored, ids may be null, and no rows give none.
     """
     if not 1 <= order <= MAX_ORDER or deleted_one_in < 2:
         raise ValueError(f"The order must be 1 to {MAX_ORDER}, and at most half can be deleted.")

@@ -1,15 +1,20 @@
 """Corpus-wide n-gram counts for every token of every document.
 
 A row per token would make shuffles many times larger than the corpus. Instead, documents are
-gathered in blocks of a few megabytes. A block sends each of its distinct n-grams once, with its
-own count, to the bucket that owns the n-gram's hash. The bucket adds the counts up and answers in
-the same order, so the answers need no keys. However frequent an n-gram is, its bucket gets it
-once per block. Nothing is pruned; n-grams are told apart by 64-bit hashes.
+gathered in blocks of a few megabytes. A block asks about each of its distinct n-grams once, and
+gives its own count. The bucket that owns the n-gram's hash adds the counts up and answers in the
+same order, so the answers need no keys. Nothing is pruned; n-grams are told apart by 64-bit hashes.
+
+Buckets grow in number with the corpus, and a message from every block to every bucket would grow
+with its square. So questions travel through a butterfly network: at each level a bucket merges what
+it was asked and asks at most ``FAN_OUT`` of the next. However large the corpus and however frequent
+an n-gram, every bucket sends and gets about that many messages at most.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +32,42 @@ RETAINED, DELETED, SCORED = range(3)
 BLOCK_BYTES = 4 << 20
 # Hashes that stand for the start and the end of a document.
 START, END = 1, 2
+FAN_OUT = 256
+
+# Counts that are all zero, or that aren't wanted, are empty.
+_QUESTIONS = "bucket long, block long, role long, gaps binary, retained binary, deleted binary"
+_ANSWERS = """bucket long, block long, role long, trained binary, retained binary,
+    n_types long, n_retained_types long"""
+
+
+class Network(NamedTuple):
+    """A bucket's number has a digit of base ``fan`` for each of the ``levels``.
+
+    Level by level, from the highest digit, the number takes on that of the hash's last bucket.
+    """
+
+    fan: int
+    levels: int
+
+    @classmethod
+    def of(cls, buckets: int) -> "Network":
+        """The network of fewest levels that has at least this many buckets in each."""
+        levels = next(n for n in count(1) if FAN_OUT**n >= buckets)
+        return cls(math.ceil(round(buckets ** (1 / levels), 9)), levels)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan**self.levels
+
+    def routes(self, sender: int, level: int, hashes: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+        """The buckets of ``level``, from 1, to ask about sorted ``hashes``, and their parts."""
+        stride = self.fan ** (self.levels - level)
+        targets = sender + (np.arange(self.fan) - sender // stride % self.fan) * stride
+        width = np.uint64((2**64 - 1) // self.buckets)
+        lowest = (targets - targets % stride).astype(np.uint64) * width
+        edges = np.append(np.searchsorted(hashes, lowest), len(hashes))
+        asked = np.flatnonzero(np.diff(edges))
+        return targets[asked], [slice(edges[at], edges[at + 1]) for at in asked]
 
 
 class Block(NamedTuple):
@@ -69,22 +110,23 @@ def counts_by_block(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
 
     The columns ``n_types`` and ``n_retained_types`` sum to the numbers of distinct n-grams.
     """
+    network, relayed = Network.of(buckets), []
     questions = blocks.drop("doc_ids").mapInArrow(
-        partial(_questions, order=order, buckets=buckets),
-        "bucket long, block long, role long, gaps binary, counts binary",
-    )
-    answers = questions.groupBy("bucket").applyInArrow(
-        _answers,
-        "bucket long, block long, role long, trained binary, retained binary, "
-        "n_types long, n_retained_types long",
+        partial(_questions, order=order, network=network), _QUESTIONS
     )
+    for level in range(2, network.levels + 1):
+        relayed.append(settle(questions, f"questions-{order}"))
+        questions = relayed[-1].groupBy("bucket").applyInArrow(_relay(network, level), _QUESTIONS)
+    answers = questions.groupBy("bucket").applyInArrow(_totals, _ANSWERS)
+    for asked in reversed(relayed):
+        received = settle(answers, f"relayed-counts-{order}").groupBy("block")
+        answers = asked.groupBy("bucket").cogroup(received).applyInArrow(_handed_back, _ANSWERS)
     return settle(answers.selectExpr("*", f"{order} AS n"), f"counts-{order}")
 
 
 def counts_at_tokens(block: Block, answers: pa.Table, order: int, column: str) -> np.ndarray:
     """The ``trained`` or ``retained`` count of the n-gram that ends at each token of a block."""
-    own = answers.filter(pc.field("n") == order).sort_by("bucket")
-    counts = np.concatenate([unpack(part) for part in own[column].to_pylist()], dtype=np.float64)
+    counts = _in_order(answers.filter(pc.field("n") == order), column)
     return counts[np.unique(block.ngrams(order), return_inverse=True)[1]]
 
 
@@ -136,36 +178,94 @@ def _gathered_by_role(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _questions(
-    batches: Iterable[pa.RecordBatch], order: int, buckets: int
+    batches: Iterable[pa.RecordBatch], order: int, network: Network
 ) -> Iterator[pa.RecordBatch]:
-    lowest = np.arange(buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
     for batch in batches:
-        for at in range(batch.num_rows):
+        senders = scramble(batch["block"].to_numpy().astype(np.uint64)) % network.buckets
+        for at, sender in enumerate(senders.tolist()):
             (row,) = batch.slice(at, 1).to_pylist()
             hashes, counts = np.unique(Block.of(row).ngrams(order), return_counts=True)
-            edges = np.append(np.searchsorted(hashes, lowest), len(hashes))
-            asked = np.flatnonzero(np.diff(edges))
-            parts = [slice(edges[bucket], edges[bucket + 1]) for bucket in asked]
-            yield pa.record_batch(
-                {
-                    "bucket": asked,
-                    "block": np.full(len(asked), row["block"]),
-                    "role": np.full(len(asked), row["role"]),
-                    "gaps": [pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in parts],
-                    "counts": [pack(counts[part]) for part in parts],
-                }
-            )
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    hashes = [np.cumsum(unpack(gaps.as_py()), dtype=np.uint64) for gaps in questions["gaps"]]
-    sizes = [len(part) for part in hashes]
-    _, ngram = np.unique(np.concatenate(hashes), return_inverse=True)
-    counts = np.concatenate([unpack(part.as_py()) for part in questions["counts"]])
+            routes = network.routes(sender, 1, hashes)
+            yield _asking(row["block"], row["role"], *routes, hashes, {row["role"]: counts})
+
+
+def _asking(
+    asker: int,
+    role: int,
+    buckets: np.ndarray,
+    parts: list[slice],
+    hashes: np.ndarray,
+    counts: dict[int, np.ndarray],
+) -> pa.RecordBatch:
+    """The questions about ``hashes``, which give the asker's ``counts`` by role."""
+    given = {
+        name: [pack(counts[own][part]) if own in counts else b"" for part in parts]
+        for name, own in (("retained", RETAINED), ("deleted", DELETED))
+    }
+    return pa.record_batch(
+        {
+            "bucket": buckets,
+            "block": np.full(len(parts), asker),
+            "role": np.full(len(parts), role),
+            "gaps": [pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in parts],
+            **given,
+        }
+    )
+
+
+class _Merged(NamedTuple):
+    """A bucket's distinct ``hashes`` with their counts, and the ones that each row ``asked``."""
+
+    hashes: np.ndarray
+    retained: np.ndarray
+    deleted: np.ndarray
+    asked: list[np.ndarray]
+
+    @classmethod
+    def of(cls, questions: pa.Table) -> "_Merged":
+        parts = [np.cumsum(unpack(gaps.as_py()), dtype=np.uint64) for gaps in questions["gaps"]]
+        hashes, ngram = np.unique(np.concatenate(parts), return_inverse=True)
+        asked = [ngram[a:z] for a, z in pairwise(bounds_of([len(part) for part in parts]))]
+        totals = np.zeros((2, len(hashes)), np.uint64)
+        for total, name in zip(totals, ("retained", "deleted")):
+            for own, counts in zip(asked, questions[name].to_pylist()):
+                if counts:
+                    total[own] += unpack(counts)
+        return cls(hashes, *totals, asked)
+
+
+def _relay(network: Network, level: int) -> Callable[[pa.Table], pa.Table]:
+    def ask_further(questions: pa.Table) -> pa.Table:
+        bucket, merged = questions["bucket"][0].as_py(), _Merged.of(questions)
+        routes = network.routes(bucket, level, merged.hashes)
+        counts = {RETAINED: merged.retained, DELETED: merged.deleted}
+        # It asks in the role that is told both counts.
+        return pa.table(_asking(bucket, DELETED, *routes, merged.hashes, counts))
+
+    return ask_further
+
+
+def _totals(questions: pa.Table) -> pa.Table:
+    merged = _Merged.of(questions)
+    counts = merged.retained + merged.deleted, merged.retained
+    return _answering(questions, merged.asked, *counts, *map(np.count_nonzero, counts))
+
+
+def _handed_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    counts = (_in_order(answers, name) for name in ("trained", "retained"))
+    types = (pc.sum(answers[name]).as_py() for name in ("n_types", "n_retained_types"))
+    return _answering(questions, _Merged.of(questions).asked, *counts, *types)
+
+
+def _answering(
+    questions: pa.Table,
+    asked: list[np.ndarray],
+    trained: np.ndarray,
+    retained: np.ndarray,
+    n_types: int,
+    n_retained_types: int,
+) -> pa.Table:
     roles = questions["role"].to_numpy()
-    trained = np.bincount(ngram, counts * np.repeat(roles != SCORED, sizes))
-    retained = np.bincount(ngram, counts * np.repeat(roles == RETAINED, sizes))
-    asked = [ngram[start:end] for start, end in pairwise(bounds_of(sizes))]
     first_row = np.arange(len(roles)) == 0
     return pa.table(
         {
@@ -174,7 +274,13 @@ def _answers(questions: pa.Table) -> pa.Table:
             "retained": [
                 pack(retained[own]) if role == DELETED else b"" for own, role in zip(asked, roles)
             ],
-            "n_types": first_row * np.count_nonzero(trained),
-            "n_retained_types": first_row * np.count_nonzero(retained),
+            "n_types": first_row * n_types,
+            "n_retained_types": first_row * n_retained_types,
         }
     )
+
+
+def _in_order(answers: pa.Table, column: str) -> np.ndarray:
+    """The counts that one asker was told, in the order of its hashes."""
+    parts = answers.sort_by("bucket")[column].to_pylist()
+    return np.concatenate([unpack(part) for part in parts], dtype=np.float64)

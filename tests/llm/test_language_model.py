@@ -37,8 +37,9 @@ class PlainCounts:
         return bucket, found
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_equal_those_from_plain_counts(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 256), (2, 256), (3, 256), (2, 3)])
+def test_scores_equal_those_from_plain_counts(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", fan_out)
     monkeypatch.setattr(ngram_counts, "BLOCK_BYTES", 30_000)
     texts = [*sample_texts()[:80], *ODD_TEXTS, *ODD_TEXTS, prose(9000, 1)]
     docs = with_clashes(corpus(spark, texts), "role", "block", "score")
@@ -58,6 +59,26 @@ def test_scores_equal_those_from_plain_counts(spark, monkeypatch, order):
         assert sum(weights[bucket] @ p for bucket, p in estimates) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("buckets", [100, 10_000, 100_000, 30_000_000])
+def test_all_senders_reach_a_hashs_bucket_by_a_bounded_number_of_messages(buckets):
+    network, draw = ngram_counts.Network.of(buckets), np.random.default_rng(buckets)
+    assert buckets <= network.buckets < 1.1 * buckets
+    edges = np.array([0, 2**64 - 1], np.uint64)
+    hashes = np.unique(np.append(edges, draw.integers(0, 2**64, 600, np.uint64)))
+
+    def last_buckets(sender: int, level: int, own: np.ndarray) -> list[int]:
+        if level > network.levels:
+            return [sender] * len(own)
+        targets, parts = network.routes(sender, level, own)
+        assert len(targets) <= ngram_counts.FAN_OUT
+        return [b for t, part in zip(targets, parts) for b in last_buckets(t, level + 1, own[part])]
+
+    width = (2**64 - 1) // network.buckets
+    owners = [min(value // width, network.buckets - 1) for value in hashes.tolist()]
+    for sender in (0, buckets // 3, network.buckets - 1):
+        assert last_buckets(sender, 1, hashes) == owners
+
+
 def test_weights_are_those_of_the_deleted_documents_and_help_on_unseen_ones(spark):
     texts = sample_texts("sf0.01")[:600]
     docs = corpus(spark, texts)
