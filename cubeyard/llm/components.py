@@ -39,13 +39,17 @@ def roots(links: DataFrame) -> DataFrame:
 
     Every link leads from a ``node`` to a smaller ``parent``. In each pass a node keeps its
     smallest parent, ties its other parents to that one, and moves on to its grandparent. Paths
-    halve every time, so even long chains take few passes.
+    halve every time, so even long chains take few passes. Nodes with many parents, and with many
+    children, are salted.
     """
     while True:
         links = links.select("node", "parent")
-        lowest = links.groupBy("node").agg(F.min("parent").alias("parent"))
+        by_node = links.groupBy("node").agg(
+            F.min("parent").alias("lowest"), F.count("*").alias("n_rows")
+        )
+        lowest = by_node.selectExpr("node", "lowest AS parent")
         ties = (
-            links.join(lowest.withColumnRenamed("parent", "lowest"), "node")
+            join_counted(links, by_node.where("n_rows > 1"), ["node"], F.col("parent"))
             .where("parent != lowest")
             .selectExpr("parent AS node", "lowest AS parent")
             .mapInArrow(_contract_batches, LINKS)

@@ -43,8 +43,8 @@ def near_duplicate_groups(
 
     Fingerprints link if at most ``max_distance`` bits differ, and ``component_id`` is the
     smallest id that links lead to, the row's own included. It is null only if all those ids are.
-    Repeated rows are copies of each other. Other columns are ignored. ``blocks`` overrides the
-    layout of the search, which changes its cost and never its result.
+    Repeated rows are copies of each other, and no rows give none. Other columns are ignored.
+    ``blocks`` overrides the layout of the search, which changes its cost and never its result.
     """
     hashed = _fingerprinted(docs, shingle_words)
     groups = _groups(hashed, max_distance, blocks)
