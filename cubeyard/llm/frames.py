@@ -1,9 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeyard.plans.staging import stage
@@ -14,6 +16,10 @@ HOT_KEYS = 4096
 ROWS_PER_SALT = 1000
 MAX_SALTS = 4096
 
+# By session, how many threads are settling rows, and the setting from before the first of them.
+_settling: dict[SparkSession, tuple[int, str]] = {}
+_settling_lock = threading.Lock()
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
@@ -49,13 +55,8 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
     The written table survives the loss of executors, so those shuffles are never read again.
     Without the setting they would fill local disks until the next garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return stage(rows, purpose)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def join_counted(
@@ -81,3 +82,19 @@ def join_counted(
         salt, F.explode(F.sequence(F.lit(0), count - 1))
     )
     return salted.drop(salts).join(copies.drop(salts), [*keys, salt], how).drop(salt)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _settling_lock:
+        others, before = _settling.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _settling[spark] = others + 1, before
+    try:
+        yield
+    finally:
+        with _settling_lock:
+            if others := _settling.pop(spark)[0] - 1:
+                _settling[spark] = others, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
