@@ -101,7 +101,8 @@ def grade_documents(
 
     The tail is the probability of at least ``min_grade``, by default the best grade, and a row is
     kept if that reaches ``min_probability``. A null text is graded as an empty one. Each row is
-    graded on its own, so nothing is shuffled. The broadcast model has one weight per slot at most.
+    graded on its own, repeated ones too, so nothing is shuffled and no rows give none. The
+    broadcast model has one weight per slot at most.
     """
     best = len(model.thresholds)
     min_grade = best if min_grade is None else min_grade

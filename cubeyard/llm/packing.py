@@ -48,7 +48,8 @@ def pack_documents(
 
     A document is cut only if it is longer than a sequence, or to top up a window that would be
     emitted with more than ``max_padding`` free places. A null text is empty and gives the end id
-    alone. Every row is packed, whether it is repeated or has a null id. Other columns are ignored.
+    alone. Every row is packed, whether it is repeated or has a null id, and no rows give none. Of
+    equally full windows, the one that has been so for longest is chosen. Other columns are ignored.
     """
     if min(sequence_length, open_windows) < 1:
         raise ValueError("Packing needs at least one open window with room for a token.")

@@ -1,11 +1,17 @@
-"""The ordinal model by held-out accuracy and by its gradient."""
+"""The ordinal model by held-out accuracy, by its gradient and against plain arithmetic."""
+
+import math
+import re
+import string
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from cubeyard.llm import grading, queries
 from cubeyard.sources.schemas import literal_table
-from tests.llm.corpus import ODD_TEXTS, by_id, corpus, frame, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, corpus, frame, prose, sample_texts, with_clashes
 from tests.support import data_dir
 
 
@@ -13,6 +19,57 @@ def ratings_of(spark, rows):
     return literal_table(spark, rows, "doc_id long, grade int")
 
 
+def mixed(value: int) -> int:
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_features(text: str) -> list[tuple[int, float]]:
+    """The slots and values of one text, word by word."""
+
+    def slot(value: int, kind: int) -> int:
+        return mixed(8 * value + kind) >> 64 - grading.HASH_BITS
+
+    def hashed(word: bytes) -> int:
+        parts = (word[at : at + 8].rjust(8, b"\0") for at in range(0, len(word), 8))
+        numbers = (int.from_bytes(part, "little") for part in parts)
+        return mixed(len(word) + sum(mixed(n ^ mixed(at)) for at, n in enumerate(numbers, 1)))
+
+    def shape(word: bytes) -> int:
+        kinds = bytes((word[0], word[(len(word) - 1) // 2], word[-1]))
+        for members, kind in ((rb"[a-z\x80-\xff]", b"a"), (b"[A-Z]", b"A"), (b"[0-9]", b"0")):
+            kinds = re.sub(members, kind, kinds)
+        return int.from_bytes(kinds)
+
+    words = text.encode().split()
+    bare = [hashed(word.lower().strip(string.punctuation.encode())) for word in words]
+    pairs = [slot(mixed(first) + second, 3) for first, second in pairwise(bare)]
+    shapes = Counter(slot(shape(word), 2) for word in words)
+    return [
+        *((present, 1) for present in {slot(word, 1) for word in bare}),
+        *((own, grading.SHARE_SCALE * n / len(words)) for own, n in shapes.items()),
+        (slot(len(words).bit_length(), 4), 1),
+        (slot(0, 5), grading.SHARE_SCALE * (len(pairs) - len(set(pairs))) / (len(pairs) + 1)),
+    ]
+
+
+def test_the_report_equals_the_model_applied_word_by_word(spark):
+    folder = data_dir("sf0.001")
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = grading.fit_grader(docs, queries.graded_labels(labels), 3)
+    weights = dict(zip(model.slots.tolist(), model.weights.tolist()))
+    found = by_id(queries.quality_grades(spark, folder))
+    assert weights and len(found) == len(sample_texts())
+    for doc, row in by_id(docs).items():
+        quality = sum(weights.get(slot, 0) * value for slot, value in plain_features(row.text))
+        above = [1 / (1 + math.exp(threshold - quality)) for threshold in model.thresholds]
+        expected = (above[0] - above[1]) + 2 * above[1]
+        assert found[doc][1:3] == pytest.approx((expected, above[1]), abs=1e-4)
+        assert found[doc].kept == (above[1] >= 0.5)
+
+
 def test_held_out_documents_are_graded_in_order(spark):
     docs, labels = (
         queries.read_table(spark, data_dir("sf0.1"), t) for t in ("documents", "labels")

@@ -118,3 +118,31 @@ def test_the_open_windows_stay_few():
     lengths = random.Random(0).choices(range(1, 300), k=2000)
     _, still_open = placed(lengths, capacity=100, open_windows=4, max_padding=100)
     assert sum(length for _, length in still_open) < 4 * 100
+
+
+def plain_best_fit(lengths: list[int], capacity: int, n_open: int) -> list[list[int]]:
+    """The documents of each window, when none is cut. Open windows are kept oldest change first."""
+
+    def used(window: list[int]) -> int:
+        return sum(lengths[doc] for doc in window)
+
+    done, waiting = [], []
+    for doc, length in enumerate(lengths):
+        fitting = [window for window in waiting if used(window) + length <= capacity]
+        if not fitting and len(waiting) == n_open:
+            done.append(waiting.pop(waiting.index(max(waiting, key=used))))
+        window = waiting.pop(waiting.index(max(fitting, key=used))) if fitting else []
+        window.append(doc)
+        (done if used(window) == capacity else waiting).append(window)
+    return sorted(done + waiting)
+
+
+def test_placement_equals_plain_best_fit_with_bounded_space():
+    for seed in range(50):
+        lengths = np.random.default_rng(seed).integers(1, 20, 80).tolist()
+        packer, windows = packing.Packer(0, capacity=20, open_windows=3, max_padding=20), {}
+        for doc, length in enumerate(lengths):
+            packer.place(packing.Piece(doc, length, 0, bytes(4 * length)))
+        for piece in packer.take_emitted().to_pylist() + packer.take_open().to_pylist():
+            windows.setdefault(piece["sequence_id"], []).append(piece["doc_id"])
+        assert sorted(windows.values()) == plain_best_fit(lengths, 20, 3)

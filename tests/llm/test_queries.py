@@ -60,7 +60,21 @@ def test_removed_repeats_are_counted_in_bytes(spark, texts, folder):
     found = by_id(queries.removed_repeats(spark, folder))
     for doc, (spans, kept) in enumerate(plain_removal(texts, 400)):
         size = len((texts[doc] or "").encode())
-        assert found[doc][1:] == (size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        assert found[doc][1:5] == (size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        assert found[doc].text.replace("\ufffd", "") == kept.decode(errors="ignore")
+
+
+def test_the_basic_verdict_follows_from_words_and_repeated_phrases(spark, texts, folder):
+    found = by_id(queries.quality_verdicts(spark, folder))
+    for doc, text in enumerate(texts):
+        words = (text or "").encode().split()
+        phrases = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        seen = Counter(phrases)
+        repeated = {at + n for at, own in enumerate(phrases) if seen[own] > 1 for n in range(5)}
+        failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+        assert found[doc].base_failed == failed
+        assert not (failed and found[doc].kept)
+        assert found[doc].kept or found[doc].failure_bits
 
 
 def test_a_seventh_of_the_documents_is_held_out(spark, texts, folder):
