@@ -4,6 +4,7 @@ Each stage takes what the one before kept, as a Parquet table in the cluster's s
 a lost executor costs one task and never an earlier stage. All stages but the last return the
 columns that they were given, whatever their names, and update ``n_chars`` where they change a
 text. Null texts are rejected by the first stage, and repeated rows become one in the second.
+Every stage, and so the whole pipeline, turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur more than once, and drop the documents that this empties."""
-    had_text, has_text = private_name("had_text"), F.col("text").rlike(r"\S")
-    marked = spread(docs).withColumn(had_text, has_text)
-    cut = repeats.without_repeats(marked, REPEATED_PASSAGE_BYTES)
-    return _recounted(cut.where(has_text.eqNullSafe(F.col(had_text))).drop(had_text))
+    """Keep each repeated passage once, in the document with the least id, and cut it elsewhere.
+
+    A document that the cut leaves with too few words for the basic quality rules goes too.
+    """
+    size_before = private_name("size")
+    marked = spread(docs).withColumn(size_before, F.octet_length("text"))
+    cut = repeats.without_repeats(marked, REPEATED_PASSAGE_BYTES, keep_first=True)
+    is_untouched = F.octet_length("text").eqNullSafe(F.col(size_before))
+    kept = cut.where(is_untouched | quality_rules.has_enough_words(F.col("text")))
+    return _recounted(kept.drop(size_before))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
