@@ -21,6 +21,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         f"{first}.{passage}",
         f"{passage},{second}",
         f"{private} jo@mail.example.org",
+        f"{passage[:300]};only a stub stays",
     ]
     corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
@@ -29,7 +30,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     decoded = {doc: tokenizer.decode(own[:-1]) for doc, own in ids.items()}
     assert decoded == {
-        0: clean, 2: copied, 4: f"{first}.", 5: f",{second}", 6: f"{private} [EMAIL]"
+        0: clean, 2: copied, 4: texts[4], 5: f",{second}", 6: f"{private} [EMAIL]"
     }
 
 
@@ -47,3 +48,11 @@ def test_stages_return_their_columns_for_odd_rows_and_no_rows(spark, name, stage
         row.kept == "mine" and (row.text is None or row.n_chars == len(row.text)) for row in kept
     )
     assert stage(spark, docs.limit(0), "").collect() == []
+
+
+def test_packing_takes_odd_rows_and_the_pipeline_an_empty_table(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), *[(None, "twice")] * 2]
+    pieces = corpus_pipeline.pack_sequences(spark, with_clashes(frame(spark, rows), "start"), "")
+    assert pieces.where("start = 0").count() == len(rows)
+    frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
