@@ -36,7 +36,7 @@ def reconcile(replies: DataFrame, store: Store, output_dir: str) -> DataFrame:
     ``differing_cells``, and ``uncompared_replies`` with their reason.
     """
     requests = replies.selectExpr("reply_id AS request_id", "api_path")
-    keys = code_keys(store.positions)
+    keys = code_keys(store.width)
     decoded, (selections, coverage) = side_by_side(
         store.spark,
         lambda: decode_once(replies, keys).withColumnRenamed("status", "reply_status"),

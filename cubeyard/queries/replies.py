@@ -62,7 +62,7 @@ def replies_to_cells(
 ) -> DataFrame:
     """Cubes assembled from overlapping downloads, with the latest value of each cell."""
     output_dir = output_dir or fresh_folder(spark, "downloads")
-    return downloads.assemble_cells(_saved(spark, data_dir), output_dir)
+    return downloads.assemble_cells(_saved(spark, data_dir), output_dir, _width(spark, data_dir))
 
 
 def many_axis_replies(
@@ -77,12 +77,13 @@ def many_axis_replies(
 def cell_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The history of each downloaded cell's value."""
     output_dir = output_dir or fresh_folder(spark, "downloads")
-    return downloads.record_revisions(_saved(spark, data_dir), output_dir)
+    return downloads.record_revisions(_saved(spark, data_dir), output_dir, _width(spark, data_dir))
 
 
 def cells_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded cells as they stood on 1 March 2025, to reproduce an analysis of that day."""
-    return statements.values_as_of(_saved(spark, data_dir), datetime(2025, 3, 1))
+    moment = datetime(2025, 3, 1)
+    return statements.values_as_of(_saved(spark, data_dir), moment, _width(spark, data_dir))
 
 
 @addressed_as_stored
@@ -130,5 +131,9 @@ def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_replies")
 
 
+def _width(spark: SparkSession, data_dir: str) -> int:
+    return Store.open(spark, data_dir).width
+
+
 def _each_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.each_once(_saved(spark, data_dir))

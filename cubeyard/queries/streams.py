@@ -5,7 +5,7 @@ Run again with the same ``output_dir``, each takes up only the files that are ne
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubeyard.operators.statements import SHORT_SERIES
+from cubeyard.operators.statements import series_of
 from cubeyard.plans.staging import fresh_folder
 from cubeyard.sources.files import read_arrivals
 from cubeyard.store import Store
@@ -19,7 +19,8 @@ def stream_reply_ingest(
 ) -> DataFrame:
     """Every statement of the arriving replies, exactly once."""
     replies = read_arrivals(spark, data_dir, "saved_replies")
-    return ingest_statements(replies, output_dir or fresh_folder(spark, "stream")).finish()
+    output_dir = output_dir or fresh_folder(spark, "stream")
+    return ingest_statements(replies, output_dir, width=Store.open(spark, data_dir).width).finish()
 
 
 def stream_latest_values(
@@ -27,8 +28,9 @@ def stream_latest_values(
 ) -> DataFrame:
     """The newest figure of each series in the arriving replies."""
     replies = read_arrivals(spark, data_dir, "saved_replies")
-    latest = track_latest_figures(replies, output_dir or fresh_folder(spark, "stream")).finish()
-    return latest.select(*SHORT_SERIES, "period_code", "cell_value", "fetched_at", "reply_id")
+    output_dir, store = output_dir or fresh_folder(spark, "stream"), Store.open(spark, data_dir)
+    latest = track_latest_figures(replies, output_dir, width=store.width).finish()
+    return latest.select(*series_of(latest), "period_code", "cell_value", "fetched_at", "reply_id")
 
 
 def stream_reply_health(

@@ -90,6 +90,11 @@ class Store:
         leading = range(1, len(LEADING_CATEGORIES) + 1)
         return positions_in(self.catalog) if self.has_more_categories else leading
 
+    @property
+    def width(self) -> int:
+        """The number of ``positions``; three for a folder that has no cells yet."""
+        return len(self.positions if self.has("cube_cells") else LEADING_CATEGORIES)
+
     @cached_property
     def catalog(self) -> DataFrame:
         """One row per cube."""

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cubeyard.functions.categories import N_LEADING
 from cubeyard.operators.harvest import reply_statuses
 from cubeyard.operators.many_axes import may_be_overfull, overfull_records
 from cubeyard.operators.replies import ORIGIN, each_once
 from cubeyard.operators.statements import (
-    SHORT_SERIES,
     latest_figures,
     read_statements,
+    series_of,
     statements_and_failures,
 )
 from cubeyard.streaming.sinks import LiveTable, append_to, upsert_into
@@ -19,19 +20,19 @@ _QUARANTINED = """reply_id bigint, table_id bigint, fetched_at timestamp_ntz, ou
 
 
 def ingest_statements(
-    replies: DataFrame, output_dir: str, interval: str | None = None
+    replies: DataFrame, output_dir: str, interval: str | None = None, width: int = N_LEADING
 ) -> LiveTable:
     """Append each reply's statements, or the failed reply itself, to ``ingested`` exactly once.
 
     Statements and quarantine are the partitions 'stated' and 'failed' of that table, so a body is
     parsed once and both are committed together. The returned table reads the statements, and
-    ``read_failed_replies`` the quarantine. Records with more than three categories are also
-    appended to ``overfull_records``.
+    ``read_failed_replies`` the quarantine. Addresses have ``width`` categories, and records with
+    more are also appended to ``overfull_records``.
     """
     outcome = F.expr("IF(failure IS NULL, 'stated', 'failed')")
-    rows = statements_and_failures(each_once(replies)).withColumn("outcome", outcome)
+    rows = statements_and_failures(each_once(replies), width).withColumn("outcome", outcome)
     ingested = append_to(rows, output_dir, "ingested", interval, partition_by=["outcome"])
-    too_wide = overfull_records(each_once(replies.where(may_be_overfull())))
+    too_wide = overfull_records(each_once(replies.where(may_be_overfull())), width)
     overfull = append_to(too_wide, output_dir, "overfull_records", interval)
     return LiveTable(
         lambda: ingested.read().where("outcome = 'stated'").drop("outcome", "failure"),
@@ -46,18 +47,18 @@ def read_failed_replies(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def track_latest_figures(
-    replies: DataFrame, output_dir: str, interval: str | None = None
+    replies: DataFrame, output_dir: str, interval: str | None = None, width: int = N_LEADING
 ) -> LiveTable:
     """Keep ``latest_figures``: the prevailing statement on each series' newest period.
 
     Taking the greatest statement is blind to order and repeats, so the table is the only state.
-    Records with more than three categories are also appended to ``overfull_figures``.
+    Records with more than ``width`` categories are also appended to ``overfull_figures``.
     """
-    stated = read_statements(replies)
+    stated = read_statements(replies, width)
     latest = upsert_into(
-        stated, output_dir, "latest_figures", interval, SHORT_SERIES, latest_figures
+        stated, output_dir, "latest_figures", interval, series_of(stated), latest_figures
     )
-    overfull = append_to(overfull_records(replies), output_dir, "overfull_figures", interval)
+    overfull = append_to(overfull_records(replies, width), output_dir, "overfull_figures", interval)
     return LiveTable(latest.read, [*latest.queries, *overfull.queries])
 
 
