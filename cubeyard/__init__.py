@@ -1,6 +1,6 @@
 """Build, slice, describe and search statistical cubes with Spark."""
 
-from cubeyard.jobs.cubes import build_cube
+from cubeyard.jobs.cubes import build_cube, withdraw_cubes
 from cubeyard.operators.building import Classification, CubeDesign, Measure
 from cubeyard.operators.catalog import describe_cubes
 from cubeyard.operators.search import search_cubes
@@ -18,4 +18,5 @@ __all__ = [
     "describe_cubes",
     "search_cubes",
     "slice_cube",
+    "withdraw_cubes",
 ]

@@ -1,14 +1,17 @@
-"""The command line: slice, describe, search, ingest saved files, or run a ready-made query."""
+"""The command line: slice, describe, search, keep a store, ingest files, or run a query."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeyard import Store, build_session, describe_cubes, queries, search_cubes, slice_cube
+from cubeyard.jobs.cubes import withdraw_cubes
 from cubeyard.jobs.descriptions import publish_descriptions
 from cubeyard.jobs.downloads import ingest_replies, load_reply_files
+from cubeyard.jobs.title_index import TitleIndex, build_title_index
 from cubeyard.operators.pages import search_hits
 from cubeyard.plans.staging import fresh_folder
 from cubeyard.sources import files
@@ -41,7 +44,16 @@ def _result(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "describe":
         return describe_cubes(store, options.tables or None)
     if options.command == "search":
-        return search_cubes(store.catalog, options.terms)
+        index = TitleIndex.open(spark, options.data_dir)
+        search = index.search if index.exists() else partial(search_cubes, store.catalog)
+        return search(options.terms)
+    if options.command == "index":
+        indexed = build_title_index(store.catalog, options.data_dir).titles.read()
+        return indexed.selectExpr("count(*) AS n_titles")
+    if options.command == "withdraw":
+        known = store.catalog.where(store.catalog.table_id.isin(options.tables))
+        withdraw_cubes(spark, options.tables, options.data_dir)
+        return known.select("table_id", "title")
     if options.command == "ingest":
         return _ingested(store, options)
     query = queries.by_name()[options.query]
@@ -78,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("tables", nargs="*", type=int, help="table ids; none for all cubes")
     command = commands.add_parser("search", parents=[common], help="find cubes by their titles")
     command.add_argument("terms", nargs="+")
+    commands.add_parser("index", parents=[common], help="index the titles, in the store's folder")
+    command = commands.add_parser("withdraw", parents=[common], help="take cubes out of the store")
+    command.add_argument("tables", nargs="+", type=int, help="table ids")
     command = commands.add_parser("ingest", parents=[common], help="read a folder of saved files")
     command.add_argument("kind", choices=["replies", "descriptions", "searches"])
     command.add_argument("--manifest", help="CSV of file_name,table_id,has_header for the replies")

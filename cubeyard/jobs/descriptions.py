@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from cubeyard.jobs.title_index import follow_titles
 from cubeyard.operators import refreshing
 from cubeyard.operators.pages import describing_nothing, five_parts, read_descriptions
 from cubeyard.plans.staging import stage
-from cubeyard.sources.published import publish_all
+from cubeyard.sources.published import commit, publish_all
 from cubeyard.store import Store
 
 
@@ -23,7 +24,8 @@ def refresh_catalog(pages: DataFrame, store: Store, output_dir: str) -> DataFram
     """Publish the four catalog tables as each cube's latest page has them, and ``rejected_pages``.
 
     Returns ``variable_changes``: every variable from before or after, with its ``merge_action``.
-    ``Store.open(spark, output_dir, data_dir)`` is the store with the refreshed catalog.
+    ``Store.open(spark, output_dir, data_dir)`` is the store with the refreshed catalog. A title
+    index in ``output_dir`` takes the new titles in the same commit.
     """
     read = stage(read_descriptions(pages), "descriptions")
     latest = stage(refreshing.latest_descriptions(read), "latest-descriptions")
@@ -36,4 +38,7 @@ def refresh_catalog(pages: DataFrame, store: Store, output_dir: str) -> DataFram
         "cube_categories": refreshing.refresh_categories(store.categories, latest),
         "rejected_pages": describing_nothing(read),
     }
-    return publish_all(output_dir, tables)["variable_changes"]
+    with commit(store.spark, output_dir) as change:
+        published = change.replace_all(tables)
+        follow_titles(published["cube_catalog"], change)
+    return published["variable_changes"]

@@ -19,8 +19,11 @@ from cubeyard import (
     describe_cubes,
     search_cubes,
     slice_cube,
+    withdraw_cubes,
 )
 from cubeyard.jobs import cubes
+from cubeyard.jobs.descriptions import refresh_catalog
+from cubeyard.jobs.title_index import TitleIndex, build_title_index
 from cubeyard.operators.building import catalog_tables
 from cubeyard.sources.published import PublishedTable, Snapshot, commit
 from cubeyard.sources.schemas import literal_table
@@ -61,6 +64,10 @@ def contents(store: Store) -> list:
     return [rows_of(store.table(name)) for name in ("cube_cells", *MEMBER_TABLES)]
 
 
+def hits(spark, folder, terms: str) -> list[int]:
+    return [key for key, _ in rows_of(TitleIndex.open(spark, str(folder)).search(terms))]
+
+
 def test_the_tables_of_a_commit_appear_together_and_only_to_later_readers(spark, tmp_path):
     def put(change: Snapshot, score: int) -> None:
         change.replace_all(dict.fromkeys("ab", literal_table(spark, [("x", 1, score)], SCHEMA)))
@@ -144,11 +151,49 @@ def test_a_stopped_build_changes_nothing_and_a_rerun_completes(spark, build, tmp
 
     build(tmp_path, classifications=())
     before = contents(Store.open(spark, str(tmp_path)))
+    build_title_index(Store.open(spark, str(tmp_path)).catalog, str(tmp_path))
     with monkeypatch.context() as patched, pytest.raises(SparkRuntimeException):
         patched.setattr(cubes, "catalog_tables", stopping)
         build(tmp_path, classifications=(), title="Renamed", period="year")
     assert contents(Store.open(spark, str(tmp_path))) == before
+    assert hits(spark, tmp_path, "renamed") == []
     build(tmp_path, classifications=(), title="Renamed", period="year")
     store = Store.open(spark, str(tmp_path))
     assert rows_of(store.cells, "period_code", "cell_value") == [("2024", 1111)]
     assert rows_of(store.catalog, "title") == [("Renamed",)]
+    assert hits(spark, tmp_path, "renamed") == [7]
+
+
+def test_withdrawn_cubes_leave_every_table_and_the_index_until_built_again(spark, build, tmp_path):
+    folder, given = str(tmp_path), Store.open(spark, data_dir("sf0.001"))
+    build_title_index(given.catalog, folder)
+    build(tmp_path, classifications=())
+    assert hits(spark, tmp_path, "made-up sales") == [7]
+    withdraw_cubes(spark, [7, 101, 101, None, 999_999], folder)
+    store = Store.open(spark, folder, data_dir("sf0.001"))
+    assert contents(store) == [[row for row in rows if row[0] != 101] for rows in contents(given)]
+    found = TitleIndex.open(spark, folder).search("e")
+    assert rows_of(found) == rows_of(search_cubes(store.catalog, "e"))
+    with pytest.raises(ValueError, match="no table 101"):
+        slice_cube(store, 101)
+    build(tmp_path, classifications=(), table_id=101)
+    assert hits(spark, tmp_path, "made-up sales") == [101]
+    assert Store.open(spark, folder, data_dir("sf0.001")).cube(101).count() == 2
+
+
+def test_a_cube_is_withdrawn_from_a_store_that_has_its_own_tables(spark, tmp_path):
+    given = Store.open(spark, data_dir("sf0.001"))
+    before = cubes.copy_store(given, str(tmp_path))
+    withdraw_cubes(spark, given.catalog.where("table_id != 102"), str(tmp_path))
+    after = Store.open(spark, str(tmp_path))
+    assert rows_of(after.catalog, "table_id") == [(102,)]
+    assert rows_of(after.cube(102)) == rows_of(given.cube(102))
+    assert (after.cube(103).count(), before.cube(103).count()) == (0, given.cube(103).count())
+
+
+def test_a_refreshed_catalog_takes_its_index_along(spark, tmp_path):
+    folder, given = str(tmp_path), Store.open(spark, data_dir("sf0.001"))
+    before = rows_of(build_title_index(given.catalog, folder).search("e"))
+    refresh_catalog(given.table("description_pages"), given, folder)
+    expected = rows_of(search_cubes(Store.open(spark, folder).catalog, "e"))
+    assert rows_of(TitleIndex.open(spark, folder).search("e")) == expected != before
