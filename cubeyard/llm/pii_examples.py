@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from random import Random
 from typing import NamedTuple
 
-from cubeyard.llm.pii_spans import GIVEN_NAMES, TITLES, Span, iban_remainder, passes_luhn
+from cubeyard.llm.pii_spans import GIVEN_NAMES, TITLES, WAYS, Span, iban_remainder, passes_luhn
 
 
 class Pattern(NamedTuple):
@@ -32,8 +32,6 @@ SECRET_NAMES = (
     "password Password PASSWORD passwd pwd Passwort contraseña"
 ).split()
 ASSIGNMENTS = ("=", "=", '="', " = ", ' = "', ": ", ": ", ': "')
-# The last word of a street address.
-WAYS = ("Street", "Road", "Avenue", "Lane", "St")
 # The usual formats of keys and tokens; the quoted parts are prefixes that services give them.
 KEY_FORMATS = (
     *("h" * 20, "h" * 32, "h" * 40, "k" * 40, "k" * 170, "k" + "b" * 84 + "k=="),

@@ -16,7 +16,7 @@ import numpy as np
 from cubeyard.llm.arrays import Texts, bounds_of, eight_bytes, owners, scramble, sums
 
 SLOT_BITS = 18
-RULED_OUT_BELOW = math.log(0.05)
+RULED_OUT_BELOW, NEIGHBOR_MARGIN = math.log(0.05), 3.0
 EPOCHS, BATCH_WORDS, LEARNING_RATE, PRIVATE_WEIGHT = 6, 256, 0.5, 4.0
 # The share of features that each step ignores, so that unseen words are judged well too.
 DROPOUT = 0.1
@@ -95,8 +95,17 @@ class Words(NamedTuple):
             yield (mixed >> 32 - SLOT_BITS).take(self.place)
 
     def suspected(self, weights: np.ndarray, margin: float = 0.0) -> np.ndarray:
-        """Which words the model doesn't rule out, or does by less than ``margin`` in log odds."""
-        return sum(weights.take(slots) for slots in self.slots()) >= RULED_OUT_BELOW - margin
+        """Which words the model doesn't rule out, or does by less than ``margin`` in log odds.
+
+        Doubtful neighbors of such words count too, so that no entity is cut short.
+        """
+        odds = sum(weights.take(slots) for slots in self.slots()) - RULED_OUT_BELOW
+        found, doubtful = odds >= -margin, odds >= -NEIGHBOR_MARGIN
+        adjoins = self.text[1:] == self.text[:-1]
+        for _ in range(REACH):
+            found[1:] |= found[:-1] & adjoins & doubtful[1:]
+            found[:-1] |= found[1:] & adjoins & doubtful[:-1]
+        return found
 
     def in_code_points(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ``chosen`` words start and stop in their own texts."""

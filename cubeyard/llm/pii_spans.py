@@ -30,6 +30,8 @@ IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 # Titles before a person's name, in English, German, French and Spanish.
 TITLES = ("Mr", "Mrs", "Ms", "Mx", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
+# The last word of a street address.
+WAYS = ("Street", "Road", "Avenue", "Lane", "St")
 # How the names of secret settings end.
 SECRET_ENDINGS = ("key", "token", "secret", "password", "passwd", "pwd", "passwort", "contraseña")
 # Common given names in English, German, French and Spanish.
@@ -210,6 +212,7 @@ def _feature_slots(
         right,
         span[:4],
         (span.partition(" ")[0] in GIVEN_NAMES, shape),
+        (span.rpartition(" ")[2] in WAYS, shape[:4]),
         span.rpartition(" ")[2][-6:].lower(),
     )
     return [zlib.crc32(repr(pair).encode()) % FEATURE_SLOTS for pair in enumerate(features)]
