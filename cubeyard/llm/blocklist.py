@@ -69,10 +69,10 @@ def learn_blocked_words(
         .groupBy("word")
         .agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_harmless"))
         .where((toxic >= min_documents) & (toxic >= min_toxic_share * (toxic + others)))
-        .orderBy(F.desc(toxic / (others + 1)), "word")
     )
     words, allowance = [], max_harmless_share * harmless
-    for candidate in candidates.collect():
+    ranked = sorted(candidates.collect(), key=lambda c: (-c.n_toxic / (c.n_harmless + 1), c.word))
+    for candidate in ranked:
         if candidate.n_harmless <= allowance:
             words.append(candidate.word)
             allowance -= candidate.n_harmless
