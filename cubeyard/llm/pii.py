@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cubeyard.llm import pii_spans
@@ -54,15 +54,10 @@ def fit_on_annotations(
     The fit takes at most ``max_examples`` texts of up to ``max_chars``, chosen by hash. Null
     spans mean none. Spans of unknown kinds, or that aren't among the candidates, are left out.
     """
-    sample = (
-        examples.select(whole_text().alias("text"), "spans")
-        .where(F.length("text") <= max_chars)
-        .orderBy(F.xxhash64("text", "spans"))
-        .limit(max_examples)
-    )
+    texts = examples.select(whole_text().alias("text"), "spans")
     annotated = [
         (text, [Span(span["kind"], span["start"], span["end"]) for span in spans or () if span])
-        for text, spans in sample.collect()
+        for text, spans in _sample(texts.where(F.length("text") <= max_chars), max_examples)
     ]
     return _fit(annotated)
 
@@ -80,9 +75,8 @@ def fit_on_planted_values(
     place = F.pmod(lot, F.greatest(F.length(whole_text()) - PASSAGE_CHARS + 1, F.lit(1))) + 1
     passage = F.substring(whole_text(), place.cast("int"), PASSAGE_CHARS)
     # With the id in the hash, the copies of one text can't fill the whole sample.
-    drawn = docs.select(doc_id(), passage.alias("text")).orderBy(F.xxhash64("doc_id", "text"))
-    sample = drawn.limit(n_passages)
-    return _fit_among([row.text for row in sample.collect()], n_examples)
+    sample = _sample(docs.select(doc_id(), passage.alias("text")), n_passages)
+    return _fit_among([row.text for row in sample], n_examples)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -125,6 +119,12 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return docs.withColumn("text", F.coalesce(changed, F.col("text").cast("string")))
 
 
+def _sample(rows: DataFrame, size: int) -> list[Row]:
+    """Up to ``size`` rows by hash. Without the filter, every task would send that many."""
+    lot = F.xxhash64(*rows.columns)
+    return rows.where(F.pmod(lot, F.lit(max(rows.count(), 1))) < 2 * size).orderBy(lot).head(size)
+
+
 def _share(docs: DataFrame, model: SpanModel):
     """The model's size is fixed by its slots and kinds: under 6 MB."""
     return docs.sparkSession.sparkContext.broadcast(tuple(model))
