@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cubeyard.functions.numbers import is_number, to_number
 from cubeyard.model import VALUE_LABEL
-from cubeyard.plans.joins import lookup
-from cubeyard.plans.sizing import is_too_small_to_split, pinned, spread
+from cubeyard.plans.joins import lookup, sift
+from cubeyard.plans.sizing import is_too_small_to_split, spread
 
 # The keys of a record: the code (C) and name (N) of the level, the unit (D1), the period (D2),
 # the variable (D3) and the first three categories (D4 to D6), and then the value. Further
@@ -39,15 +39,14 @@ _HEADER_ROWS = "IF(has_header IS FALSE, 0, 1)"
 def each_once(replies: DataFrame) -> DataFrame:
     """Drop the repeated deliveries of a reply, before its body is multiplied into rows.
 
-    In a large table the repeated ids are found first, so that only their bodies are shuffled.
+    In a large table the repeated ids are found first and summed up in a sieve of bounded size.
+    Only the bodies that pass it are shuffled: the repeated ones, and others as the sieve fills.
     """
     if replies.isStreaming or is_too_small_to_split(replies):
         return spread(replies, "reply_id").dropDuplicates(["reply_id"])
     repeated = replies.groupBy("reply_id").count().where("count > 1").select("reply_id")
-    if (known := pinned(repeated)) is None:
-        return replies.dropDuplicates(["reply_id"])
-    single, several = (lookup(replies, known, ["reply_id"], how) for how in ("anti", "semi"))
-    return single.unionByName(several.dropDuplicates(["reply_id"]))
+    suspect, single = sift(replies, repeated)
+    return single.unionByName(suspect.dropDuplicates(["reply_id"]))
 
 
 def decode(replies: DataFrame, keys: Sequence[str] | None = ()) -> DataFrame:

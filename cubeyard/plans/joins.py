@@ -8,6 +8,7 @@ from pyspark.sql.types import AtomicType
 
 from cubeyard.model import is_category
 from cubeyard.plans.sizing import fits_broadcast, input_bytes, looks_small
+from cubeyard.plans.staging import stage
 
 MAX_SALTS = 16
 # The copies of a salted dimension may come to one part in this many of the other side.
@@ -18,6 +19,8 @@ IDENTIFYING_COLUMNS = 4
 HOT_KEYS = 4096
 # A counted key gets a salt for this many of its rows, up to the most.
 ROWS_PER_SALT, MAX_COUNTED_SALTS = 1000, 4096
+# A sieve has at most this many rows of two longs. With ten million keys, 8% of others pass it.
+SIEVE_WORDS = 1 << 20
 
 
 def salt(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
@@ -125,11 +128,29 @@ def join_counted(
     return join(salted, copies, [*keys, "join_salt"], how).drop("join_salt")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without shuffling them, into those that may be among ``keys`` and the rest.
+
+    The keys are summed up in a Bloom filter, two bits of one word for each. Its size is bounded,
+    so it can always be broadcast; more keys just let more other rows into the first part. Rows
+    with equal keys are never parted, and null equals null.
+    """
+    typed = (f"CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys.columns)
+    hashed = f"xxhash64({', '.join(typed)})"
+    word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
+    first, second = (F.expr(f"shiftleft(1L, int({hashed} >> {low} & 63))") for low in (52, 58))
+    bits = first.bitwiseOR(second)
+    words = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    sieve = F.broadcast(stage(words, "sieve"))
+    passes = (F.col("sieve_word") == word) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(sieve, passes, "semi"), rows.join(sieve, passes, "anti")
+
+
 def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """Ahead of a shuffled join, drop the rows whose key is not wanted, if that is cheap.
+    """Ahead of a shuffled join, drop the rows whose key is not wanted, without a shuffle.
 
-    It is when the keys can be broadcast. Otherwise all rows stay, for the join to sort out.
+    Keys that are too many to broadcast become a sieve, and the join sorts out what slips through.
     """
     if not fits_broadcast(wanted_keys):
-        return rows
+        return sift(rows, wanted_keys)[0]
     return join_on(rows, F.broadcast(wanted_keys), wanted_keys.columns, "semi")
