@@ -6,6 +6,9 @@ Hamming code, extended by free bits, so every value has a home anchor within cov
 A fingerprint is sent to every anchor within that radius plus the threshold. It therefore visits
 the home of each close fingerprint, and each anchor compares its residents with its visitors
 (Afrati and others, "Anchor-points algorithms for Hamming and edit distances using MapReduce").
+
+Fingerprints that merely share a block can crowd an anchor. Such an anchor is split on the other
+bits for as long as that saves comparisons, and what stays crowded is spread over tiles.
 """
 
 import json
@@ -16,7 +19,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.llm.arrays import owners, portions, ranges, run_bounds, whole_groups
@@ -47,19 +50,6 @@ def close_links(fingerprints: DataFrame, max_distance: int, blocks: int) -> Data
     ``fingerprints`` has a column ``fingerprint`` of distinct longs. Every close pair is found,
     but each task passes on only a spanning forest of its pairs.
     """
-    edges = [64 * block // blocks for block in range(blocks + 1)]
-    by_block = (
-        _replicas(fingerprints, low, high - low, max_distance // blocks)
-        for low, high in pairwise(edges)
-    )
-    replicas = reduce(DataFrame.unionByName, by_block)
-    crowded = settle(
-        replicas.groupBy("anchor")
-        .agg(F.count("*").alias("n_rows"), F.count_if("resides").alias("n_residents"))
-        .where(F.col("n_rows") > TILE),
-        "crowded-anchors",
-    )
-    sized = join_counted(replicas, crowded, ["anchor"], F.col("fingerprint"), "left")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = whole_groups(batches, ["anchor", "tile"])
@@ -67,13 +57,34 @@ def close_links(fingerprints: DataFrame, max_distance: int, blocks: int) -> Data
         return contracted(pairs)
 
     return (
-        _in_tiles(sized)
+        _in_tiles(anchored(fingerprints, max_distance, blocks))
         .repartition("anchor", "tile")
         .sortWithinPartitions("anchor", "tile")
         .mapInArrow(compare, LINKS)
     )
 
 
+def anchored(fingerprints: DataFrame, max_distance: int, blocks: int) -> DataFrame:
+    """Each ``fingerprint`` with every ``anchor`` that it visits, and whether it ``resides`` there.
+
+    Any two close fingerprints share an anchor where one of them resides. An anchor that exceeds
+    a tile also has its ``n_rows`` and ``n_residents``; for the others they are null.
+    """
+    edges = [64 * block // blocks for block in range(blocks + 1)]
+    by_block = (
+        _replicas(fingerprints, low, high - low, max_distance // blocks)
+        for low, high in pairwise(edges)
+    )
+    return _split_crowds(reduce(DataFrame.unionByName, by_block), max_distance + 1, level=0)
+
+
+def share_masks(shares: int, level: int) -> list[int]:
+    """Deal the 64 bits into ``shares`` masks, as signed longs; each level cuts across the last."""
+    bits = np.arange(64)
+    share_of = (bits + level * (bits // shares)) % shares
+    return [int(np.bitwise_or.reduce(1 << bits[share_of == share])) for share in range(shares)]
+
+
 def steps_to_anchors(width: int, radius: int) -> list[list[int]]:
     """By syndrome, the bit patterns that lead from a value to an anchor, the shortest first."""
     checks = (width + 1).bit_length() - 1
@@ -103,6 +114,47 @@ def _replicas(fingerprints: DataFrame, low: int, width: int, threshold: int) ->
     )
 
 
+def _split_crowds(replicas: DataFrame, shares: int, level: int) -> DataFrame:
+    """Size the crowded anchors, and replace a large one by its parts if that halves its pairs.
+
+    It doesn't for true near copies, which agree in most shares. They stay at their anchor.
+    """
+    crowded = settle(_sizes(replicas, "anchor").where(F.col("n_rows") > TILE), "crowded-anchors")
+    sized = join_counted(replicas, crowded, ["anchor"], F.col("fingerprint"), "left")
+    # From here on, tiles would copy a row more often than a split does.
+    is_large = 2 * F.coalesce("n_residents", F.lit(0)) > shares * TILE
+    if crowded.where(is_large).isEmpty():
+        return sized
+    large = settle(sized.where(is_large).select(*replicas.columns), "large-anchors")
+    part, pairs = _part(shares, level), F.expr("double(n_rows) * n_residents")
+    in_parts = _sizes(large.withColumn("part", part), "anchor", "part").groupBy("anchor")
+    costs = crowded.join(in_parts.agg(F.sum(pairs).alias("split_pairs")), "anchor")
+    costed = join_counted(large, settle(costs, "split-costs"), ["anchor"], F.col("fingerprint"))
+    pays = 2 * F.col("split_pairs") <= pairs
+    parts = costed.where(pays).select(part.alias("anchor"), "fingerprint", "resides")
+    whole = sized.where(~is_large).unionByName(costed.where(~pays).drop("split_pairs"))
+    return whole.unionByName(_split_crowds(settle(parts, "anchor-parts"), shares, level + 1))
+
+
+def _sizes(replicas: DataFrame, *keys: str) -> DataFrame:
+    return replicas.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), F.count_if("resides").alias("n_residents")
+    )
+
+
+def _part(shares: int, level: int) -> Column:
+    """One row per share of the bits, with an id for the anchor and the fingerprint's bits there.
+
+    Fingerprints that differ in fewer bits than there are shares agree in a whole share, so they
+    meet in a part. Parts whose ids collide are compared together, which loses nothing.
+    """
+    ids = (
+        F.xxhash64("anchor", F.lit(share), F.col("fingerprint").bitwiseAND(mask))
+        for share, mask in enumerate(share_masks(shares, level))
+    )
+    return F.explode(F.array(*ids))
+
+
 def _in_tiles(replicas: DataFrame) -> DataFrame:
     """Spread an anchor over a grid: a resident takes one row of it, and a visitor one column."""
     grid = replicas.withColumns(

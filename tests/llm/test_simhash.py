@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cubeyard.llm import components, covering, frames, simhash
 from cubeyard.sources.schemas import literal_table
@@ -61,11 +62,48 @@ def test_every_layout_finds_exactly_the_close_pairs(spark, monkeypatch, blocks,
         values |= {center, *(center ^ sum(1 << bit for bit in bits) for bits in flips)}
     nodes = [value - WORD // 2 for value in values]
     close = [(a, b) for a, b in combinations(nodes, 2) if ((a ^ b) % WORD).bit_count() <= 4]
-    table = literal_table(spark, [(node,) for node in nodes], "fingerprint long")
-    links = rows_of(covering.close_links(table, 4, blocks))
+    links = rows_of(covering.close_links(fingerprint_table(spark, nodes), 4, blocks))
     assert smallest_reachable(nodes, links) == smallest_reachable(nodes, close)
 
 
+def fingerprint_table(spark, nodes):
+    return literal_table(spark, [(node,) for node in nodes], "fingerprint long")
+
+
+def comparisons(anchored) -> int:
+    pairs = anchored.groupBy("anchor").agg(F.expr("count(*) * count_if(resides) AS n_pairs"))
+    return pairs.agg(F.sum("n_pairs")).first()[0]
+
+
+def test_splitting_crowded_anchors_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(covering, "TILE", 16)
+    draw = random.Random(7)
+    # All strangers share the lowest block, and half of them also the first share of a split.
+    masks = ((1 << 21) - 1, (1 << 21) - 1 | covering.share_masks(5, 0)[0] % WORD)
+    strangers = [draw.getrandbits(64) | mask for mask in masks for _ in range(150)]
+    flips = (draw.sample(range(64), draw.choice((3, 4, 4, 5))) for _ in strangers)
+    partners = [value ^ sum(1 << bit for bit in bits) for value, bits in zip(strangers, flips)]
+    # These differ by two bits in each other block, so only the crowded anchor can find them.
+    hidden = [v ^ (3 << draw.randrange(21, 41)) ^ (3 << draw.randrange(42, 63)) for v in strangers]
+    near_copies = [1 << bit for bit in range(64)]
+    nodes = [value - WORD // 2 for value in {*strangers, *partners, *hidden, *near_copies}]
+    close = [(a, b) for a, b in combinations(nodes, 2) if ((a ^ b) % WORD).bit_count() <= 4]
+    links = rows_of(covering.close_links(fingerprint_table(spark, nodes), 4, 3))
+    assert smallest_reachable(nodes, links) == smallest_reachable(nodes, close)
+
+
+def test_strangers_that_share_a_block_are_not_all_compared(spark):
+    crowd = spark.range(4000).select(F.shiftleft(F.xxhash64("id"), 21).alias("fingerprint"))
+    assert comparisons(covering.anchored(crowd, 4, 3)) < 4000**2 / 40
+
+
+@pytest.mark.parametrize("shares", [1, 4, 5, 64])
+def test_every_bit_lies_in_exactly_one_share(shares):
+    for level in range(7):
+        masks = [mask % WORD for mask in covering.share_masks(shares, level)]
+        assert (sum(masks), sum(mask.bit_count() for mask in masks)) == (WORD - 1, 64)
+
+
 @pytest.mark.parametrize("width", [12, 21, 22, 32])
 def test_every_value_has_a_home_within_the_covering_radius(width):
     assert all(steps[0].bit_count() <= 1 for steps in covering.steps_to_anchors(width, 2))
