@@ -98,17 +98,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and the ``text`` that remains.
+    """How much of each document lies in repeats of 400 bytes, and the ``kept_text`` that remains.
 
-    The digest is of the remaining bytes. In the text, what a cut leaves of a character is U+FFFD.
+    The digest is of the remaining bytes. In ``kept_text``, what a cut leaves of a character is
+    U+FFFD. ``n_passages`` counts the repeated passages of over 50 words, which can be as short as
+    200 bytes, and ``text`` is the document without those too.
     """
-    return repeats.remove_repeats(read_table(spark, data_dir)).selectExpr(
+    return repeats.remove_repeats_and_passages(read_table(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
-        "make_valid_utf8(string(kept)) AS text",
+        "make_valid_utf8(string(kept)) AS kept_text",
+        "bigint(size(passages)) AS n_passages",
+        "text",
     )
 
 

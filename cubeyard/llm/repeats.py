@@ -33,6 +33,10 @@ PLACE_WINDOWS = 1024
 RUNS_PER_KEY_AND_SHARD = 128
 TRANSFORM_BYTES = 1 << 18
 HASHED_AT_ONCE = 1 << 15
+# Fifty words of running text take at least this many bytes.
+PASSAGE_BYTES = 200
+SPANS = "array<struct<start: long, end: long>>"
+ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
@@ -44,11 +48,41 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     whole text. No rows give none. Other columns are ignored.
     """
     cut = private_name("cut")
-    return _with_cut(docs.select("doc_id", "text"), cut, min_length).select(
-        "doc_id",
-        F.length(text_bytes()).cast("long").alias("n_bytes"),
-        F.coalesce(f"{cut}.spans", F.array()).alias("spans"),
-        F.coalesce(f"{cut}.kept", text_bytes()).alias("kept"),
+    return _with_cut(docs.select("doc_id", "text"), cut, min_length).select(*_account_of(cut))
+
+
+def remove_repeats_and_passages(
+    docs: DataFrame,
+    min_length: int = 400,
+    passage_words: int = 50,
+    passage_bytes: int = PASSAGE_BYTES,
+) -> DataFrame:
+    """The result of ``remove_repeats``, the repeated ``passages``, and the ``text`` without either.
+
+    Many short words can repeat without reaching ``min_length``. A second search therefore finds the
+    maximal runs covered by repeats of ``passage_bytes``, and a run is a passage if it touches more
+    than ``passage_words`` words between ASCII white space. Every occurrence goes.
+
+    ``text`` also loses what a cut leaves of a character, and is empty for a null text. Repeated
+    rows, other columns and an empty table are treated as by ``remove_repeats``.
+    """
+    docs, cut = docs.select("doc_id", "text"), private_name("cut")
+    # The search for shorter repeats needs more disk, so it runs before the other has used any.
+    found = (
+        _repeated_spans(docs, length, keep_first=False).withColumn("is_long", F.lit(is_long))
+        for length, is_long in ((passage_bytes, False), (min_length, True))
+    )
+
+    @F.arrow_udf(f"spans {SPANS}, kept binary, passages {SPANS}, clean binary")
+    def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        cuts = [_cut_twice(t.as_py(), own.as_py(), passage_words) for t, own in zip(texts, spans)]
+        fields = zip(("spans", "kept", "passages", "clean"), (ARROW_SPANS, pa.binary()) * 2)
+        return pa.array(cuts, pa.struct(list(fields)))
+
+    return _applied(docs, reduce(DataFrame.unionByName, found), cut_out, cut).select(
+        *_account_of(cut),
+        F.coalesce(f"{cut}.passages", F.array()).alias("passages"),
+        F.coalesce(f"{cut}.clean", text_bytes()).cast("string").alias("text"),
     )
 
 
@@ -72,6 +106,15 @@ def _row_key() -> list[Column]:
     return [F.coalesce(doc_id(), F.lit(0)).alias("doc"), version.alias("version")]
 
 
+def _account_of(cut: str) -> list[Column]:
+    return [
+        F.col("doc_id"),
+        F.length(text_bytes()).cast("long").alias("n_bytes"),
+        F.coalesce(f"{cut}.spans", F.array()).alias("spans"),
+        F.coalesce(f"{cut}.kept", text_bytes()).alias("kept"),
+    ]
+
+
 def _with_cut(
     docs: DataFrame,
     name: str,
@@ -80,20 +123,20 @@ def _with_cut(
     keep_first: bool = False,
 ) -> DataFrame:
     """Add a struct of ``spans`` and ``kept`` bytes, both null where nothing is removed."""
-    if min_length < 8:
-        raise ValueError("Repeats must be at least 8 bytes long.")
-    key = private_name("row")
-    spans = (
-        _repeated_spans(docs, min_length, keep_first)
-        .groupBy(F.struct(*ROW).alias(key))
-        .agg(F.collect_set(F.struct("start", "end")).alias(name))
-    )
 
-    @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary")
+    @F.arrow_udf(f"spans {SPANS}, kept binary")
     def cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
         cuts = [_cut(t.as_py(), own.as_py(), whole_characters) for t, own in zip(texts, found)]
         return pa.array(cuts, pa.struct([("spans", found.type), ("kept", pa.binary())]))
 
+    return _applied(docs, _repeated_spans(docs, min_length, keep_first), cut_out, name)
+
+
+def _applied(docs: DataFrame, found: DataFrame, cut_out, name: str) -> DataFrame:
+    """Add what ``cut_out`` makes of each text and its spans; without spans it is given nulls."""
+    key = private_name("row")
+    span = F.struct(*(column for column in found.columns if column not in ROW))
+    spans = found.groupBy(F.struct(*ROW).alias(key)).agg(F.collect_set(span).alias(name))
     # The spans grow with the corpus, so they are never broadcast.
     keyed = docs.withColumn(key, F.struct(*_row_key()))
     joined = keyed.join(spans.hint("merge"), key, "left").drop(key)
@@ -104,6 +147,8 @@ def _with_cut(
 
 def _repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``ROW``, ``start`` and ``end`` of byte ranges that cover the repeats; they may overlap."""
+    if length < 8:
+        raise ValueError("Repeats must be at least 8 bytes long.")
     texts = docs.select(*_row_key(), F.lit(0).cast("long"), text_bytes())
     texts = texts.toDF(*ROW, "start", "bytes").where(F.length("bytes") >= length)
     found, slack = [], min(length // 2, length - 8)
@@ -287,15 +332,31 @@ def _compare(regions: pa.RecordBatch, length: int, keep_first: bool) -> Iterator
     yield located(examples[source], start, end, content.to_arrow().cast(pa.binary()))
 
 
-def _cut(text: bytes | None, spans: list[dict] | None, whole_characters: bool) -> dict:
-    if spans is None:
-        return {"spans": None, "kept": None}
+def _merged(spans: Iterable[dict]) -> list[dict]:
     merged = []
     for span in sorted(spans, key=lambda span: span["start"]):
         if merged and span["start"] <= merged[-1]["end"]:
             merged[-1]["end"] = max(merged[-1]["end"], span["end"])
         else:
-            merged.append(span)
+            merged.append({"start": span["start"], "end": span["end"]})
+    return merged
+
+
+def _cut_twice(text: bytes | None, spans: list[dict] | None, passage_words: int) -> dict:
+    """The cut of the long repeats alone, and the ``clean`` text without the passages too."""
+    if spans is None:
+        return {}
+    cut = _cut(text, [span for span in spans if span["is_long"]], whole_characters=False)
+    runs = _merged(span for span in spans if not span["is_long"])
+    passages = [run for run in runs if len(text[run["start"] : run["end"]].split()) > passage_words]
+    clean = _cut(text, cut["spans"] + passages, whole_characters=True)["kept"]
+    return {**cut, "passages": passages, "clean": clean}
+
+
+def _cut(text: bytes | None, spans: list[dict] | None, whole_characters: bool) -> dict:
+    if spans is None:
+        return {"spans": None, "kept": None}
+    merged = _merged(spans)
     edges = [0, *(edge for span in merged for edge in (span["start"], span["end"])), len(text)]
     parts = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
     if whole_characters:

@@ -61,7 +61,7 @@ def test_removed_repeats_are_counted_in_bytes(spark, texts, folder):
     for doc, (spans, kept) in enumerate(plain_removal(texts, 400)):
         size = len((texts[doc] or "").encode())
         assert found[doc][1:5] == (size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        assert found[doc].text.replace("\ufffd", "") == kept.decode(errors="ignore")
+        assert found[doc].kept_text.replace("\ufffd", "") == kept.decode(errors="ignore")
 
 
 def test_the_basic_verdict_follows_from_words_and_repeated_phrases(spark, texts, folder):
