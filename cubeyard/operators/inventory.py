@@ -1,5 +1,7 @@
 """Taking stock of the stored cells, and of the codes in them that the catalog lacks."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +75,13 @@ def _orphan_units(store: Store) -> DataFrame:
     return lookup(unlisted, store.catalog.select("table_id"), ["table_id"], "semi").selectExpr(
         "table_id", "'unit' AS problem", "geo_level || '/' || geo_code AS code", "count"
     )
+
+
+def rows_by_cube(**tables: DataFrame) -> DataFrame:
+    """One row per cube that any table has, with its number of rows in each under the table's name.
+
+    The tables are stacked, not joined, so a large cube is counted before the only shuffle.
+    """
+    tagged = (rows.select("table_id", F.lit(name).alias("origin")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("origin") == name).alias(name) for name in tables)
+    return reduce(DataFrame.unionByName, tagged).groupBy("table_id").agg(*counts)

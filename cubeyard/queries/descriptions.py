@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cubeyard.jobs.cubes import withdraw_cubes
 from cubeyard.jobs.descriptions import publish_descriptions, refresh_catalog
 from cubeyard.jobs.title_index import (
     TitleIndex,
@@ -14,7 +15,7 @@ from cubeyard.model import NATION, STATE
 from cubeyard.operators import pages
 from cubeyard.operators.catalog import describe_cubes, headline_figures
 from cubeyard.operators.harvest import withdrawn_tables
-from cubeyard.operators.inventory import orphan_codes
+from cubeyard.operators.inventory import orphan_codes, rows_by_cube
 from cubeyard.operators.refreshing import latest_descriptions, title_changes
 from cubeyard.operators.search import rank_cubes, search_cubes
 from cubeyard.operators.subjects import suggest_subjects
@@ -117,6 +118,29 @@ def search_index_refresh(
     return hit_changes(before, TitleIndex.open(spark, index_dir), store.table("saved_searches"))
 
 
+def cubes_withdrawal(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Withdraw the cubes that the service last said it doesn't know, and count what remains.
+
+    One commit to a layer over ``data_dir`` takes out their cells, catalog rows and indexed titles.
+    One row per cube that had cells before or has any row afterwards, read from the reopened store.
+    """
+    given, layer = Store.open(spark, data_dir), output_dir or fresh_folder(spark, "store")
+    _title_index(given, layer)
+    withdraw_cubes(spark, withdrawn_tables(given.table("saved_replies")), layer)
+    store = Store.open(spark, layer, data_dir)
+    return rows_by_cube(
+        n_cells_before=given.cells,
+        n_cells=store.cells,
+        n_catalog_rows=store.catalog,
+        n_periods=store.periods,
+        n_variables=store.variables,
+        n_categories=store.categories,
+        n_indexed_titles=TitleIndex.open(spark, layer).titles.read(),
+    )
+
+
 def search_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles of the hits on each saved result page."""
     return pages.search_hits(read_table(spark, data_dir, "saved_searches"))
