@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeyard import Store, build_session, describe_cubes, queries, search_cubes, slice_cube
-from cubeyard.jobs.cubes import withdraw_cubes
+from cubeyard.jobs.cubes import restore_cubes, withdraw_cubes
 from cubeyard.jobs.descriptions import publish_descriptions
 from cubeyard.jobs.downloads import ingest_replies, load_reply_files
 from cubeyard.jobs.title_index import TitleIndex, build_title_index
@@ -54,6 +54,10 @@ def _result(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         known = store.catalog.where(store.catalog.table_id.isin(options.tables))
         withdraw_cubes(spark, options.tables, options.data_dir)
         return known.select("table_id", "title")
+    if options.command == "restore":
+        restore_cubes(spark, options.tables, options.data_dir, version=options.version)
+        restored = Store.open(spark, options.data_dir).only(*options.tables)
+        return restored.catalog.select("table_id", "title")
     if options.command == "ingest":
         return _ingested(store, options)
     query = queries.by_name()[options.query]
@@ -93,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("index", parents=[common], help="index the titles, in the store's folder")
     command = commands.add_parser("withdraw", parents=[common], help="take cubes out of the store")
     command.add_argument("tables", nargs="+", type=int, help="table ids")
+    command = commands.add_parser("restore", parents=[common], help="put cubes back as they were")
+    command.add_argument("tables", nargs="+", type=int, help="table ids")
+    command.add_argument("--version", type=int, required=True, help="the commit to go back to")
     command = commands.add_parser("ingest", parents=[common], help="read a folder of saved files")
     command.add_argument("kind", choices=["replies", "descriptions", "searches"])
     command.add_argument("--manifest", help="CSV of file_name,table_id,has_header for the replies")

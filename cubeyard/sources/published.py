@@ -53,6 +53,21 @@ class Snapshot(NamedTuple):
         """As of now: a commit that finishes later changes none of the tables for its readers."""
         return cls(spark, folder, frozenset(editions.folder_entries(spark, f"{folder}/{COMMITS}")))
 
+    @property
+    def version(self) -> int:
+        """The number of the latest commit; zero before the first."""
+        return max(map(_version_of, self.commits), default=0)
+
+    def as_of(self, version: int) -> "Snapshot":
+        """The folder as that commit left it, provided its obsolete editions are still there.
+
+        Editions that were written outside any commit belong to every version.
+        """
+        if not 0 <= version <= self.version:
+            raise ValueError(f"{self.folder} has the versions 0 to {self.version}, not {version}.")
+        earlier = frozenset(own for own in self.commits if _version_of(own) <= version)
+        return Snapshot(self.spark, self.folder, earlier)
+
     def table(self, name: str) -> "PublishedTable":
         """A table of the folder, with its declared schema if it has one."""
         return PublishedTable(self.spark, f"{self.folder}/{name}", SCHEMAS.get(name), self)
@@ -69,7 +84,9 @@ def commit(spark: SparkSession, folder: str) -> Iterator[Snapshot]:
 
     The block reads its own writes. Others see all of them once it ends, and none if it fails.
     """
-    own, before = uuid.uuid4().hex, Snapshot.take(spark, folder)
+    before = Snapshot.take(spark, folder)
+    # A failed commit's number is used again, so the random part keeps its editions hidden.
+    own = f"{before.version + 1}_{uuid.uuid4().hex}"
     yield before._replace(commits=before.commits | {own}, open_one=own)
     editions.put_marker(spark, f"{folder}/{COMMITS}/{own}")
 
@@ -304,6 +321,10 @@ def publish_all(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataF
         return change.replace_all(tables)
 
 
+def _version_of(commit_id: str) -> int:
+    return int(commit_id.rpartition("_")[0] or 0)
+
+
 def _everything(rows: DataFrame, _layout: Layout) -> DataFrame:
     return rows
 

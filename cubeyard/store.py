@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cubeyard.model import LEADING_CATEGORIES, MORE_CATEGORIES, STANDARD_LEVELS, UNIT, Level
 from cubeyard.operators.classifications import positions_in
 from cubeyard.operators.territory import containment, is_inside, units_within
+from cubeyard.plans.joins import lookup
 from cubeyard.plans.sizing import fits_broadcast, is_stored, pinned
 from cubeyard.sources.editions import path_exists
 from cubeyard.sources.published import PublishedTable, Snapshot
@@ -135,6 +136,13 @@ class Store:
             return found.read_key(table_id=table_id)
         return self.cells.where(F.col("table_id") == table_id)
 
+    def rows_of(self, name: str, cubes: DataFrame) -> DataFrame:
+        """A table's rows for the ``table_id`` in ``cubes``, from their buckets if it has any."""
+        found = self._require(name)
+        if isinstance(found, PublishedTable):
+            return found.read_keys(cubes)
+        return lookup(self.table(name), cubes, ["table_id"], "semi")
+
     def only(self, *table_ids: int) -> "Store":
         """The store cut down to some cubes, so that lookups read no other cube's members.
 
