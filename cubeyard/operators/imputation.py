@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.model import ADDRESS, CATEGORIES, SERIES, UNIT, VARIABLE
+from cubeyard.functions.codes import collect_index, found_in
+from cubeyard.model import ADDRESS, CATEGORIES, PLACE, SERIES, UNIT, VARIABLE
 from cubeyard.operators.recovery import recover_cells, solve_equations
 from cubeyard.operators.totals import EQUATION, at_own_address
 from cubeyard.plans.joins import join_large, lookup
+from cubeyard.plans.parts import PART, Parts
 from cubeyard.plans.staging import side_by_side, stage
 from cubeyard.store import Store
 
@@ -21,15 +23,17 @@ def estimate_with_trial(store: Store, is_on_trial: Column) -> DataFrame:
     The known cells of additive variables for which ``is_on_trial`` holds are ``held_out``: they
     are hidden before anything is computed, and get their ``actual_value`` back beside the estimate.
     """
-    cells = lookup(store.cells, store.variables.select(*VARIABLE, "additive"), VARIABLE)
-    held_out = F.col("additive") & F.isnotnull("cell_value") & is_on_trial
-    hidden = cells.withColumn("cell_value", F.when(held_out, None).otherwise(F.col("cell_value")))
+    is_tried = (F.isnotnull("cell_value") & is_on_trial).eqNullSafe(True)
+    additivity = store.variables.select(*VARIABLE, "additive")
+    tried = stage(lookup(store.cells.where(is_tried), additivity, VARIABLE), "trial")
+    masked = tried.withColumn("cell_value", F.expr("IF(additive, NULL, cell_value)"))
+    hidden = store.cells.where(~is_tried).unionByName(masked.drop("additive"))
     estimates, recovered = side_by_side(
         store.spark,
-        lambda: estimate_cells(store.with_cells(hidden.drop("additive"))),
+        lambda: estimate_cells(store.with_cells(hidden)),
         lambda: recover_cells(store).select(*ADDRESS),
     )
-    actual = cells.where(held_out).selectExpr(*ADDRESS, "double(cell_value) AS actual_value")
+    actual = tried.where("additive").selectExpr(*ADDRESS, "double(cell_value) AS actual_value")
     wanted = join_large(estimates, recovered, ADDRESS, "anti")
     return join_large(wanted, actual, ADDRESS, "left").selectExpr(
         *ADDRESS,
@@ -57,7 +61,7 @@ def estimate_cells(store: Store) -> DataFrame:
     )
     totals = F.struct(*CATEGORIES)
     equations = at_own_address(terms.withColumn("total_at", totals))
-    guessed = join_large(guesses, equations, ADDRESS, "left")
+    guessed = join_large(guesses, equations, ADDRESS, "left").repartition(*PLACE)
     unsolved_at = ("total_at", F.isnull("solution"))
     equation = Window.partitionBy(*(c for c in EQUATION if c not in CATEGORIES), *unsolved_at)
     usable = F.expr("bool_and(coalesce(NOT is_total AND guess >= 0 AND remainder >= 0, false))")
@@ -80,11 +84,15 @@ def estimate_cells(store: Store) -> DataFrame:
 def _first_guesses(store: Store) -> DataFrame:
     """A ``guess`` for every null cell from its series and its peers, and the ``method`` used."""
     series = stage(_fitted_series(store), "series-levels")
-    sized = lookup(series, stage(_unit_sizes(series), "unit-sizes"), UNIT).withColumn(
-        "unit_size", F.expr("IF(additive, unit_size, 0)")
+    unit_sizes = stage(_unit_sizes(series), "unit-sizes")
+    known, unknown = (
+        lookup(rows, unit_sizes, UNIT).withColumn("unit_size", F.expr("IF(additive, unit_size, 0)"))
+        for rows in (
+            series.where("level IS NOT NULL"),
+            series.selectExpr("* EXCEPT (null_cells)", "inline(null_cells)"),
+        )
     )
-    peers = sized.groupBy(*PEERS).agg(F.expr("avg(level - unit_size) AS standing"))
-    unknown = sized.selectExpr("* EXCEPT (null_cells)", "inline(null_cells)")
+    peers = known.groupBy(*PEERS).agg(F.expr("avg(level - unit_size) AS standing"))
     fitted = "IF(n_known > 0, level, standing + unit_size) + zeroifnull(movement)"
     return lookup(unknown, stage(peers, "peers"), PEERS).selectExpr(
         *ADDRESS,
@@ -103,14 +111,11 @@ def _fitted_series(store: Store) -> DataFrame:
     Additive figures move in proportion, so their logarithms are modelled. Extreme values sway
     neither part: such movements are clipped, and levels are medians.
     """
-    cells = lookup(store.cells, store.variables.select(*VARIABLE, "additive"), VARIABLE)
-    values = cells.selectExpr(
-        *ADDRESS,
-        "additive",
-        "double(cell_value) AS value",
-        "IF(additive, ln(value), value) AS scaled",
-    )
-    series = Window.partitionBy(*SERIES)
+    cells = store.cells.selectExpr(*ADDRESS, "double(cell_value) AS value")
+    parts = Parts(cells, VARIABLE)
+    values = parts.join(parts.deal(cells, SERIES), store.variables.select(*VARIABLE, "additive"))
+    values = values.withColumn("scaled", F.expr("IF(additive, ln(value), value)"))
+    series = Window.partitionBy(*parts.group(SERIES))
     apart = F.when(
         F.count("scaled").over(series) > 1, F.col("scaled") - F.avg("scaled").over(series)
     )
@@ -118,18 +123,24 @@ def _fitted_series(store: Store) -> DataFrame:
         values.withColumn("apart", apart)
         .groupBy(*_MOMENT)
         .agg(F.expr("avg(IF(additive AND abs(apart) > 1, sign(apart), apart)) AS movement"))
+        .groupBy(*VARIABLE)
+        .agg(F.expr(collect_index("period_code", "movement")).alias("movements"))
     )
+    middle = (f"get(levels, int((array_size(levels) - {odd}) DIV 2))" for odd in (0, 1))
     return (
-        lookup(values, stage(movements, "movements"), _MOMENT)
-        .groupBy(*SERIES, "additive")
+        parts.join(values, movements)
+        .withColumn("movement", F.expr(found_in("movements", "period_code")))
+        .groupBy(*parts.group(SERIES), "additive")
         .agg(
             F.count("value").alias("n_known"),
             F.avg("value").alias("mean_value"),
-            F.expr("median(scaled - zeroifnull(movement)) AS level"),
+            F.expr("sort_array(collect_list(scaled - zeroifnull(movement))) AS levels"),
             F.collect_list(F.expr("IF(value IS NULL, struct(period_code, movement), NULL)")).alias(
                 "null_cells"
             ),
         )
+        .withColumn("level", F.expr(" + ".join(middle)) / 2)
+        .drop(PART, "levels")
     )
 
 
