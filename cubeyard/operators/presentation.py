@@ -1,17 +1,19 @@
 """Showing cells: names for their codes, the columns of each format, and precision."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cubeyard.functions.codes import collect_index, found_in
 from cubeyard.functions.levels import level_map
 from cubeyard.functions.numbers import rounded
 from cubeyard.model import ADDRESS, PERIOD, UNIT, VARIABLE
 from cubeyard.operators.classifications import positioned_categories, with_category_columns
-from cubeyard.plans.joins import counted_keys, join_counted, join_large, lookup
+from cubeyard.plans.joins import lookup
+from cubeyard.plans.lanes import Lane, lanes_to, single_lane, through
 from cubeyard.plans.sizing import fits_broadcast
-from cubeyard.plans.staging import stage
+from cubeyard.plans.staging import side_by_side
 from cubeyard.selection import Format, Precision
 from cubeyard.store import Store
 
@@ -22,6 +24,8 @@ DESCRIPTORS = (
     ("period_code", "period_name"),
     ("variable_code", "variable_name"),
 )
+# What a name takes in memory besides its text: its code, offsets and padding.
+_NAME_OVERHEAD = 48
 
 
 def with_rounded(
@@ -55,22 +59,24 @@ def with_names(cells: DataFrame, store: Store, positions: Sequence[int]) -> Data
     """Add the names of level, unit, period and variable, and ``catK_name`` for the ``positions``.
 
     A missing name is null and never costs a cell its row. Where names are too many to broadcast,
-    the cells' distinct keys are counted and named first. So the cells are shuffled once for all
-    members of the catalog and once for the units, each time salted by those counts.
+    those of the most used cubes and units still are. Any other cell is shuffled at most once for
+    its unit, and once for all names of its cube.
     """
     cells = with_category_columns(cells, positions)
-    members = ["table_id", "period_code", "variable_code", *(f"cat{k}" for k in positions)]
-    identity = F.xxhash64(*(name for name in ("request_id", *ADDRESS) if name in cells.columns))
-
-    def add(rows: DataFrame, name: Callable, keys: Sequence[str], *tables: DataFrame) -> DataFrame:
-        if all(map(fits_broadcast, tables)):
-            return name(rows)
-        names = stage(name(counted_keys(cells, keys)), "names")
-        return join_counted(rows, names, keys, identity, "left", join_large).drop("n_rows")
-
-    catalog = (store.periods, store.variables, store.categories)
-    named = add(cells, lambda rows: _with_member_names(rows, store, positions), members, *catalog)
-    named = add(named, lambda rows: with_unit_names(rows, store.units), UNIT, store.units)
+    identity = [name for name in ("request_id", *ADDRESS) if name in cells.columns]
+
+    def to_units() -> list[Lane]:
+        if fits_broadcast(store.units):
+            return single_lane(lambda rows: with_unit_names(rows, store.units))
+        names = store.units.selectExpr(*UNIT, "geo_name", f"{_size_of('geo_name')} AS n_bytes")
+        return lanes_to(cells, names, UNIT, identity)
+
+    def to_members() -> list[Lane]:
+        if all(map(fits_broadcast, (store.periods, store.variables, store.categories))):
+            return single_lane(lambda rows: _with_member_names(rows, store, positions))
+        return _member_lanes(cells, store, positions, identity)
+
+    named = through(cells, *side_by_side(store.spark, to_units, to_members))
     level_name = level_map(store.levels, "code", "name")[F.col("geo_level")]
     return named.withColumn("level_name", level_name)
 
@@ -109,6 +115,38 @@ def _with_member_names(rows: DataFrame, store: Store, positions: Sequence[int])
     return named
 
 
+def _member_lanes(
+    cells: DataFrame, store: Store, positions: Sequence[int], identity: Sequence[str]
+) -> list[Lane]:
+    """Name all members in one join, to a row per cube that has an index for each name column."""
+    codes = {"period_name": "period_code", "variable_name": "variable_code"}
+    codes |= {f"cat{k}_name": f"cat{k}" for k in positions}
+    categories = positioned_categories(store.catalog, store.categories.hint("merge")).selectExpr(
+        "table_id", "category_code", "category_name", "'cat' || classific_no || '_name'"
+    )
+    indexes = (
+        f"{collect_index('code', 'name', f'kind = {name!r}')} AS {name}_index" for name in codes
+    )
+    cubes = (
+        store.periods.selectExpr(*PERIOD, "period_name", "'period_name' AS kind")
+        .union(store.variables.selectExpr(*VARIABLE, "variable_name", "'variable_name' AS kind"))
+        .union(categories)
+        .toDF("table_id", "code", "name", "kind")
+        .groupBy("table_id")
+        .agg(F.expr(f"sum({_size_of('name')}) AS n_bytes"), *map(F.expr, indexes))
+    )
+
+    def read_off(rows: DataFrame) -> DataFrame:
+        names = {name: F.expr(found_in(f"{name}_index", code)) for name, code in codes.items()}
+        return rows.withColumns(names).drop(*(f"{name}_index" for name in codes))
+
+    return lanes_to(cells, cubes, ["table_id"], identity, read_off)
+
+
+def _size_of(name: str) -> str:
+    return f"{_NAME_OVERHEAD} + zeroifnull(octet_length({name}))"
+
+
 def _digit_count(precision: Precision) -> Column:
     from_catalog = isinstance(precision.digits, str)
     count = F.col(f"{precision.digits}_digits") if from_catalog else F.lit(precision.digits)

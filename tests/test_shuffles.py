@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from cubeyard.functions.codes import collect_index, found_in
 from cubeyard.operators import imputation
+from cubeyard.operators.presentation import in_format
+from cubeyard.plans import lanes
 from cubeyard.plans.staging import stage
-from tests.support import cell, cube, rows_of, store_of, unit
+from cubeyard.selection import Format
+from tests.support import cell, cube, rows_of, store_of, table, unit
 
 MONTHS = [f"{year}{month:02d}" for year in (2023, 2024) for month in range(1, 13)]
 CITIES = [f"n6/{number}" for number in range(20)]
@@ -74,3 +77,34 @@ def test_movements_and_levels_are_fitted_from_one_shuffle(store, as_if_large):
     rows, shuffles = run(imputation._fitted_series(store))
     assert sum(row.n_known for row in rows) == N_CELLS - 1
     assert [shuffle.n_rows for shuffle in shuffles] == [N_CELLS]
+
+
+@pytest.fixture(scope="module")
+def crowded_store(spark, store):
+    """Beside the large cube, 300 that have a single cell, each in a unit of its own."""
+    others = range(2, 302)
+    added = {
+        "cube_cells": [cell(n, table=n, unit=f"n10/{n}") for n in others],
+        "cube_periods": [(n, "2024", f"Year of {n}") for n in others[1:]],
+        "geo_units": [unit(f"n10/{n}", name=f"District {n}") for n in others[:-1]],
+    }
+    added["cube_cells"] += [cell(7, "9", unit="n10/2"), cell(8, table=3, unit="n6/1")]
+    whole = {name: store.table(name).union(table(spark, name, own)) for name, own in added.items()}
+    return store.with_tables(**{name: stage(rows, name) for name, rows in whole.items()})
+
+
+@pytest.mark.parametrize(
+    "shown",
+    [
+        Format.CODES_AND_NAMES,
+    ],
+)
+def test_cells_of_the_most_used_cubes_and_units_are_named_in_place(
+    crowded_store, configure, monkeypatch, shown
+):
+    expected = in_format(crowded_store.cells, crowded_store, shown, [1]).collect()
+    monkeypatch.setattr(lanes, "WORTH_PARTING_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    rows, shuffles = run(in_format(crowded_store.cells, crowded_store, shown, [1]))
+    assert sorted(rows, key=repr) == sorted(expected, key=repr)
+    assert shuffles == []
