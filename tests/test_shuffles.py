@@ -98,6 +98,7 @@ def crowded_store(spark, store):
     [
         Format.CODES_AND_NAMES,
         Format.TERRITORY_CODES_AND_NAMES,
+        Format.NAMES,
     ],
 )
 def test_cells_of_the_most_used_cubes_and_units_are_named_in_place(
