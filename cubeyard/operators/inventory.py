@@ -5,13 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubeyard.model import CATEGORIES, PERIOD, UNIT, VARIABLE
-from cubeyard.operators.classifications import (
-    cube_axes,
-    positioned_categories,
-    with_category_columns,
-)
-from cubeyard.plans.joins import lookup
+from cubeyard.functions.categories import category_at
+from cubeyard.model import PERIOD, UNIT, VARIABLE
+from cubeyard.operators.classifications import cube_axes, positioned_categories
+from cubeyard.plans.joins import join_large, lookup
 from cubeyard.store import Store
 
 
@@ -41,38 +38,45 @@ def orphan_codes(store: Store) -> DataFrame:
     The problem is 'table' for a cube that is not catalogued at all; otherwise it is 'period',
     'variable', 'unit', 'cat1', 'cat2' and so on. Cells are counted before they meet the catalog.
     """
-    problems = _orphan_members(store).unionByName(_orphan_units(store))
+    members, units = _unlisted_members(store), _unlisted_units(store)
+    unlisted = members.unionByName(units, allowMissingColumns=True)
+    applies = """problem = 'table' OR axes IS NOT NULL AND (
+        code IS NOT NULL OR classific_no IS NULL OR get(axes, classific_no - 1) IS NOT NULL)"""
+    problems = join_large(unlisted, cube_axes(store.catalog), ["table_id"], "left").where(applies)
     return problems.groupBy("table_id", "problem", "code").agg(F.sum("count").alias("n_cells"))
 
 
-def _orphan_members(store: Store) -> DataFrame:
-    shapes = cube_axes(store.catalog).selectExpr("*", "true AS has_table")
-    counts = store.cells.groupBy("table_id", "period_code", "variable_code", *CATEGORIES).count()
-    counts = lookup(with_category_columns(counts, store.positions), shapes, ["table_id"])
-    counts = lookup(counts, store.periods.selectExpr(*PERIOD, "true AS has_period"), PERIOD)
-    counts = lookup(counts, store.variables.selectExpr(*VARIABLE, "true AS has_variable"), VARIABLE)
-    checks = [
-        "'table', CAST(table_id AS string), has_table IS NULL",
-        "'period', period_code, has_table AND has_period IS NULL",
-        "'variable', variable_code, has_table AND has_variable IS NULL",
+def _unlisted_members(store: Store) -> DataFrame:
+    """Each column is counted alone: a cube has few members, but many combinations of them."""
+    kinds = [
+        ("table", "string(table_id)", None),
+        ("period", "period_code", None),
+        ("variable", "variable_code", None),
+        *((f"cat{k}", category_at(k), k) for k in store.positions),
     ]
-    categories = positioned_categories(store.catalog, store.categories)
-    for k in store.positions:
-        listed = categories.where(f"classific_no = {k}").selectExpr(
-            "table_id", f"category_code AS cat{k}", f"true AS has_cat{k}"
-        )
-        counts = lookup(counts, listed, ["table_id", f"cat{k}"], sized_by=store.categories)
-        has_axis = f"get(axes, {k - 1}) IS NOT NULL"
-        applies = f"IF(cat{k} IS NULL, {has_axis}, has_table AND has_cat{k} IS NULL)"
-        checks.append(f"'cat{k}', cat{k}, {applies}")
-    findings = f"stack({len(checks)}, {', '.join(checks)}) AS (problem, code, applies)"
-    return counts.selectExpr("table_id", findings, "count").where("applies").drop("applies")
-
-
-def _orphan_units(store: Store) -> DataFrame:
+    counts = (
+        store.cells.groupBy("table_id", F.expr(code).alias("code"))
+        .count()
+        .withColumns({"problem": F.lit(problem), "classific_no": F.lit(k).cast("int")})
+        for problem, code, k in kinds
+    )
+    categories = positioned_categories(store.catalog, store.categories.hint("merge"))
+    listed = (
+        store.catalog.selectExpr("table_id", "string(table_id) AS code", "'table' AS problem")
+        .union(store.periods.selectExpr(*PERIOD, "'period'"))
+        .union(store.variables.selectExpr(*VARIABLE, "'variable'"))
+        .union(categories.selectExpr("table_id", "category_code", "'cat' || classific_no"))
+    )
+    counted, marked = reduce(DataFrame.union, counts), listed.selectExpr("*", "true AS is_listed")
+    met = join_large(counted, marked, listed.columns, "left")
+    return met.where("is_listed IS NULL").drop("is_listed")
+
+
+def _unlisted_units(store: Store) -> DataFrame:
     counts = store.cells.groupBy("table_id", *UNIT).count()
-    unlisted = lookup(counts, store.units.select(*UNIT), UNIT, "anti")
-    return lookup(unlisted, store.catalog.select("table_id"), ["table_id"], "semi").selectExpr(
+    # Spark would move a semi or anti join ahead of the count, and sort every cell for it.
+    met = lookup(counts, store.units.selectExpr(*UNIT, "true AS is_listed"), UNIT)
+    return met.where("is_listed IS NULL").selectExpr(
         "table_id", "'unit' AS problem", "geo_level || '/' || geo_code AS code", "count"
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cubeyard.functions.codes import collect_index, found_in
 from cubeyard.operators import imputation
+from cubeyard.operators.inventory import orphan_codes
 from cubeyard.operators.presentation import in_format
 from cubeyard.plans import lanes
 from cubeyard.plans.staging import stage
@@ -110,3 +111,9 @@ def test_cells_of_the_most_used_cubes_and_units_are_named_in_place(
     rows, shuffles = run(in_format(crowded_store.cells, crowded_store, shown, [1]))
     assert sorted(rows, key=repr) == sorted(expected, key=repr)
     assert shuffles == []
+
+
+def test_orphans_are_found_without_shuffling_cells(store, as_if_large):
+    rows, shuffles = run(orphan_codes(store))
+    assert rows == [(1, "unit", "n6/0", 3 * len(MONTHS))]
+    assert shuffles == []
