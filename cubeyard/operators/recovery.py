@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cubeyard.model import ADDRESS
 from cubeyard.operators.totals import EQUATION, at_own_address, listed_terms, own_address
 from cubeyard.plans.joins import join_large
+from cubeyard.plans.parts import PART
 from cubeyard.plans.staging import stage
 from cubeyard.store import Store
 
@@ -47,7 +48,7 @@ def solve_equations(store: Store) -> DataFrame:
 
 
 def _null_terms(store: Store) -> DataFrame:
-    terms = listed_terms(store)
+    terms = listed_terms(store).drop(PART)
     open_equations = (
         terms.groupBy(*EQUATION)
         .agg(

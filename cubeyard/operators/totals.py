@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeyard.functions.categories import category_at, replacing_category
-from cubeyard.model import ADDRESS, VARIABLE
+from cubeyard.functions.codes import collect_index, found_in
+from cubeyard.model import ADDRESS, PLACE, VARIABLE
 from cubeyard.operators.classifications import positioned_categories, positioned_classifications
-from cubeyard.plans.joins import join_on, lookup
+from cubeyard.plans.joins import join_large, lookup, prefilter
+from cubeyard.plans.parts import PART, Parts
 from cubeyard.store import Store
 
 EQUATION = (*ADDRESS, "classific_no")
@@ -21,21 +23,9 @@ def equation_terms(store: Store) -> DataFrame:
     """One row per additive cell and classification with a total, at the address of that total.
 
     ``category_code`` is the cell's own category there, and ``is_total`` marks the total itself.
+    Grouping the terms by equation and ``part_no`` needs no shuffle.
     """
-    axes = positioned_classifications(store.catalog).where("total_code IS NOT NULL")
-    additive_axes = join_on(
-        store.variables.where("additive").select(*VARIABLE),
-        axes.select("table_id", "classific_no", "total_code"),
-        ["table_id"],
-    )
-    terms = lookup(store.cells, additive_axes, VARIABLE, "inner", sized_by=store.variables)
-    terms = terms.withColumn("category_code", F.expr(category_at("classific_no")))
-    return (
-        terms.where("category_code IS NOT NULL")
-        .withColumns(_categories_with("total_code"))
-        .withColumn("is_total", F.expr("category_code = total_code"))
-        .select(*EQUATION, "category_code", "is_total", "cell_value")
-    )
+    return _terms(store, _axes_with_totals(store))
 
 
 def own_address() -> list[Column]:
@@ -53,14 +43,15 @@ def listed_terms(store: Store) -> DataFrame:
     """The totals, and the details of listed categories with the number of those, ``n_listed``."""
     axis = ["table_id", "classific_no"]
     details = (
-        positioned_categories(store.catalog, store.categories)
+        positioned_categories(store.catalog, store.categories.hint("merge"))
         .where("category_code != total_code")
-        .select(*axis, "category_code")
-        .withColumn("n_listed", F.count("*").over(Window.partitionBy(*axis)))
-    )
-    terms = lookup(
-        equation_terms(store), details, [*axis, "category_code"], sized_by=store.categories
+        .groupBy(*axis)
+        .agg(F.expr(collect_index("category_code", "true")).alias("details"), F.count("*"))
+        .toDF(*axis, "details", "n_listed")
     )
+    axes = join_large(_axes_with_totals(store), details, axis, "left")
+    n_listed = F.expr(f"IF({found_in('details', 'category_code')}, n_listed, NULL)")
+    terms = _terms(store, axes, store.categories).withColumn("n_listed", n_listed).drop("details")
     return terms.where("is_total OR n_listed IS NOT NULL")
 
 
@@ -79,7 +70,7 @@ def audit_category_totals(store: Store) -> DataFrame:
     return (
         listed_terms(store)
         .where("cell_value IS NOT NULL")
-        .groupBy(*EQUATION)
+        .groupBy(*EQUATION, PART)
         .agg(
             F.expr("max(IF(is_total, cell_value, NULL)) AS total_value"),
             F.expr("sum(IF(is_total, NULL, cell_value)) AS detail_sum"),
@@ -87,7 +78,32 @@ def audit_category_totals(store: Store) -> DataFrame:
             F.max("n_listed").alias("n_listed"),
         )
         .where("n_details = n_listed AND total_value != detail_sum")
-        .drop("n_listed")
+        .drop("n_listed", PART)
+    )
+
+
+def _axes_with_totals(store: Store) -> DataFrame:
+    axes = positioned_classifications(store.catalog).where("total_code IS NOT NULL")
+    return axes.select("table_id", "classific_no", "total_code")
+
+
+def _terms(store: Store, axes: DataFrame, *sized_by: DataFrame) -> DataFrame:
+    """The cells of an equation share their place, so they meet before they become its terms."""
+    has_total = "exists(classifications, axis -> axis.total_code IS NOT NULL)"
+    cubes = store.catalog.where(has_total).select("table_id")
+    summed = lookup(store.variables.where("additive"), cubes, ["table_id"], "semi")
+    indexed = summed.groupBy("table_id").agg(
+        F.expr(collect_index("variable_code", "true")).alias("summed")
+    )
+    parts = Parts(store.cells, ["table_id"], [store.variables, *sized_by])
+    cells = prefilter(store.cells.select(*ADDRESS, "cell_value"), summed.select(*VARIABLE))
+    return (
+        parts.join(parts.deal(cells, PLACE), join_large(axes, indexed, ["table_id"]), "inner")
+        .withColumn("category_code", F.expr(category_at("classific_no")))
+        .where(f"category_code IS NOT NULL AND {found_in('summed', 'variable_code')}")
+        .withColumns(_categories_with("total_code"))
+        .withColumn("is_total", F.expr("category_code = total_code"))
+        .drop("total_code", "summed")
     )
 
 

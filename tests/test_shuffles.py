@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.functions.codes import collect_index, found_in
-from cubeyard.operators import imputation
+from cubeyard.operators import imputation, totals
 from cubeyard.operators.inventory import orphan_codes
 from cubeyard.operators.presentation import in_format
 from cubeyard.plans import lanes
@@ -117,3 +117,9 @@ def test_orphans_are_found_without_shuffling_cells(store, as_if_large):
     rows, shuffles = run(orphan_codes(store))
     assert rows == [(1, "unit", "n6/0", 3 * len(MONTHS))]
     assert shuffles == []
+
+
+def test_category_totals_are_audited_in_one_shuffle(store, as_if_large):
+    rows, shuffles = run(totals.audit_category_totals(store))
+    assert [(row.geo_code, row.total_value, row.detail_sum) for row in rows] == [("1", 4, 3)]
+    assert len(shuffles) == 1
