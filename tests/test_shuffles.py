@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.functions.codes import collect_index, found_in
-from cubeyard.operators import imputation, totals
+from cubeyard.operators import answers, imputation, totals
 from cubeyard.operators.inventory import orphan_codes
 from cubeyard.operators.presentation import in_format
 from cubeyard.plans import lanes
@@ -123,3 +123,16 @@ def test_category_totals_are_audited_in_one_shuffle(store, as_if_large):
     rows, shuffles = run(totals.audit_category_totals(store))
     assert [(row.geo_code, row.total_value, row.detail_sum) for row in rows] == [("1", 4, 3)]
     assert len(shuffles) == 1
+
+
+def test_named_answers_need_no_shuffle_to_reach_their_requests(spark, store):
+    shared = store.cells.selectExpr(
+        "0L AS request_id", "*", "'n' AS format_code", "true AS with_header"
+    )
+    askers = spark.range(2).selectExpr(
+        "id AS request_id", "0L AS selection_id", "array('c1') AS shown"
+    )
+    rows, shuffles = run(answers.in_own_formats(shared, askers, store))
+    assert sorted(row.request_id for row in rows) == [0] * N_CELLS + [1] * N_CELLS
+    assert {row.cat1_name for row in rows} == {"Kind 0", "Kind 1", "Kind 2"}
+    assert shuffles == []
