@@ -10,9 +10,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeyard.model import ADDRESS
+from cubeyard.model import ADDRESS, PLACE
 from cubeyard.operators.totals import EQUATION, at_own_address, listed_terms, own_address
-from cubeyard.plans.joins import join_large
+from cubeyard.plans.joins import sift
 from cubeyard.plans.parts import PART
 from cubeyard.plans.staging import stage
 from cubeyard.store import Store
@@ -35,7 +35,8 @@ def solve_equations(store: Store) -> DataFrame:
     For terms that stay unknown it is null, and ``remainder`` is their equation's known total
     less its known details.
     """
-    terms, solved = _null_terms(store), []
+    # Equations that share a cell share its place, so one shuffle serves all windows of a stage.
+    terms, solved = _null_terms(store).repartition(*PLACE), []
     for pass_no in count(1):
         terms = _solve_once(terms, pass_no)
         if pass_no % PASSES_PER_STAGE == 1:
@@ -43,24 +44,22 @@ def solve_equations(store: Store) -> DataFrame:
             if terms.where("n_unknown = 1").isEmpty():
                 break
             solved.append(terms.where("solution IS NOT NULL"))
-            terms = terms.where("solution IS NULL")
+            terms = terms.where("solution IS NULL").repartition(*PLACE)
     return reduce(DataFrame.unionByName, solved, terms)
 
 
 def _null_terms(store: Store) -> DataFrame:
-    terms = listed_terms(store).drop(PART)
-    open_equations = (
-        terms.groupBy(*EQUATION)
-        .agg(
-            F.expr("count(*) = max(n_listed) + 1 AS is_stored"),
-            F.expr("count(*) - count(cell_value) AS n_unknown"),
-            _with_headroom(F.sum(_signed("cell_value"))).alias("remainder"),
-        )
-        .where("is_stored AND n_unknown > 0")
+    near_nulls, _ = sift(store.cells, store.cells.where("cell_value IS NULL").select(*PLACE))
+    equation = Window.partitionBy(*EQUATION, PART)
+    terms = listed_terms(store.with_cells(near_nulls)).withColumns(
+        {
+            "is_stored": F.count("*").over(equation) == F.max("n_listed").over(equation) + 1,
+            "n_unknown": F.count_if(F.isnull("cell_value")).over(equation),
+            "remainder": _with_headroom(F.sum(_signed("cell_value")).over(equation)),
+        }
     )
-    unknown = join_large(terms.where("cell_value IS NULL"), open_equations, EQUATION)
-    return unknown.selectExpr(
-        "* EXCEPT (cell_value, n_listed, is_stored)",
+    return terms.where("is_stored AND cell_value IS NULL").selectExpr(
+        f"* EXCEPT (cell_value, n_listed, is_stored, {PART})",
         "CAST(NULL AS struct<round_no: int, classific_no: int, value: decimal(38,9)>) AS solution",
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.functions.codes import collect_index, found_in
-from cubeyard.operators import answers, imputation, totals
+from cubeyard.operators import answers, imputation, recovery, totals
 from cubeyard.operators.inventory import orphan_codes
 from cubeyard.operators.presentation import in_format
 from cubeyard.plans import lanes
@@ -136,3 +136,9 @@ def test_named_answers_need_no_shuffle_to_reach_their_requests(spark, store):
     assert sorted(row.request_id for row in rows) == [0] * N_CELLS + [1] * N_CELLS
     assert {row.cat1_name for row in rows} == {"Kind 0", "Kind 1", "Kind 2"}
     assert shuffles == []
+
+
+def test_only_cells_beside_a_null_are_shuffled_to_recover_it(store, as_if_large):
+    rows, shuffles = run(recovery._null_terms(store))
+    assert [(row.period_code, row.n_unknown, row.remainder) for row in rows] == [("202303", 1, 1)]
+    assert shuffles == []
