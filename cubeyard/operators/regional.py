@@ -9,8 +9,9 @@ from cubeyard.operators.classifications import grand_totals
 from cubeyard.operators.presentation import with_unit_names
 from cubeyard.operators.selectors import additive_variables
 from cubeyard.operators.territory import containers_at
-from cubeyard.plans.joins import join_large, lookup
+from cubeyard.plans.joins import join_large, lookup, prefilter
 from cubeyard.plans.ordering import with_position
+from cubeyard.plans.parts import lookup_in_parts
 from cubeyard.plans.staging import stage
 from cubeyard.store import Store
 
@@ -115,15 +116,23 @@ def audit_territory_totals(store: Store) -> DataFrame:
     """Each additive figure of a larger unit beside the exact sum over its cities."""
     known = store.cells.where("cell_value IS NOT NULL")
     is_city = F.col("geo_level") == CITY
-    stored = additive_variables(known.where(~is_city), store.variables)
     # Cities are summed only to the levels on which there is something to compare with.
-    audited = stage(
-        stored.groupBy(*VARIABLE).agg(F.collect_set("geo_level").alias("levels")), "audited"
+    levels = (
+        known.select(*VARIABLE, "geo_level")
+        .distinct()
+        .groupBy(*VARIABLE)
+        .agg(F.collect_list(F.when(~is_city, F.col("geo_level"))), F.bool_or(is_city))
+        .toDF(*VARIABLE, "levels", "has_cities")
+        .where("has_cities AND array_size(levels) > 0")
     )
-    cities = lookup(known.where(is_city), audited, VARIABLE, "inner")
-    is_audited = F.expr("array_contains(levels, outer_level)")
+    additive = store.variables.where("additive").select(*VARIABLE).distinct()
+    audited = stage(join_large(levels.drop("has_cities"), additive, VARIABLE), "audited")
+    compared = prefilter(known, audited.select(*VARIABLE))
+    stored = compared.where(~is_city)
+    cities = lookup_in_parts(compared.where(is_city), audited, VARIABLE, "inner")
     sums = (
-        lookup(cities, store.containment(CITY), UNIT, "inner", where=is_audited)
+        lookup_in_parts(cities, store.containment(CITY), UNIT, "inner", known.where(is_city))
+        .where("array_contains(levels, outer_level)")
         .groupBy(*FIGURE, *CATEGORIES, "outer_level", "outer_code")
         .agg(F.sum("cell_value").alias("city_sum"), F.count("*").alias("n_cities"))
         .withColumnsRenamed({"outer_level": "geo_level", "outer_code": "geo_code"})

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cubeyard.model import ADDRESS
 from cubeyard.plans.joins import HOT_KEYS, counted_keys, join_large, join_on
 from cubeyard.plans.sizing import fits_broadcast, task_count
 from cubeyard.plans.staging import stage
@@ -72,3 +73,20 @@ class Parts:
         hot = frequent.orderBy(F.desc("n_rows"), *self.keys).limit(HOT_KEYS)
         n_parts = f"int(least(ceil(n_rows / {ROWS_PER_PART}), {most})) AS n_parts"
         return join_on(rows, F.broadcast(hot.selectExpr(*self.keys, n_parts)), self.keys, "left")
+
+
+def lookup_in_parts(
+    cells: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """A lookup that, if it has to shuffle the ``cells``, sizes its tasks by their memory.
+
+    Cells that are costly to compute can have their keys ``counted_in`` the scan they come from.
+    """
+    parts = Parts(cells if counted_in is None else counted_in, keys, [dimension])
+    identity = [name for name in ADDRESS if name in cells.columns]
+    dealt = cells if parts.broadcasts else parts.deal(cells, identity)
+    return parts.join(dealt, dimension, how).drop(PART)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.functions.codes import collect_index, found_in
-from cubeyard.operators import answers, imputation, recovery, totals
+from cubeyard.operators import answers, imputation, recovery, regional, totals
 from cubeyard.operators.inventory import orphan_codes
 from cubeyard.operators.presentation import in_format
 from cubeyard.plans import lanes
+from cubeyard.plans.sizing import CELL_EXPANSION, input_bytes
 from cubeyard.plans.staging import stage
 from cubeyard.selection import Format
 from tests.support import cell, cube, rows_of, store_of, table, unit
@@ -19,6 +20,7 @@ from tests.support import cell, cube, rows_of, store_of, table, unit
 MONTHS = [f"{year}{month:02d}" for year in (2023, 2024) for month in range(1, 13)]
 CITIES = [f"n6/{number}" for number in range(20)]
 N_CELLS = 3 * len(MONTHS) * (len(CITIES) + 1)
+N_TASKS = 16
 
 
 class Shuffle(NamedTuple):
@@ -142,3 +144,17 @@ def test_only_cells_beside_a_null_are_shuffled_to_recover_it(store, as_if_large)
     rows, shuffles = run(recovery._null_terms(store))
     assert [(row.period_code, row.n_unknown, row.remainder) for row in rows] == [("202303", 1, 1)]
     assert shuffles == []
+
+
+@pytest.fixture
+def small_tasks(store, configure):
+    """Let the cells fill twice as many tasks as the session has shuffle partitions."""
+    size = input_bytes(store.cells) * CELL_EXPANSION // N_TASKS
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(size))
+
+
+def test_cities_are_summed_in_tasks_sized_by_memory(store, as_if_large, small_tasks):
+    rows, shuffles = run(regional.audit_territory_totals(store), least=N_CELLS * 9 // 10)
+    assert len(rows) == 3 * len(MONTHS)
+    assert {(row.n_cities, row.verdict) for row in rows} == {(len(CITIES) - 1, "cities_below")}
+    assert min(shuffle.n_tasks for shuffle in shuffles) >= N_TASKS
