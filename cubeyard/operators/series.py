@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cubeyard.functions.periods import is_dated, is_monthly, month_number
 from cubeyard.model import ADDRESS, PERIOD, SERIES, VARIABLE
 from cubeyard.plans.joins import lookup
+from cubeyard.plans.parts import Parts
 
 MONTHS = range(1, 13)
 
@@ -25,19 +26,20 @@ def quarters_and_years(cells: DataFrame, variables: DataFrame) -> DataFrame:
     """Monthly series by quarter ('2024Q1') and by year, with the mean of their known months.
 
     ``total_value`` is given only for an additive variable with all months known; gaps are never
-    filled. Years are summed from the quarters, so the cells are aggregated once.
+    filled. The cells are shuffled once, and summed only then, in tasks sized by their memory.
     """
-    quarter = "left(period_code, 4) || 'Q' || (int(right(period_code, 2)) + 2) DIV 3 AS quarter"
+    year = "left(period_code, 4)"
+    quarter = f"{year} || 'Q' || (int(right(period_code, 2)) + 2) DIV 3"
+    parts = Parts(cells, VARIABLE, [variables])
+    monthly = parts.deal(cells.where(is_monthly()), SERIES)
     spans = (
-        cells.where(is_monthly())
-        .groupBy(*SERIES, F.expr(quarter))
-        .agg(F.count("cell_value").alias("n"), F.sum("cell_value").alias("total"))
-        .withColumn("span_code", F.expr("explode(array(quarter, left(quarter, 4)))"))
-        .groupBy(*SERIES, "span_code")
-        .agg(F.sum("n").cast("int").alias("n_months"), F.sum("total").alias("total"))
+        parts.join(monthly, variables.select(*VARIABLE, "additive").distinct())
+        .withColumn("span_code", F.expr(f"explode(array({quarter}, {year}))"))
+        .groupBy(*parts.group(SERIES), "additive", "span_code")
+        .agg(F.expr("int(count(cell_value)) AS n_months"), F.sum("cell_value").alias("total"))
         .withColumn("is_complete", F.expr("n_months = IF(length(span_code) = 4, 12, 3)"))
     )
-    return lookup(spans, variables.select(*VARIABLE, "additive"), VARIABLE).selectExpr(
+    return spans.selectExpr(
         *SERIES,
         "span_code",
         "n_months",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeyard.functions.codes import collect_index, found_in
-from cubeyard.operators import answers, imputation, recovery, regional, totals
+from cubeyard.operators import answers, imputation, recovery, regional, series, totals
 from cubeyard.operators.inventory import orphan_codes
 from cubeyard.operators.presentation import in_format
 from cubeyard.plans import lanes
@@ -158,3 +158,9 @@ def test_cities_are_summed_in_tasks_sized_by_memory(store, as_if_large, small_ta
     assert len(rows) == 3 * len(MONTHS)
     assert {(row.n_cities, row.verdict) for row in rows} == {(len(CITIES) - 1, "cities_below")}
     assert min(shuffle.n_tasks for shuffle in shuffles) >= N_TASKS
+
+
+def test_months_are_rolled_up_in_one_shuffle_sized_by_memory(store, as_if_large, small_tasks):
+    rows, shuffles = run(series.quarters_and_years(store.cells, store.variables))
+    assert sorted(row.span_code for row in rows if not row.is_complete) == ["2023", "2023Q1"]
+    assert [shuffle.n_tasks >= N_TASKS for shuffle in shuffles] == [True]
