@@ -7,9 +7,9 @@ cube. Neighbours are found by calendar distance: a gap is never bridged by an ol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cubeyard.functions.codes import found_in, index_of
 from cubeyard.functions.periods import is_dated, is_monthly, month_number
-from cubeyard.model import ADDRESS, PERIOD, SERIES, VARIABLE
-from cubeyard.plans.joins import lookup
+from cubeyard.model import ADDRESS, SERIES, VARIABLE
 from cubeyard.plans.parts import Parts
 
 MONTHS = range(1, 13)
@@ -99,14 +99,23 @@ def gaps(cells: DataFrame, periods: DataFrame) -> DataFrame:
     """The maximal runs of listed periods in which a series has no value.
 
     Runs are read off the positions of the known values, so absent cells are never generated.
-    ``n_null`` counts the periods of a run that are stored as null.
+    ``n_null`` counts the periods of a run that are stored as null. The cells are shuffled once,
+    without their values, and each cube's timeline is brought to them.
     """
-    in_order = Window.partitionBy("table_id").orderBy("period_code")
-    timeline = periods.select(*PERIOD, F.row_number().over(in_order).alias("step"))
-    lengths = periods.groupBy("table_id").agg(F.expr("CAST(count(*) AS int) AS n_steps"))
-    along = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("step"))
-    steps = lookup(cells, timeline, PERIOD).selectExpr(
-        *SERIES, "step", "IF(cell_value IS NULL, NULL, step) AS known_step"
+    timelines = periods.groupBy("table_id").agg(
+        F.expr("sort_array(collect_set(period_code)) AS timeline")
+    )
+    numbered = "transform(timeline, (code, index) -> struct(code AS code, index + 1 AS value))"
+    indexes = timelines.selectExpr("table_id", f"{numbered} AS entries").selectExpr(
+        "table_id", f"{index_of('entries')} AS steps"
+    )
+    parts = Parts(cells, ["table_id"], [periods])
+    dealt = parts.deal(cells.selectExpr(*ADDRESS, "cell_value IS NOT NULL AS is_known"), SERIES)
+    along = Window.partitionBy(*parts.group(SERIES)).orderBy(F.asc_nulls_first("step"))
+    steps = parts.join(dealt, indexes, "inner").selectExpr(
+        *parts.group(SERIES),
+        f"{found_in('steps', 'period_code')} AS step",
+        "IF(is_known, step, NULL) AS known_step",
     )
     # A series is cut at each known value, and once more after its last stored cell.
     cuts = steps.withColumns(
@@ -122,22 +131,21 @@ def gaps(cells: DataFrame, periods: DataFrame) -> DataFrame:
         }
     ).where("is_last OR known_step - previous_step > 1")
     runs = (
-        lookup(since_previous, lengths, ["table_id"], "inner")
+        parts.join(since_previous, timelines, "inner")
+        .withColumn("n_steps", F.array_size("timeline"))
         .selectExpr(
             *SERIES,
+            "timeline",
             """stack(2,
                    previous_step, coalesce(known_step, n_steps + 1), new_nulls,
                    IF(is_last, known_step, NULL), n_steps + 1, 0L) AS (before, after, n_null)""",
         )
         .where("after - before > 1")
     )
-    for end, step in (("first_period", "before + 1"), ("last_period", "after - 1")):
-        named = timeline.withColumnRenamed("period_code", end)
-        runs = lookup(runs.withColumn("step", F.expr(step)), named, ["table_id", "step"])
     return runs.selectExpr(
         *SERIES,
-        "first_period",
-        "last_period",
+        "get(timeline, before) AS first_period",
+        "get(timeline, after - 2) AS last_period",
         "after - before - 1 AS n_periods",
         "CAST(n_null AS int) AS n_null",
     )

@@ -164,3 +164,9 @@ def test_months_are_rolled_up_in_one_shuffle_sized_by_memory(store, as_if_large,
     rows, shuffles = run(series.quarters_and_years(store.cells, store.variables))
     assert sorted(row.span_code for row in rows if not row.is_complete) == ["2023", "2023Q1"]
     assert [shuffle.n_tasks >= N_TASKS for shuffle in shuffles] == [True]
+
+
+def test_gaps_are_found_in_one_shuffle(store, as_if_large):
+    rows, shuffles = run(series.gaps(store.cells, store.periods))
+    assert [row[-4:] for row in rows] == [("202303", "202303", 1, 1)]
+    assert len(shuffles) == 1
