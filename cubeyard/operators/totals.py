@@ -58,7 +58,7 @@ def listed_terms(store: Store) -> DataFrame:
 def shares(store: Store) -> DataFrame:
     """Every detail as a share of its stored total, once per classification that it details."""
     terms = equation_terms(store).withColumn("cell_value", F.col("cell_value").cast("double"))
-    total = F.expr("max(IF(is_total, cell_value, NULL))").over(Window.partitionBy(*EQUATION))
+    total = F.expr("max(IF(is_total, cell_value, NULL))").over(Window.partitionBy(*EQUATION, PART))
     details = terms.withColumn("total_value", total).where("NOT is_total")
     return at_own_address(details).selectExpr(
         *EQUATION, "cell_value", "total_value", "cell_value / nullif(total_value, 0) AS share"

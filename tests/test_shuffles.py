@@ -170,3 +170,9 @@ def test_gaps_are_found_in_one_shuffle(store, as_if_large):
     rows, shuffles = run(series.gaps(store.cells, store.periods))
     assert [row[-4:] for row in rows] == [("202303", "202303", 1, 1)]
     assert len(shuffles) == 1
+
+
+def test_shares_take_one_shuffle(store, as_if_large):
+    rows, shuffles = run(totals.shares(store))
+    assert {row.share for row in rows} == {1 / 3, 2 / 3, 1 / 4, 2 / 4, None}
+    assert len(shuffles) == 1
