@@ -16,6 +16,7 @@ from cubeyard.functions.categories import at_every_position, category_at
 from cubeyard.model import CATEGORIES, PERIOD, UNIT, VARIABLE
 from cubeyard.operators.classifications import AT_TOTAL, cube_axes
 from cubeyard.plans.joins import lookup
+from cubeyard.plans.parts import lookup_in_parts
 from cubeyard.plans.staging import side_by_side
 from cubeyard.selection import Periods, Territory
 from cubeyard.store import Store
@@ -38,7 +39,9 @@ def default_variables(cells: DataFrame, variables: DataFrame) -> DataFrame:
 
 def additive_variables(cells: DataFrame, variables: DataFrame) -> DataFrame:
     """The cells of the variables that may be summed in their cube."""
-    return lookup(cells, variables.where("additive").select(*VARIABLE), VARIABLE, "semi")
+    additive = variables.where("additive").select(*VARIABLE).distinct()
+    # Spark would move a semi join ahead of the shuffle that sizes its tasks.
+    return lookup_in_parts(cells, additive, VARIABLE, "inner")
 
 
 def edge_periods(periods: DataFrame, edge: str, count: int) -> DataFrame:

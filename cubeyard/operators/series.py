@@ -11,6 +11,7 @@ from cubeyard.functions.codes import found_in, index_of
 from cubeyard.functions.periods import is_dated, is_monthly, month_number
 from cubeyard.model import ADDRESS, SERIES, VARIABLE
 from cubeyard.plans.parts import Parts
+from cubeyard.plans.sizing import task_count
 
 MONTHS = range(1, 13)
 
@@ -157,13 +158,16 @@ def seasonally_adjusted(cells: DataFrame) -> DataFrame:
     The trend is the centred twelve-month average. A month's factor is its mean ratio to the
     trend, scaled so that the twelve factors average 1. Series that lack a factor give no rows.
     """
-    series = Window.partitionBy(*SERIES)
+    tasks = task_count(cells)
+    positive = dated_values(cells, is_monthly() & (F.col("cell_value") > 0))
+    dealt = positive.withColumn("series_hash", F.hash(*SERIES)).repartition(tasks, "series_hash")
+    series = Window.partitionBy("series_hash", *SERIES)
     calendar = series.orderBy("month_no")
     centred = calendar.rangeBetween(-6, 6)
-    same_month = Window.partitionBy(*SERIES, F.col("month_no") % 12)
+    same_month = Window.partitionBy("series_hash", *SERIES, F.col("month_no") % 12)
     outer_months = F.lag("value", 6).over(calendar) + F.lead("value", 6).over(calendar)
     trend = (F.sum("value").over(centred) - outer_months / 2) / 12
-    ratios = dated_values(cells, is_monthly() & (F.col("cell_value") > 0)).withColumn(
+    ratios = dealt.withColumn(
         "ratio", F.when(F.count("*").over(centred) == 13, F.col("value") / trend)
     )
     factors = ratios.withColumns(

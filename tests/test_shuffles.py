@@ -11,6 +11,7 @@ from cubeyard.functions.codes import collect_index, found_in
 from cubeyard.operators import answers, imputation, recovery, regional, series, totals
 from cubeyard.operators.inventory import orphan_codes
 from cubeyard.operators.presentation import in_format
+from cubeyard.operators.selectors import additive_variables
 from cubeyard.plans import lanes
 from cubeyard.plans.sizing import CELL_EXPANSION, input_bytes
 from cubeyard.plans.staging import stage
@@ -176,3 +177,10 @@ def test_shares_take_one_shuffle(store, as_if_large):
     rows, shuffles = run(totals.shares(store))
     assert {row.share for row in rows} == {1 / 3, 2 / 3, 1 / 4, 2 / 4, None}
     assert len(shuffles) == 1
+
+
+def test_seasons_are_removed_in_tasks_sized_by_memory(store, as_if_large, small_tasks):
+    additive = additive_variables(store.cells, store.variables)
+    rows, shuffles = run(series.seasonally_adjusted(additive))
+    assert len(rows) == N_CELLS - len(MONTHS)
+    assert min(shuffle.n_tasks for shuffle in shuffles) >= N_TASKS
