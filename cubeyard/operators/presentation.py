@@ -10,10 +10,13 @@ from cubeyard.functions.levels import level_map
 from cubeyard.functions.numbers import rounded
 from cubeyard.model import ADDRESS, PERIOD, UNIT, VARIABLE
 from cubeyard.operators.classifications import positioned_categories, with_category_columns
-from cubeyard.plans.joins import lookup
+from cubeyard.plans import bundles
+from cubeyard.plans.bundles import TASK, Held
+from cubeyard.plans.joins import join_large, lookup
 from cubeyard.plans.lanes import Lane, lanes_to, single_lane, through
-from cubeyard.plans.sizing import fits_broadcast
-from cubeyard.plans.staging import side_by_side
+from cubeyard.plans.parts import PART, Parts
+from cubeyard.plans.sizing import fits_broadcast, is_scan
+from cubeyard.plans.staging import side_by_side, stage
 from cubeyard.selection import Format, Precision
 from cubeyard.store import Store
 
@@ -58,26 +61,31 @@ def with_unit_names(rows: DataFrame, units: DataFrame) -> DataFrame:
 def with_names(cells: DataFrame, store: Store, positions: Sequence[int]) -> DataFrame:
     """Add the names of level, unit, period and variable, and ``catK_name`` for the ``positions``.
 
-    A missing name is null and never costs a cell its row. Where names are too many to broadcast,
-    those of the most used cubes and units still are. Any other cell is shuffled at most once for
-    its unit, and once for all names of its cube.
+    A missing name is null and never costs a cell its row. If both units and members are too many
+    to broadcast, a large table of cells is shuffled once, in bundles. Otherwise the names of the
+    most used cubes and units are broadcast, and any other cell is shuffled at most once for its
+    unit, and once for all names of its cube.
     """
     cells = with_category_columns(cells, positions)
+    units_fit = fits_broadcast(store.units)
+    members_fit = all(map(fits_broadcast, (store.periods, store.variables, store.categories)))
+    level_name = level_map(store.levels, "code", "name")[F.col("geo_level")]
+    if not units_fit and not members_fit and _suit_bundles(cells, store, positions):
+        return _named_in_bundles(cells, store, positions).withColumn("level_name", level_name)
     identity = [name for name in ("request_id", *ADDRESS) if name in cells.columns]
 
     def to_units() -> list[Lane]:
-        if fits_broadcast(store.units):
+        if units_fit:
             return single_lane(lambda rows: with_unit_names(rows, store.units))
         names = store.units.selectExpr(*UNIT, "geo_name", f"{_size_of('geo_name')} AS n_bytes")
         return lanes_to(cells, names, UNIT, identity)
 
     def to_members() -> list[Lane]:
-        if all(map(fits_broadcast, (store.periods, store.variables, store.categories))):
+        if members_fit:
             return single_lane(lambda rows: _with_member_names(rows, store, positions))
         return _member_lanes(cells, store, positions, identity)
 
     named = through(cells, *side_by_side(store.spark, to_units, to_members))
-    level_name = level_map(store.levels, "code", "name")[F.col("geo_level")]
     return named.withColumn("level_name", level_name)
 
 
@@ -99,7 +107,8 @@ def in_format(cells: DataFrame, store: Store, shown: Format, positions: Sequence
     if shown == Format.CODES:
         named = with_category_columns(cells, positions)
     else:
-        named = with_names(cells, store, positions)
+        # Spark can't prune the columns of a bundle.
+        named = with_names(cells.drop("updated_at"), store, positions)
     return as_stored(named, "table_id", *format_columns(shown, positions))
 
 
@@ -115,23 +124,60 @@ def _with_member_names(rows: DataFrame, store: Store, positions: Sequence[int])
     return named
 
 
-def _member_lanes(
-    cells: DataFrame, store: Store, positions: Sequence[int], identity: Sequence[str]
-) -> list[Lane]:
-    """Name all members in one join, to a row per cube that has an index for each name column."""
+def _suit_bundles(cells: DataFrame, store: Store, positions: Sequence[int]) -> bool:
+    """The cells are read three times, and their codes are compared without Spark's casts."""
+    tables = (cells, store.periods, store.variables, store.categories)
+    codes = {"category_code", *_member_codes(positions).values()}
+    has_text_codes = all(kind == "string" for t in tables for c, kind in t.dtypes if c in codes)
+    can_bundle = has_text_codes and is_scan(cells) and bundles.can_bundle(cells)
+    return can_bundle and bundles.worth_bundling(cells.count())
+
+
+def _named_in_bundles(cells: DataFrame, store: Store, positions: Sequence[int]) -> DataFrame:
+    """Deal the cells by cube, large cubes by unit too, and send each task the names it needs."""
+    parts, n_tasks = Parts(cells, ["table_id"]), bundles.tasks_for(cells, cells.count())
+    cells = bundles.with_task(parts.number(cells, UNIT), ["table_id", PART], n_tasks).drop(PART)
+    groups = [[TASK, "table_id"], [TASK, *UNIT]]
+    used = stage(cells.groupingSets(groups, TASK, "table_id", *UNIT).count(), "used-names")
+    cubes, units = (used.select(*group) for group in groups)
+    members = stage(join_large(cubes, _member_names(store), ["table_id"]), "member-names")
+    sides = [Held(join_large(units, store.units.select(*UNIT, "geo_name"), UNIT), UNIT)]
+    for name, code in _member_codes(positions).items():
+        own = members.where(F.col("kind") == name)
+        own = own.selectExpr(TASK, "table_id", f"code AS {code}", f"name AS {name}")
+        sides.append(Held(own, ["table_id", code]))
+    return bundles.join_in_tasks(cells, sides, n_tasks)
+
+
+def _member_codes(positions: Sequence[int]) -> dict[str, str]:
+    """The code column of each name column that depends on the cube."""
     codes = {"period_name": "period_code", "variable_name": "variable_code"}
-    codes |= {f"cat{k}_name": f"cat{k}" for k in positions}
+    return codes | {f"cat{k}_name": f"cat{k}" for k in positions}
+
+
+def _member_names(store: Store) -> DataFrame:
+    """The ``code`` and ``name`` of each cube's members, with their name column as ``kind``."""
     categories = positioned_categories(store.catalog, store.categories.hint("merge")).selectExpr(
         "table_id", "category_code", "category_name", "'cat' || classific_no || '_name'"
     )
-    indexes = (
-        f"{collect_index('code', 'name', f'kind = {name!r}')} AS {name}_index" for name in codes
-    )
-    cubes = (
+    return (
         store.periods.selectExpr(*PERIOD, "period_name", "'period_name' AS kind")
         .union(store.variables.selectExpr(*VARIABLE, "variable_name", "'variable_name' AS kind"))
         .union(categories)
         .toDF("table_id", "code", "name", "kind")
+    )
+
+
+def _member_lanes(
+    cells: DataFrame, store: Store, positions: Sequence[int], identity: Sequence[str]
+) -> list[Lane]:
+    """Name all members in one join, to a row per cube that has an index for each name column."""
+    codes = _member_codes(positions)
+    indexes = (
+        f"{collect_index('code', 'name', f'kind = {name!r}')} AS {name}_index" for name in codes
+    )
+    cubes = (
+        _member_names(store)
         .groupBy("table_id")
         .agg(F.expr(f"sum({_size_of('name')}) AS n_bytes"), *map(F.expr, indexes))
     )

@@ -43,9 +43,12 @@ class Parts:
 
         Groups and windows over the keys, ``part_no`` and any more columns need no other shuffle.
         """
+        return self.number(rows, together).repartition(self.tasks, *self.keys, PART)
+
+    def number(self, rows: DataFrame, together: Sequence[str]) -> DataFrame:
+        """Add the ``part_no`` that ``deal`` would, and leave the rows where they are."""
         part = F.pmod(F.xxhash64(*together), "n_parts").cast("int")
-        numbered = self._with_n_parts(rows).withColumn(PART, F.coalesce(part, F.lit(0)))
-        return numbered.drop("n_parts").repartition(self.tasks, *self.keys, PART)
+        return self._with_n_parts(rows).withColumn(PART, F.coalesce(part, F.lit(0))).drop("n_parts")
 
     def join(self, dealt: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
         """Join ``dealt`` rows to a ``dimension`` on the keys, without moving them again."""
