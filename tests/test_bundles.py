@@ -49,7 +49,7 @@ def in_order(rows: list) -> list:
     return sorted(map(tuple, rows), key=repr)
 
 
-@pytest.mark.parametrize("shown", [Format.TERRITORY_CODES_AND_NAMES])
+@pytest.mark.parametrize("shown", [Format.TERRITORY_CODES_AND_NAMES, Format.NAMES])
 def test_cells_are_named_without_being_shuffled_one_by_one(store, request, shown):
     expected = in_format(store.cells, store, shown, [1]).collect()
     request.getfixturevalue("in_bundles")
