@@ -3,11 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cubeyard import queries
+from cubeyard.jobs.cubes import store_cells
+from cubeyard.model import ADDRESS
 from cubeyard.operators.presentation import in_format
 from cubeyard.plans import bundles
+from cubeyard.plans.joins import join_cells, join_large
 from cubeyard.plans.staging import stage
+from cubeyard.queries import sql
 from cubeyard.selection import Format
-from tests.support import cell, cube, store_of, unit
+from cubeyard.sources.schemas import literal_table
+from tests.odd_tables import write_odd_tables
+from tests.support import assert_same_rows, cell, cube, duckdb_views, store_of, table, unit
 from tests.test_shuffles import run
 
 YEARS = [str(year) for year in range(1995, 2025)]
@@ -58,3 +65,45 @@ def test_cells_are_named_without_being_shuffled_one_by_one(store, request, shown
     assert in_order([row[:-1] for row in rows]) == in_order(expected)
     assert len({row[-1] for row in rows if row.table_id == 1}) > 1
     assert shuffles == []
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+def test_bundled_joins_treat_null_and_repeated_keys_like_plain_ones(spark, in_bundles, how):
+    keys = [
+        (code, category, more)
+        for code in (None, "", "1")
+        for category in (None, "", "é")
+        for more in (None, [], [""], [None], [None, "a"], ["a"], ["a", ""])
+    ]
+    schema = "geo_code string, cat1 string, more_cats array<string>, n int"
+    left, right = (
+        literal_table(spark, [(*key, n) for n, key in enumerate(own)], schema)
+        for own in (keys[3:] + keys[::5], keys[:-3] + keys[::4])
+    )
+    left = left.selectExpr("*", "true AS is_left")
+    right = right.selectExpr("* EXCEPT (n)", "n / 2 AS half", "true AS is_right")
+    on = ["geo_code", "cat1", "more_cats"]
+    bundled, plain = join_cells(left, right, on, how), join_large(left, right, on, how)
+    assert bundled.dtypes == plain.dtypes
+    assert in_order(bundled.collect()) == in_order(plain.collect())
+
+
+def test_a_table_with_large_changes_is_read_without_shuffling_it(spark, in_bundles, tmp_path):
+    published = store_cells(table(spark, "cube_cells", CELLS + ODD_CELLS), str(tmp_path))
+    first = [cell(7, table=2), cell(8, table=4)]
+    second = [cell(9, table=4), cell(2, "0", None, "", None, "5", table=3)]
+    for changes in (first, second):
+        published.upsert(table(spark, "cube_cells", changes), ADDRESS)
+    rows, shuffles = run(published.read(), least=len(CELLS) // 4)
+    expected = table(spark, "cube_cells", CELLS + ODD_CELLS[:2] + first[:1] + second)
+    assert in_order(rows) == in_order(expected.collect())
+    assert shuffles == []
+
+
+def test_a_refresh_in_bundles_agrees_with_its_sql(spark, in_bundles, monkeypatch, tmp_path):
+    monkeypatch.setattr(bundles, "PORTION_BYTES", 100_000)
+    write_odd_tables(tmp_path, seed=1)
+    actual = queries.by_name()["answers_refresh"](spark, str(tmp_path)).toArrow()
+    expected = duckdb_views(str(tmp_path)).sql(sql.statements()["answers_refresh"])
+    assert actual.num_rows > 0
+    assert_same_rows(actual, expected.to_arrow_table())
