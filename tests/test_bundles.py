@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cubeyard import queries
 from cubeyard.jobs.cubes import store_cells
 from cubeyard.model import ADDRESS
+from cubeyard.operators.answers import answer_paths, prepare_batch, with_selection
 from cubeyard.operators.presentation import in_format
 from cubeyard.plans import bundles
 from cubeyard.plans.joins import join_cells, join_large
@@ -107,3 +108,37 @@ def test_a_refresh_in_bundles_agrees_with_its_sql(spark, in_bundles, monkeypatch
     expected = duckdb_views(str(tmp_path)).sql(sql.statements()["answers_refresh"])
     assert actual.num_rows > 0
     assert_same_rows(actual, expected.to_arrow_table())
+
+
+def test_wide_cubes_are_answered_without_shuffling_cells_one_by_one(spark, in_bundles, monkeypatch):
+    monkeypatch.setattr(bundles, "LARGE_KEY_ROWS", 100)
+    cells = [
+        cell(city, "0", "0", "0", "0", code, unit=f"n6/{city}", period=year)
+        for city in range(30)
+        for year in YEARS
+        for code in "01"
+    ]
+    wide = store_of(
+        spark,
+        cube_cells=[*cells, cell(5, table=2)],
+        cube_catalog=[cube(1, *((f"c{k}", None, "0") for k in range(1, 6))), cube(2)],
+        cube_variables=[(key, "1", "Count", 0, 0, True, True) for key in (1, 2)],
+    )
+    paths = [*["/t/1/n6/all/p/all/c5/1"] * 2, "/t/2/p/2024"]
+    requests = literal_table(spark, list(enumerate(paths)), "request_id bigint, api_path string")
+    selections, coverage = prepare_batch(requests, wide)
+    answers = answer_paths(selections, coverage, wide, askers=with_selection(requests, selections))
+    rows, shuffles = run(answers.select("request_id", *ADDRESS, "cell_value"), len(cells) // 4)
+    expected = [(asker, *own[:9], float(own[9])) for asker in (0, 1) for own in cells[1::2]]
+    assert in_order(rows) == in_order([*expected, (2, *cell(5, table=2)[:9], 5.0)])
+    assert shuffles == []
+
+
+def test_only_large_cubes_are_stored_in_several_files(spark, in_bundles, monkeypatch, tmp_path):
+    monkeypatch.setattr(bundles, "LARGE_KEY_ROWS", 100)
+    small = [cell(1, table=key, period=year) for key in range(4, 24) for year in YEARS]
+    cells = stage(table(spark, "cube_cells", CELLS + ODD_CELLS + small), "cells")
+    stored = store_cells(cells, str(tmp_path)).read()
+    assert in_order(stored.collect()) == in_order(cells.collect())
+    files = stored.select("table_id", F.input_file_name()).distinct().groupBy("table_id").count()
+    assert [key for key, n_files in files.collect() if n_files > 1] == [1]
