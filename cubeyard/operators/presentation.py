@@ -14,7 +14,7 @@ from cubeyard.plans import bundles
 from cubeyard.plans.bundles import TASK, Held
 from cubeyard.plans.joins import join_large, lookup
 from cubeyard.plans.lanes import Lane, lanes_to, single_lane, through
-from cubeyard.plans.parts import PART, Parts
+from cubeyard.plans.parts import PART, PARTS_PER_TASK, Parts
 from cubeyard.plans.sizing import fits_broadcast, is_scan
 from cubeyard.plans.staging import side_by_side, stage
 from cubeyard.selection import Format, Precision
@@ -134,19 +134,37 @@ def _suit_bundles(cells: DataFrame, store: Store, positions: Sequence[int]) -> b
 
 
 def _named_in_bundles(cells: DataFrame, store: Store, positions: Sequence[int]) -> DataFrame:
-    """Deal the cells by cube, large cubes by unit too, and send each task the names it needs."""
-    parts, n_tasks = Parts(cells, ["table_id"]), bundles.tasks_for(cells, cells.count())
-    cells = bundles.with_task(parts.number(cells, UNIT), ["table_id", PART], n_tasks).drop(PART)
-    groups = [[TASK, "table_id"], [TASK, *UNIT]]
-    used = stage(cells.groupingSets(groups, TASK, "table_id", *UNIT).count(), "used-names")
-    cubes, units = (used.select(*group) for group in groups)
-    members = stage(join_large(cubes, _member_names(store), ["table_id"]), "member-names")
-    sides = [Held(join_large(units, store.units.select(*UNIT, "geo_name"), UNIT), UNIT)]
+    """Deal the cells by cube, large cubes by unit too, and send each task the names it needs.
+
+    A cube is cut only as far as even tasks require, so bundles don't shrink as tasks multiply.
+    """
+    n_cells = cells.count()
+    n_tasks = bundles.tasks_for(cells, n_cells)
+    parts = Parts(cells, ["table_id"], part_rows=n_cells // (n_tasks * PARTS_PER_TASK))
+    cells, cubes = (
+        bundles.with_task(rows, ["table_id", PART], n_tasks).drop(PART)
+        for rows in (parts.number(cells, UNIT), parts.copies(parts.counts))
+    )
+    sides = [_held_units(cells, store), *_held_members(cubes, store, positions)]
+    return bundles.join_in_tasks(cells, sides, n_tasks)
+
+
+def _held_units(cells: DataFrame, store: Store) -> Held:
+    """The name of each unit, once for each task that has ``cells`` of it."""
+    used = cells.select(TASK, *UNIT).distinct()
+    return Held(join_large(used, store.units.select(*UNIT, "geo_name"), UNIT), UNIT)
+
+
+def _held_members(cubes: DataFrame, store: Store, positions: Sequence[int]) -> list[Held]:
+    """A side for each name column of the members, once for each task that ``cubes`` are in."""
+    used = cubes.select(TASK, "table_id").distinct()
+    members = stage(join_large(used, _member_names(store), ["table_id"]), "member-names")
+    sides = []
     for name, code in _member_codes(positions).items():
         own = members.where(F.col("kind") == name)
         own = own.selectExpr(TASK, "table_id", f"code AS {code}", f"name AS {name}")
         sides.append(Held(own, ["table_id", code]))
-    return bundles.join_in_tasks(cells, sides, n_tasks)
+    return sides
 
 
 def _member_codes(positions: Sequence[int]) -> dict[str, str]:

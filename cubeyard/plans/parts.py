@@ -25,12 +25,18 @@ class Parts:
 
     Dimensions are broadcast if they are ``sized_by`` tables that all allow it. Otherwise the keys
     are counted, and only the frequent keys' rows of a dimension are copied, once for each part.
+    Counted keys can be given larger parts than usual, of ``part_rows`` each.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], sized_by: Sequence[DataFrame] = ()
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        sized_by: Sequence[DataFrame] = (),
+        part_rows: int = 0,
     ) -> None:
         self.rows, self.keys, self.tasks = rows, tuple(keys), task_count(rows)
+        self.part_rows = max(part_rows, ROWS_PER_PART)
         self.broadcasts = bool(sized_by) and all(map(fits_broadcast, sized_by))
 
     @cached_property
@@ -54,15 +60,18 @@ class Parts:
         """Join ``dealt`` rows to a ``dimension`` on the keys, without moving them again."""
         if self.broadcasts:
             return join_on(dealt, F.broadcast(dimension), self.keys, how)
+        return join_large(dealt, self.copies(dimension), [*self.keys, PART], how)
+
+    def copies(self, dimension: DataFrame) -> DataFrame:
+        """The rows of a ``dimension``, once with each ``part_no`` that their key has."""
         keys = ", ".join(self.keys)
         # No filter is inferred through generated keys, so a dimension that is itself computed from
         # the dealt rows shares their shuffle.
-        copies = self._with_n_parts(dimension).selectExpr(
+        return self._with_n_parts(dimension).selectExpr(
             f"* EXCEPT ({keys}, n_parts)",
             f"""inline(transform(sequence(0, coalesce(n_parts, 1) - 1),
                                  part -> struct({keys}, part AS {PART})))""",
         )
-        return join_large(dealt, copies, [*self.keys, PART], how)
 
     def group(self, columns: Sequence[str]) -> list[str]:
         """``columns`` as a group of dealt rows, in the order that joins keep them sorted by."""
@@ -72,9 +81,9 @@ class Parts:
         most = PARTS_PER_TASK * self.tasks
         if self.broadcasts:
             return rows.withColumn("n_parts", F.lit(most))
-        frequent = self.counts.where(F.col("n_rows") > ROWS_PER_PART)
+        frequent = self.counts.where(F.col("n_rows") > self.part_rows)
         hot = frequent.orderBy(F.desc("n_rows"), *self.keys).limit(HOT_KEYS)
-        n_parts = f"int(least(ceil(n_rows / {ROWS_PER_PART}), {most})) AS n_parts"
+        n_parts = f"int(least(ceil(n_rows / {self.part_rows}), {most})) AS n_parts"
         return join_on(rows, F.broadcast(hot.selectExpr(*self.keys, n_parts)), self.keys, "left")
 
 

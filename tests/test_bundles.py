@@ -68,6 +68,21 @@ def test_cells_are_named_without_being_shuffled_one_by_one(store, request, shown
     assert shuffles == []
 
 
+def test_only_cubes_that_are_large_beside_a_task_are_cut_for_their_names(spark, store, as_if_large):
+    n_small, small, large = 20 * spark.sparkContext.defaultParallelism + 80, 1200, 30_000
+    numbered = spark.range(large + n_small * small).selectExpr(
+        f"IF(id < {large}, 1, 2 + (id - {large}) DIV {small}) AS table_id", "string(id) AS geo_code"
+    )
+    rest = store.cells.where("table_id = 1").limit(1).drop(*numbered.columns)
+    cells = stage(numbered.crossJoin(F.broadcast(rest)), "cells")
+    named = in_format(cells, store, Format.NAMES, [1]).withColumn("task", F.spark_partition_id())
+    counts = (F.count("*"), F.count("period_name"), F.count_distinct("task") > 1)
+    assert sorted(map(tuple, named.groupBy("table_id").agg(*counts).collect())) == [
+        (1, large, large, True),
+        *((2 + n, small, 0, False) for n in range(n_small)),
+    ]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_bundled_joins_treat_null_and_repeated_keys_like_plain_ones(spark, in_bundles, how):
     keys = [
